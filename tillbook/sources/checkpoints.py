@@ -1,0 +1,56 @@
+"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+
+import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from tillbook.sources.files import SharedPath
+
+SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named in ``spark.checkpoint.dir``. Only a local session may do without the setting."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise ValueError(f"Set {SETTING} to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="tillbook-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once, into the shared folder, and cut its lineage."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``materialize`` for the steps of an iteration, whose tables last only for the block.
+
+    They are written as Parquet, so the planner sees their true size. A checkpoint inherits an
+    estimate, and estimates multiply from one step's joins to the next.
+    """
+    with SharedPath(spark, shared_folder(spark)).temporary_folder() as folder:
+        paths = (f"{folder}/{number}" for number in count())
+
+        def store(frame: DataFrame) -> DataFrame:
+            path = next(paths)
+            frame.write.parquet(path)
+            return spark.read.schema(frame.schema).parquet(path)
+
+        yield store
+
+
+def measured(store: Callable[[DataFrame], DataFrame], frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Store ``frame``, and take whole-table aggregates of it in the same pass."""
+    observation = Observation()
+    stored = store(frame.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return stored, observation.get

@@ -1,0 +1,88 @@
+"""Paths on whichever file system Spark is set up for: HDFS, an object store or a local disk."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+
+from pyspark.sql import SparkSession
+
+_COPY_BUFFER_BYTES = 1 << 20
+
+
+class SharedPath:
+    """A file or folder, reached through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._hadoop = spark._jvm.org.apache.hadoop
+        self._conf = spark._jsc.hadoopConfiguration()
+        given = self._hadoop.fs.Path(str(path))
+        self._fs = given.getFileSystem(self._conf)
+        self._path = self._fs.makeQualified(given)
+        if self._path.toUri().getScheme() == "file":
+            # The default local file system puts a checksum file beside each file that it writes.
+            self._fs = self._hadoop.fs.FileSystem.getLocal(self._conf).getRawFileSystem()
+
+    def __str__(self) -> str:
+        return self._path.toString()
+
+    def __truediv__(self, name: str) -> SharedPath:
+        return SharedPath(self._spark, f"{self}/{name}")
+
+    @property
+    def parent(self) -> SharedPath:
+        return SharedPath(self._spark, self._path.getParent().toString())
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def is_folder(self) -> bool:
+        return self._fs.isDirectory(self._path)
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder."""
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+
+    def write_text(self, text: str) -> None:
+        """Create a small UTF-8 file. It must not exist yet."""
+        with closing(self._fs.create(self._path, False)) as stream:
+            stream.write(bytearray(text.encode()))
+
+    def extend(self, parts: list[SharedPath]) -> None:
+        """Add the bytes of ``parts``, which are used up, to the end of this file.
+
+        HDFS relinks their blocks without moving data. Elsewhere they stream through a fixed buffer.
+        """
+        if parts and self._fs.getUri().getScheme() == "hdfs":
+            self._fs.concat(self._path, self._array(self._hadoop.fs.Path, [part._path for part in parts]))
+            return
+        joined = SharedPath(self._spark, f"{self}.joined")
+        with closing(self._fs.create(joined._path, False)) as sink:
+            for part in (self, *parts):
+                with closing(self._fs.open(part._path)) as source:
+                    self._hadoop.io.IOUtils.copyBytes(source, sink, _COPY_BUFFER_BYTES)
+        joined.rename_to(self)
+
+    def rename_to(self, target: SharedPath) -> None:
+        """Put this file in the place of ``target``, in one step where the file system can."""
+        if self._fs.getUri().getScheme() == "file" and self._fs.rename(self._path, target._path):
+            return
+        rename = self._hadoop.fs.Options.Rename
+        context = self._hadoop.fs.FileContext.getFileContext(self._path.toUri(), self._conf)
+        context.rename(self._path, target._path, self._array(rename, [rename.OVERWRITE]))
+
+    @contextmanager
+    def temporary_folder(self) -> Iterator[SharedPath]:
+        """A new folder inside this one, removed when the block succeeds and kept when it fails."""
+        folder = self / f"staging-{uuid.uuid4().hex}"
+        self._fs.mkdirs(folder._path)
+        yield folder
+        self._fs.delete(folder._path, True)
+
+    def _array(self, java_class, items: list):
+        array = self._spark.sparkContext._gateway.new_array(java_class, len(items))
+        for index, item in enumerate(items):
+            array[index] = item
+        return array

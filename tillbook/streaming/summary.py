@@ -1,0 +1,74 @@
+"""The customer summary, kept current as order lines stream in."""
+
+from collections import ChainMap
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillbook.plans.lines import DEFAULT_RULES, Rules, kept_lines, with_customer
+from tillbook.plans.summary import contributions, customer_measures, summary_columns
+from tillbook.registry import job
+from tillbook.schemas import AMOUNT, SUMMARY_COLUMNS, Tables
+from tillbook.sources.checkpoints import materialize, measured
+from tillbook.sources.keyed import KeyedTable
+from tillbook.sources.parquet import shop_tables
+from tillbook.sources.warehouse import Warehouse
+from tillbook.streaming.batches import BATCH, BatchTable
+from tillbook.streaming.replay import DELIVERIES, Feed, Writers, replay
+
+LIVE_SUMMARY_TABLE = "live_customer_analytics"
+COUNTED_ORDERS_TABLE = "counted_orders"
+
+
+def _summarize(parts: DataFrame, customers: DataFrame, batch: int) -> DataFrame:
+    """Summary rows that also keep their per-category ``parts``, for later batches to add to."""
+    totals = (
+        parts.groupBy("customer_id", "category")
+        .agg(F.sum("revenue").cast(AMOUNT).alias("revenue"), F.sum("orders").alias("orders"))
+        .groupBy("customer_id")
+        .agg(*customer_measures(), F.collect_list(F.struct("category", "revenue", "orders")).alias("parts"))
+    )
+    return with_customer(totals, customers).select(*summary_columns(), "parts", F.lit(batch).cast("bigint").alias(BATCH))
+
+
+def summary_writers(items: DataFrame, tables: Tables, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> Writers:
+    """Add each batch of streamed ``items`` to the stored summary. The other ``tables`` stand still.
+
+    Earlier lines are never read again. An order counts in the first batch that has a kept line of it,
+    and each summary row notes the last batch added to it, so a repeated batch adds nothing twice.
+    """
+    summary = KeyedTable(warehouse, LIVE_SUMMARY_TABLE, "customer_id")
+    counted = BatchTable(warehouse, COUNTED_ORDERS_TABLE)
+
+    def add_batch(rows: DataFrame, batch: int) -> None:
+        lines = kept_lines(ChainMap({"order_items": rows}, tables), rules)
+        parts, ids = measured(materialize, contributions(lines, "customer_id"), low=F.min("order_id"), high=F.max("order_id"))
+        orders = parts.where(F.col("order_id").isNotNull()).select("order_id", "customer_id")
+        seen = counted.before(batch, like=orders).where(F.col("order_id").between(ids["low"], ids["high"]))
+        counted.write(orders.join(seen, "order_id", "left_anti"), batch)
+        new_orders = counted.read().where(F.col(BATCH) == batch).select("customer_id", F.lit(1).alias("orders"))
+        additions = parts.where(F.col("order_id").isNull()).unionByName(new_orders, allowMissingColumns=True)
+
+        def revise(stored: DataFrame) -> DataFrame:
+            due = additions.join(stored.where(F.col(BATCH) >= batch), "customer_id", "left_anti")
+            earlier = stored.select("customer_id", F.inline("parts"))
+            return _summarize(earlier.unionByName(due.select(earlier.columns)), tables["customers"], batch)
+
+        if not summary.is_ready():
+            summary.initialize(_summarize(additions, tables["customers"], batch), sized_for=tables["customers"])
+        else:
+            summary.update(parts, revise)
+
+    return {LIVE_SUMMARY_TABLE: items.writeStream.foreachBatch(add_batch)}
+
+
+@job
+def stream_customer_analytics(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
+    """Keep the customer summary current as order lines stream in, through stops and restarts."""
+    warehouse = warehouse or Warehouse.fresh(spark)
+    tables = shop_tables(spark, data_dir)
+    feed = Feed("order_items", tables["order_items"], F.col("item_id"))
+    replay(warehouse, "summary", [feed], lambda items: summary_writers(items, tables, warehouse), deliveries)
+    return warehouse.read(LIVE_SUMMARY_TABLE).select(SUMMARY_COLUMNS)
