@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -48,3 +49,9 @@ def assert_matches_sql(frame, sql: str, data_dir: str) -> None:
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         if got != wanted:
             assert got == tuple(pytest.approx(value, rel=1e-12) if isinstance(value, float) else value for value in wanted)
+
+
+def files_in(folder: str) -> dict[str, bytes]:
+    """The content of every file below a local folder, by relative path."""
+    root = Path(folder.removeprefix("file:"))
+    return {str(path.relative_to(root)): path.read_bytes() for path in root.rglob("*") if path.is_file()}

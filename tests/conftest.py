@@ -3,9 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from tests.shops import awkward_shop, write_shop
+from tests.shops import MINI_SHOP, awkward_shop, write_shop
 from tillbook import Warehouse
 from tillbook.session import session_builder
+from tillbook.sources.parquet import shop_tables
 
 
 @pytest.fixture(scope="session")
@@ -72,3 +73,13 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_shop(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def mini_dir(tmp_path_factory):
+    return write_shop(tmp_path_factory.mktemp("mini"), **MINI_SHOP)
+
+
+@pytest.fixture
+def mini(spark, mini_dir):
+    return dict(shop_tables(spark, mini_dir))

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tillbook.schemas import PRICE, TABLES
+from tillbook.schemas import AMOUNT, PRICE, TABLES
 
 SCHEMAS = {
     name: schema
@@ -24,18 +24,28 @@ _ARROW_TYPES = {
     "string": pa.string(),
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
+    "double": pa.float64(),
     PRICE: pa.decimal128(10, 2),
+    AMOUNT: pa.decimal128(31, 2),
 }
 
 
+def _arrow_table(rows, declared: str) -> pa.Table:
+    schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in map(str.split, declared.split(", ")))
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def frame(spark, rows, schema: str):
+    """A frame of literal rows that, unlike one made from a list, needs no Python worker to read."""
+    return spark.createDataFrame(_arrow_table(rows, schema), schema)
+
+
 def write_shop(folder, **tables) -> str:
     """Write all twelve tables as Parquet, with the given rows or else none."""
+    assert set(tables) <= set(SCHEMAS)
     folder.mkdir(exist_ok=True)
-    for name, declared in SCHEMAS.items():
-        schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in map(str.split, declared.split(", ")))
-        rows = [dict(zip(schema.names, row, strict=True)) for row in tables.pop(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
-    assert not tables, f"unknown tables {list(tables)}"
+    for name, schema in SCHEMAS.items():
+        pq.write_table(_arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -113,9 +123,9 @@ AWKWARD_TEXT = [
     "lone\rreturn",
     "tab\there",
     "#hash",
-    "﻿mark",
+    "\ufeffmark",
     "é",
-    "é",
+    "e\u0301",
     "ｚ",
     "\U0001f6d2",
 ]
@@ -123,7 +133,7 @@ _STATUSES = ["completed"] * 6 + ["shipped", "processing", "processing", "cancell
 _QUANTITIES = [1] * 8 + [2, 2, 2, 3, 5, 6, 10, 40, 100, 101, 600, 2**31 - 1]
 _PRICES = [Decimal(text) for text in ("0.01", "5.00", "5.00", "10.00", "10.00", "12.34", "99999999.99")]
 _CATEGORIES = ["Tools", "tools", "Tools ", "Édition", "ｚ", "\U0001f6d2", "", 'a,"b"\n']
-_CITIES = [None, None, "", "Northtown", "Northtown", "northtown", "Northtown ", "é", "é", "É"]
+_CITIES = [None, None, "", "Northtown", "Northtown", "northtown", "Northtown ", "é", "e\u0301", "É"]
 _DATE_TEXT = ["2024-02-29", " 2024-03-07 ", "0001-01-01", "9999-12-31", "1582-10-10"]
 _BAD_DATE_TEXT = ["2023-02-29", "2024", "2024-3-7", "0000-01-01", "2024-03-07\n", "\t2024-03-07", "2024-03-07T00", "", None]
 _PRICE_TEXT = ["12.50", " 3 ", "1.005", ".5", "5.", "+7", "1.25e1", "125E-2", "99999999.99"]

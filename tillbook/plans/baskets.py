@@ -12,11 +12,11 @@ from tillbook.sources.checkpoints import materialize
 from tillbook.sources.parquet import shop_tables
 
 
-def basket_members(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The distinct products on each order's kept lines, stored as ``(basket, item)``."""
+def basket_members(tables: Tables, rules: Rules = DEFAULT_RULES, *order_columns: str) -> DataFrame:
+    """The distinct products on each order's kept lines, stored as ``(basket, item)`` with ``order_columns``."""
     items = drop_suspicious(tables["order_items"], rules).select("order_id", "product_id").distinct()
     members = with_order(items, drop_cancelled(tables["orders"], rules))
-    return materialize(members.select(F.col("order_id").alias("basket"), F.col("product_id").alias("item")))
+    return materialize(members.select(F.col("order_id").alias("basket"), F.col("product_id").alias("item"), *order_columns))
 
 
 def _basket_count(members: DataFrame) -> int:

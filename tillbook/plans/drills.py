@@ -4,7 +4,6 @@ They run the real publishing code against a warehouse of their own, so they are
 a new cluster or file system before trusting it with the real outputs.
 """
 
-from collections import ChainMap
 from contextlib import suppress
 from datetime import date
 
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.frames import union_labelled
 from tillbook.plans.etl import Outputs, output_totals, publish
+from tillbook.plans.lines import orders_before
 from tillbook.plans.summary import transform
 from tillbook.plans.validation import ValidationError, unscreened_summary
 from tillbook.registry import job
@@ -66,10 +66,9 @@ def etl_restart(spark: SparkSession, data_dir: str, earlier_run: date = EARLIER_
     once the table is replaced. Run 3 simply runs again, which needs no clean-up.
     """
     tables = shop_tables(spark, data_dir)
-    earlier_tables = ChainMap({"orders": tables["orders"].where(F.col("order_date") < earlier_run)}, tables)
     warehouse = Warehouse.fresh(spark)
     runs = [
-        (earlier_tables, Outputs.inside(warehouse)),
+        (orders_before(tables, earlier_run), Outputs.inside(warehouse)),
         (tables, _StopsBeforeCsv.inside(warehouse)),
         (tables, Outputs.inside(warehouse)),
     ]

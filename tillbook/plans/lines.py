@@ -1,6 +1,8 @@
 """Order lines: the joins, the price and the two filters that every revenue figure starts from."""
 
+from collections import ChainMap
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,6 +82,11 @@ def kept_orders(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return with_order(values, drop_cancelled(tables["orders"], rules))
 
 
+def orders_before(tables: Tables, day: date) -> Tables:
+    """The same tables without the orders dated ``day`` or later."""
+    return ChainMap({"orders": tables["orders"].where(F.col("order_date") < day)}, tables)
+
+
 def order_month() -> Column:
     """The first day of the order's month."""
     return month_start("order_date").alias("order_month")
