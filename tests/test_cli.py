@@ -8,7 +8,7 @@ from tillbook.registry import all_jobs
 
 @pytest.fixture
 def storage(warehouse):
-    return ["--warehouse", warehouse.folder, "--namespace", warehouse.database]
+    return ["--warehouse", warehouse.folder.rpartition("/")[0], "--namespace", warehouse.database]
 
 
 def test_etl_publishes_under_the_given_names(mini_dir, warehouse, storage, tmp_path):

@@ -30,7 +30,7 @@ class UsageError(Exception):
 def _parser() -> argparse.ArgumentParser:
     storage = argparse.ArgumentParser(add_help=False)
     storage.add_argument("--warehouse", default="warehouse", help="folder for stored tables (default: %(default)s)")
-    storage.add_argument("--namespace", default="tillbook", help="their database in the catalog (default: %(default)s)")
+    storage.add_argument("--namespace", help="their database in the catalog (default: 'etl', or the job's name)")
 
     parser = argparse.ArgumentParser(prog="tillbook", description="Customer analytics for an online shop, on Spark.")
     commands = parser.add_subparsers(required=True)
@@ -63,12 +63,17 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or session_builder().enableHiveSupport().getOrCreate()
 
 
+def _warehouse(spark: SparkSession, args: argparse.Namespace, default_namespace: str) -> Warehouse:
+    namespace = args.namespace or default_namespace
+    return Warehouse(spark, namespace, f"{args.warehouse}/{namespace}")
+
+
 def _etl(args: argparse.Namespace) -> None:
     if not (args.data or args.database_url or os.environ.get(URL_VARIABLE)):
         raise UsageError(f"give --data or --database-url, or set {URL_VARIABLE}")
     spark = _session()
     if args.data:
-        source, store = ParquetFolder(spark, args.data), Warehouse(spark, args.namespace, args.warehouse)
+        source, store = ParquetFolder(spark, args.data), _warehouse(spark, args, "etl")
     else:
         source = store = Database.connect(spark, args.database_url, args.connections)
     outputs = Outputs(store, args.csv, args.table, args.single_file)
@@ -97,7 +102,7 @@ def _run(args: argparse.Namespace) -> None:
     options = _parse_options(job, args.set)
     spark = _session()
     if "warehouse" in inspect.signature(job).parameters:
-        options["warehouse"] = Warehouse(spark, args.namespace, args.warehouse)
+        options["warehouse"] = _warehouse(spark, args, args.job)
     result = job(spark, args.data, **options)
     if args.output:
         result.write.parquet(args.output)

@@ -11,7 +11,7 @@ from tillbook.operators.joins import splittable
 from tillbook.plans.lines import DEFAULT_RULES, Rules, priced
 from tillbook.registry import job
 from tillbook.schemas import Tables
-from tillbook.sources.checkpoints import materialize, measured
+from tillbook.sources.checkpoints import materialize_columnar, measured
 from tillbook.sources.parquet import shop_tables
 
 NEW_ACCOUNT_DAYS = 30
@@ -55,7 +55,7 @@ def _described_orders(tables: Tables, cutoff: date, rules: Rules) -> DataFrame:
 def cancellation_probabilities(tables: Tables, cutoff: date = CUTOFF, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The ``probability`` of cancellation for each order from ``cutoff`` on, learned from the orders before it."""
     orders, counts = measured(
-        materialize,
+        materialize_columnar,
         _described_orders(tables, cutoff, rules),
         examples=F.count_if("is_example"),
         cancelled=F.count_if(F.col("is_example") & F.col("cancelled")),

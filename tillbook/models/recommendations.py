@@ -13,13 +13,13 @@ from tillbook.plans.baskets import basket_members
 from tillbook.plans.lines import DEFAULT_RULES, Rules, orders_before
 from tillbook.registry import job
 from tillbook.schemas import Tables
-from tillbook.sources.checkpoints import materialize
+from tillbook.sources.checkpoints import materialize, materialize_columnar
 from tillbook.sources.parquet import shop_tables
 
 OFFERS = 10
 
 # The size of the model: each product is described by this many of its most frequent companions.
-_COMPANIONS = 20
+_COMPANIONS = 10
 _MIN_SHARED_BASKETS = 2
 # Confidence is damped as if each product had also been in this many baskets alone.
 _PRIOR_BASKETS = 10
@@ -41,9 +41,13 @@ def _companion_votes(members: DataFrame, owned: DataFrame) -> DataFrame:
         for one, other in ("ab", "ba")
     ]
     links = frequent_pairs(members, _MIN_SHARED_BASKETS).select("baskets", F.inline(F.array(*directions)))
-    model = splittable(_best(links, "item", "baskets", "companion", _COMPANIONS))
-    vote = F.col("baskets") / (F.col("of") + _PRIOR_BASKETS)
-    return owned.join(model, "item").select("customer_id", F.col("companion").alias("item"), vote.alias("vote"))
+    vote = (F.col("baskets") / (F.col("of") + _PRIOR_BASKETS)).alias("vote")
+    model = (
+        _best(links, "item", "baskets", "companion", _COMPANIONS)
+        .groupBy("item")
+        .agg(F.collect_list(F.struct(F.col("companion").alias("item"), vote)).alias("votes"))
+    )
+    return owned.join(materialize_columnar(model), "item").select("customer_id", F.inline("votes"))
 
 
 def _popularity_votes(owned: DataFrame, offers: int) -> DataFrame:
@@ -65,7 +69,7 @@ def recommend(tables: Tables, cutoff: date = CUTOFF, offers: int = OFFERS, rules
     The work grows with what customers own, and never with customers times products.
     """
     members = basket_members(orders_before(tables, cutoff), rules, "customer_id")
-    owned = materialize(members.select("customer_id", "item").distinct())
+    owned = materialize_columnar(members.select("customer_id", "item").distinct())
     votes = _companion_votes(members, owned).unionByName(_popularity_votes(owned, offers))
     # Owned products join in with a null vote, which marks them. Decimals add up alike in any order.
     scored = (

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import having_key_in, lacking_key_in
+from tillbook.operators.joins import having_key_in, lacking_key_in, splittable
 from tillbook.operators.ordering import Ordered, following, previous, running_sum
 from tillbook.sources.checkpoints import materialize
 
@@ -30,7 +30,7 @@ def latest_changes(changes: DataFrame, *keys: str) -> DataFrame:
 def apply_changes(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """``table`` as it is after all of ``changes``."""
     upserts = latest_changes(changes.select(*VERSION, "op", *table.columns), key).where(~is_delete())
-    return lacking_key_in(table, changes, key).unionByName(upserts.select(table.columns))
+    return lacking_key_in(table, changes, key).unionByName(splittable(upserts.select(table.columns)))
 
 
 def as_first_version(table: DataFrame) -> DataFrame:

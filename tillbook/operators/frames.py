@@ -34,9 +34,9 @@ def split_in_order(frame: DataFrame, position: Column, parts: int) -> list[DataF
     return [frame.where(within) for within in (position <= borders[0], *middle, position > borders[-1])]
 
 
-def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Run the Spark jobs of a few independent actions side by side, so that no small one idles the cluster."""
     with ThreadPoolExecutor() as pool:
         # Each thread needs its own copy of the caller's job group and other local properties.
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in running]
+        running = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+        return {item: future.result() for item, future in running.items()}

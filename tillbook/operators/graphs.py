@@ -56,10 +56,12 @@ def pagerank(links: DataFrame, cliques: DataFrame, damping: float = 0.85, tolera
     residual is within ``tolerance`` of the jump, every score is provably within it of the solution.
     """
     with scratch_tables(links.sparkSession) as store:
-        nodes, graph = measured(store, _strengths(links, cliques), nodes=F.count("*"))
+        nodes, graph = measured(store, _strengths(links, cliques), nodes=F.count("*"), strength=F.sum("strength"))
         jump = (1 - damping) / max(graph["nodes"], 1)
-        zero = F.lit(0.0)
-        state = nodes.withColumns({"y": zero, "residual": F.lit(jump), "direction": zero, "effect": zero})
+        # Scores in proportion to strength are the solution without jumps, and so a close start.
+        start = 1 / (graph["strength"] or 1)
+        residual = jump - (1 - damping) * start * F.col("strength")
+        state = nodes.withColumns({"y": F.lit(start), "residual": residual, "direction": F.lit(0), "effect": F.lit(0)})
         scaled = F.col("residual") / F.col("strength")
         last_energy, last_step = float("inf"), 1.0
         for _ in range(_MAX_PAGERANK_STEPS):

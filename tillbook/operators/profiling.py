@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import or_zero, top_by, total
+from tillbook.operators.frames import union_labelled
 
 
 def control_totals(frame: DataFrame) -> DataFrame:
@@ -27,28 +28,19 @@ def fingerprint(*columns: Column | str) -> Column:
 
 
 def profile_columns(frame: DataFrame) -> DataFrame:
-    """One row per column with exact counts, extremes and the most frequent value, from a single scan.
+    """One row per column with exact counts, its extremes and its most frequent value, ties to the least.
 
-    Values are compared in their own type and shown as text. Ties for the top value go to the least.
+    Values are compared in their own type and shown as text. From Parquet, each column is read once.
     """
-    names = frame.columns
-    column_name = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in names)).alias("column_name")
-    frequencies = frame.groupingSets([[name] for name in names], *names).agg(column_name, F.count("*").alias("_rows"))
-    # These blank rows keep the columns of an empty table in the profile.
-    blanks = frame.sparkSession.range(1).select(F.explode(F.lit(names)).alias("column_name"), F.lit(0).alias("_rows"))
-    frequencies = frequencies.unionByName(blanks, allowMissingColumns=True)
-
-    # A row of frequencies has a value in one column at most, so coalescing over the columns picks it.
-    def as_text(aggregate) -> Column:
-        return F.coalesce(*(aggregate(name).cast("string") for name in names))
-
-    rows_with_value = F.coalesce(*(F.when(F.col(name).isNotNull(), F.col("_rows")) for name in names))
-    return frequencies.withColumn("_filled", rows_with_value).groupBy("column_name").agg(
-        F.sum("_rows").alias("row_count"),
-        (F.sum("_rows") - total("_filled")).alias("null_count"),
-        F.count("_filled").alias("distinct_count"),
-        as_text(F.min).alias("min_value"),
-        as_text(F.max).alias("max_value"),
-        as_text(lambda name: top_by(name, "_filled")).alias("top_value"),
-        or_zero(F.max("_filled")).alias("top_count"),
-    )
+    filled = F.when(F.col("value").isNotNull(), F.col("count"))
+    figures = [
+        total("count").alias("row_count"),
+        (total("count") - total(filled)).alias("null_count"),
+        F.count("value").alias("distinct_count"),
+        F.min("value").cast("string").alias("min_value"),
+        F.max("value").cast("string").alias("max_value"),
+        top_by("value", filled).cast("string").alias("top_value"),
+        or_zero(F.max(filled)).alias("top_count"),
+    ]
+    profiles = {name: frame.groupBy(F.col(name).alias("value")).count().agg(*figures) for name in frame.columns}
+    return union_labelled("column_name", profiles)

@@ -13,7 +13,7 @@ from tillbook.operators.ranking import quartiles
 from tillbook.plans.lines import DEFAULT_RULES, Rules, drop_cancelled, with_order
 from tillbook.registry import job
 from tillbook.schemas import Tables
-from tillbook.sources.checkpoints import materialize, measured
+from tillbook.sources.checkpoints import materialize, materialize_columnar, measured
 from tillbook.sources.parquet import shop_tables
 
 FENCE_SPREADS = 3
@@ -37,12 +37,12 @@ def repeated_orders(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     items = tables["order_items"].select("order_id", "product_id", "quantity")
     contents = items.groupBy("order_id").agg(F.count("*").alias("line_count"), fingerprint("product_id", "quantity").alias("lines"))
     likeness = ["customer_id", "order_date", "line_count", "lines"]
-    orders = materialize(with_order(contents, drop_cancelled(tables["orders"], rules)).select("order_id", *likeness))
+    orders = materialize_columnar(with_order(contents, drop_cancelled(tables["orders"], rules)).select("order_id", *likeness))
     confirmed = []
     while True:
         firsts = orders.groupBy(likeness).agg(F.min("order_id").alias("first_order_id"), F.count("*").alias("alike"))
         grouped = orders.join(splittable(firsts.where(F.col("alike") > 1)), likeness)
-        candidates = materialize(grouped.where(F.col("order_id") > F.col("first_order_id")))
+        candidates = materialize_columnar(grouped.where(F.col("order_id") > F.col("first_order_id")))
         compared = with_presence(candidates, _line_differences(candidates, items), "order_id", "differs")
         compared, counts = measured(materialize, compared, differing=F.count_if("differs"))
         confirmed.append(compared.where(~F.col("differs")))

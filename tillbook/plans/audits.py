@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import first_that_applies, or_zero, top_by, total, total_amount
@@ -108,53 +108,53 @@ def absent_customers(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def compare_limits(tables: Tables, limits: Sequence[int] = TRIAL_LIMITS, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The summary's totals under each quantity limit, and how many top categories differ from those under ``rules``.
+def _figures_per_limit(tables: Tables, limits: Sequence[int], rules: Rules) -> DataFrame:
+    """Each customer's ``lines_<i>``, ``orders_<i>``, ``revenue_<i>`` and ``top_<i>`` under the i-th limit.
 
-    The lines are read once and reduced by the lowest limit that admits them. Only the reduced rows
-    are repeated for the higher limits.
+    The lines are read once, and reduced by the lowest limit that admits them before any limit is tried.
     """
-    tried = sorted({*limits, rules.quantity_limit})
-    admitted_from = F.coalesce(*(F.when(F.col("quantity") <= limit, limit) for limit in tried))
-    lines = kept_lines(tables, replace(rules, quantity_limit=tried[-1])).withColumn("tier", admitted_from)
+    tier = F.coalesce(*(F.when(F.col("quantity") <= limit, limit) for limit in sorted(limits)))
+    lines = kept_lines(tables, replace(rules, quantity_limit=max(limits))).withColumn("tier", tier)
     is_order = F.grouping("category") == 1
-    reduced = lines.groupingSets(
-        [["customer_id", "category", "tier"], ["customer_id", "order_id"]], "customer_id", "category", "tier", "order_id"
-    ).agg(
+    groups = [["customer_id", "category", "tier"], ["customer_id", "order_id"]]
+    reduced = lines.groupingSets(groups, "customer_id", "category", "tier", "order_id").agg(
         F.min("quantity").alias("least_quantity"),
-        F.when(~is_order, F.count("*")).alias("kept_lines"),
-        F.when(~is_order, F.sum("line_total")).alias("revenue"),
+        F.when(~is_order, F.count("*")).alias("lines"),
         is_order.cast("bigint").alias("orders"),
+        F.when(~is_order, F.sum("line_total")).alias("revenue"),
     )
-    admitting = F.filter(F.lit(tried), lambda limit: limit >= F.col("least_quantity"))
-    sums = [F.sum(name).alias(name) for name in ("kept_lines", "orders", "revenue")]
-    per_customer = (
-        reduced.withColumn("quantity_limit", F.explode(admitting))
-        .groupBy("customer_id", "quantity_limit", "category")
-        .agg(*sums)
-        .repartition("customer_id")
-        .groupBy("customer_id", "quantity_limit")
-        .agg(*sums, top_by("category", "revenue").alias("top_category"))
-    )
-    usual_top = F.when(F.col("quantity_limit") == rules.quantity_limit, F.col("top_category"))
-    compared = per_customer.withColumn("usual_top", F.max(usual_top).over(Window.partitionBy("customer_id")))
-    known = compared.join(tables["customers"].select("customer_id"), "customer_id")
-    # These blank rows keep a limit that admits no line in the result.
-    blanks = lines.sparkSession.range(1).select(F.explode(F.lit(tried)).alias("quantity_limit"))
+    admitted = {
+        f"{figure}_{index}": F.expr(f"sum({figure}) FILTER (WHERE least_quantity <= {limit:d})")
+        for index, limit in enumerate(limits)
+        for figure in ("lines", "orders", "revenue")
+    }
+    tops = [top_by("category", f"revenue_{index}").alias(f"top_{index}") for index in range(len(limits))]
     return (
-        known.unionByName(blanks, allowMissingColumns=True)
-        .where(F.col("quantity_limit").isin(*limits))
-        .groupBy("quantity_limit")
-        .agg(
-            total("kept_lines").alias("kept_lines"),
-            total("orders").alias("orders"),
-            F.count("customer_id").alias("customers"),
-            total_amount("revenue").alias("revenue"),
-            F.count_if(F.col("top_category") != F.col("usual_top")).alias("top_category_changes"),
-        )
+        reduced.groupBy("customer_id", "category")
+        .agg(*(value.alias(name) for name, value in admitted.items()))
+        .groupBy("customer_id")
+        .agg(*(F.sum(name).alias(name) for name in admitted), *tops)
     )
 
 
+def compare_limits(tables: Tables, limits: Sequence[int] = TRIAL_LIMITS, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The summary's totals under each quantity limit, and how many top categories differ from the usual ones."""
+    tried = list(dict.fromkeys([rules.quantity_limit, *limits]))
+    known = _figures_per_limit(tables, tried, rules).join(tables["customers"].select("customer_id"), "customer_id")
+    totals = [
+        F.struct(
+            F.lit(tried[index]).alias("quantity_limit"),
+            total(f"lines_{index}").alias("kept_lines"),
+            total(f"orders_{index}").alias("orders"),
+            F.count(f"lines_{index}").alias("customers"),
+            total_amount(f"revenue_{index}").alias("revenue"),
+            F.count_if(F.col(f"top_{index}") != F.col("top_0")).alias("top_category_changes"),
+        )
+        for index in map(tried.index, limits)
+    ]
+    return known.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
+
+
 @job
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value every order and show whether it counts toward its customer's order count and average."""

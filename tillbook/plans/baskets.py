@@ -8,7 +8,7 @@ from tillbook.operators.cooccurrence import frequent_pairs, frequent_sets, item_
 from tillbook.plans.lines import DEFAULT_RULES, Rules, drop_cancelled, drop_suspicious, with_order
 from tillbook.registry import job
 from tillbook.schemas import Tables
-from tillbook.sources.checkpoints import materialize
+from tillbook.sources.checkpoints import materialize_columnar
 from tillbook.sources.parquet import shop_tables
 
 
@@ -16,7 +16,7 @@ def basket_members(tables: Tables, rules: Rules = DEFAULT_RULES, *order_columns:
     """The distinct products on each order's kept lines, stored as ``(basket, item)`` with ``order_columns``."""
     items = drop_suspicious(tables["order_items"], rules).select("order_id", "product_id").distinct()
     members = with_order(items, drop_cancelled(tables["orders"], rules))
-    return materialize(members.select(F.col("order_id").alias("basket"), F.col("product_id").alias("item"), *order_columns))
+    return materialize_columnar(members.select(F.col("order_id").alias("basket"), F.col("product_id").alias("item"), *order_columns))
 
 
 def _basket_count(members: DataFrame) -> int:

@@ -13,12 +13,14 @@ from tillbook.operators.ranking import quantile_scores, top_rows_with_total
 from tillbook.plans.lines import (
     DEFAULT_RULES,
     Rules,
+    drop_cancelled,
+    drop_suspicious,
     kept_lines,
     kept_orders,
     months_with_orders,
     order_month,
-    unpriced_kept_lines,
     with_customer,
+    with_order,
 )
 from tillbook.plans.summary import contributions, customer_measures, summary_columns
 from tillbook.registry import job
@@ -33,9 +35,9 @@ SNAPSHOTS_TABLE = "customer_analytics_snapshots"
 def spending_by_category(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Revenue and distinct orders per customer and category, with the category's share and rank."""
     spending = (
-        kept_lines(tables, rules)
+        kept_orders(tables, rules, by=["category"])
         .groupBy("customer_id", "category")
-        .agg(total_amount("line_total").alias("revenue"), F.count_distinct("order_id").alias("orders"))
+        .agg(total_amount("order_value").alias("revenue"), F.count("*").alias("orders"))
     )
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("revenue"), "category")
     all_categories = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -46,10 +48,22 @@ def spending_by_category(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFr
     )
 
 
+def _until_next_row(rows: DataFrame, months: Column, *group: str) -> DataFrame:
+    """Repeat each row for all ``months`` from its own ``order_month`` up to that of its group's next row."""
+    until = F.lead("order_month").over(Window.partitionBy(*group).orderBy("order_month"))
+
+    def holds_in(month: Column) -> Column:
+        return (month >= F.col("order_month")) & (F.col("until").isNull() | (month < F.col("until")))
+
+    spans = rows.withColumns({"until": until, "months": months})
+    return spans.withColumn("order_month", F.explode(F.filter("months", holds_in))).drop("until", "months")
+
+
 def month_end_summaries(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The summary ``as_of`` the end of every month that has an order, from one pass over the lines.
 
-    A customer's running total in a category holds from one month of purchases until the next one.
+    A customer is summarized from running totals for the months in which they bought, and that row
+    is repeated for the months in which they didn't.
     """
     monthly = (
         contributions(kept_lines(tables, rules).select("*", order_month()), "customer_id", "order_month")
@@ -58,23 +72,16 @@ def month_end_summaries(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFra
         .repartition("customer_id")
     )
     so_far = Window.partitionBy("customer_id", "category").orderBy("order_month")
-    running = monthly.withColumns(
-        {
-            "revenue": F.sum("revenue").over(so_far),
-            "orders": F.sum("orders").over(so_far),
-            "until": F.lead("order_month").over(so_far),
-        }
-    ).withColumn("months", months_with_orders(tables["orders"]))
-
-    def holds_in(month: Column) -> Column:
-        return (month >= F.col("order_month")) & (F.col("until").isNull() | (month < F.col("until")))
-
-    snapshots = (
-        running.withColumn("month", F.explode(F.filter("months", holds_in)))
-        .groupBy("customer_id", F.last_day("month").alias("as_of"))
+    running = monthly.withColumns({name: F.sum(name).over(so_far) for name in ("revenue", "orders")})
+    active_months = F.collect_set("order_month").over(Window.partitionBy("customer_id"))
+    summaries = (
+        _until_next_row(running, active_months, "customer_id", "category")
+        .groupBy("customer_id", "order_month")
         .agg(*customer_measures())
     )
-    return with_customer(snapshots, tables["customers"]).select("as_of", *summary_columns())
+    known = with_customer(summaries, tables["customers"])
+    snapshots = _until_next_row(known, months_with_orders(tables["orders"]), "customer_id")
+    return snapshots.select(F.last_day("order_month").alias("as_of"), *summary_columns())
 
 
 def best_customers(tables: Tables, per_city: int = 10, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -120,7 +127,8 @@ def retention_by_cohort(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFra
 
 def purchase_gaps(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The exact mean, median and longest gap between the distinct days on which a customer bought."""
-    days = unpriced_kept_lines(tables, rules).select("customer_id", "order_date").distinct()
+    filled = drop_suspicious(tables["order_items"], rules).select("order_id").distinct()
+    days = with_order(filled, drop_cancelled(tables["orders"], rules)).select("customer_id", "order_date").distinct()
     day_before = F.lag("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
     gaps = days.withColumn("gap", F.datediff("order_date", day_before)).groupBy("customer_id").agg(
         F.count("*").alias("purchase_days"),

@@ -42,7 +42,7 @@ def _offer(summary: DataFrame, warehouse: Warehouse) -> DataFrame:
         raised, failed = True, sorted(error.violations)
     counts = {"table": 0, "csv": 0}
     if warehouse.exists(outputs.table):
-        counts = {sink: rows.count() for sink, rows in outputs.read_back(warehouse.spark).items()}
+        counts = {sink: rows.count() for sink, rows in outputs.read_back().items()}
     return warehouse.spark.range(1).select(
         F.lit(raised).alias("raised"),
         F.lit(",".join(failed)).alias("failed_checks"),
@@ -76,5 +76,5 @@ def etl_restart(spark: SparkSession, data_dir: str, earlier_run: date = EARLIER_
     for run_no, (source, outputs) in enumerate(runs, start=1):
         with suppress(Stopped):
             publish(transform(source), outputs)
-        totals[run_no] = materialize(output_totals(spark, outputs))
+        totals[run_no] = materialize(output_totals(outputs))
     return union_labelled("run_no", totals)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.operators.frames import concurrently, union_labelled
 from tillbook.operators.profiling import control_totals, profile_columns
 from tillbook.registry import job
-from tillbook.schemas import TABLES, Table, Tables
+from tillbook.schemas import TABLES, Table, Tables, require_columns
 from tillbook.sources.parquet import ParquetFolder, shop_tables
 from tillbook.sources.protocols import TableSource, TableStore
 from tillbook.sources.warehouse import Warehouse
@@ -14,21 +14,18 @@ from tillbook.sources.warehouse import Warehouse
 
 def conform(frame: DataFrame, table: Table) -> DataFrame:
     """The declared columns of ``table``, in order and in their types. A missing one is an error."""
-    present = {name.lower() for name in frame.columns}
-    missing = [name for name in table.columns if name not in present]
-    if missing:
-        raise ValueError(f"Table {table.name} lacks the declared columns {', '.join(missing)}")
+    require_columns(table.name, table.columns, frame.columns)
     return frame.select([F.col(name).cast(kind).alias(name) for name, kind in table.types.items()])
 
 
 def extract(source: TableSource) -> dict[str, DataFrame]:
     """Lazy frames of ``customers``, ``products``, ``orders`` and ``order_items``."""
-    return {name: conform(source.read(name), table) for name, table in TABLES.items()}
+    return concurrently(source.spark, lambda name: conform(source.read(name), TABLES[name]), TABLES)
 
 
-def copy_tables(spark: SparkSession, tables: Tables, target: TableStore) -> None:
+def copy_tables(tables: Tables, target: TableStore) -> None:
     """Write each frame to ``target`` under its own name, in the place of any earlier copy."""
-    concurrently(spark, lambda name: target.replace(name, tables[name]), tables)
+    concurrently(target.spark, lambda name: target.replace(name, tables[name]), tables)
 
 
 def totals_by_table(tables: Tables) -> DataFrame:
@@ -40,7 +37,7 @@ def totals_by_table(tables: Tables) -> DataFrame:
 def extract_tables(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Copy the four tables whole, and return control totals of the copies that show nothing was lost."""
     warehouse = warehouse or Warehouse.fresh(spark)
-    copy_tables(spark, extract(ParquetFolder(spark, data_dir)), warehouse)
+    copy_tables(extract(ParquetFolder(spark, data_dir)), warehouse)
     return totals_by_table(extract(warehouse))
 
 

@@ -10,7 +10,7 @@ from tillbook.operators.ordering import fill_missing_ids, highest_id, with_seria
 from tillbook.plans.loading import inspect_rows
 from tillbook.registry import job
 from tillbook.schemas import ORDER_ITEMS, PRODUCTS, Table, Tables
-from tillbook.sources.checkpoints import materialize
+from tillbook.sources.checkpoints import materialize_columnar
 from tillbook.sources.parquet import shop_tables, staged_tables
 from tillbook.sources.warehouse import Warehouse
 
@@ -38,8 +38,8 @@ def insert_whole_batches(staged: DataFrame, table: Table, parents: Tables, wareh
     if not warehouse.read(table.name).isEmpty():
         raise ValueError(f"Table {table.name} must start empty")
     inspected = with_repeat_flag(inspect_rows(staged, table, parents).drop("raw"), table.key, "repeats_id")
-    rows = materialize(inspected.withColumn("bad", F.col("reason").isNotNull() | F.col("repeats_id")))
-    batches = materialize(
+    rows = materialize_columnar(inspected.withColumn("bad", F.col("reason").isNotNull() | F.col("repeats_id")))
+    batches = materialize_columnar(
         rows.groupBy("batch_id").agg(
             F.count("*").alias("row_count"),
             F.count_if("bad").alias("bad_rows"),
@@ -47,7 +47,7 @@ def insert_whole_batches(staged: DataFrame, table: Table, parents: Tables, wareh
             (F.count_if("bad") == 0).alias("committed"),
         )
     )
-    accepted = materialize(rows.join(batches.where("committed"), "batch_id", "left_semi"))
+    accepted = materialize_columnar(rows.join(batches.where("committed"), "batch_id", "left_semi"))
     warehouse.append(table.name, fill_missing_ids(accepted, table.key, INSERTION_ORDER))
     written = warehouse.read(table.name).groupBy("batch_id").agg(F.count("*").alias("rows_written"))
     return batches.join(written, "batch_id", "left").withColumn("rows_written", or_zero("rows_written"))

@@ -1,6 +1,7 @@
 """Order lines: the joins, the price and the two filters that every revenue figure starts from."""
 
 from collections import ChainMap
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -75,11 +76,14 @@ def kept_lines(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return with_order(items, drop_cancelled(tables["orders"], rules))
 
 
-def kept_orders(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The orders that have a kept line, each with the ``order_value`` of those lines."""
+def kept_orders(tables: Tables, rules: Rules = DEFAULT_RULES, by: Sequence[str] = ()) -> DataFrame:
+    """The ``units`` and ``order_value`` of the kept lines of each order, or of each part of it ``by`` category.
+
+    Lines are summed before they meet their order, so distinct orders are a plain count of these rows.
+    """
     items = priced(drop_suspicious(tables["order_items"], rules), tables["products"])
-    values = items.groupBy("order_id").agg(F.sum("line_total").alias("order_value"))
-    return with_order(values, drop_cancelled(tables["orders"], rules))
+    sums = [F.sum("quantity").alias("units"), F.sum("line_total").alias("order_value")]
+    return with_order(items.groupBy("order_id", *by).agg(*sums), drop_cancelled(tables["orders"], rules))
 
 
 def orders_before(tables: Tables, day: date) -> Tables:

@@ -17,7 +17,7 @@ from tillbook.plans.etl import Outputs, run_etl
 from tillbook.plans.extraction import copy_tables
 from tillbook.registry import job
 from tillbook.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES, Field, Table, Tables
-from tillbook.sources.checkpoints import materialize
+from tillbook.sources.checkpoints import materialize_columnar
 from tillbook.sources.parquet import staged_tables
 from tillbook.sources.warehouse import Warehouse
 
@@ -71,12 +71,12 @@ def screen(staged: DataFrame, table: Table, parents: Tables) -> DataFrame:
     Rows without an id are numbered in order of arrival. Of sound rows that share an id or a unique
     value, the first to arrive is loaded and the others are ``duplicate_id`` or ``duplicate_<value>``.
     """
-    rows = materialize(inspect_rows(fill_missing_ids(staged, table.key, ["row_id"]), table, parents))
+    rows = materialize_columnar(inspect_rows(fill_missing_ids(staged, table.key, ["row_id"]), table, parents))
     unique = {table.key: "id", **{field.name: field.noun for field in table.fields if field.unique}}
     for column, noun in unique.items():
         rows = with_repeat_flag(rows, column, "_repeat", among=F.col("reason").isNull())
         rows = rows.withColumn("reason", F.coalesce("reason", F.when(F.col("_repeat"), f"duplicate_{noun}"))).drop("_repeat")
-    return materialize(rows.withColumn("outcome", F.coalesce("reason", F.lit(LOADED))).drop("reason"))
+    return materialize_columnar(rows.withColumn("outcome", F.coalesce("reason", F.lit(LOADED))).drop("reason"))
 
 
 def load_table(table: Table, staged: Tables, warehouse: Warehouse) -> DataFrame:
@@ -90,7 +90,7 @@ def load_table(table: Table, staged: Tables, warehouse: Warehouse) -> DataFrame:
         rejects_table(table): rows.where(~is_loaded).select("row_id", "batch_id", table.key, "raw.*", "outcome"),
     }
     warehouse.create(table.name, table.schema)
-    copy_tables(warehouse.spark, contents, warehouse)
+    copy_tables(contents, warehouse)
     return rows.select("row_id", *table.columns, "outcome")
 
 

@@ -1,21 +1,23 @@
 """Bringing stored tables up to date from the change logs, without rebuilding them."""
 
+from collections import ChainMap
+from collections.abc import Callable
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import total_amount
-from tillbook.operators.changes import apply_changes, is_delete, latest_changes
+from tillbook.operators.changes import apply_changes, is_delete
 from tillbook.operators.frames import union_all
 from tillbook.operators.joins import having_key_in
 from tillbook.plans.etl import SUMMARY_TABLE
-from tillbook.plans.lines import DEFAULT_RULES, Rules, kept_lines, order_month
+from tillbook.plans.lines import DEFAULT_RULES, Rules, kept_orders, order_month
 from tillbook.plans.summary import transform
 from tillbook.plans.validation import validate
 from tillbook.registry import job
 from tillbook.schemas import ORDERS, TABLES, Tables
-from tillbook.sources.checkpoints import materialize
+from tillbook.sources.checkpoints import materialize, materialize_columnar
 from tillbook.sources.keyed import KeyedTable, Replica
 from tillbook.sources.parquet import change_logs, shop_tables
 from tillbook.sources.warehouse import Warehouse
@@ -25,9 +27,16 @@ MONTHLY_TABLE = "monthly_revenue"
 SECOND_MERGE_FROM = datetime(2025, 1, 16, tzinfo=timezone.utc)
 
 
-def after_changes(tables: Tables, logs: Tables) -> dict[str, DataFrame]:
-    """Each table that has a log in ``logs``, as it is after that log. Deletes don't cascade."""
-    return {name: apply_changes(tables[name], log, TABLES[name].key) for name, log in logs.items()}
+def after_changes(tables: Tables, logs: Tables) -> Tables:
+    """The tables as they are after those of their logs that are given. Deletes don't cascade."""
+    return ChainMap({name: apply_changes(tables[name], log, TABLES[name].key) for name, log in logs.items()}, tables)
+
+
+def _part_after_changes(tables: Tables, logs: Tables, choose: Callable[[DataFrame], DataFrame]) -> Tables:
+    """``after_changes`` for the orders that ``choose`` keeps. Lines of other orders drop out before any other join."""
+    orders = materialize_columnar(choose(apply_changes(tables["orders"], logs["orders"], ORDERS.key)))
+    part = {"orders": orders, "order_items": tables["order_items"].join(orders, "order_id", "left_semi")}
+    return after_changes(ChainMap(part, tables), {name: logs[name] for name in logs if name != "orders"})
 
 
 def _ids(key: str, *frames: DataFrame) -> DataFrame:
@@ -48,12 +57,11 @@ def _order_versions(order_ids: DataFrame, tables: Tables, logs: Tables) -> DataF
 def affected_customers(tables: Tables, logs: Tables) -> DataFrame:
     """The ids of all customers whose summary row the logs can change.
 
-    A product counts only if its price or category really differs, or it appears or goes, since
-    every one of its buyers is then recomputed.
+    A change to a product counts only if it alters the price or category, or adds or removes the
+    product, since every one of its buyers is then recomputed.
     """
-    latest = latest_changes(logs["products"], "product_id")
-    priced_alike = ["product_id", "category", "unit_price"]
-    repriced = _ids("product_id", latest.where(is_delete()), latest.join(tables["products"], priced_alike, "left_anti"))
+    altered = logs["products"].join(tables["products"], ["product_id", "category", "unit_price"], "left_anti")
+    repriced = _ids("product_id", altered, logs["products"].where(is_delete()))
     repriced_lines = having_key_in(tables["order_items"], repriced, "product_id")
     order_ids = _ids("order_id", _edited_order_ids(tables, logs), repriced_lines)
     return _ids("customer_id", logs["customers"], _order_versions(order_ids, tables, logs)).distinct()
@@ -68,9 +76,8 @@ def publish_refreshable(stored: KeyedTable, tables: Tables, rules: Rules = DEFAU
 
 def refresh_summary(stored: KeyedTable, tables: Tables, logs: Tables, rules: Rules = DEFAULT_RULES) -> None:
     """Recompute and validate the affected customers only, then upsert them and delete those that vanished."""
-    customers = materialize(affected_customers(tables, logs))
-    changed = after_changes(tables, logs)
-    changed["orders"] = changed["orders"].join(customers, "customer_id", "left_semi")
+    customers = materialize_columnar(affected_customers(tables, logs))
+    changed = _part_after_changes(tables, logs, lambda orders: orders.join(customers, "customer_id", "left_semi"))
     recomputed = materialize(transform(changed, rules))
     validate(recomputed)
     stored.update(customers, lambda _: recomputed)
@@ -78,15 +85,8 @@ def refresh_summary(stored: KeyedTable, tables: Tables, logs: Tables, rules: Rul
 
 def monthly_revenue(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Distinct orders, units and revenue per month and category."""
-    return (
-        kept_lines(tables, rules)
-        .groupBy(order_month(), "category")
-        .agg(
-            F.count_distinct("order_id").alias("orders"),
-            F.sum("quantity").alias("units"),
-            total_amount("line_total").alias("revenue"),
-        )
-    )
+    measures = [F.count("*").alias("orders"), F.sum("units").alias("units"), total_amount("order_value").alias("revenue")]
+    return kept_orders(tables, rules, by=["category"]).groupBy(order_month(), "category").agg(*measures)
 
 
 def store_monthly_revenue(warehouse: Warehouse, tables: Tables, rules: Rules = DEFAULT_RULES) -> None:
@@ -102,8 +102,7 @@ def restate_months(warehouse: Warehouse, tables: Tables, logs: Tables, rules: Ru
     """
     logs = {name: logs[name] for name in ("orders", "order_items")}
     touched = _months(_order_versions(_edited_order_ids(tables, logs), tables, logs).select(order_month()))
-    changed = {"products": tables["products"], **after_changes(tables, logs)}
-    changed["orders"] = changed["orders"].where(order_month().isin(touched))
+    changed = _part_after_changes(tables, logs, lambda orders: orders.where(order_month().isin(touched)))
     fresh = materialize(monthly_revenue(changed, rules))
     warehouse.finish_pending(MONTHLY_TABLE)
     stored = warehouse.read(MONTHLY_TABLE).where(F.col("order_month").isin(touched)).select(fresh.columns)

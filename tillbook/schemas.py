@@ -6,7 +6,7 @@ stated once and enforced everywhere.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -165,3 +165,10 @@ SUMMARY_TYPES = {
 }
 SUMMARY_COLUMNS = list(SUMMARY_TYPES)
 SUMMARY_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in SUMMARY_TYPES.items())
+
+
+def require_columns(table_name: str, declared: Sequence[str], present: Sequence[str]) -> None:
+    """Raise an error that names every declared column that isn't present, in any letter case."""
+    missing = [name for name in declared if name not in map(str.lower, present)]
+    if missing:
+        raise ValueError(f"Table {table_name} lacks the declared columns {', '.join(missing)}")

@@ -1,9 +1,9 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -11,6 +11,8 @@ from tillbook.sources.files import SharedPath
 
 SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -31,25 +33,36 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_columnar(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, as Parquet that lasts until the application ends.
+
+    For large frames that are read several times: far fewer bytes, and only the columns that are used.
+    """
+    return _write_and_read(frame, _shared(frame.sparkSession).folder_until_exit())
+
+
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """A function like ``materialize`` for the steps of an iteration, whose tables last only for the block.
 
     They are written as Parquet, so the planner sees their true size. A checkpoint inherits an
     estimate, and estimates multiply from one step's joins to the next.
     """
-    with SharedPath(spark, shared_folder(spark)).temporary_folder() as folder:
-        paths = (f"{folder}/{number}" for number in count())
+    with _shared(spark).temporary_folder() as folder:
+        yield lambda frame: _write_and_read(frame, folder)
+
+
+def _shared(spark: SparkSession) -> SharedPath:
+    return SharedPath(spark, shared_folder(spark))
 
-        def store(frame: DataFrame) -> DataFrame:
-            path = next(paths)
-            frame.write.parquet(path)
-            return spark.read.schema(frame.schema).parquet(path)
 
-        yield store
+def _write_and_read(frame: DataFrame, folder: SharedPath) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def measured(store: Callable[[DataFrame], DataFrame], frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+def measured(store: Store, frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Store ``frame``, and take whole-table aggregates of it in the same pass."""
     observation = Observation()
     stored = store(frame.observe(observation, *(value.alias(name) for name, value in aggregates.items())))

@@ -55,7 +55,10 @@ class SharedPath:
 
         HDFS relinks their blocks without moving data. Elsewhere they stream through a fixed buffer.
         """
-        if parts and self._fs.getUri().getScheme() == "hdfs":
+        parts = [part for part in parts if self._fs.getFileStatus(part._path).getLen()]
+        if not parts:
+            return
+        if self._fs.getUri().getScheme() == "hdfs":
             self._fs.concat(self._path, self._array(self._hadoop.fs.Path, [part._path for part in parts]))
             return
         joined = SharedPath(self._spark, f"{self}.joined")
@@ -74,12 +77,26 @@ class SharedPath:
         context.rename(self._path, target._path, self._array(rename, [rename.OVERWRITE]))
 
     @contextmanager
-    def temporary_folder(self) -> Iterator[SharedPath]:
-        """A new folder inside this one, removed when the block succeeds and kept when it fails."""
+    def temporary_folder(self, keep_on_failure: bool = False) -> Iterator[SharedPath]:
+        """A new folder inside this one, removed when the block ends."""
+        folder, keep = self._new_folder(), keep_on_failure
+        try:
+            yield folder
+            keep = False
+        finally:
+            if not keep:
+                self._fs.delete(folder._path, True)
+
+    def folder_until_exit(self) -> SharedPath:
+        """A new folder inside this one, removed when the application ends."""
+        folder = self._new_folder()
+        self._fs.deleteOnExit(folder._path)
+        return folder
+
+    def _new_folder(self) -> SharedPath:
         folder = self / f"staging-{uuid.uuid4().hex}"
         self._fs.mkdirs(folder._path)
-        yield folder
-        self._fs.delete(folder._path, True)
+        return folder
 
     def _array(self, java_class, items: list):
         array = self._spark.sparkContext._gateway.new_array(java_class, len(items))

@@ -17,6 +17,11 @@ ROWS_PER_RANGE = 2_000_000
 _WIDTH = "tillbook.range_width"
 # Range numbers wrap around here, so no spread of ids can flood the catalog with partitions.
 _MAX_RANGES = 16_384
+# A table of middling size is still cut into this many ranges, unless they would be tiny.
+_MIN_RANGES = 16
+_MIN_ROWS_PER_RANGE = 50_000
+# Up to this many 8-byte keys are sent to every executor, so the rows that stay needn't be shuffled to find them.
+_MAX_BROADCAST_KEYS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -37,7 +42,8 @@ class KeyedTable:
         keys = rows if sized_for is None else sized_for
         count, lowest, highest = keys.agg(F.count(self.key), F.min(self.key), F.max(self.key)).first()
         ids_per_row = max(1, math.ceil((highest - lowest + 1) / count)) if count else 1
-        width = min(ids_per_row * self.rows_per_range, 2**62)
+        rows_per_range = min(self.rows_per_range, max(count // _MIN_RANGES, _MIN_ROWS_PER_RANGE))
+        width = min(ids_per_row * rows_per_range, 2**62)
         self.warehouse.replace(self.name, rows.withColumn(KEY_RANGE, self._range(width)), partition_by=KEY_RANGE)
         self.warehouse.set_property(self.name, _WIDTH, str(width))
 
@@ -51,10 +57,13 @@ class KeyedTable:
         """
         self.warehouse.finish_pending(self.name)
         key_range = self._range(int(self.warehouse.properties(self.name)[_WIDTH]))
-        keys, touched = measured(materialize, keys.select(self.key).distinct(), ranges=F.collect_set(key_range))
+        keys = keys.select(self.key).distinct()
+        keys, touched = measured(materialize, keys, ranges=F.collect_set(key_range), keys=F.count("*"))
         ranges = list(touched["ranges"])
         if not ranges:
             return
+        if touched["keys"] <= _MAX_BROADCAST_KEYS:
+            keys = F.broadcast(keys)
         stored = self.warehouse.read(self.name).where(F.col(KEY_RANGE).isin(ranges)).drop(KEY_RANGE)
         revised = revise(stored.join(keys, self.key, "left_semi"))
         rows = stored.join(keys, self.key, "left_anti").unionByName(revised)

@@ -1,11 +1,31 @@
 """The shop's tables in a folder of Parquet data, each a file or folder named ``<table>.parquet``."""
 
 from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.schemas import TABLES, Table, Tables
+from tillbook.schemas import TABLES, Table, Tables, require_columns
+
+
+@dataclass(frozen=True)
+class ParquetFolder:
+    """A folder of source tables."""
+
+    spark: SparkSession
+    data_dir: str
+
+    def read(self, name: str) -> DataFrame:
+        """The typed table ``shop_<name>``."""
+        return self.read_as(TABLES[name].shop_name, TABLES[name].schema)
+
+    def read_as(self, file_name: str, schema: str) -> DataFrame:
+        """Read with a declared schema. A column that the files lack is an error, where Spark would give nulls."""
+        path = f"{self.data_dir}/{file_name}.parquet"
+        declared = self.spark.read.schema(schema).parquet(path)
+        require_columns(file_name, declared.columns, self.spark.read.parquet(path).columns)
+        return declared
 
 
 class _LazyTables(Mapping):
@@ -24,31 +44,16 @@ class _LazyTables(Mapping):
         return len(TABLES)
 
 
-def _path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
-
-
 def shop_tables(spark: SparkSession, data_dir: str) -> Tables:
     """The typed tables ``shop_customers``, ``shop_products``, ``shop_orders`` and ``shop_order_items``."""
-    return _LazyTables(lambda table: spark.read.schema(table.schema).parquet(_path(data_dir, table.shop_name)))
+    return _LazyTables(lambda table: ParquetFolder(spark, data_dir).read(table.name))
 
 
 def staged_tables(spark: SparkSession, data_dir: str) -> Tables:
     """The unchecked rows that wait to be loaded: ``staged_customers`` and so on."""
-    return _LazyTables(lambda table: spark.read.schema(table.staged_schema).parquet(_path(data_dir, table.staged_name)))
+    return _LazyTables(lambda table: ParquetFolder(spark, data_dir).read_as(table.staged_name, table.staged_schema))
 
 
 def change_logs(spark: SparkSession, data_dir: str) -> Tables:
     """The edits to each table: ``customer_changes`` and so on."""
-    return _LazyTables(lambda table: spark.read.schema(table.log_schema).parquet(_path(data_dir, table.log_name)))
-
-
-class ParquetFolder:
-    """The shop tables as a source to extract from, with the columns that their files really have."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self.data_dir = data_dir
-
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(_path(self.data_dir, TABLES[name].shop_name))
+    return _LazyTables(lambda table: ParquetFolder(spark, data_dir).read_as(table.log_name, table.log_schema))

@@ -2,12 +2,14 @@
 
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 class TableSource(Protocol):
     """Tables by name: a ``ParquetFolder``, a ``Warehouse`` or a ``Database``."""
 
+    spark: SparkSession
+
     def read(self, name: str) -> DataFrame: ...
 
 

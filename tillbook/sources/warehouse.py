@@ -76,6 +76,8 @@ class Warehouse:
         """Replace just the partitions that occur in ``rows``. Doing so twice changes nothing."""
         columns = ", ".join(f"{_quoted(column)} {kind}" for column, kind in rows.dtypes)
         self.create(name, columns, partition_by)
+        if set(self.read(name).columns) != set(rows.columns):
+            raise ValueError(f"Table {name} exists with other columns than {', '.join(rows.columns)}")
         # Rebalancing gathers a small partition into one file and splits a large one among tasks.
         self._insert(name, rows.hint("rebalance", *partition_by) if partition_by else rows, overwrite=True)
 
@@ -85,7 +87,7 @@ class Warehouse:
         ``rows`` may be computed from the table itself. They are staged in the shared folder and
         noted on the table first, so that ``finish_pending`` can complete a swap that was cut short.
         """
-        with SharedPath(self.spark, shared_folder(self.spark)).temporary_folder() as staging:
+        with SharedPath(self.spark, shared_folder(self.spark)).temporary_folder(keep_on_failure=True) as staging:
             staged = staging / "rows"
             rows.hint("rebalance", column).write.partitionBy(column).parquet(str(staged))
             written = set(staged.names())

@@ -9,12 +9,12 @@ from tillbook.plans.lines import DEFAULT_RULES, Rules, kept_lines, with_customer
 from tillbook.plans.summary import contributions, customer_measures, summary_columns
 from tillbook.registry import job
 from tillbook.schemas import AMOUNT, SUMMARY_COLUMNS, Tables
-from tillbook.sources.checkpoints import materialize, measured
+from tillbook.sources.checkpoints import materialize
 from tillbook.sources.keyed import KeyedTable
 from tillbook.sources.parquet import shop_tables
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.batches import BATCH, BatchTable
-from tillbook.streaming.replay import DELIVERIES, Feed, Writers, replay
+from tillbook.streaming.replay import DELIVERIES, Writers, replay, table_feed
 
 LIVE_SUMMARY_TABLE = "live_customer_analytics"
 COUNTED_ORDERS_TABLE = "counted_orders"
@@ -41,10 +41,12 @@ def summary_writers(items: DataFrame, tables: Tables, warehouse: Warehouse, rule
     counted = BatchTable(warehouse, COUNTED_ORDERS_TABLE)
 
     def add_batch(rows: DataFrame, batch: int) -> None:
-        lines = kept_lines(ChainMap({"order_items": rows}, tables), rules)
-        parts, ids = measured(materialize, contributions(lines, "customer_id"), low=F.min("order_id"), high=F.max("order_id"))
+        # A batch usually spans a narrow range of order ids, and Parquet statistics skip the other files.
+        nearby = F.col("order_id").between(*rows.agg(F.min("order_id"), F.max("order_id")).first())
+        lines = kept_lines(ChainMap({"order_items": rows, "orders": tables["orders"].where(nearby)}, tables), rules)
+        parts = materialize(contributions(lines, "customer_id"))
         orders = parts.where(F.col("order_id").isNotNull()).select("order_id", "customer_id")
-        seen = counted.before(batch, like=orders).where(F.col("order_id").between(ids["low"], ids["high"]))
+        seen = counted.before(batch, like=orders).where(nearby)
         counted.write(orders.join(seen, "order_id", "left_anti"), batch)
         new_orders = counted.read().where(F.col(BATCH) == batch).select("customer_id", F.lit(1).alias("orders"))
         additions = parts.where(F.col("order_id").isNull()).unionByName(new_orders, allowMissingColumns=True)
@@ -69,6 +71,6 @@ def stream_customer_analytics(
     """Keep the customer summary current as order lines stream in, through stops and restarts."""
     warehouse = warehouse or Warehouse.fresh(spark)
     tables = shop_tables(spark, data_dir)
-    feed = Feed("order_items", tables["order_items"], F.col("item_id"))
+    feed = table_feed("order_items", tables["order_items"], "item_id")
     replay(warehouse, "summary", [feed], lambda items: summary_writers(items, tables, warehouse), deliveries)
     return warehouse.read(LIVE_SUMMARY_TABLE).select(SUMMARY_COLUMNS)

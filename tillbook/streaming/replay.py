@@ -1,6 +1,7 @@
 """Running streams over stored tables, for backfills and for rehearsing restarts."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook.operators.frames import split_in_order
+from tillbook.operators.joins import lacking_key_in
 from tillbook.sources.files import SharedPath
 from tillbook.sources.warehouse import Warehouse
 
 DELIVERIES = 3
+_MIN_STATE_PARTITIONS = 4
 
 Writers = Mapping[str, DataStreamWriter]
 """Streaming queries that are ready to start, by the name of their checkpoint."""
@@ -19,16 +22,43 @@ Writers = Mapping[str, DataStreamWriter]
 
 @dataclass(frozen=True)
 class Feed:
-    """Stored rows to deliver as a stream, in order of the integer ``position``."""
+    """Stored rows, identified by ``key``, to deliver as a stream in order of the integer ``position``."""
 
     name: str
     rows: DataFrame
+    key: str
     position: Column
 
+    def undelivered(self, inbox: str) -> DataFrame:
+        spark = self.rows.sparkSession
+        if not SharedPath(spark, inbox).exists():
+            return self.rows
+        return lacking_key_in(self.rows, spark.read.schema(self.rows.schema).parquet(inbox), self.key)
+
 
 def log_feed(name: str, log: DataFrame) -> Feed:
     """A change log in the order in which it was received."""
-    return Feed(name, log, F.unix_micros("received_at"))
+    return Feed(name, log, "change_id", F.unix_micros("received_at"))
+
+
+def table_feed(name: str, rows: DataFrame, key: str) -> Feed:
+    """A table in the order of its serial ``key``."""
+    return Feed(name, rows, key, F.col(key))
+
+
+@contextmanager
+def state_sized_for(feed: Feed) -> Iterator[None]:
+    """Give queries that start in the block no more state partitions than the feed has input splits.
+
+    State partitions don't adapt as batch shuffles do, and each one writes files in every batch.
+    """
+    conf, setting = feed.rows.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = conf.get(setting)
+    conf.set(setting, min(int(usual), max(feed.rows.rdd.getNumPartitions(), _MIN_STATE_PARTITIONS)))
+    try:
+        yield
+    finally:
+        conf.set(setting, usual)
 
 
 def catch_up(writers: Writers, checkpoints: str) -> None:
@@ -49,17 +79,13 @@ def replay(
 ) -> None:
     """Deliver the feeds in parts to folders that ``build``'s streams read, stopping and resuming after each part.
 
-    ``build`` takes one streaming frame per feed. A part that an earlier replay delivered isn't delivered again.
+    ``build`` takes one streaming frame per feed. A later replay delivers only the rows that are new by then.
     """
     spark, folder = warehouse.spark, warehouse.path(f"streams/{name}")
-    inboxes = [f"{folder}/inbox/{feed.name}" for feed in feeds]
-    parts = [split_in_order(feed.rows, feed.position, deliveries) for feed in feeds]
-    for number, delivery in enumerate(zip(*parts)):
+    inboxes = {f"{folder}/inbox/{feed.name}": feed for feed in feeds}
+    parts = [split_in_order(feed.undelivered(inbox), feed.position, deliveries) for inbox, feed in inboxes.items()]
+    for delivery in zip(*parts):
         for inbox, rows in zip(inboxes, delivery):
-            if not SharedPath(spark, f"{inbox}/{number}/_SUCCESS").exists():
-                rows.write.parquet(f"{inbox}/{number}", mode="overwrite")
-        streams = [
-            spark.readStream.schema(feed.rows.schema).parquet(inbox, recursiveFileLookup=True)
-            for feed, inbox in zip(feeds, inboxes)
-        ]
+            rows.write.parquet(inbox, mode="append")
+        streams = [spark.readStream.schema(feed.rows.schema).parquet(inbox) for inbox, feed in inboxes.items()]
         catch_up(build(*streams), f"{folder}/checkpoints")

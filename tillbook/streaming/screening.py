@@ -10,7 +10,7 @@ from tillbook.registry import job
 from tillbook.schemas import ORDER_ITEMS, Tables
 from tillbook.sources.parquet import staged_tables
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming.replay import DELIVERIES, Feed, Writers, replay
+from tillbook.streaming.replay import DELIVERIES, Writers, replay, table_feed
 
 SCREENED_FOLDER = "screened_order_items"
 
@@ -43,7 +43,7 @@ def stream_screen_order_items(
     """Screen raw order lines as they arrive and route each to exactly one of three outputs."""
     warehouse = warehouse or Warehouse.fresh(spark)
     staged, folder = staged_tables(spark, data_dir), warehouse.path(SCREENED_FOLDER)
-    feed = Feed("order_items", staged["order_items"], F.col("row_id"))
+    feed = table_feed("order_items", staged["order_items"], "row_id")
     replay(warehouse, "screening", [feed], lambda items: screening_writers(items, staged, folder), deliveries)
     screened = spark.read.schema(route_lines(feed.rows, staged).schema).parquet(folder)
     return screened.select("row_id", *ORDER_ITEMS.columns, "route", "reason")

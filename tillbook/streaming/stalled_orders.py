@@ -8,6 +8,7 @@ from tillbook.operators.changes import is_delete
 from tillbook.operators.joins import having_key_in
 from tillbook.operators.ordering import Ordered, following
 from tillbook.registry import job
+from tillbook.sources.checkpoints import materialize, measured
 from tillbook.sources.keyed import KeyedTable
 from tillbook.sources.parquet import change_logs
 from tillbook.sources.warehouse import Warehouse
@@ -19,6 +20,9 @@ EVENTS_TABLE = "order_events"
 WAITING_STATUS = "processing"
 PATIENCE_HOURS = 48
 
+_CLOCK = "tillbook.clock"
+_BEFORE_ANY_CHANGE = -(2**63)
+
 
 def _events(changes: DataFrame, patience_hours: int) -> DataFrame:
     """Changes with a ``deadline`` if they start a wait. Times are microseconds, which Parquet statistics can prune."""
@@ -52,14 +56,19 @@ def alert_writers(changes: DataFrame, warehouse: Warehouse, patience_hours: int
 
     def add_batch(rows: DataFrame, batch: int) -> None:
         events.write(rows, batch)
-        history, is_new = events.read(), F.col(BATCH) == batch
-        before, now = map(F.lit, history.agg(F.max(F.when(~is_new, F.col("moment"))), F.max("moment")).first())
-        due = history.where(is_new).union(history.where(F.col("deadline").between(before, now)))
-        current = _alerts(having_key_in(history, due, "order_id").drop(BATCH), now)
+        history = events.read()
+        arrived = history.where(F.col(BATCH) == batch)
+        before = int(warehouse.properties(EVENTS_TABLE).get(_CLOCK, _BEFORE_ANY_CHANGE))
+        now = arrived.agg(F.greatest(F.max("moment"), F.lit(before))).first()[0]
+        due = arrived.union(history.where(F.col("deadline").between(before, now))).select("order_id")
+        due, ids = measured(materialize, due, low=F.min("order_id"), high=F.max("order_id"))
+        nearby = history.where(F.col("order_id").between(ids["low"], ids["high"])).drop(BATCH)
+        current = _alerts(having_key_in(nearby, due, "order_id"), F.lit(now))
         if alerts.is_ready():
             alerts.update(due, lambda _: current)
         else:
-            alerts.initialize(current)
+            alerts.initialize(current, sized_for=due)
+        warehouse.set_property(EVENTS_TABLE, _CLOCK, str(now))
 
     return {ALERTS_TABLE: _events(changes, patience_hours).writeStream.foreachBatch(add_batch)}
 

@@ -8,7 +8,7 @@ from tillbook.operators.changes import is_delete
 from tillbook.registry import job
 from tillbook.sources.parquet import change_logs
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming.replay import DELIVERIES, Writers, log_feed, replay
+from tillbook.streaming.replay import DELIVERIES, Writers, log_feed, replay, state_sized_for
 
 COUNTS_TABLE = "status_count_updates"
 LATE_FOLDER = "late_order_changes"
@@ -57,5 +57,6 @@ def stream_hourly_status_counts(
     """Count order changes per hour and status as they stream in, setting aside those over a day late."""
     warehouse = warehouse or Warehouse.fresh(spark)
     feed = log_feed("orders", change_logs(spark, data_dir)["orders"])
-    replay(warehouse, "status_counts", [feed], lambda changes: status_count_writers(changes, warehouse), deliveries)
+    with state_sized_for(feed):
+        replay(warehouse, "status_counts", [feed], lambda changes: status_count_writers(changes, warehouse), deliveries)
     return current_counts(warehouse)
