@@ -16,7 +16,9 @@ def sql_by_job() -> dict[str, str]:
     """Each job's SQL: the constant of its name, in upper case, in one of the library's ``_sql`` modules."""
     names = [module.name for module in pkgutil.walk_packages(tillbook.__path__, "tillbook.")]
     modules = [importlib.import_module(name) for name in names if name.endswith("_sql")]
-    return {job: getattr(module, job.upper()) for job in all_jobs() for module in modules if hasattr(module, job.upper())}
+    return {
+        job: getattr(module, job.upper()) for job in all_jobs() for module in modules if hasattr(module, job.upper())
+    }
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -48,7 +50,9 @@ def assert_matches_sql(frame, sql: str, data_dir: str) -> None:
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         if got != wanted:
-            assert got == tuple(pytest.approx(value, rel=1e-12) if isinstance(value, float) else value for value in wanted)
+            assert got == tuple(
+                pytest.approx(value, rel=1e-12) if isinstance(value, float) else value for value in wanted
+            )
 
 
 def files_in(folder: str) -> dict[str, bytes]:

@@ -129,13 +129,33 @@ AWKWARD_TEXT = [
     "ｚ",
     "\U0001f6d2",
 ]
-_STATUSES = ["completed"] * 6 + ["shipped", "processing", "processing", "cancelled", "cancelled", "Cancelled", "cancelled ", ""]
+_STATUSES = ["completed"] * 6 + [
+    "shipped",
+    "processing",
+    "processing",
+    "cancelled",
+    "cancelled",
+    "Cancelled",
+    "cancelled ",
+    "",
+]
 _QUANTITIES = [1] * 8 + [2, 2, 2, 3, 5, 6, 10, 40, 100, 101, 600, 2**31 - 1]
 _PRICES = [Decimal(text) for text in ("0.01", "5.00", "5.00", "10.00", "10.00", "12.34", "99999999.99")]
 _CATEGORIES = ["Tools", "tools", "Tools ", "Édition", "ｚ", "\U0001f6d2", "", 'a,"b"\n']
 _CITIES = [None, None, "", "Northtown", "Northtown", "northtown", "Northtown ", "é", "e\u0301", "É"]
+_EMAILS = ["u{}@example.com", " U{}@example.com", "ü{}@example.com", "Ü{}@example.com"]
 _DATE_TEXT = ["2024-02-29", " 2024-03-07 ", "0001-01-01", "9999-12-31", "1582-10-10"]
-_BAD_DATE_TEXT = ["2023-02-29", "2024", "2024-3-7", "0000-01-01", "2024-03-07\n", "\t2024-03-07", "2024-03-07T00", "", None]
+_BAD_DATE_TEXT = [
+    "2023-02-29",
+    "2024",
+    "2024-3-7",
+    "0000-01-01",
+    "2024-03-07\n",
+    "\t2024-03-07",
+    "2024-03-07T00",
+    "",
+    None,
+]
 _PRICE_TEXT = ["12.50", " 3 ", "1.005", ".5", "5.", "+7", "1.25e1", "125E-2", "99999999.99"]
 _BAD_PRICE_TEXT = ["0", "0.004", "-3", "99999999.995", "12,50", "NaN", "1e", "1.5d", "٣", "4\n", "", None]
 _QUANTITY_TEXT = ["1", "2", "007", "+3", " 4 ", "100", "101", "2147483647"]
@@ -153,12 +173,13 @@ def awkward_shop(seed: int) -> dict[str, list[tuple]]:
         return rng.choices([ids[name][2], rng.choice(ids[name]), 10**6 + rng.randrange(3)], [15, 80, 5])[0]
 
     def day():
-        return rng.choice([date(2023, 11, 20), date(2024, 5, 25), date(2024, 9, 10)]) + timedelta(rng.randrange(0, 110, 2))
+        season = rng.choice([date(2023, 11, 20), date(2024, 5, 25), date(2024, 9, 10)])
+        return season + timedelta(rng.randrange(0, 110, 2))
 
     values = {
         "customers": lambda: (
             rng.choice([*AWKWARD_TEXT, "Ada", " ADA"]),
-            rng.choice(["u{}@example.com", " U{}@example.com", "ü{}@example.com", "Ü{}@example.com"]).format(rng.randrange(50)),
+            rng.choice(_EMAILS).format(rng.randrange(50)),
             rng.choice(_CITIES),
             day(),
         ),
@@ -180,7 +201,9 @@ def _submit_orders_again(shop, rng) -> None:
         lines = [line[2:] for line in shop["shop_order_items"] if line[1] == order_id]
         lines += lines[:1] if number % 5 == 0 else []
         shop["shop_orders"].append((copy_id, *details))
-        shop["shop_order_items"] += [(copy_id * 100 + index, copy_id, *line) for index, line in enumerate(reversed(lines))]
+        shop["shop_order_items"] += [
+            (copy_id * 100 + index, copy_id, *line) for index, line in enumerate(reversed(lines))
+        ]
 
 
 def _change_log(rng, name, new_row) -> list[tuple]:
@@ -190,7 +213,9 @@ def _change_log(rng, name, new_row) -> list[tuple]:
     for _ in range(80 if name == "products" else 300):
         hour = rng.randrange(first_hour, 24 * 4, 6) + rng.choice([0, 0, 24 * 14])
         delay = rng.choice([0, 0, 0, 1, 24, 25, 240, -100])
-        changes.append((rng.choice(["insert", "insert", "update", "update", "delete"]), at(hour), at(hour + delay), *new_row()))
+        changes.append(
+            (rng.choice(["insert", "insert", "update", "update", "delete"]), at(hour), at(hour + delay), *new_row())
+        )
     log = [(number, *change) for number, change in enumerate(sorted(changes, key=lambda change: change[2]), start=1)]
     return log + rng.sample(log, 20)
 
@@ -211,12 +236,17 @@ def _staged_rows(rng, some) -> dict[str, list[tuple]]:
     values = {
         "customers": (250, lambda: (text(100), email(), text(50), mostly(_DATE_TEXT, _BAD_DATE_TEXT))),
         "products": (200, lambda: (text(150), text(50), mostly(_PRICE_TEXT, _BAD_PRICE_TEXT))),
-        "orders": (700, lambda: (parent("customers"), mostly(_DATE_TEXT, _BAD_DATE_TEXT), mostly(_STATUSES, [None, "x" * 21]))),
-        "order_items": (900, lambda: (parent("orders"), parent("products"), mostly(_QUANTITY_TEXT, _BAD_QUANTITY_TEXT))),
+        "orders": (
+            700, lambda: (parent("customers"), mostly(_DATE_TEXT, _BAD_DATE_TEXT), mostly(_STATUSES, [None, "x" * 21]))
+        ),
+        "order_items": (
+            900, lambda: (parent("orders"), parent("products"), mostly(_QUANTITY_TEXT, _BAD_QUANTITY_TEXT))
+        ),
     }
     return {
         f"staged_{name}": [
-            (row_id, rng.randrange(size // 2), parent(name), *new_values()) for row_id in rng.sample(range(3 * size), size)
+            (row_id, rng.randrange(size // 2), parent(name), *new_values())
+            for row_id in rng.sample(range(3 * size), size)
         ]
         for name, (size, new_values) in values.items()
     }

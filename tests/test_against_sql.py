@@ -1,6 +1,9 @@
-"""Every job whose result SQL can state, against that SQL."""
+"""Every job whose result SQL can state, against that SQL, on three shops."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 
 from tests.comparison import assert_matches_sql, sql_by_job
 from tillbook.registry import all_jobs
@@ -8,20 +11,39 @@ from tillbook.registry import all_jobs
 JOBS = all_jobs()
 SQL = sql_by_job()
 
-each_job = pytest.mark.parametrize("name", SQL)
-
-
-@each_job
-def test_typical_shop(spark, typical_dir, name):
-    assert_matches_sql(JOBS[name](spark, typical_dir), SQL[name], typical_dir)
-
-
-@each_job
-def test_awkward_shop_on_many_partitions_in_another_time_zone(spark, like_a_cluster, configure, awkward_dir, name):
-    configure({"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.shuffle.partitions": "3"})
-    assert_matches_sql(JOBS[name](spark, awkward_dir), SQL[name], awkward_dir)
-
-
-@each_job
-def test_empty_shop(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), SQL[name], empty_dir)
+SETTINGS = {
+    "typical": {},
+    # As on a cluster, with no broadcasts and no merging of small partitions, and far from UTC.
+    "awkward": {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+    },
+    "empty": {},
+}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Run the selected cases a few at a time, since a job on small tables leaves most cores idle."""
+    folders = {shop: request.getfixturevalue(f"{shop}_dir") for shop in SETTINGS}
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    # The first foreachBatch would start Spark's callback channel, which two threads must not do at once.
+    ensure_callback_server_started(spark.sparkContext._gateway)
+
+    def compare(shop, name):
+        session = spark.newSession()
+        for key, value in SETTINGS[shop].items():
+            session.conf.set(key, value)
+        assert_matches_sql(JOBS[name](session, folders[shop]), SQL[name], folders[shop])
+
+    pool = ThreadPoolExecutor(5)
+    yield {(case["shop"], case["name"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", SQL)
+@pytest.mark.parametrize("shop", SETTINGS)
+def test_job_matches_its_sql(comparisons, shop, name):
+    comparisons[shop, name].result()

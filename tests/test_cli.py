@@ -13,7 +13,8 @@ def storage(warehouse):
 
 def test_etl_publishes_under_the_given_names(mini_dir, warehouse, storage, tmp_path):
     csv = tmp_path / "summary.csv"
-    assert main(["etl", "--data", mini_dir, "--table", "customer_summary", "--csv", str(csv), "--single-file", *storage]) == 0
+    outputs = ["--table", "customer_summary", "--csv", str(csv), "--single-file"]
+    assert main(["etl", "--data", mini_dir, *outputs, *storage]) == 0
     assert rows_of(warehouse.read("customer_summary")) == MINI_SUMMARY
     assert csv.read_text().splitlines()[2] == '2,"Bo ""B"" O\'Test, Jr",,1,10.00,10.0,Camping'
 
@@ -27,7 +28,8 @@ def test_etl_exits_with_1_when_a_check_fails(storage, tmp_path, caplog):
 
 def test_run_passes_options_and_writes_the_result(spark, mini_dir, warehouse, storage, tmp_path):
     output = str(tmp_path / "result")
-    assert main(["run", "sample_with_keys_intact", "--data", mini_dir, "--set", "share=1", "--output", output, *storage]) == 0
+    options = ["--data", mini_dir, "--set", "share=1", "--output", output]
+    assert main(["run", "sample_with_keys_intact", *options, *storage]) == 0
     assert spark.read.parquet(output).count() == warehouse.read("customers").count() == 6
 
 

@@ -32,7 +32,9 @@ def test_buyers_are_within_five_percent_in_every_roll_up(spark, data_dir):
 
 def test_quantiles_are_within_two_ranks_in_a_thousand(spark, data_dir):
     orders = f"SELECT city, sum(line_total) AS amount FROM ({CUSTOMER_LINES}) GROUP BY city, order_id"
-    values = dict(duck(data_dir).sql(f"SELECT city, list(amount ORDER BY amount) FROM ({orders}) GROUP BY city").fetchall())
+    values = dict(
+        duck(data_dir).sql(f"SELECT city, list(amount ORDER BY amount) FROM ({orders}) GROUP BY city").fetchall()
+    )
     rows = rows_of(estimates.approx_order_value_quantiles(spark, data_dir))
     assert {city: count for city, count, *_ in rows} == {city: len(amounts) for city, amounts in values.items()}
     for city, count, *quantiles in rows:

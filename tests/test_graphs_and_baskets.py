@@ -16,7 +16,9 @@ from tillbook.plans.summary_sql import UNPRICED_LINES
 
 
 def members_of(spark, baskets):
-    return frame(spark, [(number, item) for number, items in enumerate(baskets) for item in items], "basket bigint, item bigint")
+    return frame(
+        spark, [(number, item) for number, items in enumerate(baskets) for item in items], "basket bigint, item bigint"
+    )
 
 
 def random_baskets(sizes, items=40):
@@ -31,7 +33,9 @@ def assert_is_pagerank(result, baskets):
     weights = np.zeros((len(nodes), len(nodes)))
     for (a, b), weight in pairs.items():
         weights[nodes[a], nodes[b]] = weights[nodes[b], nodes[a]] = weight
-    exact = np.linalg.solve(np.eye(len(nodes)) - 0.85 * weights / weights.sum(axis=0), np.full(len(nodes), 0.15 / len(nodes)))
+    exact = np.linalg.solve(
+        np.eye(len(nodes)) - 0.85 * weights / weights.sum(axis=0), np.full(len(nodes), 0.15 / len(nodes))
+    )
     items, neighbours, scores = zip(*rows_of(result))
     assert list(items) == list(nodes)
     assert list(neighbours) == list((weights > 0).sum(axis=0))
@@ -41,7 +45,12 @@ def assert_is_pagerank(result, baskets):
 def test_components_of_a_long_shuffled_chain_a_star_and_a_loop(spark):
     chain = random.Random(2).sample(range(300), 300)
     edges = [*pairwise(chain), *((999, leaf) for leaf in range(500, 600)), (700, 700), (-1, 800), (800, -1)]
-    expected = [*((node, 0) for node in range(1, 300)), *((node, 500) for node in range(501, 600)), (800, -1), (999, 500)]
+    expected = [
+        *((node, 0) for node in range(1, 300)),
+        *((node, 500) for node in range(501, 600)),
+        (800, -1),
+        (999, 500),
+    ]
     assert rows_of(connected_components(frame(spark, edges, "a bigint, b bigint"))) == expected
 
 
@@ -78,10 +87,12 @@ def test_centrality_with_tiled_and_overlapping_giant_baskets_and_separate_parts(
 @pytest.mark.parametrize("shop", ["typical_dir", "awkward_dir"])
 def test_product_centrality(spark, request, shop):
     data_dir = request.getfixturevalue(shop)
-    baskets = duck(data_dir).sql(f"SELECT list(DISTINCT product_id) FROM ({UNPRICED_LINES}) GROUP BY order_id").fetchall()
-    assert_is_pagerank(product_centrality(spark, data_dir), [items for items, in baskets])
+    baskets = duck(data_dir).sql(f"SELECT list(DISTINCT product_id) FROM ({UNPRICED_LINES}) GROUP BY order_id")
+    assert_is_pagerank(product_centrality(spark, data_dir), [items for (items,) in baskets.fetchall()])
 
 
 def test_repeated_orders_are_exact_even_if_all_fingerprints_collide(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(anomalies, "fingerprint", lambda *_: F.lit(0))
-    assert_matches_sql(anomalies.double_submitted_orders(spark, awkward_dir), anomalies_sql.DOUBLE_SUBMITTED_ORDERS, awkward_dir)
+    assert_matches_sql(
+        anomalies.double_submitted_orders(spark, awkward_dir), anomalies_sql.DOUBLE_SUBMITTED_ORDERS, awkward_dir
+    )

@@ -33,7 +33,9 @@ PRICES = {
     "0e999": Decimal("0.00"),
     "1e-999999999": Decimal("0.00"),
     "1e-" + "9" * 400: Decimal("0.00"),
-    **dict.fromkeys(["99999999.995", "1e8", "1e2147483647", "1e" + "9" * 400, ".", "e1", "1 0", "NaN", "5\n", "", None]),
+    **dict.fromkeys(
+        ["99999999.995", "1e8", "1e2147483647", "1e" + "9" * 400, ".", "e1", "1 0", "NaN", "5\n", "", None]
+    ),
 }
 INTEGERS = {
     "007": 7,
@@ -62,7 +64,8 @@ def test_conversions(spark, configure, ansi, parser, cases):
 @given(st.lists(st.text("0159.e+- ", max_size=7), min_size=100, max_size=100))
 def test_prices_agree_with_exact_decimal_arithmetic(spark, texts):
     def exact(text):
-        if re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)? *", text) and abs(Decimal(text)) < Decimal("99999999.995"):
+        is_numeral = re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)? *", text)
+        if is_numeral and abs(Decimal(text)) < Decimal("99999999.995"):
             return Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP)
         return None
 
@@ -79,7 +82,8 @@ def test_only_rows_that_passed_the_earlier_rules_claim_an_id_or_email(spark, war
     ]
     loading.load_customers(spark, write_shop(tmp_path, staged_customers=staged), warehouse)
     assert rows_of(warehouse.read("customers").select("customer_id", "customer_name")) == [(7, "Ada"), (8, "Bo")]
-    assert rows_of(warehouse.read("customers_rejects").select("row_id", "customer_id", "registration_date", "outcome")) == [
+    rejects = warehouse.read("customers_rejects")
+    assert rows_of(rejects.select("row_id", "customer_id", "registration_date", "outcome")) == [
         (1, 7, "2024-02-30", "bad_date"),
         (3, 7, "2024-02-29", "duplicate_id"),
         (5, 9, " 2024-02-29", "duplicate_email"),
@@ -102,7 +106,13 @@ def test_the_number_of_appends_does_not_matter(spark, awkward_dir, appends):
 
 
 def test_a_refused_batch_writes_no_row_and_still_claims_its_ids(spark, warehouse, tmp_path):
-    items = [(1, 1, 5, 1, 1, "1"), (2, 1, None, 1, 1, "2"), (3, 2, 3, 1, 1, "1"), (4, 2, 4, 1, 1, "0"), (5, 3, 3, 1, 1, "1")]
+    items = [
+        (1, 1, 5, 1, 1, "1"),
+        (2, 1, None, 1, 1, "2"),
+        (3, 2, 3, 1, 1, "1"),
+        (4, 2, 4, 1, 1, "0"),
+        (5, 3, 3, 1, 1, "1"),
+    ]
     parents = {"staged_orders": [(1, 1, 1, None, None, None)], "staged_products": [(1, 1, 1, None, None, None)]}
     data_dir = write_shop(tmp_path, staged_order_items=items, **parents)
     report = inserts.load_batches_atomically(spark, data_dir, warehouse)

@@ -8,9 +8,9 @@ import pandas as pd
 import pytest
 
 from tests.comparison import assert_matches_sql, duck, sql_by_job
+from tillbook.checkpoints import materialize
 from tillbook.plans.summary_sql import CUSTOMER_LINES, PRICED_LINES, UNPRICED_LINES
 from tillbook.registry import all_jobs
-from tillbook.sources.checkpoints import materialize
 
 JOBS = all_jobs()
 
@@ -22,12 +22,15 @@ FACTS = {
     """,
     "customer_value_forecast": f"""
         SELECT customer_id,
-               sum(if(order_date BETWEEN '2024-07-03' AND '2024-09-30', line_total, 0))::DECIMAL(31, 2) AS previous_revenue,
-               sum(if(order_date BETWEEN '2024-10-01' AND '2024-12-29', line_total, 0))::DECIMAL(31, 2) AS actual_revenue
+               sum(if(order_date BETWEEN '2024-07-03' AND '2024-09-30', line_total, 0))::DECIMAL(31, 2)
+                   AS previous_revenue,
+               sum(if(order_date BETWEEN '2024-10-01' AND '2024-12-29', line_total, 0))::DECIMAL(31, 2)
+                   AS actual_revenue
         FROM ({CUSTOMER_LINES}) GROUP BY customer_id HAVING min(order_date) < '2024-10-01'
     """,
     "cancellation_risk": """
-        SELECT order_id, customer_id, status = 'cancelled' AS cancelled FROM shop_orders WHERE order_date >= '2024-10-01'
+        SELECT order_id, customer_id, status = 'cancelled' AS cancelled
+        FROM shop_orders WHERE order_date >= '2024-10-01'
     """,
     "category_demand_forecast": f"""
         SELECT category, DATE '2024-12-04' + day::INTEGER AS forecast_date,
@@ -103,7 +106,9 @@ def test_demand_forecast_beats_repeating_the_last_week(result, typical_dir):
 
 def profiles_and_segments(result, data_dir):
     rows = result("customer_segments", data_dir).toPandas().set_index("customer_id")
-    spending = duck(data_dir).sql(f"SELECT customer_id, category, sum(line_total)::DOUBLE AS spent FROM ({PRICED_LINES}) GROUP BY ALL")
+    spending = duck(data_dir).sql(
+        f"SELECT customer_id, category, sum(line_total)::DOUBLE AS spent FROM ({PRICED_LINES}) GROUP BY ALL"
+    )
     spent = spending.df().pivot(index="customer_id", columns="category", values="spent").fillna(0).loc[rows.index]
     return spent.div(spent.sum(axis=1), axis=0), rows
 
@@ -123,7 +128,8 @@ def test_segments_are_tight_and_repeatable(spark, result, typical_dir, like_a_cl
     assert (nearest == rows.segment).mean() >= 0.95
     assert (rows.distance**2).sum() <= 0.6 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
     configure({"spark.sql.shuffle.partitions": "3"})
-    assert dict(JOBS["customer_segments"](spark, typical_dir).select("customer_id", "segment").collect()) == dict(rows.segment)
+    again = JOBS["customer_segments"](spark, typical_dir)
+    assert dict(again.select("customer_id", "segment").collect()) == dict(rows.segment)
 
 
 def purchases(data_dir, condition) -> dict[int, set[int]]:
@@ -146,10 +152,14 @@ def test_offers_are_new_ranked_and_as_many_as_exist(request, result, shop):
 
 
 def test_offers_get_more_hits_than_the_best_sellers(result, typical_dir):
-    owned, later = purchases(typical_dir, "order_date < '2024-10-01'"), purchases(typical_dir, "order_date >= '2024-10-01'")
+    owned, later = purchases(typical_dir, "order_date < '2024-10-01'"), purchases(
+        typical_dir, "order_date >= '2024-10-01'"
+    )
     buyers = pd.Series([product for products in owned.values() for product in products]).value_counts()
     chart = sorted(buyers.index, key=lambda product: (-buyers[product], product))
-    best_sellers = {customer: [product for product in chart if product not in own][:10] for customer, own in owned.items()}
+    best_sellers = {
+        customer: [product for product in chart if product not in own][:10] for customer, own in owned.items()
+    }
     learned = result("product_recommendations", typical_dir).toPandas().groupby("customer_id").product_id.agg(list)
 
     def hits(offers):

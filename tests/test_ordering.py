@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 from tests.comparison import rows_of
 from tests.shops import frame
 from tillbook.operators.frames import split_in_order
-from tillbook.operators.ordering import PLACE, Ordered, fill_missing_ids, following, previous, running_sum, with_serial_ids
+from tillbook.operators.ordering import (
+    PLACE,
+    Ordered,
+    fill_missing_ids,
+    following,
+    previous,
+    running_sum,
+    with_serial_ids,
+)
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -16,7 +24,9 @@ pytestmark = pytest.mark.usefixtures("like_a_cluster")
 def events(spark):
     """Half of the rows share one key, so that its group spans several slices. Keys and values can be null."""
     rng = random.Random(1)
-    rows = [(rng.choice([5, rng.choice([None, *range(12)])]), time, rng.choice([None, -2, 1, 7])) for time in range(400)]
+    rows = [
+        (rng.choice([5, rng.choice([None, *range(12)])]), time, rng.choice([None, -2, 1, 7])) for time in range(400)
+    ]
     return frame(spark, rng.sample(rows, len(rows)), "key bigint, time bigint, value bigint")
 
 
@@ -24,8 +34,14 @@ def events(spark):
 def test_measures_across_slices_equal_a_plain_window(events, group, order):
     measures = {"total": running_sum("value"), "before": previous("value"), "after": following("value")}
     window = Window.partitionBy(*group).orderBy("time")
-    plain = [F.coalesce(F.sum("value").over(window), F.lit(0)), F.lag("value").over(window), F.lead("value").over(window)]
-    assert rows_of(Ordered.by(events, *order).annotate(group, **measures).drop(PLACE)) == rows_of(events.select("*", *plain))
+    plain = [
+        F.coalesce(F.sum("value").over(window), F.lit(0)),
+        F.lag("value").over(window),
+        F.lead("value").over(window),
+    ]
+    assert rows_of(Ordered.by(events, *order).annotate(group, **measures).drop(PLACE)) == rows_of(
+        events.select("*", *plain)
+    )
 
 
 @pytest.mark.parametrize("partitions", [1, 13])
@@ -34,13 +50,15 @@ def test_serial_ids_have_no_gaps_however_rows_are_split(events, partitions):
     assert rows_of(numbered.select("time", "id")) == [(time, 2**40 + 400 - time) for time in range(400)]
 
 
-@pytest.mark.parametrize(("given", "expected"), [([None, None], [1, 2]), ([None, 9, None, 3], [10, 9, 11, 3]), ([-5, None], [-5, -4])])
+@pytest.mark.parametrize(
+    ("given", "expected"), [([None, None], [1, 2]), ([None, 9, None, 3], [10, 9, 11, 3]), ([-5, None], [-5, -4])]
+)
 def test_missing_ids_continue_after_the_highest(spark, given, expected):
     rows = frame(spark, enumerate(given), "row_id bigint, id bigint")
     assert rows_of(fill_missing_ids(rows, "id", ["row_id"])) == list(enumerate(expected))
 
 
 def test_parts_are_consecutive_and_complete(events):
-    parts = [[time for time, in rows_of(part.select("time"))] for part in split_in_order(events, F.col("time"), 3)]
+    parts = [[time for (time,) in rows_of(part.select("time"))] for part in split_in_order(events, F.col("time"), 3)]
     assert sum(parts, []) == list(range(400))
     assert min(map(len, parts)) > 100

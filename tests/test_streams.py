@@ -9,7 +9,7 @@ import pytest
 from tests.comparison import assert_matches_sql, rows_of, sql_by_job
 from tests.shops import at, frame
 from tillbook.registry import all_jobs
-from tillbook.schemas import ORDER_ITEMS, ORDERS
+from tillbook.schemas import ORDERS, ORDER_ITEMS
 from tillbook.streaming import new_orders, replay, screening, stalled_orders, status_counts
 
 DAY = date(2025, 1, 1)
@@ -64,7 +64,9 @@ def test_an_alert_is_raised_when_the_clock_passes_and_withdrawn_by_a_late_change
 def test_an_order_that_arrives_weeks_after_its_line_still_pairs_once(inbox, warehouse, mini):
     def pairs_after(orders, lines):
         streams = inbox("orders", ORDERS.log_schema, orders), inbox("lines", ORDER_ITEMS.log_schema, lines)
-        replay.catch_up(new_orders.new_order_writers(*streams, mini["products"], warehouse), warehouse.path("checkpoints"))
+        replay.catch_up(
+            new_orders.new_order_writers(*streams, mini["products"], warehouse), warehouse.path("checkpoints")
+        )
         return rows_of(warehouse.read(new_orders.PAIRS_TABLE).select("line_change_id", "order_change_id", "line_total"))
 
     near, far = (1, "insert", at(24), at(24), 1, 10, 1, 2), (2, "insert", at(24.01), at(25), 2, 10, 1, 2)
@@ -75,7 +77,9 @@ def test_an_order_that_arrives_weeks_after_its_line_still_pairs_once(inbox, ware
 
 
 def test_late_changes_are_set_aside_and_a_wrong_clock_makes_no_other_change_late(spark, inbox, warehouse):
-    just_in_time, too_late = order_change(1, 10, "shipped", 0, received=24), order_change(2, 11, "shipped", 0, received=24.01)
+    just_in_time, too_late = order_change(1, 10, "shipped", 0, received=24), order_change(
+        2, 11, "shipped", 0, received=24.01
+    )
     deliveries = [
         [just_in_time, too_late, order_change(3, 12, "shipped", 9000, received=25)],
         [just_in_time, too_late, order_change(4, 13, "shipped", 100)],
@@ -90,7 +94,9 @@ def test_late_changes_are_set_aside_and_a_wrong_clock_makes_no_other_change_late
 
 
 def test_each_route_has_its_own_folder_and_rejects_keep_their_text(spark, inbox, warehouse, mini):
-    items = inbox("items", ORDER_ITEMS.staged_schema, [(1, 1, 1, 1, 1, "100"), (2, 1, 2, 1, 1, "101"), (3, 1, 3, 1, 1, " two")])
+    items = inbox(
+        "items", ORDER_ITEMS.staged_schema, [(1, 1, 1, 1, 1, "100"), (2, 1, 2, 1, 1, "101"), (3, 1, 3, 1, 1, " two")]
+    )
     folder = warehouse.path("screened")
     replay.catch_up(screening.screening_writers(items, mini, folder), warehouse.path("checkpoints"))
     routed = {

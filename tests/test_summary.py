@@ -13,7 +13,10 @@ DAY = date(2024, 2, 1)
 
 
 def with_rows(spark, tables, **added):
-    return {**tables, **{name: tables[name].union(frame(spark, rows, TABLES[name].schema)) for name, rows in added.items()}}
+    return {
+        **tables,
+        **{name: tables[name].union(frame(spark, rows, TABLES[name].schema)) for name, rows in added.items()},
+    }
 
 
 def test_summary_worked_by_hand(mini):

@@ -119,7 +119,9 @@ def test_restating_rewrites_changed_months_removes_empty_ones_and_leaves_the_res
         shop_products=MINI_SHOP["shop_products"],
         shop_orders=[(1, 1, JANUARY, "shipped"), (2, 1, FEBRUARY, "shipped"), (3, 1, MARCH, "shipped")],
         shop_order_items=[(1, 1, 1, 1), (2, 2, 1, 2), (3, 3, 1, 3)],
-        order_changes=[(1, "update", at(0), at(0), 1, 1, JANUARY, "completed"), (2, "update", at(0), at(0), 2, 1, APRIL, "shipped")],
+        order_changes=[
+            (1, "update", at(0), at(0), 1, 1, JANUARY, "completed"), (2, "update", at(0), at(0), 2, 1, APRIL, "shipped")
+        ],
     )
     tables, logs = shop_tables(spark, data_dir), change_logs(spark, data_dir)
     refresh.store_monthly_revenue(warehouse, tables)

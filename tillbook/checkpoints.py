@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tillbook.sources.files import SharedPath
+from tillbook.files import SharedPath
 
 SETTING = "spark.checkpoint.dir"
 

@@ -42,7 +42,9 @@ def _parser() -> argparse.ArgumentParser:
     etl.add_argument("--connections", type=int, default=8, help="database connections per table (default: %(default)s)")
     etl.add_argument("--table", default=SUMMARY_TABLE, help="default: %(default)s")
     etl.add_argument("--csv", default=SUMMARY_CSV, help="default: %(default)s")
-    etl.add_argument("--single-file", action="store_true", help="write one sorted CSV file instead of a folder of parts")
+    etl.add_argument(
+        "--single-file", action="store_true", help="write one sorted CSV file instead of a folder of parts"
+    )
     etl.add_argument("--excluded-status", default=DEFAULT_RULES.excluded_status, help="default: %(default)s")
     etl.add_argument("--quantity-limit", type=int, default=DEFAULT_RULES.quantity_limit, help="default: %(default)s")
     etl.set_defaults(command=_etl)

@@ -5,13 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.checkpoints import materialize_columnar, measured
 from tillbook.functions.measures import or_zero
 from tillbook.models.regression import CUTOFF, fit_probability
 from tillbook.operators.joins import splittable
 from tillbook.plans.lines import DEFAULT_RULES, Rules, priced
 from tillbook.registry import job
 from tillbook.schemas import Tables
-from tillbook.sources.checkpoints import materialize_columnar, measured
 from tillbook.sources.parquet import shop_tables
 
 NEW_ACCOUNT_DAYS = 30
@@ -35,6 +35,8 @@ def _described_orders(tables: Tables, cutoff: date, rules: Rules) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.sum(F.when(~rules.suspicious, F.col("line_total"))).alias("value"))
     )
     # An example is left out of its own customer's record, or the model would learn to read the answer there.
+    own_order = F.col("is_example").cast("int")
+    own_cancellation = own_order * F.col("cancelled").cast("int")
     return (
         orders.join(splittable(accounts), "customer_id", "left")
         .join(sizes, "order_id", "left")
@@ -46,8 +48,8 @@ def _described_orders(tables: Tables, cutoff: date, rules: Rules) -> DataFrame:
             or_zero("lines").alias("lines"),
             F.greatest(F.col("value").cast("double"), F.lit(0.0)).alias("value"),
             F.greatest(F.datediff("order_date", "registration_date"), F.lit(0)).alias("account_days"),
-            (or_zero("earlier_orders") - F.col("is_example").cast("int")).alias("other_orders"),
-            (or_zero("earlier_cancelled") - (F.col("is_example") & F.col("cancelled")).cast("int")).alias("other_cancelled"),
+            (or_zero("earlier_orders") - own_order).alias("other_orders"),
+            (or_zero("earlier_cancelled") - own_cancellation).alias("other_cancelled"),
         )
     )
 
@@ -69,7 +71,8 @@ def cancellation_probabilities(tables: Tables, cutoff: date = CUTOFF, rules: Rul
         *map(F.log1p, ["lines", "value", "account_days"]),
     ]
     probability = fit_probability(orders.where("is_example"), features, F.col("cancelled"), untrained=F.lit(shop_rate))
-    return orders.where(~F.col("is_example")).select("order_id", "customer_id", "cancelled", probability.alias("probability"))
+    new_orders = orders.where(~F.col("is_example"))
+    return new_orders.select("order_id", "customer_id", "cancelled", probability.alias("probability"))
 
 
 @job

@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.checkpoints import materialize
 from tillbook.functions.measures import or_zero, total
 from tillbook.plans.lines import DEFAULT_RULES, Rules, kept_lines
 from tillbook.registry import job
 from tillbook.schemas import Tables
-from tillbook.sources.checkpoints import materialize
 from tillbook.sources.parquet import shop_tables
 
 FIRST_DAY = date(2024, 12, 4)

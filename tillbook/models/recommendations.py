@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillbook.checkpoints import materialize, materialize_columnar
 from tillbook.models.regression import CUTOFF
 from tillbook.operators.cooccurrence import frequent_pairs
 from tillbook.operators.joins import splittable
@@ -13,7 +14,6 @@ from tillbook.plans.baskets import basket_members
 from tillbook.plans.lines import DEFAULT_RULES, Rules, orders_before
 from tillbook.registry import job
 from tillbook.schemas import Tables
-from tillbook.sources.checkpoints import materialize, materialize_columnar
 from tillbook.sources.parquet import shop_tables
 
 OFFERS = 10
@@ -75,7 +75,10 @@ def recommend(tables: Tables, cutoff: date = CUTOFF, offers: int = OFFERS, rules
     scored = (
         votes.unionByName(owned, allowMissingColumns=True)
         .groupBy("customer_id", "item")
-        .agg(F.sum(F.col("vote").cast("decimal(8,7)")).cast("double").alias("score"), F.bool_and(F.col("vote").isNotNull()).alias("is_new"))
+        .agg(
+            F.sum(F.col("vote").cast("decimal(8,7)")).cast("double").alias("score"),
+            F.bool_and(F.col("vote").isNotNull()).alias("is_new"),
+        )
         .where("is_new")
     )
     best = _best(scored, "customer_id", "score", "item", offers)

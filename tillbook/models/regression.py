@@ -8,27 +8,28 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.sources.checkpoints import materialize, measured
+from tillbook.checkpoints import materialize, measured
 
 CUTOFF = date(2024, 10, 1)
 """By default models learn from the orders before this day, and are judged on the orders from it on."""
 
 # Just enough to keep the fit defined when a feature is constant or separates the labels.
 _RIDGE = 1e-4
+# Keeps a prediction finite for a row far outside the examples.
 _MAX_LOG = 30.0
 
 
 def fit_probability(examples: DataFrame, features: Sequence[Column], label: Column, untrained: Column) -> Column:
     """A logistic model of the boolean ``label``, or ``untrained`` if there are no examples."""
-    return _fit(examples, features, label, untrained, "binomial", lambda margin: 1 / (1 + F.exp(-margin)))
+    return _fit(examples, features, label, untrained, "binomial")
 
 
 def fit_count(examples: DataFrame, features: Sequence[Column], label: Column, untrained: Column) -> Column:
     """A Poisson model of the expected value of the count ``label``, or ``untrained`` if there are no examples."""
-    return _fit(examples, features, label, untrained, "poisson", F.exp)
+    return _fit(examples, features, label, untrained, "poisson")
 
 
-def _fit(examples, features, label, untrained, family, inverse_link) -> Column:
+def _fit(examples: DataFrame, features: Sequence[Column], label: Column, untrained: Column, family: str) -> Column:
     values = F.array(*(feature.cast("double") for feature in features))
     rows = examples.select(array_to_vector(values).alias("features"), label.cast("double").alias("label"))
     rows, labels = measured(materialize, rows, lowest=F.min("label"), highest=F.max("label"))
@@ -38,4 +39,5 @@ def _fit(examples, features, label, untrained, family, inverse_link) -> Column:
         return F.lit(labels["lowest"])
     model = GeneralizedLinearRegression(family=family, regParam=_RIDGE).fit(rows)
     terms = (float(weight) * feature.cast("double") for weight, feature in zip(model.coefficients, features))
-    return inverse_link(F.least(sum(terms, F.lit(model.intercept)), F.lit(_MAX_LOG)))
+    odds_or_count = F.exp(F.least(sum(terms, F.lit(model.intercept)), F.lit(_MAX_LOG)))
+    return odds_or_count / (1 + odds_or_count) if family == "binomial" else odds_or_count

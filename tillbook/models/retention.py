@@ -9,12 +9,12 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.checkpoints import materialize
 from tillbook.functions.measures import total_amount
 from tillbook.models.regression import CUTOFF, fit_count, fit_probability
 from tillbook.plans.lines import DEFAULT_RULES, Rules, kept_orders
 from tillbook.registry import job
 from tillbook.schemas import Tables
-from tillbook.sources.checkpoints import materialize
 from tillbook.sources.parquet import shop_tables
 
 HORIZON_DAYS = 90
@@ -58,15 +58,19 @@ def _features() -> list[Column]:
     """Recency, frequency and tenure, and how many orders the present silence has missed at the customer's pace."""
     silence, tenure = F.col("days_since_last"), F.col("days_since_first")
     pace = F.col("past_orders") / (tenure - silence + 60)
-    return [F.log("past_orders"), F.log(tenure + 30), *map(F.log1p, ["year_orders", "recent_orders", silence, silence * pace])]
+    return [
+        F.log("past_orders"),
+        F.log(tenure + 30),
+        *map(F.log1p, ["year_orders", "recent_orders", silence, silence * pace]),
+    ]
 
 
 def repeat_probabilities(tables: Tables, cutoff: date = CUTOFF, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each earlier buyer's ``probability`` of buying within 90 days of ``cutoff``, beside what happened."""
     rehearsal, present = customer_histories(tables, cutoff, rules)
-    bought_again = F.col("coming_orders") > 0
+    bought_again = (F.col("coming_orders") > 0).alias("bought_again")
     probability = fit_probability(rehearsal, _features(), bought_again, untrained=F.lit(0.5))
-    return present.select("customer_id", "past_orders", bought_again.alias("bought_again"), probability.alias("probability"))
+    return present.select("customer_id", "past_orders", bought_again, probability.alias("probability"))
 
 
 def revenue_forecasts(tables: Tables, cutoff: date = CUTOFF, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -76,7 +80,8 @@ def revenue_forecasts(tables: Tables, cutoff: date = CUTOFF, rules: Rules = DEFA
     weight = F.col("past_orders")
     shop_value = present.agg(F.expm1(F.sum(weight * F.log1p("usual_value")) / F.sum(weight))).scalar()
     value = (weight * F.col("usual_value") + _PRIOR_ORDERS * shop_value) / (weight + _PRIOR_ORDERS)
-    return present.select("customer_id", "previous_revenue", "actual_revenue", (orders * value).alias("predicted_revenue"))
+    predicted = (orders * value).alias("predicted_revenue")
+    return present.select("customer_id", "previous_revenue", "actual_revenue", predicted)
 
 
 @job

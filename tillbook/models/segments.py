@@ -5,12 +5,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.checkpoints import materialize, measured
 from tillbook.functions.measures import or_zero, ratio, total_amount
 from tillbook.operators.joins import splittable
 from tillbook.plans.lines import DEFAULT_RULES, Rules, kept_lines
 from tillbook.registry import job
 from tillbook.schemas import Tables
-from tillbook.sources.checkpoints import materialize, measured
 from tillbook.sources.parquet import shop_tables
 
 SEGMENTS = 8
@@ -49,14 +49,17 @@ def _with_segment(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
     if not categories:
         return profiles.withColumn("segment", F.lit(0))
     vector = array_to_vector(F.array(*(or_zero(F.try_element_at("profile", F.lit(name))) for name in categories)))
+    points = profiles.withColumn("features", vector)
     # k-means draws its first centres partition by partition, so a fixed layout makes it repeatable.
     tasks = max(_MIN_TASKS, size["customers"] // _CUSTOMERS_PER_TASK)
-    points = profiles.repartition(tasks, "customer_id").sortWithinPartitions("customer_id").withColumn("features", vector)
-    model = KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, predictionCol="segment").fit(points)
-    return materialize(model.transform(profiles.withColumn("features", vector)).drop("features"))
+    laid_out = points.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
+    model = KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, predictionCol="segment").fit(laid_out)
+    return materialize(model.transform(points).drop("features"))
 
 
-def segment_customers(tables: Tables, segments: int = SEGMENTS, seed: int = 1, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def segment_customers(
+    tables: Tables, segments: int = SEGMENTS, seed: int = 1, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each customer's k-means ``segment``, and the ``distance`` from their profile to the segment's mean profile."""
     labelled = _with_segment(spending_profiles(tables, rules), segments, seed)
     means = (
@@ -69,7 +72,8 @@ def segment_customers(tables: Tables, segments: int = SEGMENTS, seed: int = 1, r
     )
     squares = F.map_zip_with("profile", "mean", lambda _, own, mean: (or_zero(own) - or_zero(mean)) ** 2)
     distance = F.sqrt(F.aggregate(F.map_values(squares), F.lit(0.0), lambda so_far, square: so_far + square))
-    return labelled.join(splittable(means), "segment").select("customer_id", "total_revenue", "segment", distance.alias("distance"))
+    with_means = labelled.join(splittable(means), "segment")
+    return with_means.select("customer_id", "total_revenue", "segment", distance.alias("distance"))
 
 
 @job

@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.checkpoints import materialize
 from tillbook.operators.joins import having_key_in, lacking_key_in, splittable
 from tillbook.operators.ordering import Ordered, following, previous, running_sum
-from tillbook.sources.checkpoints import materialize
 
 VERSION = ["changed_at", "change_id"]
 
@@ -60,4 +60,5 @@ def version_history(table: DataFrame, changes: DataFrame, key: str, tracked: Seq
     versions = periods.where(F.col("state").isNotNull()).select(
         key, F.col("version_no").cast("int"), "state.*", F.col("changed_at").alias("valid_from"), "valid_to"
     )
-    return versions.unionByName(untouched, allowMissingColumns=True).withColumn("is_current", F.col("valid_to").isNull())
+    history = versions.unionByName(untouched, allowMissingColumns=True)
+    return history.withColumn("is_current", F.col("valid_to").isNull())

@@ -17,7 +17,11 @@ def null_cells(frame: DataFrame, required: Sequence[str], row_id: str = "row_id"
 def overlong_cells(frame: DataFrame, limits: Mapping[str, int], row_id: str = "row_id") -> DataFrame:
     """One row for each text with more code points than its column's limit."""
     cells = [
-        F.struct(F.lit(name).alias("column_name"), F.char_length(name).alias("actual_length"), F.lit(limit).alias("max_length"))
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.char_length(name).alias("actual_length"),
+            F.lit(limit).alias("max_length"),
+        )
         for name, limit in limits.items()
     ]
     return frame.select(row_id, F.inline(F.array(*cells))).where(F.col("actual_length") > F.col("max_length"))
@@ -53,17 +57,23 @@ def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return lacking_key_in(child.where(F.col(key).isNotNull()), parent, key)
 
 
+def _first_holders(frame: DataFrame, columns: Sequence[str], row_id: str, name: str) -> DataFrame:
+    """Each repeated combination of ``columns``, with the lowest ``row_id`` that holds it."""
+    holders = frame.groupBy(*columns).agg(F.min(row_id).alias(name), F.count("*").alias("_rows"))
+    return splittable(holders.where(F.col("_rows") > 1).drop("_rows"))
+
+
+def later_holders(frame: DataFrame, columns: Sequence[str], row_id: str, first: str) -> DataFrame:
+    """The rows whose non-null ``columns`` equal those of a lower ``row_id``, with the lowest such id as ``first``."""
+    shared = frame.join(_first_holders(frame, columns, row_id, first), list(columns))
+    return shared.where(F.col(row_id) > F.col(first))
+
+
 def with_repeat_flag(
     frame: DataFrame, column: str, flag: str, among: Column | None = None, row_id: str = "row_id"
 ) -> DataFrame:
     """Add the boolean ``flag``: whether an earlier row, of those ``among``, has this row's non-null value."""
-    candidates = frame if among is None else frame.where(among)
-    repeated = (
-        candidates.groupBy(column)
-        .agg(F.min(row_id).alias("_first_row"), F.count("*").alias("_rows"))
-        .where(F.col("_rows") > 1)
-    )
-    is_repeat = F.coalesce(F.col(row_id) > F.col("_first_row"), F.lit(False))
-    if among is not None:
-        is_repeat &= among
-    return frame.join(splittable(repeated), column, "left").select(*frame.columns, is_repeat.alias(flag))
+    among = F.lit(True) if among is None else among
+    firsts = _first_holders(frame.where(among), [column], row_id, "_first_row")
+    is_repeat = F.coalesce(among & (F.col(row_id) > F.col("_first_row")), F.lit(False))
+    return frame.join(firsts, column, "left").select(*frame.columns, is_repeat.alias(flag))

@@ -4,16 +4,22 @@ Every function takes ``members``: stored, distinct rows of ``(basket, item)``. A
 in tiles of bounded size, spread over tasks, and the very largest baskets are never paired up at all.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.checkpoints import materialize, measured, scratch_tables
 from tillbook.functions.measures import or_zero
 from tillbook.operators.frames import union_all
 from tillbook.operators.graphs import pagerank
 from tillbook.operators.joins import having_key_in, splittable
-from tillbook.sources.checkpoints import materialize, measured, scratch_tables
 
 TILE_ITEMS = 256
+
+# The most baskets that are set aside unpaired: for pairs, one per bit of a mask; for centrality, few
+# enough that all their combinations can be listed.
+_MASK_BITS = 62
 _CLIQUE_BASKETS = 6
 
 
@@ -64,7 +70,7 @@ def frequent_pairs(members: DataFrame, min_baskets: int, tile: int = TILE_ITEMS)
     Such a pair lies in some basket besides the ``min_baskets - 1`` largest, so these only have to be
     looked up for pairs that were found elsewhere.
     """
-    pairs, giants = _pairs_outside_giants(members, min(min_baskets - 1, 62), tile)
+    pairs, giants = _pairs_outside_giants(members, min(min_baskets - 1, _MASK_BITS), tile)
     items = members.groupBy("item").agg(F.count("*").alias("baskets"), _giant_mask(giants))
     items = splittable(items.where(F.col("baskets") >= min_baskets))
     return (
@@ -115,21 +121,28 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
     basket; those that extend it to no frequent set are dropped before the next pass, and equal rows
     merge into one with a weight. A row is never longer than the list of frequent items.
     """
+    is_frequent = F.col("baskets") >= min_baskets
     with scratch_tables(members.sparkSession) as store:
-        singles = store(members.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets))
+        singles = store(members.groupBy("item").agg(F.count("*").alias("baskets")).where(is_frequent))
         found = [singles.select(F.array("item").alias("items"), "baskets")]
-        baskets = having_key_in(members, singles, "item").groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("rest"))
-        growing = baskets.select(F.slice("rest", 1, 0).alias("items"), "rest", F.lit(1).alias("baskets"))
-        while True:
+        growing = (
+            having_key_in(members, singles, "item")
+            .groupBy("basket")
+            .agg(F.sort_array(F.collect_list("item")).alias("rest"))
+            .select(F.slice("rest", 1, 0).alias("items"), "rest", F.lit(1).alias("baskets"))
+        )
+        for size in count(2):
             growing = store(_grown_by_one(growing))
-            counts = growing.withColumn("item", F.explode("rest")).groupBy("items", "item").agg(F.sum("baskets").alias("baskets"))
-            extended, level = measured(store, counts.where(F.col("baskets") >= min_baskets), sets=F.count("*"))
+            candidates = growing.withColumn("item", F.explode("rest"))
+            counts = candidates.groupBy("items", "item").agg(F.sum("baskets").alias("baskets"))
+            extended, level = measured(store, counts.where(is_frequent), sets=F.count("*"))
             found.append(extended.select(F.array_append("items", F.col("item")).alias("items"), "baskets"))
-            # A larger frequent set would have more frequent subsets of this size than there are.
-            if level["sets"] <= len(found):
-                return materialize(union_all(found))
+            # A frequent set with one more item would have size + 1 frequent subsets of this size.
+            if level["sets"] <= size:
+                break
             useful = splittable(extended.groupBy("items").agg(F.collect_list("item").alias("useful")))
             growing = growing.join(useful, "items").withColumn("rest", F.array_intersect("rest", "useful"))
+        return materialize(union_all(found))
 
 
 def _grown_by_one(growing: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.checkpoints import materialize, measured, scratch_tables
 from tillbook.operators.joins import splittable
-from tillbook.sources.checkpoints import materialize, measured, scratch_tables
 
 _MAX_PAGERANK_STEPS = 200
 
@@ -15,9 +15,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), so a chain of n nodes takes about log n passes.
     """
-    downward = edges.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
+    ends = [F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")]
     with scratch_tables(edges.sparkSession) as store:
-        links = store(downward)
+        links = store(edges.where(F.col("a") != F.col("b")).select(ends))
         while True:
             links, progress = measured(store, _small_star(_large_star(links)), moved=F.count_if("moved"))
             if not progress["moved"]:
@@ -94,16 +94,17 @@ def pagerank(links: DataFrame, cliques: DataFrame, damping: float = 0.85, tolera
 def _strengths(links: DataFrame, cliques: DataFrame) -> DataFrame:
     """The total weight of each node's links."""
     one = F.lit(1.0)
-    return _sum_over_neighbours(links.withColumn("value", one), cliques.withColumn("value", one)).toDF("node", "strength")
+    return _sum_over_neighbours(links.withColumn("value", one), cliques.withColumn("value", one), "strength")
 
 
 def _inflow(values: DataFrame, links: DataFrame, cliques: DataFrame) -> DataFrame:
     """The weighted sum of its neighbours' values, for each node."""
-    return _sum_over_neighbours(links.join(values, "node"), cliques.join(values, "node")).toDF("node", "inflow")
+    return _sum_over_neighbours(links.join(values, "node"), cliques.join(values, "node"), "inflow")
 
 
-def _sum_over_neighbours(valued_links: DataFrame, valued_members: DataFrame) -> DataFrame:
-    by_link = valued_links.select(F.col("neighbour").alias("node"), (F.col("weight") * F.col("value")).alias("part"))
-    clique_sums = splittable(valued_members.groupBy("clique").agg(F.sum("value").alias("whole")))
-    by_clique = valued_members.join(clique_sums, "clique").select("node", (F.col("whole") - F.col("value")).alias("part"))
-    return by_link.unionByName(by_clique).groupBy("node").agg(F.sum("part"))
+def _sum_over_neighbours(links: DataFrame, members: DataFrame, name: str) -> DataFrame:
+    """Pass each ``value`` along its links and to its clique, whose members get the clique's sum less their own."""
+    by_link = links.select(F.col("neighbour").alias("node"), (F.col("weight") * F.col("value")).alias(name))
+    clique_sums = splittable(members.groupBy("clique").agg(F.sum("value").alias("whole")))
+    by_clique = members.join(clique_sums, "clique").select("node", (F.col("whole") - F.col("value")).alias(name))
+    return by_link.unionByName(by_clique).groupBy("node").agg(F.sum(name).alias(name))

@@ -7,15 +7,17 @@ slice, and what crosses a border is carried by one summary row per group and sli
 
 from __future__ import annotations
 
+import json
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillbook.checkpoints import materialize
 from tillbook.functions.measures import as_column, or_zero
-from tillbook.sources.checkpoints import materialize
 
 PLACE = "_place"
 """A column that rises in the chosen order, with gaps."""
@@ -85,36 +87,38 @@ class Ordered:
 
     def annotate(self, group: Sequence[str] = (), **measures: Measure) -> DataFrame:
         """Add a column for each measure, taken within ``group`` or else over all rows."""
-        rows = self.rows.withColumn("_piece", F.struct(F.shiftright(PLACE, _ROW_BITS).alias("_slice"), *group))
+        # A piece is the part of one group that lies in one slice.
+        piece = F.struct(F.struct(F.lit(True), *group).alias("group"), _slice().alias("slice"))
+        rows = self.rows.withColumn("_piece", piece)
         within_piece = Window.partitionBy("_piece").orderBy(PLACE)
-        across_pieces = Window.partitionBy(*(f"_piece.{name}" for name in group)).orderBy("_piece._slice")
-        summaries = rows.groupBy("_piece").agg(*(measure.slice_summary.alias(name) for name, measure in measures.items()))
-        carried = summaries.select(
-            "_piece",
-            F.struct(
-                *(measure.from_other_slices(F.col(name), across_pieces).alias(name) for name, measure in measures.items())
-            ).alias("_carried"),
-        )
-        results = {
-            name: measure.combine(measure.within_slice(within_piece), F.col("_carried")[name])
-            for name, measure in measures.items()
-        }
+        across_pieces = Window.partitionBy("_piece.group").orderBy("_piece.slice")
+        summaries, carries, results = [], [], {}
+        for name, measure in measures.items():
+            summaries.append(measure.slice_summary.alias(name))
+            carries.append(measure.from_other_slices(F.col(name), across_pieces).alias(name))
+            results[name] = measure.combine(measure.within_slice(within_piece), F.col("_carried")[name])
+        carried = rows.groupBy("_piece").agg(*summaries).select("_piece", F.struct(*carries).alias("_carried"))
         return rows.join(carried, "_piece").withColumns(results).drop("_piece", "_carried")
 
 
-def with_serial_ids(frame: DataFrame, name: str, order_by: Sequence[Column | str], after: Column | int = 0) -> DataFrame:
+def _slice() -> Column:
+    return F.shiftright(PLACE, _ROW_BITS).cast("int")
+
+
+def with_serial_ids(
+    frame: DataFrame, name: str, order_by: Sequence[Column | str], after: Column | int = 0
+) -> DataFrame:
     """Number the rows ``after + 1``, ``after + 2``, ... without gaps, in the given order.
 
     After the one shuffle that sorts them, a row's number is its index within its slice plus the
-    sizes of the earlier slices.
+    sizes of the earlier slices. There is one slice per shuffle partition, however many rows there are.
     """
-    rows = Ordered.by(frame, *order_by).rows.withColumn("_slice", F.shiftright(PLACE, _ROW_BITS))
-    earlier_slices = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = rows.groupBy("_slice").count().select("_slice", or_zero(F.sum("count").over(earlier_slices)).alias("_offset"))
+    rows = Ordered.by(frame, *order_by).rows
+    sizes = dict(rows.groupBy(_slice()).count().collect())
+    offsets = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    rows_before = F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>")[_slice()]
     index = F.col(PLACE).bitwiseAND((1 << _ROW_BITS) - 1)
-    # There is one offset per shuffle partition, however many rows there are.
-    numbered = rows.join(F.broadcast(offsets), "_slice").withColumn(name, F.col("_offset") + index + 1 + after)
-    return numbered.drop(PLACE, "_slice", "_offset")
+    return rows.withColumn(name, rows_before + index + 1 + after).drop(PLACE)
 
 
 def highest_id(frame: DataFrame, key: str) -> Column:

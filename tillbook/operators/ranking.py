@@ -33,7 +33,7 @@ def quantile_scores(frame: DataFrame, merits: Mapping[str, Column], levels: int)
     The exact value at which each score begins is found from a histogram, and the rows are then
     scored against those few thresholds without being sorted. ``frame`` is read several times.
     """
-    values = frame.select(*(merit.alias(name) for name, merit in merits.items())).unpivot([], list(merits), "merit", "value")
+    values = frame.withColumns(dict(merits)).unpivot([], list(merits), "merit", "value")
     histogram = Ordered.by(values.groupBy("merit", "value").count(), "merit", "value")
     counted = histogram.annotate(["merit"], so_far=running_sum("count"))
     counted = counted.withColumn("all_rows", frame.agg(F.count("*")).scalar())

@@ -5,6 +5,8 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.checkpoints import materialize, materialize_columnar, measured
+from tillbook.operators.constraints import later_holders
 from tillbook.operators.frames import union_all
 from tillbook.operators.graphs import connected_components
 from tillbook.operators.joins import splittable, with_presence
@@ -13,7 +15,6 @@ from tillbook.operators.ranking import quartiles
 from tillbook.plans.lines import DEFAULT_RULES, Rules, drop_cancelled, with_order
 from tillbook.registry import job
 from tillbook.schemas import Tables
-from tillbook.sources.checkpoints import materialize, materialize_columnar, measured
 from tillbook.sources.parquet import shop_tables
 
 FENCE_SPREADS = 3
@@ -24,7 +25,8 @@ def unusual_quantities(items: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     spread = F.greatest(F.lit(1), F.col("q3").cast("bigint") - F.col("q1"))
     fences = quartiles(items, "product_id", "quantity").withColumn("fence", F.col("q3") + FENCE_SPREADS * spread)
     outliers = items.join(splittable(fences), "product_id").where(F.col("quantity") > F.col("fence"))
-    return outliers.select("item_id", "product_id", "quantity", "q1", "q3", "fence", rules.suspicious.alias("over_limit"))
+    over_limit = rules.suspicious.alias("over_limit")
+    return outliers.select("item_id", "product_id", "quantity", "q1", "q3", "fence", over_limit)
 
 
 def repeated_orders(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -35,29 +37,35 @@ def repeated_orders(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     only shared the fingerprint are grouped again among themselves, so the result is exact.
     """
     items = tables["order_items"].select("order_id", "product_id", "quantity")
-    contents = items.groupBy("order_id").agg(F.count("*").alias("line_count"), fingerprint("product_id", "quantity").alias("lines"))
-    likeness = ["customer_id", "order_date", "line_count", "lines"]
-    orders = materialize_columnar(with_order(contents, drop_cancelled(tables["orders"], rules)).select("order_id", *likeness))
+    contents = items.groupBy("order_id").agg(
+        F.count("*").alias("line_count"),
+        fingerprint("product_id", "quantity").alias("fingerprint"),
+    )
+    likeness = ["customer_id", "order_date", "line_count", "fingerprint"]
+    orders = with_order(contents, drop_cancelled(tables["orders"], rules))
+    undecided = materialize_columnar(orders.select("order_id", *likeness))
     confirmed = []
     while True:
-        firsts = orders.groupBy(likeness).agg(F.min("order_id").alias("first_order_id"), F.count("*").alias("alike"))
-        grouped = orders.join(splittable(firsts.where(F.col("alike") > 1)), likeness)
-        candidates = materialize_columnar(grouped.where(F.col("order_id") > F.col("first_order_id")))
+        candidates = materialize_columnar(later_holders(undecided, likeness, "order_id", "first_order_id"))
         compared = with_presence(candidates, _line_differences(candidates, items), "order_id", "differs")
         compared, counts = measured(materialize, compared, differing=F.count_if("differs"))
         confirmed.append(compared.where(~F.col("differs")))
         if not counts["differing"]:
             return union_all(confirmed).select("order_id", "first_order_id", "customer_id", "order_date", "line_count")
-        orders = compared.where("differs").select(orders.columns)
+        undecided = compared.where("differs").select(undecided.columns)
 
 
 def _line_differences(candidates: DataFrame, items: DataFrame) -> DataFrame:
     """The lines that a candidate and its first order don't have equally often."""
-    sides = [
-        F.struct(F.col(name).alias("holder"), F.lit(sign).alias("sign")) for name, sign in (("order_id", 1), ("first_order_id", -1))
-    ]
-    lines = candidates.select("order_id", F.inline(F.array(*sides))).join(items.withColumnRenamed("order_id", "holder"), "holder")
-    return lines.groupBy("order_id", "product_id", "quantity").agg(F.sum("sign").alias("surplus")).where(F.col("surplus") != 0)
+    own = candidates.select("order_id", F.col("order_id").alias("holder"), F.lit(1).alias("sign"))
+    first = candidates.select("order_id", F.col("first_order_id").alias("holder"), F.lit(-1).alias("sign"))
+    return (
+        own.unionByName(first)
+        .join(items.withColumnRenamed("order_id", "holder"), "holder")
+        .groupBy("order_id", "product_id", "quantity")
+        .agg(F.sum("sign").alias("surplus"))
+        .where(F.col("surplus") != 0)
+    )
 
 
 def _normalized(name: str) -> Column:
@@ -75,11 +83,13 @@ def account_groups(customers: DataFrame) -> DataFrame:
         F.struct(_normalized("customer_name").alias("text"), _normalized("city").alias("place")),
     )
     held = customers.select(F.col("customer_id").alias("a"), F.inline(traits)).dropna()
-    shared = held.groupBy("text", "place").agg(F.min("a").alias("b"), F.count("*").alias("holders")).where(F.col("holders") > 1)
-    roots = connected_components(held.join(splittable(shared), ["text", "place"])).toDF("customer_id", "root")
+    roots = connected_components(later_holders(held, ["text", "place"], "a", "b")).toDF("customer_id", "root")
     accounts = customers.join(roots, "customer_id", "left").withColumn("group_id", F.coalesce("root", "customer_id"))
-    groups = accounts.groupBy("group_id").agg(F.count("*").alias("group_size"), F.min("registration_date").alias("first_registered"))
-    return accounts.join(splittable(groups), "group_id").select("customer_id", "group_id", "group_size", "first_registered")
+    groups = accounts.groupBy("group_id").agg(
+        F.count("*").alias("group_size"),
+        F.min("registration_date").alias("first_registered"),
+    )
+    return accounts.join(splittable(groups), "group_id").select("customer_id", *groups.columns)
 
 
 @job

@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import first_that_applies, or_zero, top_by, total, total_amount
 from tillbook.operators.joins import splittable, with_presence
 from tillbook.plans.lines import DEFAULT_RULES, Rules, drop_suspicious, kept_lines, order_month, priced, with_order
 from tillbook.registry import job
-from tillbook.schemas import AMOUNT, Tables
+from tillbook.schemas import AMOUNT, ORDERS, Tables
 from tillbook.sources.parquet import shop_tables
 from tillbook.sources.warehouse import Warehouse
 
@@ -26,14 +26,24 @@ def value_orders(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
         .groupBy("order_id")
         .agg(
             F.count("*").alias("all_lines"),
-            F.count_if(usable).alias("kept_lines"),
+            F.count_if(usable).alias("usable_lines"),
             F.sum(F.when(usable, F.col("quantity"))).alias("units"),
             F.sum(F.when(usable, F.col("line_total"))).alias("order_value"),
         )
     )
-    kept = {name: or_zero(F.when(~rules.cancelled, F.col(name))) for name in ("kept_lines", "units", "order_value")}
-    valued = tables["orders"].join(per_order, "order_id", "left").withColumns({"all_lines": or_zero("all_lines"), **kept})
-    return valued.withColumns({"order_value": F.col("order_value").cast(AMOUNT), "counted": F.col("kept_lines") > 0})
+
+    def if_kept(name: str) -> Column:
+        return or_zero(F.when(~rules.cancelled, F.col(name)))
+
+    orders = tables["orders"].join(per_order, "order_id", "left")
+    return orders.select(
+        *ORDERS.columns,
+        or_zero("all_lines").alias("all_lines"),
+        if_kept("usable_lines").alias("kept_lines"),
+        if_kept("units").alias("units"),
+        if_kept("order_value").cast(AMOUNT).alias("order_value"),
+        (if_kept("usable_lines") > 0).alias("counted"),
+    )
 
 
 def dropped_lines(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -58,7 +68,8 @@ def reconcile(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every source line in one bucket per month: ``unmatched``, ``cancelled``, ``suspicious_quantity`` or ``kept``."""
     order_parts = (
         priced(tables["order_items"], tables["products"], "left")
-        .groupBy("order_id", F.col("line_total").isNotNull().alias("known_product"), rules.suspicious.alias("suspicious"))
+        .withColumns({"known_product": F.col("line_total").isNotNull(), "suspicious": rules.suspicious})
+        .groupBy("order_id", "known_product", "suspicious")
         .agg(F.count("*").alias("line_count"), F.sum("quantity").alias("units"), F.sum("line_total").alias("amount"))
     )
     customers = tables["customers"].select("customer_id", F.lit(True).alias("known_customer"))

@@ -1,22 +1,25 @@
 """Products that are bought together: pairs, bundles and the network that they form."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.checkpoints import materialize_columnar
 from tillbook.functions.measures import ratio
 from tillbook.operators.cooccurrence import frequent_pairs, frequent_sets, item_centrality
 from tillbook.plans.lines import DEFAULT_RULES, Rules, drop_cancelled, drop_suspicious, with_order
 from tillbook.registry import job
 from tillbook.schemas import Tables
-from tillbook.sources.checkpoints import materialize_columnar
 from tillbook.sources.parquet import shop_tables
 
 
 def basket_members(tables: Tables, rules: Rules = DEFAULT_RULES, *order_columns: str) -> DataFrame:
     """The distinct products on each order's kept lines, stored as ``(basket, item)`` with ``order_columns``."""
     items = drop_suspicious(tables["order_items"], rules).select("order_id", "product_id").distinct()
-    members = with_order(items, drop_cancelled(tables["orders"], rules))
-    return materialize_columnar(members.select(F.col("order_id").alias("basket"), F.col("product_id").alias("item"), *order_columns))
+    lines = with_order(items, drop_cancelled(tables["orders"], rules))
+    members = lines.select(F.col("order_id").alias("basket"), F.col("product_id").alias("item"), *order_columns)
+    return materialize_columnar(members)
 
 
 def _basket_count(members: DataFrame) -> int:
@@ -41,7 +44,7 @@ def associations(members: DataFrame, min_orders: int = 3) -> DataFrame:
 def bundles(members: DataFrame, min_orders: int = 5, one_in: int = 1000) -> DataFrame:
     """The sets of products in at least ``min_orders`` baskets and at least ``one_in`` so many of all baskets."""
     baskets = _basket_count(members)
-    return frequent_sets(members, max(min_orders, -(-baskets // one_in))).select(
+    return frequent_sets(members, max(min_orders, math.ceil(baskets / one_in))).select(
         F.array_join(F.col("items").cast("array<string>"), ",").alias("product_ids"),
         F.size("items").alias("set_size"),
         F.col("baskets").alias("orders"),

@@ -9,7 +9,7 @@ from tillbook.functions.conversions import convert
 from tillbook.operators import constraints
 from tillbook.operators.frames import union_all, union_labelled
 from tillbook.registry import job
-from tillbook.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES, Field, Table
+from tillbook.schemas import CUSTOMERS, ORDERS, ORDER_ITEMS, PRODUCTS, TABLES, Field, Table
 from tillbook.sources.parquet import staged_tables
 
 

@@ -7,6 +7,7 @@ size doesn't depend on how many orders the customer has.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillbook.checkpoints import materialize
 from tillbook.functions.measures import ratio, top_by, total_amount
 from tillbook.functions.periods import month_number, month_start, quarter_start
 from tillbook.operators.ranking import quantile_scores, top_rows_with_total
@@ -25,7 +26,6 @@ from tillbook.plans.lines import (
 from tillbook.plans.summary import contributions, customer_measures, summary_columns
 from tillbook.registry import job
 from tillbook.schemas import Tables
-from tillbook.sources.checkpoints import materialize
 from tillbook.sources.parquet import shop_tables
 from tillbook.sources.warehouse import Warehouse
 
@@ -87,7 +87,8 @@ def month_end_summaries(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFra
 def best_customers(tables: Tables, per_city: int = 10, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each city's highest-revenue customers, ties to the lower id. Null cities form one group."""
     revenue = kept_lines(tables, rules).groupBy("customer_id").agg(total_amount("line_total").alias("total_revenue"))
-    best = top_rows_with_total(with_customer(revenue, tables["customers"]), "city", "total_revenue", "customer_id", per_city)
+    customers = with_customer(revenue, tables["customers"])
+    best = top_rows_with_total(customers, group="city", value="total_revenue", key="customer_id", count=per_city)
     share = ratio("total_revenue", "group_total").alias("city_share")
     return best.select("city", F.col("rank").alias("city_rank"), "customer_id", "customer_name", "total_revenue", share)
 

@@ -62,7 +62,8 @@ TOP_CATEGORY_SHIFTS = f"""
         SELECT customer_id, date_trunc('quarter', order_date)::DATE AS quarter_start, category, sum(line_total) AS spent
         FROM ({PRICED_LINES}) GROUP BY ALL),
     tops AS (
-        SELECT customer_id, quarter_start, first(category ORDER BY spent DESC, category) AS category, sum(spent) AS spent
+        SELECT customer_id, quarter_start, first(category ORDER BY spent DESC, category) AS category,
+               sum(spent) AS spent
         FROM spending GROUP BY ALL)
     SELECT t.quarter_start, f.category AS from_category, t.category AS to_category, count(*) AS customers,
            sum(t.spent)::DECIMAL(31, 2) AS revenue

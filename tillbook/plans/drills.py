@@ -10,13 +10,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.checkpoints import materialize
 from tillbook.operators.frames import union_labelled
 from tillbook.plans.etl import Outputs, output_totals, publish
 from tillbook.plans.lines import orders_before
 from tillbook.plans.summary import transform
 from tillbook.plans.validation import ValidationError, unscreened_summary
 from tillbook.registry import job
-from tillbook.sources.checkpoints import materialize
 from tillbook.sources.parquet import shop_tables, staged_tables
 from tillbook.sources.warehouse import Warehouse
 
@@ -54,7 +54,10 @@ def _offer(summary: DataFrame, warehouse: Warehouse) -> DataFrame:
 def validation_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a good summary, then offer an unscreened one, to show that a failed run changes nothing."""
     warehouse = Warehouse.fresh(spark)
-    offers = {"shop": transform(shop_tables(spark, data_dir)), "staged": unscreened_summary(staged_tables(spark, data_dir))}
+    offers = {
+        "shop": transform(shop_tables(spark, data_dir)),
+        "staged": unscreened_summary(staged_tables(spark, data_dir)),
+    }
     return union_labelled("run_name", {name: _offer(summary, warehouse) for name, summary in offers.items()})
 
 

@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import total
-from tillbook.plans.lines import DEFAULT_RULES, Rules, kept_lines, kept_orders, order_month, unpriced_kept_lines, with_customer
+from tillbook.plans.lines import (
+    DEFAULT_RULES,
+    Rules,
+    kept_lines,
+    kept_orders,
+    order_month,
+    unpriced_kept_lines,
+    with_customer,
+)
 from tillbook.registry import job
 from tillbook.schemas import AMOUNT, Tables
 from tillbook.sources.parquet import shop_tables
@@ -34,7 +42,10 @@ def buyer_sketches(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def roll_up_buyers(sketches: DataFrame) -> DataFrame:
     """Estimated buyers per category and month, and over all of either or both, shown as null."""
-    measures = [total("kept_lines").alias("kept_lines"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("buyers")]
+    measures = [
+        total("kept_lines").alias("kept_lines"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("buyers"),
+    ]
     groups = [["category", "order_month"], ["category"], ["order_month"]]
     parts = sketches.groupingSets(groups, "category", "order_month").agg(*measures)
     return parts.unionByName(sketches.agg(*measures), allowMissingColumns=True)
@@ -57,9 +68,11 @@ def best_sellers(tables: Tables, share: float = 0.01, rules: Rules = DEFAULT_RUL
     counters = math.ceil(_FREQUENT_ITEMS_ERROR / (share / 4))
     most_reported = math.ceil(2 / share)
     leaders = F.call_function("approx_top_k", F.col("product_id"), F.lit(most_reported), F.lit(counters))
-    months = unpriced_kept_lines(tables, rules).groupBy(order_month()).agg(F.count("*").alias("month_lines"), leaders.alias("leaders"))
     return (
-        months.select("*", F.inline("leaders").alias("product_id", "estimated_lines"))
+        unpriced_kept_lines(tables, rules)
+        .groupBy(order_month())
+        .agg(F.count("*").alias("month_lines"), leaders.alias("leaders"))
+        .select("*", F.inline("leaders").alias("product_id", "estimated_lines"))
         .where(F.col("estimated_lines") > F.col("month_lines") * (0.75 * share))
         .select("order_month", "product_id", "month_lines", "estimated_lines")
     )

@@ -46,7 +46,10 @@ def price_periods(product_log: DataFrame) -> DataFrame:
     Only a day's last change matters, so even a product that changes constantly has one row per day at most.
     """
     changes = product_log.where(~is_delete()).select(
-        "product_id", first_midnight_from("changed_at").alias("first_day"), *VERSION, F.col("unit_price").alias("past_price")
+        "product_id",
+        first_midnight_from("changed_at").alias("first_day"),
+        F.col("unit_price").alias("past_price"),
+        *VERSION,
     )
     end_day = F.lead("first_day").over(Window.partitionBy("product_id").orderBy("first_day"))
     return latest_changes(changes, "product_id", "first_day").drop(*VERSION).withColumn("end_day", end_day)
@@ -66,7 +69,13 @@ def revenue_then_and_now(tables: Tables, product_log: DataFrame, rules: Rules =
     periods = (
         price_periods(product_log)
         .withColumn("months", months_with_orders(tables["orders"]))
-        .select(F.col("product_id").alias("priced_id"), F.explode(spanned).alias("month"), "first_day", "end_day", "past_price")
+        .select(
+            F.col("product_id").alias("priced_id"),
+            F.explode(spanned).alias("month"),
+            "first_day",
+            "end_day",
+            "past_price",
+        )
     )
     in_force = [
         F.col("product_id") == F.col("priced_id"),

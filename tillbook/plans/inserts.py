@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.checkpoints import materialize_columnar
 from tillbook.functions.measures import or_zero
 from tillbook.operators.constraints import with_repeat_flag
 from tillbook.operators.frames import split_in_order
@@ -10,7 +11,6 @@ from tillbook.operators.ordering import fill_missing_ids, highest_id, with_seria
 from tillbook.plans.loading import inspect_rows
 from tillbook.registry import job
 from tillbook.schemas import ORDER_ITEMS, PRODUCTS, Table, Tables
-from tillbook.sources.checkpoints import materialize_columnar
 from tillbook.sources.parquet import shop_tables, staged_tables
 from tillbook.sources.warehouse import Warehouse
 

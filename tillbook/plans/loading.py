@@ -7,6 +7,7 @@ the good ones, and keeps the others with their raw text in ``<table>_rejects``.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.checkpoints import materialize_columnar
 from tillbook.functions.conversions import convert
 from tillbook.functions.measures import any_of, first_that_applies
 from tillbook.operators.constraints import with_repeat_flag
@@ -16,8 +17,7 @@ from tillbook.operators.ordering import fill_missing_ids
 from tillbook.plans.etl import Outputs, run_etl
 from tillbook.plans.extraction import copy_tables
 from tillbook.registry import job
-from tillbook.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES, Field, Table, Tables
-from tillbook.sources.checkpoints import materialize_columnar
+from tillbook.schemas import CUSTOMERS, ORDERS, ORDER_ITEMS, PRODUCTS, TABLES, Field, Table, Tables
 from tillbook.sources.parquet import staged_tables
 from tillbook.sources.warehouse import Warehouse
 
@@ -75,7 +75,8 @@ def screen(staged: DataFrame, table: Table, parents: Tables) -> DataFrame:
     unique = {table.key: "id", **{field.name: field.noun for field in table.fields if field.unique}}
     for column, noun in unique.items():
         rows = with_repeat_flag(rows, column, "_repeat", among=F.col("reason").isNull())
-        rows = rows.withColumn("reason", F.coalesce("reason", F.when(F.col("_repeat"), f"duplicate_{noun}"))).drop("_repeat")
+        reason = F.when(F.col("_repeat"), f"duplicate_{noun}").otherwise(F.col("reason"))
+        rows = rows.withColumn("reason", reason).drop("_repeat")
     return materialize_columnar(rows.withColumn("outcome", F.coalesce("reason", F.lit(LOADED))).drop("reason"))
 
 

@@ -65,7 +65,12 @@ _INSPECTED_ORDER_ITEMS = f"""
 """
 LOAD_ORDER_ITEMS = _rejecting_repeats(_INSPECTED_ORDER_ITEMS, "item_id", "duplicate_id")
 
-_OUTCOMES = {"customers": LOAD_CUSTOMERS, "products": LOAD_PRODUCTS, "orders": LOAD_ORDERS, "order_items": LOAD_ORDER_ITEMS}
+_OUTCOMES = {
+    "customers": LOAD_CUSTOMERS,
+    "products": LOAD_PRODUCTS,
+    "orders": LOAD_ORDERS,
+    "order_items": LOAD_ORDER_ITEMS,
+}
 
 LOAD_ALL_TABLES = " UNION ALL ".join(
     f"""

@@ -7,6 +7,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.checkpoints import materialize, materialize_columnar
 from tillbook.functions.measures import total_amount
 from tillbook.operators.changes import apply_changes, is_delete
 from tillbook.operators.frames import union_all
@@ -17,7 +18,6 @@ from tillbook.plans.summary import transform
 from tillbook.plans.validation import validate
 from tillbook.registry import job
 from tillbook.schemas import ORDERS, TABLES, Tables
-from tillbook.sources.checkpoints import materialize, materialize_columnar
 from tillbook.sources.keyed import KeyedTable, Replica
 from tillbook.sources.parquet import change_logs, shop_tables
 from tillbook.sources.warehouse import Warehouse
@@ -85,7 +85,11 @@ def refresh_summary(stored: KeyedTable, tables: Tables, logs: Tables, rules: Rul
 
 def monthly_revenue(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Distinct orders, units and revenue per month and category."""
-    measures = [F.count("*").alias("orders"), F.sum("units").alias("units"), total_amount("order_value").alias("revenue")]
+    measures = [
+        F.count("*").alias("orders"),
+        F.sum("units").alias("units"),
+        total_amount("order_value").alias("revenue"),
+    ]
     return kept_orders(tables, rules, by=["category"]).groupBy(order_month(), "category").agg(*measures)
 
 
@@ -119,7 +123,10 @@ def _months(rows: DataFrame) -> list[date]:
 
 @job
 def merge_order_changes(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, second_run_from: datetime = SECOND_MERGE_FROM
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    second_run_from: datetime = SECOND_MERGE_FROM,
 ) -> DataFrame:
     """Keep a stored copy of the orders current, merging late and repeated changes in two runs."""
     orders = Replica(warehouse or Warehouse.fresh(spark), ORDERS_REPLICA, ORDERS.key)

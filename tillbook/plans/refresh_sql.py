@@ -1,7 +1,7 @@
 """The tables after their change logs, built afresh in plain DuckDB SQL, for tests to compare against."""
 
 from tillbook.plans.summary_sql import kept_lines, summary_of
-from tillbook.schemas import ORDER_ITEMS, ORDERS, TABLES, Table
+from tillbook.schemas import ORDERS, ORDER_ITEMS, TABLES, Table
 
 
 def changed(table: Table) -> str:
@@ -16,7 +16,9 @@ def changed(table: Table) -> str:
 
 
 def _new_tables(*tables: Table) -> str:
-    return ", ".join(f"new_{table.name} AS (SELECT * EXCLUDE (last_change_id) FROM ({changed(table)}))" for table in tables)
+    return ", ".join(
+        f"new_{table.name} AS (SELECT * EXCLUDE (last_change_id) FROM ({changed(table)}))" for table in tables
+    )
 
 
 def _monthly(prefix: str) -> str:

@@ -14,6 +14,9 @@ from tillbook.sources.warehouse import Warehouse
 ORDER_LINES_TABLE = "order_lines"
 TRAILING_DAYS = 28
 
+# What summing over each dimension adds to a row's rollup_level.
+ROLLUP_LEVELS = {"city": 4, "category": 2, "order_month": 1}
+
 # A product is in the first class whose percentage of revenue the better products don't reach yet.
 ABC_PERCENTAGES = {"A": 80, "B": 95}
 
@@ -37,12 +40,12 @@ def wide_lines(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def _with_subtotals(rows: DataFrame, keys: list[str], dimension: str, level: int, *measures: Column) -> DataFrame:
-    """Aggregate both with and without ``dimension``, and add ``level`` to the subtotals' ``rollup_level``."""
+def _with_subtotals(rows: DataFrame, dimension: str, keys: list[str], measures: list[Column]) -> DataFrame:
+    """Aggregate by ``keys`` both with and without ``dimension``, and mark the subtotals in ``rollup_level``."""
     keys = ["rollup_level", *keys]
     subtotal = F.grouping(dimension).alias("subtotal")
     grouped = rows.groupingSets([[*keys, dimension], keys], *keys, dimension).agg(subtotal, *measures)
-    return grouped.withColumn("rollup_level", F.col("rollup_level") + F.col("subtotal") * level)
+    return grouped.withColumn("rollup_level", F.col("rollup_level") + F.col("subtotal") * ROLLUP_LEVELS[dimension])
 
 
 def cube_of_revenue(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -52,15 +55,17 @@ def cube_of_revenue(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     month and a customer one city, so the dimensions can be subtotalled one at a time while the rows
     shrink from orders to customers to cities, and each distinct count becomes a plain count.
     """
-    lines = kept_lines(tables, rules).select("*", order_month(), F.lit(0).alias("rollup_level"))
-    revenue = total_amount("revenue").alias("revenue")
-    orders = _with_subtotals(
-        lines, ["customer_id", "order_month", "order_id"], "category", 2, F.sum("line_total").alias("revenue")
+    lines = kept_lines(tables, rules).withColumns(
+        {"order_month": order_month(), "revenue": F.col("line_total"), "rollup_level": F.lit(0)}
     )
-    customers = _with_subtotals(orders, ["customer_id", "category"], "order_month", 1, revenue, F.count("*").alias("orders"))
-    counts = [F.sum("orders").alias("orders"), F.count("*").alias("customers")]
+    revenue = total_amount("revenue").alias("revenue")
+    per_customer = [revenue, F.count("*").alias("orders")]
+    per_cell = [revenue, F.sum("orders").alias("orders"), F.count("*").alias("customers")]
+
+    orders = _with_subtotals(lines, "category", ["customer_id", "order_month", "order_id"], [revenue])
+    customers = _with_subtotals(orders, "order_month", ["customer_id", "category"], per_customer)
     located = with_customer(customers, tables["customers"])
-    cells = _with_subtotals(located, ["category", "order_month"], "city", 4, revenue, *counts)
+    cells = _with_subtotals(located, "city", ["category", "order_month"], per_cell)
     average = ratio("revenue", "orders").alias("avg_order_value")
     return cells.select("rollup_level", "city", "category", "order_month", "revenue", "orders", "customers", average)
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.plans import lines
 from tillbook.plans.summary import customer_totals, summary_columns
 from tillbook.registry import job
-from tillbook.schemas import ORDER_ITEMS, ORDERS
+from tillbook.schemas import ORDERS, ORDER_ITEMS
 from tillbook.sources.parquet import shop_tables
 
 

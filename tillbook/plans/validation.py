@@ -1,6 +1,7 @@
 """The five quality checks that a summary must pass before it is published."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,13 +28,13 @@ def _repeats(name: str) -> Column:
     return F.count(name) - F.count_distinct(name)
 
 
-# Each check counts its violations in one column, so an empty summary passes them all.
+# Each check is an aggregate that counts its violations, so an empty summary passes them all.
 CHECKS = {
-    "no_null_customer_id": (_nulls, "customer_id"),
-    "no_null_customer_name": (_nulls, "customer_name"),
-    "positive_total_revenue": (_not_positive, "total_revenue"),
-    "unique_customer_id": (_repeats, "customer_id"),
-    "positive_total_orders": (_not_positive, "total_orders"),
+    "no_null_customer_id": partial(_nulls, "customer_id"),
+    "no_null_customer_name": partial(_nulls, "customer_name"),
+    "positive_total_revenue": partial(_not_positive, "total_revenue"),
+    "unique_customer_id": partial(_repeats, "customer_id"),
+    "positive_total_orders": partial(_not_positive, "total_orders"),
 }
 
 
@@ -51,7 +52,7 @@ class ValidationError(ValueError):
 
 def check_summary(summary: DataFrame, names: Sequence[str] = tuple(CHECKS)) -> DataFrame:
     """One row per check, with its ``violations`` and whether it ``passed``, from one pass over any summary."""
-    counts = [count(column).alias(name) for name in names for count, column in [CHECKS[name]]]
+    counts = [CHECKS[name]().alias(name) for name in names]
     report = summary.agg(*counts).unpivot([], list(names), "check_name", "violations")
     return report.withColumn("passed", F.col("violations") == 0)
 
@@ -71,10 +72,10 @@ def unscreened_summary(staged: Tables, rules: Rules = DEFAULT_RULES) -> DataFram
     Repeated ids multiply revenue, as they would in a plain join. The copies are folded into summed
     prices and counts beforehand, so an id that repeats in two tables never yields all its pairings.
     """
-    products = (
-        staged["products"].groupBy("product_id", "category").agg(F.sum(parse_price(F.col("unit_price"))).alias("prices"))
-    )
-    orders = drop_cancelled(staged["orders"], rules).groupBy("order_id", "customer_id").agg(F.count("*").alias("copies"))
+    prices = F.sum(parse_price(F.col("unit_price"))).alias("prices")
+    products = staged["products"].groupBy("product_id", "category").agg(prices)
+    copies = F.count("*").alias("copies")
+    orders = drop_cancelled(staged["orders"], rules).groupBy("order_id", "customer_id").agg(copies)
     items = drop_suspicious(staged["order_items"].withColumn("quantity", parse_integer(F.col("quantity"))), rules)
     lines = (
         items.join(products, "product_id")

@@ -14,7 +14,8 @@ _VIOLATIONS = {
 def report_on(summary: str, *names: str) -> str:
     """The named checks, or all five, on the rows that the query ``summary`` returns."""
     checks = " UNION ALL ".join(
-        f"SELECT '{name}' AS check_name, {_VIOLATIONS[name]} AS violations FROM checked" for name in names or _VIOLATIONS
+        f"SELECT '{name}' AS check_name, {_VIOLATIONS[name]} AS violations FROM checked"
+        for name in names or _VIOLATIONS
     )
     return f"WITH checked AS ({summary}) SELECT *, violations = 0 AS passed FROM ({checks})"
 

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.checkpoints import materialize, measured
 from tillbook.operators.changes import as_first_version, is_delete, latest_changes
-from tillbook.sources.checkpoints import materialize, measured
 from tillbook.sources.warehouse import Warehouse
 
 KEY_RANGE = "key_range"
@@ -87,7 +87,12 @@ class Replica(KeyedTable):
             self.initialize(as_first_version(table))
 
     def merge(self, changes: DataFrame) -> None:
-        self.update(changes, lambda stored: latest_changes(stored.unionByName(changes.select(stored.columns)), self.key))
+        """Apply any part of the change log."""
+
+        def winners(stored: DataFrame) -> DataFrame:
+            return latest_changes(stored.unionByName(changes.select(stored.columns)), self.key)
+
+        self.update(changes, winners)
 
     def current_rows(self) -> DataFrame:
         """The rows that aren't deleted, with the ``changed_at`` and ``change_id`` of their last change."""

@@ -9,8 +9,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.sources.checkpoints import shared_folder
-from tillbook.sources.files import SharedPath
+from tillbook.checkpoints import shared_folder
+from tillbook.files import SharedPath
 
 _PENDING = "tillbook.pending"
 

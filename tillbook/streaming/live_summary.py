@@ -5,11 +5,11 @@ from collections import ChainMap
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.checkpoints import materialize
 from tillbook.plans.lines import DEFAULT_RULES, Rules, kept_lines, with_customer
 from tillbook.plans.summary import contributions, customer_measures, summary_columns
 from tillbook.registry import job
 from tillbook.schemas import AMOUNT, SUMMARY_COLUMNS, Tables
-from tillbook.sources.checkpoints import materialize
 from tillbook.sources.keyed import KeyedTable
 from tillbook.sources.parquet import shop_tables
 from tillbook.sources.warehouse import Warehouse
@@ -28,7 +28,8 @@ def _summarize(parts: DataFrame, customers: DataFrame, batch: int) -> DataFrame:
         .groupBy("customer_id")
         .agg(*customer_measures(), F.collect_list(F.struct("category", "revenue", "orders")).alias("parts"))
     )
-    return with_customer(totals, customers).select(*summary_columns(), "parts", F.lit(batch).cast("bigint").alias(BATCH))
+    last_batch = F.lit(batch).cast("bigint").alias(BATCH)
+    return with_customer(totals, customers).select(*summary_columns(), "parts", last_batch)
 
 
 def summary_writers(items: DataFrame, tables: Tables, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> Writers:

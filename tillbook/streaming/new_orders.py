@@ -1,12 +1,14 @@
 """The streams of new orders and new lines, joined into priced lines whichever side arrives first."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.checkpoints import materialize, measured
 from tillbook.functions.periods import add_hours, utc_day
 from tillbook.plans.lines import DEFAULT_RULES, Rules, drop_cancelled, drop_suspicious, priced
 from tillbook.registry import job
-from tillbook.sources.checkpoints import materialize, measured
 from tillbook.sources.parquet import change_logs, shop_tables
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.batches import BATCH, BatchTable
@@ -55,7 +57,11 @@ def _pairs_completed_by(inserts: DataFrame, batch: int, products: DataFrame) ->
 
 
 def new_order_writers(
-    order_changes: DataFrame, line_changes: DataFrame, products: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RULES
+    order_changes: DataFrame,
+    line_changes: DataFrame,
+    products: DataFrame,
+    warehouse: Warehouse,
+    rules: Rules = DEFAULT_RULES,
 ) -> Writers:
     """Append each pair of an order insert and a line insert, made at most a day apart, exactly once.
 
@@ -84,5 +90,6 @@ def stream_join_new_orders(
     warehouse = warehouse or Warehouse.fresh(spark)
     logs, products = change_logs(spark, data_dir), shop_tables(spark, data_dir)["products"]
     feeds = [log_feed(name, logs[name]) for name in ("orders", "order_items")]
-    replay(warehouse, "new_orders", feeds, lambda *streams: new_order_writers(*streams, products, warehouse), deliveries)
+    build = partial(new_order_writers, products=products, warehouse=warehouse)
+    replay(warehouse, "new_orders", feeds, build, deliveries)
     return warehouse.read(PAIRS_TABLE).drop(BATCH)

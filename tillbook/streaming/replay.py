@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillbook.files import SharedPath
 from tillbook.operators.frames import split_in_order
 from tillbook.operators.joins import lacking_key_in
-from tillbook.sources.files import SharedPath
 from tillbook.sources.warehouse import Warehouse
 
 DELIVERIES = 3
@@ -66,7 +66,7 @@ def catch_up(writers: Writers, checkpoints: str) -> None:
     running = []
     try:
         for name, writer in writers.items():
-            running.append(writer.option("checkpointLocation", f"{checkpoints}/{name}").trigger(availableNow=True).start())
+            running.append(writer.trigger(availableNow=True).start(checkpointLocation=f"{checkpoints}/{name}"))
         for query in running:
             query.awaitTermination()
     finally:

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.checkpoints import materialize, measured
 from tillbook.functions.periods import HOUR_MICROS
 from tillbook.operators.changes import is_delete
 from tillbook.operators.joins import having_key_in
 from tillbook.operators.ordering import Ordered, following
 from tillbook.registry import job
-from tillbook.sources.checkpoints import materialize, measured
 from tillbook.sources.keyed import KeyedTable
 from tillbook.sources.parquet import change_logs
 from tillbook.sources.warehouse import Warehouse

@@ -36,18 +36,27 @@ def status_count_writers(changes: DataFrame, warehouse: Warehouse, disorder: str
         .agg(F.count("*").alias("changes"), F.count_if(F.col("op") == "insert").alias("inserts"))
         .withColumn("received_on", F.col("window.start"))
     )
+    late = once(changes.where(too_late))
+
+    def store_updates(rows: DataFrame, _: int) -> None:
+        warehouse.append(COUNTS_TABLE, rows)
+
     warehouse.create(COUNTS_TABLE, _COUNTS_SCHEMA)
     return {
-        COUNTS_TABLE: counts.writeStream.outputMode("update").foreachBatch(lambda rows, _: warehouse.append(COUNTS_TABLE, rows)),
-        LATE_FOLDER: once(changes.where(too_late)).writeStream.format("parquet").option("path", warehouse.path(LATE_FOLDER)),
+        COUNTS_TABLE: counts.writeStream.outputMode("update").foreachBatch(store_updates),
+        LATE_FOLDER: late.writeStream.format("parquet").option("path", warehouse.path(LATE_FOLDER)),
     }
 
 
 def current_counts(warehouse: Warehouse) -> DataFrame:
     """The counts so far. They only ever rise, so the highest update is the latest, even if one was written twice."""
-    daily = warehouse.read(COUNTS_TABLE).groupBy("received_on", "hour_start", "status")
-    latest = daily.agg(F.max("changes").alias("changes"), F.max("inserts").alias("inserts"))
-    return latest.groupBy("hour_start", "status").agg(F.sum("changes").alias("changes"), F.sum("inserts").alias("inserts"))
+    return (
+        warehouse.read(COUNTS_TABLE)
+        .groupBy("received_on", "hour_start", "status")
+        .agg(F.max("changes").alias("changes"), F.max("inserts").alias("inserts"))
+        .groupBy("hour_start", "status")
+        .agg(F.sum("changes").alias("changes"), F.sum("inserts").alias("inserts"))
+    )
 
 
 @job
