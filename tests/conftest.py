@@ -2,10 +2,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tests.shops import MINI_SHOP, awkward_shop, write_shop
 from tillbook import Warehouse
-from tillbook.session import session_builder
+from tillbook.session import open_session
 from tillbook.sources.parquet import shop_tables
 
 
@@ -20,12 +21,20 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = session_builder("tillbook-tests").master("local[*]").config(map=settings).getOrCreate()
+    session = open_session(SparkSession.builder.master("local[*]").config(map=settings))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def no_real_database():
+    """Keep the tests away from whatever database the environment names."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.delenv("DATABASE_URL", raising=False)
+        yield
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

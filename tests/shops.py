@@ -123,6 +123,9 @@ AWKWARD_TEXT = [
     "lone\rreturn",
     "tab\there",
     "#hash",
+    "\x00",
+    "nul\x00,\x1a\x85\u2028\uffff",
+    "\r",
     "\ufeffmark",
     "é",
     "e\u0301",

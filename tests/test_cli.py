@@ -42,8 +42,7 @@ def test_run_passes_options_and_writes_the_result(spark, mini_dir, warehouse, st
         ["run", "cancellation_risk", "--data", "x", "--set", "cutoff=soon"],
     ],
 )
-def test_wrong_arguments_exit_with_2(arguments, monkeypatch):
-    monkeypatch.delenv("DATABASE_URL", raising=False)
+def test_wrong_arguments_exit_with_2(arguments):
     with pytest.raises(SystemExit, match="2"):
         main(arguments)
 

@@ -11,7 +11,7 @@ from tests.comparison import assert_matches_sql, rows_of
 from tests.shops import frame, write_shop
 from tillbook.functions.conversions import parse_date, parse_integer, parse_price
 from tillbook.operators.constraints import key_violations, orphans
-from tillbook.plans import inserts, inserts_sql, loading, loading_sql
+from tillbook.plans import health, health_sql, inserts, inserts_sql, loading, loading_sql
 from tillbook.schemas import TABLES
 
 
@@ -110,13 +110,34 @@ def test_a_refused_batch_writes_no_row_and_still_claims_its_ids(spark, warehouse
         (1, 1, 5, 1, 1, "1"),
         (2, 1, None, 1, 1, "2"),
         (3, 2, 3, 1, 1, "1"),
-        (4, 2, 4, 1, 1, "0"),
+        (4, 2, 8, 1, 1, "0"),
         (5, 3, 3, 1, 1, "1"),
     ]
     parents = {"staged_orders": [(1, 1, 1, None, None, None)], "staged_products": [(1, 1, 1, None, None, None)]}
     data_dir = write_shop(tmp_path, staged_order_items=items, **parents)
     report = inserts.load_batches_atomically(spark, data_dir, warehouse)
     assert rows_of(report) == [(1, 2, 0, None, True, 2), (2, 2, 1, 4, False, 0), (3, 1, 1, 5, False, 0)]
-    assert rows_of(warehouse.read("order_items")) == [(5, 1, 1, 1, 1), (6, 1, 1, 2, 1)]
+    assert rows_of(warehouse.read("order_items")) == [(5, 1, 1, 1, 1), (9, 1, 1, 2, 1)]
     with pytest.raises(ValueError, match="must start empty"):
         inserts.load_batches_atomically(spark, data_dir, warehouse)
+
+
+def test_every_kind_of_constraint_is_counted_on_typed_tables(spark, tmp_path):
+    day = date(2024, 1, 1)
+    data_dir = write_shop(
+        tmp_path,
+        shop_customers=[(1, None, "a@example.com", "x" * 51, day), (1, "Bo", "a@example.com", None, day)],
+        shop_products=[(None, "Peg", "Camping", Decimal("0.00")), (1, "Peg", "Camping", Decimal("0.01"))],
+        shop_orders=[(1, 9, day, "Shipped"), (2, None, day, "shipped")],
+        shop_order_items=[(1, 1, 9, -1), (2, 1, 9, 1)],
+    )
+    report = health.check_shop_constraints(spark, data_dir)
+    assert_matches_sql(report, health_sql.CHECK_SHOP_CONSTRAINTS, data_dir)
+    assert dict(report.groupBy("rule_name").sum("violations").collect()) == {
+        "not_null": 3,
+        "unique": 2,
+        "max_length": 1,
+        "positive": 2,
+        "allowed_values": 1,
+        "foreign_key": 3,
+    }

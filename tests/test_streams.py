@@ -7,10 +7,12 @@ from pathlib import Path
 import pytest
 
 from tests.comparison import assert_matches_sql, rows_of, sql_by_job
-from tests.shops import at, frame
+from tests.shops import MINI_SHOP, MINI_SUMMARY, at, frame, write_shop
 from tillbook.registry import all_jobs
 from tillbook.schemas import ORDERS, ORDER_ITEMS
 from tillbook.streaming import new_orders, replay, screening, stalled_orders, status_counts
+from tillbook.streaming.batches import BatchTable
+from tillbook.streaming.live_summary import stream_customer_analytics
 
 DAY = date(2025, 1, 1)
 
@@ -104,3 +106,18 @@ def test_each_route_has_its_own_folder_and_rejects_keep_their_text(spark, inbox,
         for route in ("clean", "suspicious", "rejected")
     }
     assert routed == {"clean": [(1, None)], "suspicious": [(2, None)], "rejected": [(3, " two")]}
+
+
+def test_a_later_replay_delivers_only_the_rows_that_are_new(spark, warehouse, mini_dir, tmp_path):
+    first_lines = {**MINI_SHOP, "shop_order_items": MINI_SHOP["shop_order_items"][::2]}
+    for data_dir in (write_shop(tmp_path, **first_lines), mini_dir, mini_dir):
+        summary = stream_customer_analytics(spark, data_dir, warehouse, deliveries=1)
+    assert rows_of(summary) == MINI_SUMMARY
+
+
+def test_a_stream_that_lost_its_checkpoint_cannot_overwrite_earlier_batches(spark, warehouse):
+    table = BatchTable(warehouse, "events")
+    table.write(spark.range(2), batch=5)
+    with pytest.raises(RuntimeError, match="another checkpoint"):
+        table.write(spark.range(3), batch=0)
+    assert rows_of(table.read()) == [(0, 5), (1, 5)]

@@ -105,6 +105,15 @@ def test_repeating_a_refresh_changes_nothing(spark, awkward_dir, warehouse):
     assert_matches_sql(again, refresh_sql.REFRESH_CUSTOMER_ANALYTICS, awkward_dir)
 
 
+def test_a_price_that_changes_back_in_a_longer_log_is_restated_again(spark, warehouse, tmp_path):
+    raised = change("update", 3, "Peg", "Camping", Decimal("9.00"))
+    restored = [*raised, (2, "update", at(1), at(1), 3, "Peg", "Camping", Decimal("0.10"))]
+    for name, log in (("raised", raised), ("restored", restored)):
+        data_dir = write_shop(tmp_path / name, **MINI_SHOP, product_changes=log)
+        summary = refresh.refresh_customer_analytics(spark, data_dir, warehouse)
+    assert rows_of(summary) == MINI_SUMMARY
+
+
 def test_a_refresh_that_fails_its_checks_leaves_the_summary(spark, warehouse, tmp_path):
     data_dir = write_shop(tmp_path, **MINI_SHOP, product_changes=change("update", 3, "Peg", "Camping", Decimal("0.00")))
     with pytest.raises(ValueError, match="positive_total_revenue"):

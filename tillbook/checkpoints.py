@@ -14,12 +14,17 @@ SETTING = "spark.checkpoint.dir"
 Store = Callable[[DataFrame], DataFrame]
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may do without the setting."""
     context = spark.sparkContext
     folder = spark.conf.get(SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError(f"Set {SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="tillbook-")
     if context.getCheckpointDir() is None:

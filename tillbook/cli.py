@@ -13,7 +13,7 @@ from tillbook.plans.etl import SUMMARY_CSV, SUMMARY_TABLE, Outputs, run_etl
 from tillbook.plans.lines import DEFAULT_RULES, Rules
 from tillbook.plans.validation import ValidationError
 from tillbook.registry import Job, all_jobs
-from tillbook.session import session_builder
+from tillbook.session import open_session
 from tillbook.sources.jdbc import URL_VARIABLE, Database
 from tillbook.sources.parquet import ParquetFolder
 from tillbook.sources.warehouse import Warehouse
@@ -62,7 +62,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _session() -> SparkSession:
     """A session whose catalog outlives it, so that the next run finds this run's tables."""
-    return SparkSession.getActiveSession() or session_builder().enableHiveSupport().getOrCreate()
+    return SparkSession.getActiveSession() or open_session(SparkSession.builder.enableHiveSupport())
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace, default_namespace: str) -> Warehouse:
@@ -126,7 +126,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     try:
         args.command(args)
-    except UsageError as error:
+    except (UsageError, FileExistsError) as error:
         parser.error(str(error))
     except ValidationError as error:
         log.error("%s. Nothing was published.", error)

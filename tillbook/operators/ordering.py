@@ -126,7 +126,8 @@ def highest_id(frame: DataFrame, key: str) -> Column:
     return frame.agg(or_zero(F.max(key))).scalar()
 
 
-def fill_missing_ids(frame: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
-    """Number the rows whose ``key`` is null, continuing after the highest key that is given."""
-    numbered = with_serial_ids(frame.where(F.col(key).isNull()), key, order_by, after=highest_id(frame, key))
+def fill_missing_ids(frame: DataFrame, key: str, order_by: Sequence[str], after: Column | None = None) -> DataFrame:
+    """Number the rows whose ``key`` is null, by default continuing after the highest key that is given."""
+    after = highest_id(frame, key) if after is None else after
+    numbered = with_serial_ids(frame.where(F.col(key).isNull()), key, order_by, after)
     return frame.where(F.col(key).isNotNull()).unionByName(numbered)

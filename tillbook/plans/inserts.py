@@ -48,7 +48,8 @@ def insert_whole_batches(staged: DataFrame, table: Table, parents: Tables, wareh
         )
     )
     accepted = materialize_columnar(rows.join(batches.where("committed"), "batch_id", "left_semi"))
-    warehouse.append(table.name, fill_missing_ids(accepted, table.key, INSERTION_ORDER))
+    # New ids also avoid those of refused rows, which may be corrected and sent again.
+    warehouse.append(table.name, fill_missing_ids(accepted, table.key, INSERTION_ORDER, highest_id(rows, table.key)))
     written = warehouse.read(table.name).groupBy("batch_id").agg(F.count("*").alias("rows_written"))
     return batches.join(written, "batch_id", "left").withColumn("rows_written", or_zero("rows_written"))
 

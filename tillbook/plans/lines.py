@@ -70,10 +70,10 @@ def unpriced_kept_lines(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFra
 def kept_lines(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Priced lines of known orders and products that pass both filters.
 
-    Customers aren't joined here: it costs far less to do that after aggregating.
+    Lines meet their orders while they are still three numbers wide. Customers aren't joined here:
+    it costs far less to do that after aggregating.
     """
-    items = priced(drop_suspicious(tables["order_items"], rules), tables["products"])
-    return with_order(items, drop_cancelled(tables["orders"], rules))
+    return priced(unpriced_kept_lines(tables, rules), tables["products"])
 
 
 def kept_orders(tables: Tables, rules: Rules = DEFAULT_RULES, by: Sequence[str] = ()) -> DataFrame:

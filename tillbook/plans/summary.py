@@ -17,10 +17,17 @@ def contributions(lines: DataFrame, *keys: str) -> DataFrame:
     and ``orders`` 1. Both kinds come from one pass and are spread by category or order, so the orders
     of even the largest customer are never gathered in one task.
     """
-    is_order = F.grouping("category") == 1
-    grouped = lines.groupingSets([[*keys, "category"], [*keys, "order_id"]], *keys, "category", "order_id")
-    measures = [F.when(~is_order, F.sum("line_total")).alias("revenue"), is_order.cast("bigint").alias("orders")]
-    return grouped.agg(*measures)
+    is_order = F.col("is_order")
+    parts = [
+        F.when(~is_order, F.col("category")).alias("category"),
+        F.when(is_order, F.col("order_id")).alias("order_id"),
+    ]
+    return (
+        lines.withColumn("is_order", F.explode(F.lit([False, True])))
+        .groupBy(*keys, *parts)
+        .agg(F.expr("sum(line_total) FILTER (WHERE NOT is_order)").alias("revenue"))
+        .withColumn("orders", F.col("order_id").isNotNull().cast("bigint"))
+    )
 
 
 def customer_measures() -> list[Column]:

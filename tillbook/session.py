@@ -1,14 +1,8 @@
 """A Spark session suited to these jobs. Results are the same on any other session."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Split a hot join key even where the next step has to shuffle again because of it.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Order lines compress to a few bytes each, so even a small file is worth several tasks.
-    "spark.sql.files.openCostInBytes": "256k",
+STARTUP_SETTINGS = {
     # Let Spark remove a checkpoint once no frame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression makes planning several times slower.
@@ -16,9 +10,20 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Split a hot join key even where the next step has to shuffle again because of it.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Order lines compress to a few bytes each, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+}
+
 
-def session_builder(app_name: str = "tillbook") -> SparkSession.Builder:
-    """A builder with ``DEFAULTS`` filled in wherever the deployment has set nothing itself."""
-    deployed = SparkConf()
-    missing = {key: value for key, value in DEFAULTS.items() if not deployed.contains(key)}
-    return SparkSession.builder.appName(app_name).config(map=missing)
+def open_session(builder: SparkSession.Builder) -> SparkSession:
+    """Start a session, with ``DEFAULT_SETTINGS`` wherever neither ``builder`` nor the deployment has a value."""
+    spark = builder.appName("tillbook").config(map=STARTUP_SETTINGS).getOrCreate()
+    deployed = spark.sparkContext.getConf()
+    for key, value in DEFAULT_SETTINGS.items():
+        if not deployed.contains(key):
+            spark.conf.set(key, value)
+    return spark

@@ -10,6 +10,8 @@ from tillbook.sources.warehouse import Warehouse
 
 BATCH = "stream_batch"
 
+_LAST_BATCH = "tillbook.last_batch"
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -24,8 +26,12 @@ class BatchTable:
     also_partition_by: Sequence[str] = ()
 
     def write(self, rows: DataFrame, batch: int) -> None:
+        """Store a batch. One that is older than the last means a lost checkpoint, and would overwrite history."""
+        if self.warehouse.exists(self.name) and batch < int(self.warehouse.properties(self.name).get(_LAST_BATCH, 0)):
+            raise RuntimeError(f"Table {self.name} was written by a stream with another checkpoint")
         tagged = rows.withColumn(BATCH, F.lit(batch).cast("bigint"))
         self.warehouse.overwrite(self.name, tagged, [*self.also_partition_by, BATCH])
+        self.warehouse.set_property(self.name, _LAST_BATCH, str(batch))
 
     def read(self) -> DataFrame:
         return self.warehouse.read(self.name)
