@@ -151,6 +151,20 @@ def test_offers_are_new_ranked_and_as_many_as_exist(request, result, shop):
         assert own.score.is_monotonic_decreasing and np.isfinite(own.score).all()
 
 
+def test_offers_are_the_best_of_the_whole_catalogue(result, typical_dir):
+    owned = purchases(typical_dir, "order_date < '2024-10-01'")
+    lines = duck(typical_dir).sql(f"SELECT * FROM ({UNPRICED_LINES}) WHERE order_date < '2024-10-01'").df()
+    baskets = lines.groupby(["order_id", "product_id"]).size().unstack(fill_value=0).clip(upper=1).astype(float)
+    shared = baskets.T @ baskets
+    confidence = shared.div(baskets.sum() + 10, axis=0).round(7)
+    confidence = confidence.where((shared >= 2) & (confidence >= 0.02), 0)
+    buyers = lines.groupby("product_id").customer_id.nunique()
+    for customer, offers in result("product_recommendations", typical_dir).toPandas().groupby("customer_id"):
+        votes = confidence.loc[list(owned[customer])].sum()
+        scores = votes.where(votes > 0, 0.01 * buyers / buyers.max()).drop(owned[customer])
+        assert sorted(offers.score, reverse=True) == pytest.approx(list(scores.nlargest(10)), abs=1e-5)
+
+
 def test_offers_get_more_hits_than_the_best_sellers(result, typical_dir):
     owned, later = purchases(typical_dir, "order_date < '2024-10-01'"), purchases(
         typical_dir, "order_date >= '2024-10-01'"

@@ -18,71 +18,70 @@ from tillbook.sources.parquet import shop_tables
 
 OFFERS = 10
 
-# The size of the model: each product is described by this many of its most frequent companions.
-_COMPANIONS = 10
+# "Who buys A also buys B" is a rule if the two share this many baskets, and this share of A's baskets.
 _MIN_SHARED_BASKETS = 2
+_MIN_CONFIDENCE = 0.02
 # Confidence is damped as if each product had also been in this many baskets alone.
 _PRIOR_BASKETS = 10
-# What the best seller scores for popularity alone; a product that always accompanies an owned one scores 1.
-_POPULARITY_WEIGHT = 0.1
+# What the best seller scores for popularity alone: less than any rule gives.
+_TOP_POPULARITY = _MIN_CONFIDENCE / 2
 _RANKS_PER_ROW = 1024
 
 
-def _best(rows: DataFrame, group: str, score: str, item: str, count: int) -> DataFrame:
-    """Spark applies a limit on a row number before the shuffle too, so a large group never meets in one task."""
-    rank = F.row_number().over(Window.partitionBy(group).orderBy(F.desc(score), item))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
-
-
-def _companion_votes(members: DataFrame, owned: DataFrame) -> DataFrame:
-    """Each owned product votes for its companions, with the share of its baskets that hold them."""
+def association_rules(members: DataFrame) -> DataFrame:
+    """Every rule from an ``item`` to a ``companion``. Its ``confidence`` is a decimal, so sums are repeatable."""
     directions = [
-        F.struct(F.col(one).alias("item"), F.col(other).alias("companion"), F.col(f"baskets_{one}").alias("of"))
-        for one, other in ("ab", "ba")
+        F.struct(
+            F.col(one).alias("item"),
+            F.col(other).alias("companion"),
+            (F.col("baskets") / (F.col(f"baskets_{one}") + _PRIOR_BASKETS)).cast("decimal(8,7)").alias("confidence"),
+        )
+        for one, other in (("a", "b"), ("b", "a"))
     ]
-    links = frequent_pairs(members, _MIN_SHARED_BASKETS).select("baskets", F.inline(F.array(*directions)))
-    vote = (F.col("baskets") / (F.col("of") + _PRIOR_BASKETS)).alias("vote")
-    model = (
-        _best(links, "item", "baskets", "companion", _COMPANIONS)
-        .groupBy("item")
-        .agg(F.collect_list(F.struct(F.col("companion").alias("item"), vote)).alias("votes"))
-    )
-    return owned.join(materialize_columnar(model), "item").select("customer_id", F.inline("votes"))
+    both_ways = frequent_pairs(members, _MIN_SHARED_BASKETS).select(F.inline(F.array(*directions)))
+    return both_ways.where(F.col("confidence") >= _MIN_CONFIDENCE)
 
 
-def _popularity_votes(owned: DataFrame, offers: int) -> DataFrame:
-    """The best sellers, far enough down the list that ``offers`` of them are new to the customer."""
+def _best_sellers_for(owned: DataFrame, offers: int) -> DataFrame:
+    """For each customer, the chart of best sellers far enough down that ``offers`` of them are new.
+
+    No product further down can make their list on popularity, so leaving those out changes nothing.
+    """
     buyers = materialize(owned.groupBy("item").agg(F.count("*").alias("buyers")))
-    vote = _POPULARITY_WEIGHT * F.col("buyers") / buyers.agg(F.max("buyers")).scalar()
-    chart = with_serial_ids(buyers, "place", [F.desc("buyers"), "item"]).withColumn("vote", vote)
+    popularity = _TOP_POPULARITY * F.col("buyers") / buyers.agg(F.max("buyers")).scalar()
+    chart = with_serial_ids(buyers, "place", [F.desc("buyers"), "item"]).withColumn("popularity", popularity)
     depths = owned.groupBy("customer_id").agg((F.count("*") + offers).alias("depth"))
     # Counting down in two steps spreads the long list of someone who owns most of the catalogue over tasks.
     stretches = depths.withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ROW))))
     last = F.least(F.col("first") + _RANKS_PER_ROW - 1, "depth")
     places = splittable(stretches).withColumn("place", F.explode(F.sequence("first", last)))
-    return places.join(chart, "place").select("customer_id", "item", "vote")
+    return places.join(chart, "place").select("customer_id", "item", "popularity")
 
 
 def recommend(tables: Tables, cutoff: date = CUTOFF, offers: int = OFFERS, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The best ``offers`` products that each customer hadn't bought by ``cutoff``; fewer only if fewer exist.
+    """The ``offers`` best-scoring products that each customer hadn't bought by ``cutoff``; fewer only if fewer exist.
 
-    The work grows with what customers own, and never with customers times products.
+    A product scores the summed confidence of all rules that lead to it from the customer's products,
+    or else its popularity. The work grows with what customers own, never with customers times products.
     """
     members = basket_members(orders_before(tables, cutoff), rules, "customer_id")
     owned = materialize_columnar(members.select("customer_id", "item").distinct())
-    votes = _companion_votes(members, owned).unionByName(_popularity_votes(owned, offers))
-    # Owned products join in with a null vote, which marks them. Decimals add up alike in any order.
-    scored = (
-        votes.unionByName(owned, allowMissingColumns=True)
-        .groupBy("customer_id", "item")
-        .agg(
-            F.sum(F.col("vote").cast("decimal(8,7)")).cast("double").alias("score"),
-            F.bool_and(F.col("vote").isNotNull()).alias("is_new"),
-        )
-        .where("is_new")
+    implied = owned.join(materialize_columnar(association_rules(members)), "item")
+    evidence = (
+        implied.select("customer_id", F.col("companion").alias("item"), "confidence")
+        .unionByName(_best_sellers_for(owned, offers), allowMissingColumns=True)
+        .unionByName(owned.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
+    )
+    score = F.coalesce(F.sum("confidence").cast("double"), F.max("popularity"))
+    # Spark applies a limit on a row number before the shuffle too, so no customer's candidates meet in one task.
+    offer_rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
+    return (
+        evidence.groupBy("customer_id", F.col("item").alias("product_id"))
+        .agg(score.alias("score"), F.count("is_owned").alias("owned"))
+        .where(F.col("owned") == 0)
+        .select("customer_id", offer_rank.alias("offer_rank"), "product_id", "score")
+        .where(F.col("offer_rank") <= offers)
     )
-    best = _best(scored, "customer_id", "score", "item", offers)
-    return best.select("customer_id", F.col("rank").alias("offer_rank"), F.col("item").alias("product_id"), "score")
 
 
 @job

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.checkpoints import materialize, measured
@@ -15,7 +15,7 @@ from tillbook.sources.parquet import shop_tables
 
 SEGMENTS = 8
 
-# The centres are learned over the most bought categories. Distances cover every category.
+# While learning, the categories beyond this many most bought ones share one dimension. Distances keep all apart.
 _MAX_DIMENSIONS = 512
 _CUSTOMERS_PER_TASK = 1_000_000
 _MIN_TASKS = 8
@@ -42,19 +42,26 @@ def _shares(profiles: DataFrame) -> DataFrame:
     return profiles.select("*", F.explode("profile").alias("category", "share"))
 
 
+def _sum_of_values(shares: Column) -> Column:
+    return F.aggregate(F.map_values(shares), F.lit(0.0), lambda so_far, value: so_far + value)
+
+
 def _with_segment(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
     profiles, size = measured(materialize, profiles, customers=F.count("*"))
     most_bought = _shares(profiles).groupBy("category").count().orderBy(F.desc("count"), "category")
     categories = [row.category for row in most_bought.limit(_MAX_DIMENSIONS).collect()]
     if not categories:
         return profiles.withColumn("segment", F.lit(0))
-    vector = array_to_vector(F.array(*(or_zero(F.try_element_at("profile", F.lit(name))) for name in categories)))
+    shares = [or_zero(F.try_element_at("profile", F.lit(name))) for name in categories]
+    rest = _sum_of_values(F.map_filter("profile", lambda category, _: ~category.isin(categories)))
+    vector = array_to_vector(F.array(*shares, rest))
     points = profiles.withColumn("features", vector)
     # k-means draws its first centres partition by partition, so a fixed layout makes it repeatable.
     tasks = max(_MIN_TASKS, size["customers"] // _CUSTOMERS_PER_TASK)
     laid_out = points.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
-    model = KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, predictionCol="segment").fit(laid_out)
-    return materialize(model.transform(points).drop("features"))
+    # The block solver, which Spark may otherwise choose, fails if there are fewer distinct profiles than segments.
+    k_means = KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, solver="row", predictionCol="segment")
+    return materialize(k_means.fit(laid_out).transform(points).drop("features"))
 
 
 def segment_customers(
@@ -71,7 +78,7 @@ def segment_customers(
         .agg(F.map_from_entries(F.collect_list(F.struct("category", F.col("shares") / F.col("count")))).alias("mean"))
     )
     squares = F.map_zip_with("profile", "mean", lambda _, own, mean: (or_zero(own) - or_zero(mean)) ** 2)
-    distance = F.sqrt(F.aggregate(F.map_values(squares), F.lit(0.0), lambda so_far, square: so_far + square))
+    distance = F.sqrt(_sum_of_values(squares))
     with_means = labelled.join(splittable(means), "segment")
     return with_means.select("customer_id", "total_revenue", "segment", distance.alias("distance"))
 

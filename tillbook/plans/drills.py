@@ -53,12 +53,12 @@ def _offer(summary: DataFrame, warehouse: Warehouse) -> DataFrame:
 @job
 def validation_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a good summary, then offer an unscreened one, to show that a failed run changes nothing."""
-    warehouse = Warehouse.fresh(spark)
     offers = {
         "shop": transform(shop_tables(spark, data_dir)),
         "staged": unscreened_summary(staged_tables(spark, data_dir)),
     }
-    return union_labelled("run_name", {name: _offer(summary, warehouse) for name, summary in offers.items()})
+    with Warehouse.temporary(spark) as warehouse:
+        return union_labelled("run_name", {name: _offer(summary, warehouse) for name, summary in offers.items()})
 
 
 @job
@@ -69,15 +69,12 @@ def etl_restart(spark: SparkSession, data_dir: str, earlier_run: date = EARLIER_
     once the table is replaced. Run 3 simply runs again, which needs no clean-up.
     """
     tables = shop_tables(spark, data_dir)
-    warehouse = Warehouse.fresh(spark)
-    runs = [
-        (orders_before(tables, earlier_run), Outputs.inside(warehouse)),
-        (tables, _StopsBeforeCsv.inside(warehouse)),
-        (tables, Outputs.inside(warehouse)),
-    ]
+    runs = [(orders_before(tables, earlier_run), Outputs), (tables, _StopsBeforeCsv), (tables, Outputs)]
     totals = {}
-    for run_no, (source, outputs) in enumerate(runs, start=1):
-        with suppress(Stopped):
-            publish(transform(source), outputs)
-        totals[run_no] = materialize(output_totals(outputs))
+    with Warehouse.temporary(spark) as warehouse:
+        for run_no, (source, outputs_class) in enumerate(runs, start=1):
+            outputs = outputs_class.inside(warehouse)
+            with suppress(Stopped):
+                publish(transform(source), outputs)
+            totals[run_no] = materialize(output_totals(outputs))
     return union_labelled("run_no", totals)

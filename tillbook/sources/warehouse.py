@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook.checkpoints import shared_folder
 from tillbook.files import SharedPath
@@ -19,6 +19,10 @@ def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
+def _unique_name() -> str:
+    return f"tillbook_{uuid.uuid4().hex}"
+
+
 class Warehouse:
     """Where jobs keep what they write. A table has one writer at a time."""
 
@@ -34,9 +38,20 @@ class Warehouse:
     @classmethod
     def fresh(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in the cluster's shared folder."""
-        name = f"tillbook_{uuid.uuid4().hex}"
+        name = _unique_name()
         return cls(spark, name, f"{shared_folder(spark)}/{name}")
 
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession) -> Iterator[Warehouse]:
+        """A new, empty warehouse that is gone when the block ends."""
+        with SharedPath(spark, shared_folder(spark)).temporary_folder() as folder:
+            warehouse = cls(spark, _unique_name(), str(folder))
+            try:
+                yield warehouse
+            finally:
+                spark.sql(f"DROP DATABASE {warehouse.database} CASCADE")
+
     def path(self, relative: str) -> str:
         """The place for a file or folder that isn't a table."""
         return f"{self.folder}/{relative}"
@@ -118,7 +133,7 @@ class Warehouse:
 
     def _insert(self, name: str, rows: DataFrame, overwrite: bool) -> None:
         table = self._table(name)
-        rows.select([F.col(_quoted(column)) for column in self.read(name).columns]).write.insertInto(table, overwrite)
+        rows.select([_quoted(column) for column in self.read(name).columns]).write.insertInto(table, overwrite)
         # A stream writes through a session of its own, which leaves this session's file list stale.
         self.spark.catalog.refreshTable(table)
 
