@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.shops import MINI_SHOP, awkward_shop, write_shop
+from tests.shops import MINI_SHOP, awkward_shop, unsound_shop, write_shop
 from tillbook import Warehouse
 from tillbook.session import open_session
 from tillbook.sources.parquet import shop_tables
@@ -79,6 +79,11 @@ def awkward_dir(tmp_path_factory):
     return write_shop(tmp_path_factory.mktemp("awkward"), **awkward_shop(seed=7))
 
 
+@pytest.fixture(scope="session")
+def unsound_dir(tmp_path_factory):
+    return write_shop(tmp_path_factory.mktemp("unsound"), **unsound_shop(seed=11))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_shop(tmp_path_factory.mktemp("empty"))

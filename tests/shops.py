@@ -197,6 +197,22 @@ def awkward_shop(seed: int) -> dict[str, list[tuple]]:
     return {**shop, **_staged_rows(rng, some)}
 
 
+def unsound_shop(seed: int) -> dict[str, list[tuple]]:
+    """An awkward shop that no summary check would pass: amounts of zero or less, and dates at the calendar's ends."""
+    rng, shop = random.Random(seed), awkward_shop(seed)
+
+    def replace(table, column, values):
+        rows = [list(row) for row in shop[table]]
+        for row in rng.sample(rows, len(rows) // 4):
+            row[column] = rng.choice(values)
+        shop[table] = rows
+
+    replace("shop_products", 3, [Decimal("0.00"), Decimal("-5.00")])
+    replace("shop_order_items", 3, [0, -1, -2, -(2**31)])
+    replace("shop_orders", 2, [date(1, 1, 1), date(1582, 10, 10), date(1969, 12, 31), date(9999, 12, 31)])
+    return shop
+
+
 def _submit_orders_again(shop, rng) -> None:
     """Add copies of some orders, several of some, and in every fifth copy double one line."""
     for number, (order_id, *details) in enumerate(rng.choices(shop["shop_orders"][3:25], k=30)):

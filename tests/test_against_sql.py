@@ -1,4 +1,4 @@
-"""Every job whose result SQL can state, against that SQL, on three shops."""
+"""Every job whose result SQL can state, against that SQL, on several shops."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -21,8 +21,17 @@ SETTINGS = {
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     },
     "empty": {},
+    "unsound": {},
 }
 
+# Reports must hold on any amounts and dates, whereas the jobs that publish rightly refuse the unsound shop.
+REPORT_MODULES = ("summary", "audits", "anomalies", "revenue", "customers", "history")
+REPORTS = [name for name in SQL if JOBS[name].__module__.rpartition(".")[2] in REPORT_MODULES]
+CASES = [
+    *((shop, name) for shop in ("typical", "awkward", "empty") for name in SQL),
+    *(("unsound", name) for name in [*REPORTS, "restate_changed_months", "column_profile"]),
+]
+
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark):
@@ -43,7 +52,6 @@ def comparisons(request, spark):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", SQL)
-@pytest.mark.parametrize("shop", SETTINGS)
+@pytest.mark.parametrize(("shop", "name"), CASES)
 def test_job_matches_its_sql(comparisons, shop, name):
     comparisons[shop, name].result()

@@ -43,8 +43,9 @@ FACTS = {
     """,
 }
 LEARNED = ["probability", "predicted_revenue", "predicted_units", "segment", "distance"]
+SHOPS = ["typical_dir", "awkward_dir", "mini_dir"]
 
-each_shop = pytest.mark.parametrize("shop", ["typical_dir", "awkward_dir", "mini_dir"])
+each_shop = pytest.mark.parametrize("shop", SHOPS)
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +58,7 @@ def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
     return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
-@each_shop
+@pytest.mark.parametrize("shop", [*SHOPS, "unsound_dir"])
 @pytest.mark.parametrize("name", FACTS)
 def test_known_columns_are_exact_and_learned_ones_finite(request, result, shop, name):
     data_dir = request.getfixturevalue(shop)

@@ -1,5 +1,8 @@
 """Calendar arithmetic. Timestamps are read in UTC whatever the session's time zone."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +23,11 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
+def is_among(day: Column, days: Iterable[date]) -> Column:
+    """Whether ``day`` is one of ``days``. They go as text, since PySpark can't pass a date before the year 1000."""
+    return day.isin([F.lit(value.isoformat()).cast("date") for value in days])
+
+
 def _floor(micros: Column, unit: int) -> Column:
     return micros - F.pmod(micros, F.lit(unit))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.checkpoints import materialize, materialize_columnar
 from tillbook.functions.measures import total_amount
+from tillbook.functions.periods import is_among
 from tillbook.operators.changes import apply_changes, is_delete
 from tillbook.operators.frames import union_all
 from tillbook.operators.joins import having_key_in
@@ -106,13 +107,13 @@ def restate_months(warehouse: Warehouse, tables: Tables, logs: Tables, rules: Ru
     """
     logs = {name: logs[name] for name in ("orders", "order_items")}
     touched = _months(_order_versions(_edited_order_ids(tables, logs), tables, logs).select(order_month()))
-    changed = _part_after_changes(tables, logs, lambda orders: orders.where(order_month().isin(touched)))
+    changed = _part_after_changes(tables, logs, lambda orders: orders.where(is_among(order_month(), touched)))
     fresh = materialize(monthly_revenue(changed, rules))
     warehouse.finish_pending(MONTHLY_TABLE)
-    stored = warehouse.read(MONTHLY_TABLE).where(F.col("order_month").isin(touched)).select(fresh.columns)
+    stored = warehouse.read(MONTHLY_TABLE).where(is_among(F.col("order_month"), touched)).select(fresh.columns)
     restated = _months(fresh.union(stored).groupBy(fresh.columns).count().where(F.col("count") == 1))
     if restated:
-        rows = fresh.where(F.col("order_month").isin(restated)).withColumn("restated", F.lit(True))
+        rows = fresh.where(is_among(F.col("order_month"), restated)).withColumn("restated", F.lit(True))
         warehouse.replace_partitions(MONTHLY_TABLE, rows, "order_month", restated)
     return restated
 
