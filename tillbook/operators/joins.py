@@ -1,11 +1,12 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 No side is broadcast by force. Spark broadcasts one that it finds small, and otherwise adaptive
-execution splits the partition of a hot key among tasks. It can do so only under two conditions,
+execution splits the partition of a hot key among tasks. It can do so only under three conditions,
 which the plans in this library keep to:
 
-- both sides come straight from a shuffle (``splittable`` sees to that), and
-- the next step doesn't rely on the join's partitioning (so they aggregate by a key before joining on it).
+- both sides come straight from a shuffle (``splittable`` sees to that),
+- the next step doesn't rely on the join's partitioning (so they aggregate by a key before joining on it), and
+- the hot rows weigh something: a bare key compresses to nothing, so it is aggregated rather than joined.
 """
 
 from pyspark.sql import DataFrame

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.measures import total
 from tillbook.functions.periods import DAY_MICROS, HOUR_MICROS, utc_day
 from tillbook.operators.constraints import orphans
 from tillbook.operators.frames import union_all, union_labelled
@@ -43,8 +44,8 @@ def constraint_report(tables: Tables, table: Table) -> DataFrame:
     for name in [table.key, *(field.name for field in table.fields if field.unique)]:
         reports.append(_counted(rows, {(name, "unique"): F.count(name) - F.count_distinct(name)}))
     for field in table.foreign_keys:
-        parentless = orphans(rows, tables[field.parent.name], field.name)
-        reports.append(_counted(parentless, {(field.name, "foreign_key"): F.count("*")}))
+        parentless = orphans(rows.groupBy(field.name).count(), tables[field.parent.name], field.name)
+        reports.append(_counted(parentless, {(field.name, "foreign_key"): total("count")}))
     return union_all(reports)
 
 
