@@ -6,12 +6,25 @@ outputs, such as token ids, are reported by their digests, so that two runs are
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.checkpoints import scratch_tables, shared_folder
 from tillbook.files import SharedPath
-from tillbook.llm import bpe, html_text, sharding, token_counts, url_filter
+from tillbook.functions.measures import or_zero
+from tillbook.llm import (
+    bpe,
+    decontamination,
+    embedding_dedup,
+    html_text,
+    jaccard_join,
+    pii,
+    sharding,
+    token_counts,
+    toxicity,
+    url_filter,
+)
+from tillbook.llm.pii_kinds import BASE_KINDS
 from tillbook.llm.tables import constant_rows, read_table, text_or_empty
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -33,6 +46,16 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def is_held_out() -> Column:
+    """True for a fixed fifth of the documents, whose labels no model may learn from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels of the documents that aren't held out."""
+    return read_table(spark, data_dir, "labels").where(~is_held_out())
+
+
 def shard_documents(spark: SparkSession, data_dir: str, n_shards: int = 16, map_dir: str | None = None) -> DataFrame:
     """Each document's shard and its ``slot``, or place, in it. Shards have near equal bytes, and copies stay together.
 
@@ -63,6 +86,24 @@ def shard_documents(spark: SparkSession, data_dir: str, n_shards: int = 16, map_
     )
 
 
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data as ``kind:start:end``, with counts and a digest of the base kinds."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("found", lambda span: span["kind"].isin(*kinds))
+
+    docs = read_table(spark, data_dir, "documents")
+    return docs.select("doc_id", pii.find_spans("text", pii.fit(docs)).alias("found")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
+
+
 def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each document, and report its number of tokens and the digests of both results."""
     vocabulary = bpe.Vocabulary.load(tokenizer_file(WORD_VOCABULARY, tokenizer_dir))
@@ -81,6 +122,46 @@ def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"), rules)
 
 
+def deduplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links to others of its label at a cosine of 0.93 or more, its group, and whether it is kept."""
+    return embedding_dedup.duplicate_groups(read_table(spark, data_dir, "embeddings"))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the held-out labels, and its offending sentences."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.train(docs, training_labels(spark, data_dir))
+    offending = F.transform("scored.offending", lambda sentence: F.concat_ws(":", sentence["start"], sentence["end"]))
+    return docs.select("doc_id", toxicity.score("text", model).alias("scored")).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "scored.score",
+        (F.col("scored.score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        F.array_join(offending, ",").alias("offending"),
+    )
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it quotes the benchmark, how many items, and the item quoted with the fewest edits."""
+    docs = read_table(spark, data_dir, "documents")
+    leaks = decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+    per_document = leaks.groupBy("doc_id").agg(
+        F.count("*").alias("n_items"), F.min(F.struct("edits", "item_id")).alias("closest")
+    )
+    return docs.select("doc_id").join(per_document, "doc_id", "left").select(
+        "doc_id",
+        F.col("n_items").isNotNull().alias("contaminated"),
+        or_zero("n_items").alias("n_items"),
+        "closest.item_id",
+        "closest.edits",
+    )
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of five-word shingles, and its group under a Jaccard similarity of 0.75 or more."""
+    return jaccard_join.similarity_groups(read_table(spark, data_dir, "documents"))
+
+
 def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page, and its length in code points."""
     texts = read_table(spark, data_dir, "pages").select("page_id", "url", html_text.main_text("html").alias("text"))
