@@ -9,6 +9,7 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
+from tillbook.checkpoints import is_local
 from tillbook.plans.etl import SUMMARY_CSV, SUMMARY_TABLE, Outputs, run_etl
 from tillbook.plans.lines import DEFAULT_RULES, Rules
 from tillbook.plans.validation import ValidationError
@@ -29,7 +30,7 @@ class UsageError(Exception):
 
 def _parser() -> argparse.ArgumentParser:
     storage = argparse.ArgumentParser(add_help=False)
-    storage.add_argument("--warehouse", default="warehouse", help="folder for stored tables (default: %(default)s)")
+    storage.add_argument("--warehouse", help="folder for stored tables (default, in local mode only: warehouse)")
     storage.add_argument("--namespace", help="their database in the catalog (default: 'etl', or the job's name)")
 
     parser = argparse.ArgumentParser(prog="tillbook", description="Customer analytics for an online shop, on Spark.")
@@ -67,7 +68,9 @@ def _session() -> SparkSession:
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace, default_namespace: str) -> Warehouse:
     namespace = args.namespace or default_namespace
-    return Warehouse(spark, namespace, f"{args.warehouse}/{namespace}")
+    if not (args.warehouse or is_local(spark)):
+        raise UsageError("on a cluster, give --warehouse a folder on shared storage")
+    return Warehouse(spark, namespace, f"{args.warehouse or 'warehouse'}/{namespace}")
 
 
 def _etl(args: argparse.Namespace) -> None:

@@ -45,31 +45,23 @@ class SharedPath:
         """The sorted names in this folder."""
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
-    def write_text(self, text: str) -> None:
-        """Create a small UTF-8 file. It must not exist yet."""
-        with closing(self._fs.create(self._path, False)) as stream:
-            stream.write(bytearray(text.encode()))
-
-    def extend(self, parts: list[SharedPath]) -> None:
-        """Add the bytes of ``parts``, which are used up, to the end of this file.
+    def join(self, header: str, parts: list[SharedPath]) -> None:
+        """Create this file from a UTF-8 header and the bytes of ``parts``, which are used up.
 
         HDFS relinks their blocks without moving data. Elsewhere they stream through a fixed buffer.
         """
-        parts = [part for part in parts if self._fs.getFileStatus(part._path).getLen()]
-        if not parts:
-            return
-        if self._fs.getUri().getScheme() == "hdfs":
-            self._fs.concat(self._path, self._array(self._hadoop.fs.Path, [part._path for part in parts]))
-            return
-        joined = SharedPath(self._spark, f"{self}.joined")
-        with closing(self._fs.create(joined._path, False)) as sink:
-            for part in (self, *parts):
-                with closing(self._fs.open(part._path)) as source:
+        paths = [part._path for part in parts if self._fs.getFileStatus(part._path).getLen()]
+        can_relink = self._fs.getUri().getScheme() == "hdfs"
+        with closing(self._fs.create(self._path, False)) as sink:
+            sink.write(bytearray(header.encode()))
+            for path in [] if can_relink else paths:
+                with closing(self._fs.open(path)) as source:
                     self._hadoop.io.IOUtils.copyBytes(source, sink, _COPY_BUFFER_BYTES)
-        joined.rename_to(self)
+        if can_relink and paths:
+            self._fs.concat(self._path, self._array(self._hadoop.fs.Path, paths))
 
     def rename_to(self, target: SharedPath) -> None:
-        """Put this file in the place of ``target``, in one step where the file system can."""
+        """Put this in the place of ``target``, a file or an empty folder, in one step where the file system can."""
         if self._fs.getUri().getScheme() == "file" and self._fs.rename(self._path, target._path):
             return
         rename = self._hadoop.fs.Options.Rename

@@ -16,11 +16,12 @@ SLICE_BYTES = 1 << 19
 Converter = Callable[[list[str]], Sequence | pa.Array]
 
 
-def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive ranges of rows that hold about ``size`` bytes each, or one longer text."""
-    if len(texts):
-        filled = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64) // size
-        borders = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(texts)]
+def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive ranges of texts or lists that hold about ``size`` bytes or elements each, or one longer value."""
+    if len(values):
+        lengths = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
+        filled = np.cumsum(lengths.fill_null(0).to_numpy(), dtype=np.int64) // size
+        borders = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(values)]
         yield from (slice(start, stop) for start, stop in pairwise(borders))
 
 

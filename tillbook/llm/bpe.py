@@ -7,7 +7,7 @@ vocabulary alone. Tasks split texts into words and run each new word through its
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 from struct import pack
@@ -79,19 +79,19 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     """
     labels = pa.array(vocabulary.labels)
 
-    def emit_labels(paths: pa.Array) -> pa.Array:
-        arcs = pc.list_flatten(paths).fill_null(-1).to_numpy()
-        lengths = pc.list_value_length(paths).fill_null(0).to_numpy()
-        unknown = np.flatnonzero((arcs < 0) | (arcs >= len(labels)))
-        if len(unknown):
-            rows = np.searchsorted(np.cumsum(lengths), unknown, side="right")
-            arcs, lengths = np.delete(arcs, unknown), lengths - np.bincount(rows, minlength=len(paths))
-        paths = list_array(arcs, lengths)
-        parts = (paths[start : start + 128] for start in range(0, len(paths), 128))
-        texts = [pc.binary_join(list_array(labels.take(part.flatten()), part.value_lengths()), " ") for part in parts]
-        return pa.chunked_array(texts, pa.string()).combine_chunks()
-
-    return F.arrow_udf(emit_labels, "string")(ids)
+    def decode_paths(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for paths in batches:
+            for rows in slices(paths):
+                yield _emit_labels(paths[rows], labels)
+
+    return F.arrow_udf(decode_paths, "string")(ids)
+
+
+def _emit_labels(paths: pa.ListArray, labels: pa.Array) -> pa.Array:
+    arcs = paths.flatten().fill_null(-1).to_numpy()
+    rows = np.repeat(np.arange(len(paths)), paths.value_lengths().fill_null(0).to_numpy())
+    known = (arcs >= 0) & (arcs < len(labels))
+    return pc.binary_join(list_array(labels.take(arcs[known]), np.bincount(rows[known], minlength=len(paths))), " ")
 
 
 class _Memo(dict):

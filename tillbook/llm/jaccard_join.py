@@ -1,8 +1,8 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles, reported as groups.
 
 1. ``segment_screen`` settles the documents that share too few segments with any other.
-2. One copy of each remaining text is indexed by its ``segments`` and their one-deletion neighbourhoods.
-   Knowing the length of each list, it probes the cheapest ones that still guarantee every partner.
+2. ``segment_index`` lists one copy of each remaining text under its ``segments`` and their one-deletion
+   neighbourhoods. Each text probes the shortest lists that still guarantee every partner.
 3. Candidates are not listed as pairs. Texts form families, after the first text that they meet, and families
    that meet each other are verified in tiles, which report a spanning forest of their links.
 
@@ -10,18 +10,15 @@ A family too large for one tile is first linked block by block. What is then alr
 further comparison, so a huge group of near copies costs linear work.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillbook.checkpoints import Store, materialize_columnar, scratch_tables
-from tillbook.llm.batches import slices
+from tillbook.checkpoints import Store, materialize_columnar, measured, scratch_tables
+from tillbook.llm.segment_index import probe
 from tillbook.llm.segment_screen import screen
-from tillbook.llm.segments import ListLengths, Similarity
+from tillbook.llm.segments import Similarity
 from tillbook.llm.tables import broadcast_if_few, text_or_empty
 from tillbook.llm.tiles import block_counts, block_of, in_tiles, spanning_links, with_component
 from tillbook.operators.joins import splittable
@@ -32,16 +29,6 @@ BLOCK_SHINGLES = 1 << 17
 _LEAST_WEIGHT = 256
 # One text in so many also visits a second block of its family, to tie the blocks together.
 _VISITORS = 4
-_PROBES = pa.schema(
-    {
-        "node": pa.int64(),
-        "id": pa.int64(),
-        "weight": pa.int64(),
-        "family": pa.int64(),
-        "probed": pa.list_(pa.int64()),
-        "indexed": pa.list_(pa.int64()),
-    }
-)
 
 
 def similarity_groups(
@@ -64,11 +51,14 @@ def similarity_groups(
     screened = materialize_columnar(screen(texts.withColumn("digest", F.unhex(F.sha2("text", 256))), similarity))
     with scratch_tables(docs.sparkSession) as store:
         unsettled = screened.where("unsettled")
-        originals = store(unsettled.groupBy("digest").agg(F.min("id").alias("original")))
+        originals = unsettled.groupBy("digest").agg(F.min("id").alias("original"), F.max("n_shingles").alias("size"))
+        originals, total = measured(store, originals, shingles=F.sum("size"))
         copies = unsettled.join(originals, "digest").select(F.col("id").alias("a"), F.col("original").alias("b"))
         wanted = broadcast_if_few(originals.select(F.col("original").alias("id")))
-        sets = store(texts.join(wanted, "id", "left_semi").distinct().withColumn("node", F.monotonically_increasing_id()))
-        links = _links(sets, store(_probe(sets, similarity)), similarity, block_shingles, store)
+        sets = texts.join(wanted, "id", "left_semi").distinct()
+        sets = store(sets.withColumn("node", F.monotonically_increasing_id()))
+        probes = store(probe(sets, similarity, total["shingles"] or 0))
+        links = _links(sets, probes, similarity, block_shingles, store)
         sizes = screened.groupBy("id").agg(F.max("n_shingles").alias("n_shingles"))
         return with_component(sizes, links.union(copies)).withColumnRenamed("id", key)
 
@@ -97,56 +87,10 @@ def keep_one_of_each_group(
     return kept.union(repeated.select("row.*"))
 
 
-def _probe(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The sets that meet another, with the keys that they ``probed`` and are ``indexed`` under."""
-
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch["text"]):
-                partitions = (similarity.partitions(similarity.shingles(text.as_py())) for text in batch["text"][rows])
-                keys = [_joined(part.entries()[0] for part in parts) for parts in partitions]
-                nodes = np.repeat(batch["node"][rows].to_numpy(), [len(own) for own in keys])
-                yield pa.record_batch({"node": nodes, "key": _joined(keys)})
-
-    def allocate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch["text"]):
-                found = (_allocate(similarity, *row) for row in zip(*batch[rows].columns))
-                yield pa.RecordBatch.from_pylist([probes for probes in found if probes], _PROBES)
-
-    entries = sets.mapInArrow(index, "node bigint, key bigint").withColumn("subset", F.col("key").bitwiseAND(-2))
-    lists = entries.groupBy("subset").agg(
-        F.count("*").alias("entries"), F.sum(F.col("key").bitwiseAND(1)).alias("deletions"), F.min("node").alias("first")
-    )
-    # Two deletions that are equal are two edits apart, so a list without a whole segment brings nobody together.
-    meeting = lists.where((F.col("entries") > 1) & (F.col("entries") > F.col("deletions")))
-    met = entries.join(splittable(meeting), "subset").groupBy("node")
-    met = met.agg(F.collect_list(F.struct("subset", "entries", "deletions", "first")).alias("lists"))
-    return sets.join(met, "node").select("node", "id", "text", "lists").mapInArrow(allocate, from_arrow_schema(_PROBES))
-
-
-def _allocate(similarity: Similarity, node: pa.Scalar, key: pa.Scalar, text: pa.Scalar, lists: pa.Scalar) -> dict | None:
-    subsets, entries, deletions, first = (field.to_numpy() for field in lists.values.flatten())
-    lengths = ListLengths(np.concatenate([subsets, subsets | 1]), np.concatenate([entries - deletions, deletions]))
-    shingles = similarity.shingles(text.as_py())
-    partitions = list(similarity.partitions(shingles))
-    probed = _joined(part.allocate(lengths) for part in partitions)
-    if not len(probed):
-        return None
-    indexed = _joined(part.entries()[0] for part in partitions)
-    return {
-        "node": node.as_py(),
-        "id": key.as_py(),
-        "weight": max(len(shingles), _LEAST_WEIGHT),
-        "family": first[np.isin(subsets, probed & -2)].min(),
-        "probed": probed,
-        "indexed": indexed[lengths.of(indexed) > 0],
-    }
-
-
 def _links(sets: DataFrame, probes: DataFrame, similarity: Similarity, capacity: int, store: Store) -> DataFrame:
     """Links ``(a, b)`` between ids that connect exactly what all similar pairs would."""
-    members = probes.select("node", "id", "family", "weight")
+    weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))
+    members = probes.select("node", "id", F.col("first_met").alias("family"), weight.alias("weight"))
     crowds = store(block_counts(members, capacity).where(F.col("blocks") > 1))
     early = members.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
     if not crowds.isEmpty():
@@ -156,8 +100,8 @@ def _links(sets: DataFrame, probes: DataFrame, similarity: Similarity, capacity:
         seats = seats.select("node", F.struct("family", "block").alias("tile"), F.lit(True).alias("is_left"))
         early = store(_verify(seats, sets, similarity))
         members = store(_set_connected_apart(with_component(members, early), capacity))
-    seats = in_tiles(members.drop("id"), _meetings(probes.drop("family").join(members, "node")), capacity)
-    return early.union(_verify(seats.select("node", "tile", "is_left"), sets, similarity))
+    seats = in_tiles(members.drop("id"), _meetings(probes.join(members, "node")), capacity)
+    return early.union(store(_verify(seats.select("node", "tile", "is_left"), sets, similarity)))
 
 
 def _set_connected_apart(members: DataFrame, capacity: int) -> DataFrame:
@@ -192,7 +136,3 @@ def _verify(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
         return pa.table({"a": ids, "b": roots}).filter(ids != roots)
 
     return seats.join(sets, "node").groupBy("tile").applyInArrow(compare, "a bigint, b bigint")
-
-
-def _joined(arrays: Iterator[np.ndarray] | list[np.ndarray]) -> np.ndarray:
-    return np.concatenate([np.empty(0, np.int64), *arrays])

@@ -14,19 +14,18 @@ from tillbook.sources.parquet import shop_tables
 
 FIRST_DAY = date(2024, 12, 4)
 HORIZON_DAYS = 28
+MAX_SEASON = 2.0
 
 # Whole weeks, so that no weekday weighs more than another.
 _LEVEL_DAYS = 56
 _YEAR_DAYS = 364
-# One odd stretch last year may halve or double the forecast, but no more.
-_MAX_SEASON = 2.0
 
 
 def _lines_where(condition: Column) -> Column:
     return total(F.when(condition, F.col("lines")))
 
 
-def _day_factors(history: DataFrame) -> list[float]:
+def _day_factors(history: DataFrame, max_season: float) -> list[float]:
     """For each coming day, its expected lines as a share of those in the last ``_LEVEL_DAYS`` days.
 
     The weekly rhythm and the season are taken from all categories together, since one alone is too noisy.
@@ -40,16 +39,19 @@ def _day_factors(history: DataFrame) -> list[float]:
     ).first()
     season = 1.0
     if oldest >= _YEAR_DAYS + _LEVEL_DAYS and level_last_year:
-        season = min(max(horizon_last_year / level_last_year, 1 / _MAX_SEASON), _MAX_SEASON)
+        season = min(max(horizon_last_year / level_last_year, 1 / max_season), max_season)
     weeks_observed = min(max(oldest, 1), _LEVEL_DAYS) / 7
     return [season * by_weekday[day % 7] / sum(by_weekday) / weeks_observed for day in range(HORIZON_DAYS)]
 
 
-def demand_forecasts(tables: Tables, first_day: date = FIRST_DAY, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def demand_forecasts(
+    tables: Tables, first_day: date = FIRST_DAY, rules: Rules = DEFAULT_RULES, max_season: float = MAX_SEASON
+) -> DataFrame:
     """Units per category and day from ``first_day`` on, predicted from earlier orders, beside the actual units.
 
     The forecast is recent lines × weekday × season × units per line. Lines are steadier than units,
     which rare bulk quantities throw about, so units per line come from the category's whole history.
+    The season rests on one stretch of last year, so it may multiply or divide by ``max_season`` at most.
     """
     daily = materialize(
         kept_lines(tables, rules)
@@ -61,7 +63,7 @@ def demand_forecasts(tables: Tables, first_day: date = FIRST_DAY, rules: Rules =
     forecasts = (
         history.groupBy("category")
         .agg(level.alias("level"))
-        .select("*", F.posexplode(F.lit(_day_factors(history))).alias("day", "factor"))
+        .select("*", F.posexplode(F.lit(_day_factors(history, max_season))).alias("day", "factor"))
         .withColumn("order_date", F.date_add(F.lit(first_day), "day"))
     )
     return forecasts.join(daily, ["category", "order_date"], "left").select(
@@ -73,6 +75,8 @@ def demand_forecasts(tables: Tables, first_day: date = FIRST_DAY, rules: Rules =
 
 
 @job
-def category_demand_forecast(spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY) -> DataFrame:
+def category_demand_forecast(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, max_season: float = MAX_SEASON
+) -> DataFrame:
     """Forecast each category's daily units for the next four weeks."""
-    return demand_forecasts(shop_tables(spark, data_dir), first_day)
+    return demand_forecasts(shop_tables(spark, data_dir), first_day, max_season=max_season)

@@ -18,12 +18,10 @@ from tillbook.schemas import Tables
 from tillbook.sources.parquet import shop_tables
 
 HORIZON_DAYS = 90
+MAX_MEAN_RATIO = 5.0
 
 # A customer's order value is blended with the shop's, as if they had placed this many usual orders too.
 _PRIOR_ORDERS = 5
-# A customer's mean order value counts for at most this multiple of their geometric mean,
-# so that one order at a placeholder price isn't expected to recur.
-_MAX_MEAN_RATIO = 5
 
 
 def customer_histories(tables: Tables, cutoff: date, rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
@@ -42,7 +40,8 @@ def customer_histories(tables: Tables, cutoff: date, rules: Rules = DEFAULT_RULE
             F.count_if(recent).alias("recent_orders"),
             F.min(F.when(past, age)).alias("days_since_last"),
             F.max(age).alias("days_since_first"),
-            F.least(F.avg(past_value), _MAX_MEAN_RATIO * F.expm1(F.avg(F.log1p(past_value)))).alias("usual_value"),
+            F.avg(past_value).alias("mean_value"),
+            F.expm1(F.avg(F.log1p(past_value))).alias("geometric_value"),
             total_amount(F.when(recent, value)).alias("previous_revenue"),
             F.count_if(coming).alias("coming_orders"),
             total_amount(F.when(coming, value)).alias("actual_revenue"),
@@ -73,9 +72,16 @@ def repeat_probabilities(tables: Tables, cutoff: date = CUTOFF, rules: Rules = D
     return present.select("customer_id", "past_orders", bought_again, probability.alias("probability"))
 
 
-def revenue_forecasts(tables: Tables, cutoff: date = CUTOFF, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each earlier buyer's revenue in the 90 days from ``cutoff``, as expected orders times expected order value."""
+def revenue_forecasts(
+    tables: Tables, cutoff: date = CUTOFF, rules: Rules = DEFAULT_RULES, max_mean_ratio: float = MAX_MEAN_RATIO
+) -> DataFrame:
+    """Each earlier buyer's revenue in the 90 days from ``cutoff``, as expected orders times expected order value.
+
+    A customer's mean order value counts for at most ``max_mean_ratio`` times their geometric mean, so that
+    one order at a placeholder price isn't expected to recur.
+    """
     rehearsal, present = customer_histories(tables, cutoff, rules)
+    present = present.withColumn("usual_value", F.least("mean_value", max_mean_ratio * F.col("geometric_value")))
     orders = fit_count(rehearsal, _features(), F.col("coming_orders"), untrained=F.col("recent_orders"))
     weight = F.col("past_orders")
     shop_value = present.agg(F.expm1(F.sum(weight * F.log1p("usual_value")) / F.sum(weight))).scalar()
@@ -91,6 +97,8 @@ def repeat_purchase_model(spark: SparkSession, data_dir: str, cutoff: date = CUT
 
 
 @job
-def customer_value_forecast(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def customer_value_forecast(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, max_mean_ratio: float = MAX_MEAN_RATIO
+) -> DataFrame:
     """Forecast each customer's revenue for the next 90 days."""
-    return revenue_forecasts(shop_tables(spark, data_dir), cutoff)
+    return revenue_forecasts(shop_tables(spark, data_dir), cutoff, max_mean_ratio=max_mean_ratio)

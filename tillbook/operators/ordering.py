@@ -16,7 +16,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillbook.checkpoints import materialize
+from tillbook.checkpoints import Store, materialize
 from tillbook.functions.measures import as_column, or_zero
 
 PLACE = "_place"
@@ -76,14 +76,14 @@ class Ordered:
     rows: DataFrame
 
     @classmethod
-    def by(cls, frame: DataFrame, *order: Column | str) -> Ordered:
+    def by(cls, frame: DataFrame, *order: Column | str, store: Store = materialize) -> Ordered:
         """Slice ``frame`` by columns that tell all its rows apart.
 
         The borders come from a random sample, so the slices are stored: every later reading,
         and every retried task, then sees the same ones.
         """
         sliced = frame.repartitionByRange(*order).sortWithinPartitions(*order)
-        return cls(materialize(sliced.withColumn(PLACE, F.monotonically_increasing_id())))
+        return cls(store(sliced.withColumn(PLACE, F.monotonically_increasing_id())))
 
     def annotate(self, group: Sequence[str] = (), **measures: Measure) -> DataFrame:
         """Add a column for each measure, taken within ``group`` or else over all rows."""

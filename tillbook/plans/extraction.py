@@ -28,6 +28,11 @@ def copy_tables(tables: Tables, target: TableStore) -> None:
     concurrently(target.spark, lambda name: target.replace(name, tables[name]), tables)
 
 
+def copy_missing_tables(tables: Tables, warehouse: Warehouse) -> None:
+    """Copy those of ``tables`` that the warehouse doesn't have yet, and leave the others as they are."""
+    copy_tables({name: tables[name] for name in tables if not warehouse.exists(name)}, warehouse)
+
+
 def totals_by_table(tables: Tables) -> DataFrame:
     """One row of control totals per table."""
     return union_labelled("table_name", {name: control_totals(frame) for name, frame in tables.items()})

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.checkpoints import materialize_columnar
+from tillbook.checkpoints import materialize_columnar, scratch_tables
 from tillbook.functions.measures import or_zero
 from tillbook.operators.constraints import with_repeat_flag
 from tillbook.operators.frames import split_in_order
+from tillbook.operators.joins import lacking_key_in
 from tillbook.operators.ordering import fill_missing_ids, highest_id, with_serial_ids
-from tillbook.plans.loading import inspect_rows
+from tillbook.plans.extraction import copy_missing_tables
+from tillbook.plans.loading import inspect_rows, parent_keys, repeated_rows
 from tillbook.registry import job
 from tillbook.schemas import ORDER_ITEMS, PRODUCTS, Table, Tables
 from tillbook.sources.parquet import shop_tables, staged_tables
@@ -20,12 +22,17 @@ INSERTION_ORDER = ("batch_id", "row_id")
 def append_as_new(staged: DataFrame, table: Table, warehouse: Warehouse) -> None:
     """Append the sound staged rows to a stored table under new ids, which continue after its highest one.
 
-    Ids that the rows came with are ignored. Faulty rows are left out and use up no id.
+    Ids that the rows came with are ignored. Faulty rows, and those that repeat a unique value, are left out
+    and use up no id. The table keeps ``row_id``, so a row that it already holds isn't appended again.
     """
+    stored = warehouse.read(table.name)
     parents = {field.parent.name: warehouse.read(field.parent.name) for field in table.foreign_keys}
-    sound = inspect_rows(staged, table, parents).where(F.col("reason").isNull()).drop("raw", "reason")
-    after = highest_id(warehouse.read(table.name), table.key)
-    warehouse.append(table.name, with_serial_ids(sound, table.key, INSERTION_ORDER, after))
+    new = lacking_key_in(staged, stored, "row_id")
+    sound = inspect_rows(new, table, parents).where(F.col("reason").isNull()).drop("raw", "reason")
+    with scratch_tables(warehouse.spark) as store:
+        if table.unique_nouns:
+            sound = sound.join(repeated_rows(sound, table.unique_nouns, stored, store), "row_id", "left_anti")
+        warehouse.append(table.name, with_serial_ids(sound, table.key, INSERTION_ORDER, highest_id(stored, table.key)))
 
 
 def insert_whole_batches(staged: DataFrame, table: Table, parents: Tables, warehouse: Warehouse) -> DataFrame:
@@ -73,10 +80,10 @@ def assign_serial_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def bulk_append(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, appends: int = 2) -> DataFrame:
-    """Append the staged products to a copy of the shop's products, with ids that continue across appends."""
+    """Append the staged products to a copy of the shop's products, with ids that continue across runs."""
     warehouse = warehouse or Warehouse.fresh(spark)
     existing = shop_tables(spark, data_dir)["products"]
-    warehouse.replace(PRODUCTS.name, existing.withColumn("row_id", F.lit(None).cast("bigint")))
+    copy_missing_tables({PRODUCTS.name: existing.withColumn("row_id", F.lit(None).cast("bigint"))}, warehouse)
     for batches in split_in_order(staged_tables(spark, data_dir)["products"], F.col("batch_id"), appends):
         append_as_new(batches, PRODUCTS, warehouse)
     return warehouse.read(PRODUCTS.name)
@@ -86,4 +93,5 @@ def bulk_append(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
 def load_batches_atomically(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load staged order lines as multi-row inserts behave: each batch goes in whole or not at all."""
     staged = staged_tables(spark, data_dir)
-    return insert_whole_batches(staged["order_items"], ORDER_ITEMS, staged, warehouse or Warehouse.fresh(spark))
+    parents = parent_keys(ORDER_ITEMS, staged)
+    return insert_whole_batches(staged["order_items"], ORDER_ITEMS, parents, warehouse or Warehouse.fresh(spark))

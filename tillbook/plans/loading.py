@@ -4,15 +4,18 @@ A database stops at the first bad row. This loader gives each row an ``outcome``
 the good ones, and keeps the others with their raw text in ``<table>_rejects``.
 """
 
+from collections import ChainMap
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.checkpoints import materialize_columnar
+from tillbook.checkpoints import Store, materialize_columnar
 from tillbook.functions.conversions import convert
 from tillbook.functions.measures import any_of, first_that_applies
-from tillbook.operators.constraints import with_repeat_flag
-from tillbook.operators.frames import concurrently, union_labelled
-from tillbook.operators.joins import with_presence
+from tillbook.operators.constraints import later_holders
+from tillbook.operators.frames import concurrently, union_all, union_labelled
+from tillbook.operators.joins import keys_of
 from tillbook.operators.ordering import fill_missing_ids
 from tillbook.plans.etl import Outputs, run_etl
 from tillbook.plans.extraction import copy_tables
@@ -23,11 +26,23 @@ from tillbook.sources.warehouse import Warehouse
 
 LOADED = "loaded"
 
+_BEFORE_ANY_ROW = -(2**63)
+
 
 def rejects_table(table: Table) -> str:
     return f"{table.name}_rejects"
 
 
+def parent_keys(table: Table, unchecked: Tables) -> Tables:
+    """The distinct ids of the tables that ``table`` refers to, for parents that may repeat one."""
+    return {field.parent.name: keys_of(unchecked[field.parent.name], field.name) for field in table.foreign_keys}
+
+
+def _raw(field: Field) -> Column:
+    """A value as it was staged. Only those that conversion changes have a copy in ``raw``."""
+    return F.col(field.name if field.type == field.staged_type else f"raw.{field.name}")
+
+
 def _is_bad(field: Field) -> Column:
     """Whether a value that isn't missing is unreadable or breaks its value rule."""
     value = F.col(field.name)
@@ -36,73 +51,108 @@ def _is_bad(field: Field) -> Column:
         bad |= value <= 0
     if field.allowed:
         bad |= ~value.isin(*field.allowed)
-    return F.col("raw")[field.name].isNotNull() & bad
+    return _raw(field).isNotNull() & bad
 
 
 def inspect_rows(staged: DataFrame, table: Table, parents: Tables) -> DataFrame:
     """Convert staged rows, keep their text in ``raw``, and name each one's first fault as ``reason``.
 
     In order: ``missing``, ``bad_<value>``, ``too_long`` and ``unknown_<parent>``; null for a sound
-    row. Every row is judged on its own, so ``staged`` may be a stream.
+    row. Every row is judged on its own, so ``staged`` may be a stream. ``parents`` must hold each id once.
     """
     rows = staged.select(
         "row_id",
         "batch_id",
         table.key,
         *(convert(staged[field.name], field.type).alias(field.name) for field in table.fields),
-        F.struct(*(staged[field.name] for field in table.fields)).alias("raw"),
+        F.struct(*(staged[field.name] for field in table.fields if field.type != field.staged_type)).alias("raw"),
     )
     columns = rows.columns
     faults = {
-        "missing": any_of(F.col("raw")[field.name].isNull() for field in table.fields if field.required),
+        "missing": any_of(_raw(field).isNull() for field in table.fields if field.required),
         **{f"bad_{field.noun}": _is_bad(field) for field in table.fields if field.has_value_rule},
         "too_long": any_of(F.char_length(name) > limit for name, limit in table.length_limits.items()),
     }
     for field in table.foreign_keys:
         known = f"_known_{field.parent.entity}"
-        rows = with_presence(rows, parents[field.parent.name], field.name, known)
-        faults[f"unknown_{field.parent.entity}"] = ~F.col(known)
+        rows = rows.join(parents[field.parent.name].select(field.name, F.lit(True).alias(known)), field.name, "left")
+        faults[f"unknown_{field.parent.entity}"] = F.col(known).isNull()
     return rows.select(*columns, first_that_applies(faults).alias("reason"))
 
 
-def screen(staged: DataFrame, table: Table, parents: Tables) -> DataFrame:
-    """Give every staged row an id and an ``outcome``: its first fault, or ``loaded``.
+def repeated_rows(sound: DataFrame, unique: Mapping[str, str], stored: DataFrame | None, store: Store) -> DataFrame:
+    """The ``row_id`` of each row that repeats a value of a stored or earlier row, and its ``repeat``: the reason.
 
-    Rows without an id are numbered in order of arrival. Of sound rows that share an id or a unique
-    value, the first to arrive is loaded and the others are ``duplicate_id`` or ``duplicate_<value>``.
+    ``unique`` maps columns to their nouns. They are tested in turn, and a row that failed claims no later value.
     """
-    rows = materialize_columnar(inspect_rows(fill_missing_ids(staged, table.key, ["row_id"]), table, parents))
-    unique = {table.key: "id", **{field.name: field.noun for field in table.fields if field.unique}}
+    found = []
     for column, noun in unique.items():
-        rows = with_repeat_flag(rows, column, "_repeat", among=F.col("reason").isNull())
-        reason = F.when(F.col("_repeat"), f"duplicate_{noun}").otherwise(F.col("reason"))
-        rows = rows.withColumn("reason", reason).drop("_repeat")
-    return materialize_columnar(rows.withColumn("outcome", F.coalesce("reason", F.lit(LOADED))).drop("reason"))
+        claims = sound.select("row_id", column)
+        if stored is not None:
+            claims = claims.union(stored.select(F.lit(_BEFORE_ANY_ROW), column))
+        repeats = later_holders(claims, [column], "row_id", "_first")
+        found.append(store(repeats.select("row_id", F.lit(f"duplicate_{noun}").alias("repeat"))))
+        sound = sound.join(found[-1], "row_id", "left_anti")
+    return union_all(found)
+
+
+def screen(
+    numbered: DataFrame,
+    table: Table,
+    parents: Tables,
+    stored: DataFrame | None = None,
+    store: Store = materialize_columnar,
+) -> DataFrame:
+    """Give staged rows, which all have an id, an ``outcome``: their first fault, or ``loaded``.
+
+    Of sound rows that share an id or a unique value, a ``stored`` one or else the first to arrive is loaded,
+    and the others are ``duplicate_id`` or ``duplicate_<value>``.
+    """
+    rows = store(inspect_rows(numbered, table, parents))
+    repeats = repeated_rows(rows.where(F.col("reason").isNull()), {table.key: "id", **table.unique_nouns}, stored, store)
+    outcome = F.coalesce("reason", "repeat", F.lit(LOADED))
+    return rows.join(repeats, "row_id", "left").withColumn("outcome", outcome).drop("reason", "repeat")
 
 
-def load_table(table: Table, staged: Tables, warehouse: Warehouse) -> DataFrame:
-    """Load one table, after the tables that it refers to, and return every staged row's outcome."""
+def loaded_rows(screened: DataFrame, table: Table) -> DataFrame:
+    return screened.where(F.col("outcome") == LOADED).select(table.columns)
+
+
+def rejected_rows(screened: DataFrame, table: Table) -> DataFrame:
+    """The rows that weren't loaded, as they were staged but for their id, with their ``outcome``."""
+    rejected = screened.where(F.col("outcome") != LOADED)
+    return rejected.select("row_id", "batch_id", table.key, *map(_raw, table.fields), "outcome")
+
+
+def load_with_parents(table: Table, staged: Tables, warehouse: Warehouse) -> Tables:
+    """Load one table afresh, after the tables that it refers to. For each, return every staged row's outcome."""
+
+    def prepare(other: Table) -> Tables:
+        if other is table:
+            return {table.name: fill_missing_ids(staged[table.name], table.key, ["row_id"])}
+        return load_with_parents(other, staged, warehouse)
+
     parents = [field.parent for field in table.foreign_keys]
-    concurrently(warehouse.spark, lambda parent: load_table(parent, staged, warehouse), parents)
-    rows = screen(staged[table.name], table, {parent.name: warehouse.read(parent.name) for parent in parents})
-    is_loaded = F.col("outcome") == LOADED
-    contents = {
-        table.name: rows.where(is_loaded).select(table.columns),
-        rejects_table(table): rows.where(~is_loaded).select("row_id", "batch_id", table.key, "raw.*", "outcome"),
-    }
-    warehouse.create(table.name, table.schema)
-    copy_tables(contents, warehouse)
-    return rows.select("row_id", *table.columns, "outcome")
+    prepared = ChainMap(*concurrently(warehouse.spark, prepare, [table, *parents]).values())
+    rows = screen(prepared[table.name], table, {parent.name: warehouse.read(parent.name) for parent in parents})
+    copy_tables({table.name: loaded_rows(rows, table), rejects_table(table): rejected_rows(rows, table)}, warehouse)
+    return {**prepared, table.name: rows.select("row_id", *table.columns, "outcome")}
+
+
+def load_table(table: Table, staged: Tables, warehouse: Warehouse) -> DataFrame:
+    """Load one table afresh, after the tables that it refers to, and return its staged rows' outcomes."""
+    return load_with_parents(table, staged, warehouse)[table.name]
 
 
-def load_shop(staged: Tables, warehouse: Warehouse) -> None:
-    """Create the four typed tables and load them, parents first. A second run replaces their rows."""
+def load_shop(staged: Tables, warehouse: Warehouse) -> Tables:
+    """Create the four typed tables, load them and return the outcomes. A second run replaces their rows."""
     for table in TABLES.values():
         warehouse.create(table.name, table.schema)
-    load_table(ORDER_ITEMS, staged, warehouse)
+    outcomes = load_with_parents(ORDER_ITEMS, staged, warehouse)
     unlisted = sorted(set(TABLES) - set(warehouse.tables()))
     if unlisted:
         raise RuntimeError(f"The catalog doesn't list {', '.join(unlisted)} after loading")
+    return outcomes
 
 
 def load_report(warehouse: Warehouse) -> DataFrame:

@@ -2,18 +2,19 @@
 
 from collections import ChainMap
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.checkpoints import materialize, materialize_columnar
+from tillbook.checkpoints import measured, scratch_tables
 from tillbook.functions.measures import total_amount
 from tillbook.functions.periods import is_among
 from tillbook.operators.changes import apply_changes, is_delete
-from tillbook.operators.frames import union_all
+from tillbook.operators.frames import concurrently, union_all
 from tillbook.operators.joins import having_key_in
-from tillbook.plans.etl import SUMMARY_TABLE
+from tillbook.plans.etl import Outputs, publish
 from tillbook.plans.lines import DEFAULT_RULES, Rules, kept_orders, order_month
 from tillbook.plans.summary import transform
 from tillbook.plans.validation import validate
@@ -35,7 +36,7 @@ def after_changes(tables: Tables, logs: Tables) -> Tables:
 
 def _part_after_changes(tables: Tables, logs: Tables, choose: Callable[[DataFrame], DataFrame]) -> Tables:
     """``after_changes`` for the orders that ``choose`` keeps. Lines of other orders drop out before any other join."""
-    orders = materialize_columnar(choose(apply_changes(tables["orders"], logs["orders"], ORDERS.key)))
+    orders = choose(apply_changes(tables["orders"], logs["orders"], ORDERS.key))
     part = {"orders": orders, "order_items": tables["order_items"].join(orders, "order_id", "left_semi")}
     return after_changes(ChainMap(part, tables), {name: logs[name] for name in logs if name != "orders"})
 
@@ -68,20 +69,52 @@ def affected_customers(tables: Tables, logs: Tables) -> DataFrame:
     return _ids("customer_id", logs["customers"], _order_versions(order_ids, tables, logs)).distinct()
 
 
-def publish_refreshable(stored: KeyedTable, tables: Tables, rules: Rules = DEFAULT_RULES) -> None:
-    """Validate the summary and store it in the layout that ``refresh_summary`` updates."""
-    summary = materialize(transform(tables, rules))
-    validate(summary)
-    stored.initialize(summary)
-
-
-def refresh_summary(stored: KeyedTable, tables: Tables, logs: Tables, rules: Rules = DEFAULT_RULES) -> None:
-    """Recompute and validate the affected customers only, then upsert them and delete those that vanished."""
-    customers = materialize_columnar(affected_customers(tables, logs))
-    changed = _part_after_changes(tables, logs, lambda orders: orders.join(customers, "customer_id", "left_semi"))
-    recomputed = materialize(transform(changed, rules))
-    validate(recomputed)
-    stored.update(customers, lambda _: recomputed)
+@dataclass(frozen=True)
+class RefreshableSummary:
+    """The summary that the ETL publishes in a warehouse, with replicas of its sources that remember every change."""
+
+    outputs: Outputs
+    rules: Rules = DEFAULT_RULES
+
+    def start_from(self, tables: Tables) -> None:
+        """Take up the summary that was published from ``tables``, or publish it if there is none.
+
+        This does nothing if refreshes are under way. A new run of the ETL ends them, and starts them over.
+        """
+        warehouse, stored, replicas = self.outputs.store, self._stored(), self._replicas()
+        if stored.is_ready():
+            return
+        if not warehouse.exists(stored.name):
+            publish(transform(tables, self.rules), self.outputs)
+        concurrently(warehouse.spark, lambda name: replicas[name].restart_from(tables[name]), TABLES)
+        stored.initialize(stored.read())
+
+    def refresh(self, logs: Tables) -> int:
+        """Apply the changes that are new, and return the number of customers that had to be recomputed.
+
+        These are validated, and then upserted or deleted. The CSV, which can't be edited, is exported anew.
+        The replicas learn of the changes last, so after a stop the same logs complete the refresh.
+        """
+        spark, stored, replicas = self.outputs.store.spark, self._stored(), self._replicas()
+        tables = {name: replicas[name].current_rows().select(table.columns) for name, table in TABLES.items()}
+        with scratch_tables(spark) as store:
+            news = concurrently(spark, lambda name: store(replicas[name].news(logs[name])), TABLES)
+            customers, affected = measured(store, affected_customers(tables, news), count=F.count("*"))
+            if affected["count"]:
+                changed = _part_after_changes(tables, news, lambda orders: store(orders.join(customers, "customer_id")))
+                recomputed = store(transform(changed, self.rules))
+                validate(recomputed)
+                stored.update(customers, lambda _: recomputed)
+                self.outputs.write_csv(stored.read())
+            concurrently(spark, lambda name: replicas[name].merge(news[name]), TABLES)
+        return affected["count"]
+
+    def _stored(self) -> KeyedTable:
+        return KeyedTable(self.outputs.store, self.outputs.table, "customer_id")
+
+    def _replicas(self) -> dict[str, Replica]:
+        warehouse, prefix = self.outputs.store, self.outputs.table
+        return {name: Replica(warehouse, f"{prefix}_{name}", table.key) for name, table in TABLES.items()}
 
 
 def monthly_revenue(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -107,14 +140,16 @@ def restate_months(warehouse: Warehouse, tables: Tables, logs: Tables, rules: Ru
     """
     logs = {name: logs[name] for name in ("orders", "order_items")}
     touched = _months(_order_versions(_edited_order_ids(tables, logs), tables, logs).select(order_month()))
-    changed = _part_after_changes(tables, logs, lambda orders: orders.where(is_among(order_month(), touched)))
-    fresh = materialize(monthly_revenue(changed, rules))
     warehouse.finish_pending(MONTHLY_TABLE)
-    stored = warehouse.read(MONTHLY_TABLE).where(is_among(F.col("order_month"), touched)).select(fresh.columns)
-    restated = _months(fresh.union(stored).groupBy(fresh.columns).count().where(F.col("count") == 1))
-    if restated:
-        rows = fresh.where(is_among(F.col("order_month"), restated)).withColumn("restated", F.lit(True))
-        warehouse.replace_partitions(MONTHLY_TABLE, rows, "order_month", restated)
+    with scratch_tables(warehouse.spark) as store:
+        in_touched = is_among(order_month(), touched)
+        changed = _part_after_changes(tables, logs, lambda orders: store(orders.where(in_touched)))
+        fresh = store(monthly_revenue(changed, rules))
+        stored = warehouse.read(MONTHLY_TABLE).where(is_among(F.col("order_month"), touched)).select(fresh.columns)
+        restated = _months(fresh.union(stored).groupBy(fresh.columns).count().where(F.col("count") == 1))
+        if restated:
+            rows = fresh.where(is_among(F.col("order_month"), restated)).withColumn("restated", F.lit(True))
+            warehouse.replace_partitions(MONTHLY_TABLE, rows, "order_month", restated)
     return restated
 
 
@@ -141,12 +176,11 @@ def merge_order_changes(
 @job
 def refresh_customer_analytics(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Bring the published summary up to date from the change logs, touching only the affected customers."""
-    tables = shop_tables(spark, data_dir)
-    stored = KeyedTable(warehouse or Warehouse.fresh(spark), SUMMARY_TABLE, "customer_id")
-    if not stored.is_ready():
-        publish_refreshable(stored, tables)
-    refresh_summary(stored, tables, change_logs(spark, data_dir))
-    return stored.read()
+    outputs = Outputs.inside(warehouse or Warehouse.fresh(spark))
+    summary = RefreshableSummary(outputs)
+    summary.start_from(shop_tables(spark, data_dir))
+    summary.refresh(change_logs(spark, data_dir))
+    return outputs.store.read(outputs.table)
 
 
 @job

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillbook.checkpoints import materialize_columnar
 from tillbook.functions.measures import first_that_applies, or_zero, ratio, total_amount
 from tillbook.operators.ordering import Ordered, running_sum
 from tillbook.plans.lines import DEFAULT_RULES, Rules, kept_lines, order_month, unpriced_kept_lines, with_customer
@@ -146,6 +147,44 @@ def status_mix(tables: Tables) -> DataFrame:
     return counts.withColumn("cancellation_rate", ratio("cancelled", "orders"))
 
 
+def revenue_bridge(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per month and ``movement``, the customers who moved so and their revenue in that month and the one before.
+
+    A customer with revenue in a month is ``new``, has ``returned`` after a pause, or ``grew``, ``shrank`` or held
+    ``steady``. In the month after their last in a row they have ``lapsed``, unless the books end there.
+    """
+    monthly = kept_lines(tables, rules).groupBy("customer_id", order_month()).agg(F.sum("line_total").alias("revenue"))
+    active = materialize_columnar(monthly.join(tables["customers"], "customer_id", "left_semi"))
+    months = Window.partitionBy("customer_id").orderBy("order_month")
+    month, revenue, previous = F.col("order_month"), F.col("revenue"), F.col("previous")
+    movements = {
+        "new": F.col("before").isNull(),
+        "returned": previous.isNull(),
+        "grew": revenue > previous,
+        "shrank": revenue < previous,
+    }
+    lapses = ~F.col("after").eqNullSafe(F.add_months(month, 1)) & (month < active.agg(F.max(month)).scalar())
+
+    def step(*values: Column) -> Column:
+        names = ["order_month", "movement", "previous", "revenue"]
+        return F.struct(*(value.alias(name) for value, name in zip(values, names)))
+
+    own = step(month, first_that_applies(movements, otherwise="steady"), previous, revenue)
+    lapse = F.when(F.col("lapses"), step(F.add_months(month, 1), F.lit("lapsed"), revenue, F.lit(None)))
+    return (
+        active.withColumns({"before": F.lag(month).over(months), "after": F.lead(month).over(months)})
+        .withColumn("previous", F.when(F.add_months("before", 1) == month, F.lag(revenue).over(months)))
+        .withColumn("lapses", lapses)
+        .select(F.inline(F.array_compact(F.array(own, lapse))))
+        .groupBy("order_month", "movement")
+        .agg(
+            F.count("*").alias("customers"),
+            total_amount(previous).alias("previous_revenue"),
+            total_amount(revenue).alias("revenue"),
+        )
+    )
+
+
 @job
 def order_lines_table(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the joined, priced and filtered lines as one wide table, by month, for other reports to read."""
@@ -180,3 +219,9 @@ def trailing_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_status_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the mix of order statuses and the cancellation rate by city and month."""
     return status_mix(shop_tables(spark, data_dir))
+
+
+@job
+def monthly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each month's change in revenue by new, returning, growing, shrinking and lapsed customers."""
+    return revenue_bridge(shop_tables(spark, data_dir))

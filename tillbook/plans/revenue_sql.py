@@ -50,3 +50,19 @@ ORDER_STATUS_BY_MONTH = """
            count(*) FILTER (status = 'cancelled') / count(*) AS cancellation_rate
     FROM shop_orders JOIN shop_customers USING (customer_id) GROUP BY ALL
 """
+
+MONTHLY_REVENUE_BRIDGE = f"""
+    WITH active AS (
+        SELECT customer_id, order_month, sum(line_total) AS own,
+               order_month = min(order_month) OVER (PARTITION BY customer_id) AS is_first
+        FROM ({CUSTOMER_LINES}) GROUP BY customer_id, order_month),
+    carried AS (SELECT customer_id, (order_month + INTERVAL 1 MONTH)::DATE AS order_month, own AS earlier FROM active)
+    SELECT order_month,
+           CASE WHEN own IS NULL THEN 'lapsed' WHEN is_first THEN 'new' WHEN earlier IS NULL THEN 'returned'
+                WHEN own > earlier THEN 'grew' WHEN own < earlier THEN 'shrank' ELSE 'steady' END AS movement,
+           count(*) AS customers, coalesce(sum(earlier), 0)::DECIMAL(31, 2) AS previous_revenue,
+           coalesce(sum(own), 0)::DECIMAL(31, 2) AS revenue
+    FROM active FULL JOIN carried USING (customer_id, order_month)
+    WHERE order_month <= (SELECT max(order_month) FROM active)
+    GROUP BY ALL
+"""

@@ -1,7 +1,9 @@
 """Each step of the summary on its own, for tracing a published figure back to its source rows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillbook.functions.measures import top_by, total_amount
 from tillbook.plans import lines
 from tillbook.plans.summary import customer_totals, summary_columns
 from tillbook.registry import job
@@ -65,7 +67,8 @@ def total_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact revenue of the kept lines, per customer id."""
-    return _measure(spark, data_dir, "total_revenue")
+    by_customer = lines.kept_lines(shop_tables(spark, data_dir)).groupBy("customer_id")
+    return by_customer.agg(total_amount("line_total").alias("total_revenue"))
 
 
 @job
@@ -77,7 +80,9 @@ def avg_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def top_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category with the highest revenue per customer id, ties to the first by code point."""
-    return _measure(spark, data_dir, "top_category")
+    by_category = lines.kept_lines(shop_tables(spark, data_dir)).groupBy("customer_id", "category")
+    spending = by_category.agg(F.sum("line_total").alias("revenue"))
+    return spending.groupBy("customer_id").agg(top_by("category", "revenue").alias("top_category"))
 
 
 @job

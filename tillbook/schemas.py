@@ -74,6 +74,11 @@ class Table:
     def foreign_keys(self) -> list[Field]:
         return [field for field in self.fields if field.parent]
 
+    @property
+    def unique_nouns(self) -> dict[str, str]:
+        """The non-key columns that may not repeat a value, each with its noun."""
+        return {field.name: field.noun for field in self.fields if field.unique}
+
     @property
     def length_limits(self) -> dict[str, int]:
         return {field.name: field.max_length for field in self.fields if field.max_length}
@@ -93,8 +98,20 @@ class Table:
     @property
     def staged_schema(self) -> str:
         """Unchecked rows: ``row_id`` is the order of arrival, ``batch_id`` the insert they came in."""
-        fields = ", ".join(f"{field.name} {field.staged_type}" for field in self.fields)
-        return f"row_id bigint, batch_id bigint, {self.key} bigint, {fields}"
+        return f"row_id bigint, batch_id bigint, {self._unchecked_schema}"
+
+    @property
+    def corrections_name(self) -> str:
+        return f"{self.entity}_corrections"
+
+    @property
+    def corrections_schema(self) -> str:
+        """Staged rows that were typed again. Of those for one ``row_id``, the highest ``correction_id`` counts."""
+        return f"correction_id bigint, row_id bigint, {self._unchecked_schema}"
+
+    @property
+    def _unchecked_schema(self) -> str:
+        return ", ".join([f"{self.key} bigint", *(f"{field.name} {field.staged_type}" for field in self.fields)])
 
     @property
     def log_name(self) -> str:

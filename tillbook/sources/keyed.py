@@ -1,76 +1,106 @@
-"""Upserts and deletes on warehouse tables, by rewriting only the ranges of keys that they touch."""
+"""Upserts and deletes on warehouse tables that write as many rows as they change."""
 
-import math
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.checkpoints import materialize, measured
-from tillbook.operators.changes import as_first_version, is_delete, latest_changes
+from tillbook.checkpoints import measured, scratch_tables
+from tillbook.operators.changes import VERSION, as_first_version, is_delete, latest_changes
 from tillbook.sources.warehouse import Warehouse
 
-KEY_RANGE = "key_range"
-ROWS_PER_RANGE = 2_000_000
-
-_WIDTH = "tillbook.range_width"
-# Range numbers wrap around here, so no spread of ids can flood the catalog with partitions.
-_MAX_RANGES = 16_384
-# A table of middling size is still cut into this many ranges, unless they would be tiny.
-_MIN_RANGES = 16
-_MIN_ROWS_PER_RANGE = 50_000
-# Up to this many 8-byte keys are sent to every executor, so the rows that stay needn't be shuffled to find them.
+_STATE = "tillbook.state"
+# Edits are folded into the base after this many updates at the latest, so that a read opens few files.
+_MAX_UPDATES = 200
+# Up to this many 8-byte keys are sent to every executor, so the table needn't be shuffled to find their rows.
 _MAX_BROADCAST_KEYS = 1_000_000
 
 
+class _State(NamedTuple):
+    generation: int
+    base_rows: int
+    updates: int = 0
+    edits: int = 0
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table partitioned by ranges of an integer ``key``. Serial ids keep recent edits in few of them."""
+    """Rows that are replaced by an integer ``key``, published as a view of a base table and a table of edits.
+
+    An update appends its rows to the edits, and the view shows each key's latest. Redefining the view commits
+    the update, so one that fails leaves no trace. Once the edited keys exceed half of the base, and
+    ``min_edits_to_compact``, both are folded into a new base.
+    """
 
     warehouse: Warehouse
     name: str
     key: str
-    rows_per_range: int = ROWS_PER_RANGE
+    min_edits_to_compact: int = 100_000
 
     def is_ready(self) -> bool:
-        """Whether ``initialize`` has finished."""
-        return self.warehouse.exists(self.name) and _WIDTH in self.warehouse.properties(self.name)
-
-    def initialize(self, rows: DataFrame, sized_for: DataFrame | None = None) -> None:
-        """Make ``rows`` the whole table. The ranges suit the keys of ``sized_for``, by default those of ``rows``."""
-        keys = rows if sized_for is None else sized_for
-        count, lowest, highest = keys.agg(F.count(self.key), F.min(self.key), F.max(self.key)).first()
-        ids_per_row = max(1, math.ceil((highest - lowest + 1) / count)) if count else 1
-        rows_per_range = min(self.rows_per_range, max(count // _MIN_RANGES, _MIN_ROWS_PER_RANGE))
-        width = min(ids_per_row * rows_per_range, 2**62)
-        self.warehouse.replace(self.name, rows.withColumn(KEY_RANGE, self._range(width)), partition_by=KEY_RANGE)
-        self.warehouse.set_property(self.name, _WIDTH, str(width))
+        """Whether ``initialize`` has finished, and the table hasn't been replaced since."""
+        return self.warehouse.exists(self.name) and _STATE in self.warehouse.properties(self.name)
+
+    def initialize(self, rows: DataFrame) -> None:
+        """Make ``rows``, which may be read from the table itself, the whole table."""
+        generation = uuid.uuid4().int >> 64
+        base, _ = self._parts(generation)
+        self.warehouse.replace(base, rows)
+        self._commit(_State(generation, self.warehouse.read(base).count()), rows.columns)
 
     def read(self) -> DataFrame:
-        return self.warehouse.read(self.name).drop(KEY_RANGE)
+        return self.warehouse.read(self.name)
 
     def update(self, keys: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of the keys in ``keys`` with what ``revise`` makes of their present rows.
 
         A key for which it returns no row is deleted. It must return no other keys.
         """
-        self.warehouse.finish_pending(self.name)
-        key_range = self._range(int(self.warehouse.properties(self.name)[_WIDTH]))
-        keys = keys.select(self.key).distinct()
-        keys, touched = measured(materialize, keys, ranges=F.collect_set(key_range), keys=F.count("*"))
-        ranges = list(touched["ranges"])
-        if not ranges:
-            return
-        if touched["keys"] <= _MAX_BROADCAST_KEYS:
-            keys = F.broadcast(keys)
-        stored = self.warehouse.read(self.name).where(F.col(KEY_RANGE).isin(ranges)).drop(KEY_RANGE)
-        revised = revise(stored.join(keys, self.key, "left_semi"))
-        rows = stored.join(keys, self.key, "left_anti").unionByName(revised)
-        self.warehouse.replace_partitions(self.name, rows.withColumn(KEY_RANGE, key_range), KEY_RANGE, ranges)
-
-    def _range(self, width: int) -> Column:
-        return F.expr(f"CAST(pmod(`{self.key}` DIV {width}, {_MAX_RANGES}) AS INT)")
+        state = _State(*map(int, self.warehouse.properties(self.name)[_STATE].split()))
+        with self._look_up(keys) as (keys, n_keys, stored):
+            if not n_keys:
+                return
+            state = state._replace(updates=state.updates + 1, edits=state.edits + n_keys)
+            # Each key also gets a marker without values, which hides its earlier rows.
+            rows = revise(stored).select(stored.columns).withColumn("is_marker", F.lit(False))
+            rows = rows.unionByName(keys.withColumn("is_marker", F.lit(True)), allowMissingColumns=True)
+            _, edits = self._parts(state.generation)
+            self.warehouse.overwrite(edits, rows.withColumn("update_no", F.lit(state.updates)), ["update_no"])
+        self._commit(state, stored.columns)
+        if state.edits > max(state.base_rows / 2, self.min_edits_to_compact) or state.updates >= _MAX_UPDATES:
+            self.initialize(self.read())
+
+    @contextmanager
+    def _look_up(self, keys: DataFrame) -> Iterator[tuple[DataFrame, int, DataFrame]]:
+        """The distinct keys, their number and their present rows. Parquet statistics skip files of other ranges."""
+        with scratch_tables(self.warehouse.spark) as store:
+            figures = {"keys": F.count("*"), "low": F.min(self.key), "high": F.max(self.key)}
+            keys, span = measured(store, keys.select(self.key).distinct(), **figures)
+            nearby = self.read().where(F.col(self.key).between(span["low"], span["high"]))
+            wanted = F.broadcast(keys) if span["keys"] <= _MAX_BROADCAST_KEYS else keys
+            yield keys, span["keys"], nearby.join(wanted, self.key, "left_semi").select(nearby.columns)
+
+    def _commit(self, state: _State, columns: list[str]) -> None:
+        parts = self._parts(state.generation)
+        (base, edits), shown, key = map(self.warehouse.sql_name, parts), "`, `".join(columns), self.key
+        query = f"SELECT `{shown}` FROM {base}"
+        if state.updates:
+            query = f"""
+                WITH latest AS (
+                    SELECT `{key}`, max(update_no) AS update_no FROM {edits}
+                    WHERE is_marker AND update_no <= {state.updates} GROUP BY `{key}`)
+                {query} ANTI JOIN latest USING (`{key}`)
+                UNION ALL
+                SELECT `{shown}` FROM {edits} SEMI JOIN latest USING (`{key}`, update_no) WHERE NOT is_marker
+            """
+        self.warehouse.publish_view(self.name, query, parts, {_STATE: " ".join(map(str, state))})
+
+    def _parts(self, generation: int) -> list[str]:
+        return [f"{self.name}_{part}_{generation:x}" for part in ("base", "edits")]
 
 
 class Replica(KeyedTable):
@@ -84,7 +114,17 @@ class Replica(KeyedTable):
     def start_from(self, table: DataFrame) -> None:
         """Store the first copy, unless an earlier run has."""
         if not self.is_ready():
-            self.initialize(as_first_version(table))
+            self.restart_from(table)
+
+    def restart_from(self, table: DataFrame) -> None:
+        """Store a new copy and forget all changes."""
+        self.initialize(as_first_version(table))
+
+    def news(self, changes: DataFrame) -> DataFrame:
+        """The changes, at most one per key, that a merge would apply."""
+        applied = self.read().select(self.key, F.struct(*VERSION).alias("applied"))
+        offered = latest_changes(changes, self.key).join(applied, self.key, "left")
+        return offered.where(F.col("applied").isNull() | (F.struct(*VERSION) > F.col("applied"))).drop("applied")
 
     def merge(self, changes: DataFrame) -> None:
         """Apply any part of the change log."""

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.schemas import TABLES, Table, Tables, require_columns
 
+_LOG_SCHEMAS = {table.log_name: table.log_schema for table in TABLES.values()}
+
 
 @dataclass(frozen=True)
 class ParquetFolder:
@@ -17,7 +19,9 @@ class ParquetFolder:
     data_dir: str
 
     def read(self, name: str) -> DataFrame:
-        """The typed table ``shop_<name>``."""
+        """The typed table ``shop_<name>``, or a change log under its own name."""
+        if name in _LOG_SCHEMAS:
+            return self.read_as(name, _LOG_SCHEMAS[name])
         return self.read_as(TABLES[name].shop_name, TABLES[name].schema)
 
     def read_as(self, file_name: str, schema: str) -> DataFrame:
@@ -56,4 +60,10 @@ def staged_tables(spark: SparkSession, data_dir: str) -> Tables:
 
 def change_logs(spark: SparkSession, data_dir: str) -> Tables:
     """The edits to each table: ``customer_changes`` and so on."""
-    return _LazyTables(lambda table: ParquetFolder(spark, data_dir).read_as(table.log_name, table.log_schema))
+    return _LazyTables(lambda table: ParquetFolder(spark, data_dir).read(table.log_name))
+
+
+def correction_tables(spark: SparkSession, data_dir: str) -> Tables:
+    """The staged rows that were typed again: ``customer_corrections`` and so on."""
+    folder = ParquetFolder(spark, data_dir)
+    return _LazyTables(lambda table: folder.read_as(table.corrections_name, table.corrections_schema))

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.checkpoints import shared_folder
 from tillbook.files import SharedPath
 
 _PENDING = "tillbook.pending"
+_PARTS = "tillbook.parts"
 
 
 def _quoted(identifier: str) -> str:
@@ -37,9 +39,8 @@ class Warehouse:
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in the cluster's shared folder."""
-        name = _unique_name()
-        return cls(spark, name, f"{shared_folder(spark)}/{name}")
+        """A new, empty warehouse in the cluster's shared folder, whose files last until the application ends."""
+        return cls(spark, _unique_name(), str(SharedPath(spark, shared_folder(spark)).folder_until_exit()))
 
     @classmethod
     @contextmanager
@@ -56,15 +57,19 @@ class Warehouse:
         """The place for a file or folder that isn't a table."""
         return f"{self.folder}/{relative}"
 
+    def sql_name(self, name: str) -> str:
+        """A table's full name, quoted for use in SQL."""
+        return f"{_quoted(self.database)}.{_quoted(name)}"
+
     def tables(self) -> list[str]:
         listed = self.spark.sql(f"SHOW TABLES IN {_quoted(self.database)}").collect()
         return sorted(row.tableName for row in listed if not row.isTemporary)
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self._table(name))
+        return self.spark.catalog.tableExists(self.sql_name(name))
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.table(self._table(name))
+        return self.spark.table(self.sql_name(name))
 
     def create(self, name: str, schema: str, partition_by: Sequence[str] = ()) -> None:
         """Create an empty table with the given column types, unless it exists."""
@@ -72,29 +77,47 @@ class Warehouse:
         if partition_by:
             columns = ", ".join(map(_quoted, partition_by))
             layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({columns})"
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self._table(name)} ({schema}) USING parquet {layout}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.sql_name(name)} ({schema}) USING parquet {layout}")
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, matching columns by name."""
         self._insert(name, rows, overwrite=False)
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Make ``rows`` the whole content of a table, which is created if need be."""
+        """Make ``rows``, which may be computed from the table itself, its whole content. It is created if need be.
+
+        The new rows are written elsewhere first, so a failed write leaves the old ones, or no table at all.
+        """
         if partition_by is None:
-            self.overwrite(name, rows)
+            self._write_and_switch(name, rows)
         elif self.exists(name) and (earlier := self._partitions(name)):
             self.replace_partitions(name, rows, partition_by, earlier)
         else:
             self.overwrite(name, rows, [partition_by])
 
-    def overwrite(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def overwrite(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace just the partitions that occur in ``rows``. Doing so twice changes nothing."""
         columns = ", ".join(f"{_quoted(column)} {kind}" for column, kind in rows.dtypes)
         self.create(name, columns, partition_by)
-        if set(self.read(name).columns) != set(rows.columns):
-            raise ValueError(f"Table {name} exists with other columns than {', '.join(rows.columns)}")
         # Rebalancing gathers a small partition into one file and splits a large one among tasks.
-        self._insert(name, rows.hint("rebalance", *partition_by) if partition_by else rows, overwrite=True)
+        self._insert(name, self._as_declared(name, rows).hint("rebalance", *partition_by), overwrite=True)
+
+    def publish_view(self, name: str, query: str, parts: Sequence[str], properties: Mapping[str, object]) -> None:
+        """Make ``name`` a view of the tables ``parts``, which it then owns. An earlier view is replaced in one step."""
+        earlier = self._parts(name)
+        if not earlier:
+            self.drop(name)
+        noted = ", ".join(f"'{key}' = '{value}'" for key, value in {**properties, _PARTS: ",".join(parts)}.items())
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(name)} TBLPROPERTIES ({noted}) AS {query}")
+        for part in set(earlier) - set(parts):
+            self.drop(part)
+
+    def drop(self, name: str) -> None:
+        """Drop a table, or a view with the tables that it owns, if there is one."""
+        parts = self._parts(name)
+        self.spark.sql(f"DROP {'VIEW' if parts else 'TABLE'} IF EXISTS {self.sql_name(name)}")
+        for part in parts:
+            self.drop(part)
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str, values: Collection) -> None:
         """Make ``rows`` the content of the partitions ``values`` (dates or integers), and leave the others.
@@ -118,13 +141,30 @@ class Warehouse:
             self._swap(name, **json.loads(pending))
 
     def properties(self, name: str) -> dict[str, str]:
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._table(name)}").collect())
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name(name)}").collect())
 
     def set_property(self, name: str, key: str, value: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self._table(name)} SET TBLPROPERTIES ('{key}' = :value)", args={"value": value})
+        self.spark.sql(f"ALTER TABLE {self.sql_name(name)} SET TBLPROPERTIES ('{key}' = :value)", args={"value": value})
+
+    def _write_and_switch(self, name: str, rows: DataFrame) -> None:
+        existed, staging = self.exists(name), self.sql_name(f"{name}_{uuid.uuid4().hex}")
+        (self._as_declared(name, rows) if existed else rows).write.saveAsTable(staging, format="parquet")
+        if existed:
+            self.drop(name)
+        self.spark.sql(f"ALTER TABLE {staging} RENAME TO {self.sql_name(name)}")
+
+    def _as_declared(self, name: str, rows: DataFrame) -> DataFrame:
+        declared = self.read(name).schema
+        if set(declared.names) != set(rows.columns):
+            raise ValueError(f"Table {name} exists with other columns than {', '.join(rows.columns)}")
+        return rows.select([F.col(_quoted(column.name)).cast(column.dataType) for column in declared])
+
+    def _parts(self, name: str) -> list[str]:
+        listed = self.exists(name) and self.properties(name).get(_PARTS)
+        return listed.split(",") if listed else []
 
     def _swap(self, name: str, staged: str, column: str, emptied: list[str]) -> None:
-        table = self._table(name)
+        table = self.sql_name(name)
         self._insert(name, self.spark.read.schema(self.read(name).schema).parquet(staged), overwrite=True)
         if emptied:
             partitions = ", ".join(f"PARTITION ({_quoted(column)} = '{value}')" for value in emptied)
@@ -132,14 +172,11 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES ('{_PENDING}')")
 
     def _insert(self, name: str, rows: DataFrame, overwrite: bool) -> None:
-        table = self._table(name)
+        table = self.sql_name(name)
         rows.select([_quoted(column) for column in self.read(name).columns]).write.insertInto(table, overwrite)
         # A stream writes through a session of its own, which leaves this session's file list stale.
         self.spark.catalog.refreshTable(table)
 
     def _partitions(self, name: str) -> list[str]:
-        listed = self.spark.sql(f"SHOW PARTITIONS {self._table(name)}").collect()
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.sql_name(name)}").collect()
         return [row.partition.partition("=")[2] for row in listed]
-
-    def _table(self, name: str) -> str:
-        return f"{_quoted(self.database)}.{_quoted(name)}"

@@ -3,7 +3,7 @@
 Each module builds a ``DataStreamWriter`` from any streaming frame and leaves the trigger and
 checkpoint location to the caller. The functions marked ``@job`` replay a stored table through it.
 
-Where a watermark can bound the state, Spark's stateful operators hold it. Where rows must count
-however late they come, the state lives in tables that ``foreachBatch`` maintains: a state store
-would grow without end, and stateful queries run without the adaptive splitting of hot join keys.
+Rows must count however late they come, so no watermark can bound the state. It lives in tables that
+``foreachBatch`` maintains: a state store would grow without end, and stateful queries run without
+the adaptive splitting of hot join keys.
 """

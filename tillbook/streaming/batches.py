@@ -1,11 +1,14 @@
 """Tables that ``foreachBatch`` can append to exactly once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from tillbook.checkpoints import Store, measured, scratch_tables
+from tillbook.functions.periods import utc_day
 from tillbook.sources.warehouse import Warehouse
 
 BATCH = "stream_batch"
@@ -13,6 +16,16 @@ BATCH = "stream_batch"
 _LAST_BATCH = "tillbook.last_batch"
 
 
+def each_batch(stream: DataFrame, action: Callable[[DataFrame, int, Store], None]) -> DataStreamWriter:
+    """Like ``foreachBatch``, with a store for intermediate results that are gone when the batch ends."""
+
+    def run(rows: DataFrame, batch: int) -> None:
+        with scratch_tables(stream.sparkSession) as store:
+            action(rows, batch, store)
+
+    return stream.writeStream.foreachBatch(run)
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """A table in which each micro-batch owns its partitions.
@@ -41,3 +54,27 @@ class BatchTable:
         if not self.warehouse.exists(self.name):
             return like.limit(0)
         return self.read().where(F.col(BATCH) < batch).select(like.columns)
+
+
+@dataclass(frozen=True)
+class SeenChanges:
+    """Every change of a stream once, by ``identity``, with the batch that first brought it.
+
+    They are kept by day of change, so a batch reads only its own days and ``days_around`` them.
+    """
+
+    warehouse: Warehouse
+    name: str
+    identity: Sequence[str] = ("change_id",)
+    days_around: int = 0
+
+    def add(self, changes: DataFrame, batch: int, store: Store) -> DataFrame:
+        """Keep the changes that no earlier batch had, and return all that are kept for the days in question."""
+        table = BatchTable(self.warehouse, self.name, also_partition_by=["changed_on"])
+        arrived = changes.distinct().withColumn("changed_on", utc_day("changed_at"))
+        arrived, span = measured(store, arrived, days=F.collect_set(F.unix_date("changed_on")))
+        days = {day + shift for day in span["days"] for shift in range(-self.days_around, self.days_around + 1)}
+        nearby = F.col("changed_on").isin([F.date_from_unix_date(F.lit(day)) for day in sorted(days)])
+        earlier = table.before(batch, like=arrived).where(nearby)
+        table.write(arrived.join(earlier, list(self.identity), "left_anti"), batch)
+        return table.read().where(nearby)

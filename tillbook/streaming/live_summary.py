@@ -5,7 +5,7 @@ from collections import ChainMap
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.checkpoints import materialize
+from tillbook.checkpoints import Store
 from tillbook.plans.lines import DEFAULT_RULES, Rules, kept_lines, with_customer
 from tillbook.plans.summary import contributions, customer_measures, summary_columns
 from tillbook.registry import job
@@ -13,7 +13,7 @@ from tillbook.schemas import AMOUNT, SUMMARY_COLUMNS, Tables
 from tillbook.sources.keyed import KeyedTable
 from tillbook.sources.parquet import shop_tables
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming.batches import BATCH, BatchTable
+from tillbook.streaming.batches import BATCH, BatchTable, each_batch
 from tillbook.streaming.replay import DELIVERIES, Writers, replay, table_feed
 
 LIVE_SUMMARY_TABLE = "live_customer_analytics"
@@ -41,11 +41,11 @@ def summary_writers(items: DataFrame, tables: Tables, warehouse: Warehouse, rule
     summary = KeyedTable(warehouse, LIVE_SUMMARY_TABLE, "customer_id")
     counted = BatchTable(warehouse, COUNTED_ORDERS_TABLE)
 
-    def add_batch(rows: DataFrame, batch: int) -> None:
+    def add_batch(rows: DataFrame, batch: int, store: Store) -> None:
         # A batch usually spans a narrow range of order ids, and Parquet statistics skip the other files.
         nearby = F.col("order_id").between(*rows.agg(F.min("order_id"), F.max("order_id")).first())
         lines = kept_lines(ChainMap({"order_items": rows, "orders": tables["orders"].where(nearby)}, tables), rules)
-        parts = materialize(contributions(lines, "customer_id"))
+        parts = store(contributions(lines, "customer_id"))
         orders = parts.where(F.col("order_id").isNotNull()).select("order_id", "customer_id")
         seen = counted.before(batch, like=orders).where(nearby)
         counted.write(orders.join(seen, "order_id", "left_anti"), batch)
@@ -58,11 +58,11 @@ def summary_writers(items: DataFrame, tables: Tables, warehouse: Warehouse, rule
             return _summarize(earlier.unionByName(due.select(earlier.columns)), tables["customers"], batch)
 
         if not summary.is_ready():
-            summary.initialize(_summarize(additions, tables["customers"], batch), sized_for=tables["customers"])
+            summary.initialize(_summarize(additions, tables["customers"], batch))
         else:
             summary.update(parts, revise)
 
-    return {LIVE_SUMMARY_TABLE: items.writeStream.foreachBatch(add_batch)}
+    return {LIVE_SUMMARY_TABLE: each_batch(items, add_batch)}
 
 
 @job

@@ -5,13 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.checkpoints import materialize, measured
-from tillbook.functions.periods import add_hours, utc_day
+from tillbook.checkpoints import Store
+from tillbook.functions.periods import add_hours
 from tillbook.plans.lines import DEFAULT_RULES, Rules, drop_cancelled, drop_suspicious, priced
 from tillbook.registry import job
 from tillbook.sources.parquet import change_logs, shop_tables
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming.batches import BATCH, BatchTable
+from tillbook.streaming.batches import BATCH, BatchTable, SeenChanges, each_batch
 from tillbook.streaming.replay import DELIVERIES, Writers, log_feed, replay
 
 PAIRS_TABLE = "new_order_lines"
@@ -24,7 +24,7 @@ def _inserts(order_changes: DataFrame, line_changes: DataFrame, rules: Rules) ->
     orders = drop_cancelled(order_changes, rules).withColumn("is_line", F.lit(False))
     lines = drop_suspicious(line_changes, rules).withColumn("is_line", F.lit(True))
     both = orders.unionByName(lines, allowMissingColumns=True).where(F.col("op") == "insert")
-    return both.withColumn("changed_on", utc_day("changed_at")).drop("op", "received_at", "order_date", "status")
+    return both.drop("op", "received_at", "order_date", "status")
 
 
 def _pairs_completed_by(inserts: DataFrame, batch: int, products: DataFrame) -> DataFrame:
@@ -68,18 +68,13 @@ def new_order_writers(
     Either half may arrive arbitrarily late, so no watermark could clear a state store. The inserts
     wait in a table by day of change instead, and a batch reads only the days next to its own.
     """
-    seen = BatchTable(warehouse, INSERTS_TABLE, also_partition_by=["changed_on"])
+    seen = SeenChanges(warehouse, INSERTS_TABLE, ["is_line", "change_id"], PAIRING_DAYS)
     pairs = BatchTable(warehouse, PAIRS_TABLE)
 
-    def add_batch(rows: DataFrame, batch: int) -> None:
-        arrived, span = measured(materialize, rows.distinct(), days=F.collect_set(F.unix_date("changed_on")))
-        days = {day + shift for day in span["days"] for shift in range(-PAIRING_DAYS, PAIRING_DAYS + 1)}
-        nearby = F.col("changed_on").isin([F.date_from_unix_date(F.lit(day)) for day in sorted(days)])
-        earlier = seen.before(batch, like=arrived).where(nearby)
-        seen.write(arrived.join(earlier, ["is_line", "change_id"], "left_anti"), batch)
-        pairs.write(_pairs_completed_by(seen.read().where(nearby), batch, products), batch)
+    def add_batch(rows: DataFrame, batch: int, store: Store) -> None:
+        pairs.write(_pairs_completed_by(seen.add(rows, batch, store), batch, products), batch)
 
-    return {PAIRS_TABLE: _inserts(order_changes, line_changes, rules).writeStream.foreachBatch(add_batch)}
+    return {PAIRS_TABLE: each_batch(_inserts(order_changes, line_changes, rules), add_batch)}
 
 
 @job

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.checkpoints import scratch_tables
 from tillbook.functions.measures import first_that_applies
 from tillbook.plans.lines import DEFAULT_RULES, Rules
-from tillbook.plans.loading import inspect_rows
+from tillbook.plans.loading import inspect_rows, parent_keys
 from tillbook.registry import job
 from tillbook.schemas import ORDER_ITEMS, Tables
 from tillbook.sources.parquet import staged_tables
@@ -31,6 +32,7 @@ def screening_writers(items: DataFrame, parents: Tables, folder: str, rules: Rul
     """Append streamed lines to ``route=clean``, ``route=suspicious`` and ``route=rejected`` within ``folder``.
 
     The three outputs share one file sink, so a batch is committed to all of them or to none.
+    ``parents`` must hold each id once.
     """
     routed = route_lines(items, parents, rules)
     return {SCREENED_FOLDER: routed.writeStream.format("parquet").partitionBy("route").option("path", folder)}
@@ -44,6 +46,8 @@ def stream_screen_order_items(
     warehouse = warehouse or Warehouse.fresh(spark)
     staged, folder = staged_tables(spark, data_dir), warehouse.path(SCREENED_FOLDER)
     feed = table_feed("order_items", staged["order_items"], "row_id")
-    replay(warehouse, "screening", [feed], lambda items: screening_writers(items, staged, folder), deliveries)
+    with scratch_tables(spark) as store:
+        parents = {name: store(keys) for name, keys in parent_keys(ORDER_ITEMS, staged).items()}
+        replay(warehouse, "screening", [feed], lambda items: screening_writers(items, parents, folder), deliveries)
     screened = spark.read.schema(route_lines(feed.rows, staged).schema).parquet(folder)
     return screened.select("row_id", *ORDER_ITEMS.columns, "route", "reason")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.checkpoints import materialize, measured
+from tillbook.checkpoints import Store, measured
 from tillbook.functions.periods import HOUR_MICROS
 from tillbook.operators.changes import is_delete
 from tillbook.operators.joins import having_key_in
@@ -12,7 +12,7 @@ from tillbook.registry import job
 from tillbook.sources.keyed import KeyedTable
 from tillbook.sources.parquet import change_logs
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming.batches import BATCH, BatchTable
+from tillbook.streaming.batches import BATCH, BatchTable, each_batch
 from tillbook.streaming.replay import DELIVERIES, Writers, log_feed, replay
 
 ALERTS_TABLE = "stalled_orders"
@@ -32,9 +32,9 @@ def _events(changes: DataFrame, patience_hours: int) -> DataFrame:
     return changes.select("change_id", "order_id", "customer_id", moment.alias("moment"), deadline.alias("deadline"))
 
 
-def _alerts(events: DataFrame, now: Column) -> DataFrame:
+def _alerts(events: DataFrame, now: Column, store: Store) -> DataFrame:
     """The waits that the order's next change, or else ``now``, finds past their deadline."""
-    timeline = Ordered.by(events.distinct(), "order_id", "moment", "change_id")
+    timeline = Ordered.by(events.distinct(), "order_id", "moment", "change_id", store=store)
     followed = timeline.annotate(["order_id"], next_moment=following("moment"))
     return followed.where(F.coalesce("next_moment", now) > F.col("deadline")).select(
         "change_id",
@@ -54,23 +54,23 @@ def alert_writers(changes: DataFrame, warehouse: Warehouse, patience_hours: int
     events = BatchTable(warehouse, EVENTS_TABLE)
     alerts = KeyedTable(warehouse, ALERTS_TABLE, "order_id")
 
-    def add_batch(rows: DataFrame, batch: int) -> None:
+    def add_batch(rows: DataFrame, batch: int, store: Store) -> None:
         events.write(rows, batch)
         history = events.read()
         arrived = history.where(F.col(BATCH) == batch)
         before = int(warehouse.properties(EVENTS_TABLE).get(_CLOCK, _BEFORE_ANY_CHANGE))
         now = arrived.agg(F.greatest(F.max("moment"), F.lit(before))).first()[0]
         due = arrived.union(history.where(F.col("deadline").between(before, now))).select("order_id")
-        due, ids = measured(materialize, due, low=F.min("order_id"), high=F.max("order_id"))
+        due, ids = measured(store, due, low=F.min("order_id"), high=F.max("order_id"))
         nearby = history.where(F.col("order_id").between(ids["low"], ids["high"])).drop(BATCH)
-        current = _alerts(having_key_in(nearby, due, "order_id"), F.lit(now))
+        current = _alerts(having_key_in(nearby, due, "order_id"), F.lit(now), store)
         if alerts.is_ready():
             alerts.update(due, lambda _: current)
         else:
-            alerts.initialize(current, sized_for=due)
+            alerts.initialize(current)
         warehouse.set_property(EVENTS_TABLE, _CLOCK, str(now))
 
-    return {ALERTS_TABLE: _events(changes, patience_hours).writeStream.foreachBatch(add_batch)}
+    return {ALERTS_TABLE: each_batch(_events(changes, patience_hours), add_batch)}
 
 
 @job

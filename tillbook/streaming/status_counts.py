@@ -3,60 +3,44 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.checkpoints import Store
 from tillbook.functions.periods import add_hours, utc_hour
 from tillbook.operators.changes import is_delete
 from tillbook.registry import job
 from tillbook.sources.parquet import change_logs
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming.replay import DELIVERIES, Writers, log_feed, replay, state_sized_for
+from tillbook.streaming.batches import BATCH, BatchTable, SeenChanges, each_batch
+from tillbook.streaming.replay import DELIVERIES, Writers, log_feed, replay
 
 COUNTS_TABLE = "status_count_updates"
-LATE_FOLDER = "late_order_changes"
+LATE_TABLE = "late_order_changes"
+SEEN_TABLE = "seen_order_changes"
 LATE_AFTER_HOURS = 24
 
-_COUNTS_SCHEMA = "received_on timestamp, hour_start timestamp, status string, changes bigint, inserts bigint"
 
-
-def status_count_writers(changes: DataFrame, warehouse: Warehouse, disorder: str = "1 day") -> Writers:
+def status_count_writers(changes: DataFrame, warehouse: Warehouse) -> Writers:
     """Count the streamed ``changes`` that came in time, and append those that didn't to a side output.
 
-    The stream must follow ``received_at`` to within ``disorder``. The watermark is on that column,
-    because a wrong clock can put ``changed_at`` in the future, where it would make good rows look late.
-    A second delivery keeps its first ``received_at``, so it is dropped as either a repeat or too old.
-    Counts are kept per day of receipt, which lets the watermark clear them from the state.
+    Lateness is read from a change's own two timestamps, and repeats are dropped against the stored ids.
+    There is no watermark, so neither a wrong clock nor a backfilled file makes any change vanish.
     """
+    seen = SeenChanges(warehouse, SEEN_TABLE)
     too_late = F.col("received_at") > add_hours("changed_at", LATE_AFTER_HOURS)
 
-    def once(rows: DataFrame) -> DataFrame:
-        return rows.withWatermark("received_at", disorder).dropDuplicates(["change_id", "received_at"])
-
-    counts = (
-        once(changes.where(~too_late & ~is_delete()))
-        .groupBy(F.window("received_at", "1 day"), utc_hour("changed_at").alias("hour_start"), "status")
-        .agg(F.count("*").alias("changes"), F.count_if(F.col("op") == "insert").alias("inserts"))
-        .withColumn("received_on", F.col("window.start"))
-    )
-    late = once(changes.where(too_late))
-
-    def store_updates(rows: DataFrame, _: int) -> None:
-        warehouse.append(COUNTS_TABLE, rows)
+    def add_batch(rows: DataFrame, batch: int, store: Store) -> None:
+        new = seen.add(rows, batch, store).where(F.col(BATCH) == batch).select(changes.columns)
+        by_hour = new.where(~too_late & ~is_delete()).groupBy(utc_hour("changed_at").alias("hour_start"), "status")
+        counts = by_hour.agg(F.count("*").alias("changes"), F.count_if(F.col("op") == "insert").alias("inserts"))
+        BatchTable(warehouse, COUNTS_TABLE).write(counts, batch)
+        BatchTable(warehouse, LATE_TABLE).write(new.where(too_late), batch)
 
-    warehouse.create(COUNTS_TABLE, _COUNTS_SCHEMA)
-    return {
-        COUNTS_TABLE: counts.writeStream.outputMode("update").foreachBatch(store_updates),
-        LATE_FOLDER: late.writeStream.format("parquet").option("path", warehouse.path(LATE_FOLDER)),
-    }
+    return {COUNTS_TABLE: each_batch(changes, add_batch)}
 
 
 def current_counts(warehouse: Warehouse) -> DataFrame:
-    """The counts so far. They only ever rise, so the highest update is the latest, even if one was written twice."""
-    return (
-        warehouse.read(COUNTS_TABLE)
-        .groupBy("received_on", "hour_start", "status")
-        .agg(F.max("changes").alias("changes"), F.max("inserts").alias("inserts"))
-        .groupBy("hour_start", "status")
-        .agg(F.sum("changes").alias("changes"), F.sum("inserts").alias("inserts"))
-    )
+    """The counts so far: the sum of what each batch added."""
+    by_hour = warehouse.read(COUNTS_TABLE).groupBy("hour_start", "status")
+    return by_hour.agg(F.sum("changes").alias("changes"), F.sum("inserts").alias("inserts"))
 
 
 @job
@@ -66,6 +50,5 @@ def stream_hourly_status_counts(
     """Count order changes per hour and status as they stream in, setting aside those over a day late."""
     warehouse = warehouse or Warehouse.fresh(spark)
     feed = log_feed("orders", change_logs(spark, data_dir)["orders"])
-    with state_sized_for(feed):
-        replay(warehouse, "status_counts", [feed], lambda changes: status_count_writers(changes, warehouse), deliveries)
+    replay(warehouse, "status_counts", [feed], lambda changes: status_count_writers(changes, warehouse), deliveries)
     return current_counts(warehouse)
