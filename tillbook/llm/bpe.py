@@ -20,7 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillbook.llm.batches import list_array, text_function
+from tillbook.llm.batches import list_array, slices, text_function
 from tillbook.llm.merge_automaton import MergeAutomaton, compile_merges
 
 # How a vocabulary with word ends prepares text: lower case, and words that never hold white space.
