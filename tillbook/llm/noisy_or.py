@@ -1,7 +1,7 @@
 """A multiple-instance model: sentences are scored by their words, and a document by their noisy-or.
 
-A sentence's evidence is the sum of the weights of its distinct features, which are words and their
-first letters. Weights are never negative and a sentence without evidence scores 0, so neither does
+A sentence's evidence is the sum of the weights of its features, which are its words and the stems that
+they extend. Weights are never negative and a sentence without evidence scores 0, so neither does
 clean text dilute an insult, nor does length alone make a document toxic. A leak stands for toxicity
 that no known word explains.
 """
@@ -68,8 +68,8 @@ class Sentences:
             used += ends[-1]
             yield sentence, sums[ends] - sums[starts] + _MULTIPLIERS[-1]
             for length in _STEM_LENGTHS:
-                long_enough = np.flatnonzero(lengths >= length)
-                lengths, sentence, starts = lengths[long_enough], sentence[long_enough], starts[long_enough]
+                longer = np.flatnonzero(lengths > length)
+                lengths, sentence, starts = lengths[longer], sentence[longer], starts[longer]
                 yield sentence, sums[starts + length] - sums[starts]
 
 
@@ -82,14 +82,14 @@ class FeatureIndex:
         self._maybe_known[hashes >> (64 - _FILTER_BITS)] = True
 
     def occurrences(self, sentences: Sentences) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a sentence number and a feature number, by sentence."""
+        """The sentence number and the feature number of every occurrence, by sentence."""
         pairs = [np.empty(0, np.int64)]
         for sentence, hashes in sentences.features():
             maybe = np.flatnonzero(self._maybe_known[hashes >> (64 - _FILTER_BITS)])
             feature = np.searchsorted(self._hashes, hashes[maybe])
             known = self._hashes.take(feature, mode="clip") == hashes[maybe]
             pairs.append((sentence[maybe] << 32 | feature)[known])
-        return np.divmod(np.unique(np.concatenate(pairs)), 1 << 32)
+        return np.divmod(np.sort(np.concatenate(pairs)), 1 << 32)
 
 
 def hazards(evidence: np.ndarray) -> np.ndarray:
