@@ -70,6 +70,7 @@ _GIVEN_NAMES = """
     Ursula William Wolfgang
 """
 _TITLES = "Mr Mrs Ms Miss Dr Prof Dear Herr Frau Monsieur Madame Mme Señor Señora Sr Sra"
+_NO_TITLE = f"(?<!{'|'.join(_TITLES.split())})"
 _STREETS = "Street St Avenue Ave Road Rd Boulevard Blvd Lane Drive Court Way"
 _MAIL_HOSTS = "gmail outlook hotmail yahoo icloud proton gmx orange mail"
 _KEY_PREFIXES = "AKIA|ASIA|ghp_|gho_|github_pat_|xox[abp]-|sk_live_|AIza"
@@ -122,7 +123,8 @@ KINDS = (
     ),
     Kind(
         "local_phone",
-        r"(?<![\w+.-])(?:\([0-9]{2,5}\) ?|[0-9]{3}[.-]|0[0-9]{1,4}[ /.-])[0-9]{2,8}+(?:[.-][0-9]{2,4}+|\x20[0-9]{2,4}+(?![.][0-9])){0,3}+(?!\w)",
+        r"(?<![\w+.-])(?:\([0-9]{2,5}\) ?|[0-9]{3}[.-]|0[0-9]{1,4}[ /.-])[0-9]{2,8}+"
+        r"(?:[.-][0-9]{2,4}+|\x20[0-9]{2,4}+(?![.][0-9])){0,3}+(?!\w)",
         usual_form=r"(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}|\(?0[1-9](?:\D{0,2}[0-9]){8,9}",
         cues=_PHONE_CUES,
     ),
@@ -174,7 +176,7 @@ KINDS = (
     ),
     Kind(
         "person",
-        rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}++(?= \p{{Lu}})(?<!{'|'.join(_TITLES.split())})(?: \p{{Lu}}\p{{Ll}}++){{1,2}}+",
+        rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}++(?= \p{{Lu}}){_NO_TITLE}(?: \p{{Lu}}\p{{Ll}}++{_NO_TITLE}){{1,2}}+",
         needs_digit=False,
         gazetteer=_one_of(_GIVEN_NAMES),
         cues=_one_of(f"{_TITLES} name signed") + r"(?: is)?\W{1,3}$",
