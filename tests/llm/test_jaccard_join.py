@@ -8,9 +8,11 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import components, frame, prose, rows_of, words
-from tillbook.llm import jaccard_join
+from tillbook.checkpoints import materialize
+from tillbook.llm import jaccard_join, segment_screen
 from tillbook.llm.jaccard_join import keep_one_of_each_group, similarity_groups
 from tillbook.llm.queries import group_near_duplicates
 from tillbook.llm.segments import ListLengths, Similarity
@@ -80,6 +82,16 @@ def test_a_huge_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeyp
     assert sum(seats) < 2 * 3000
 
 
+def test_screening_costs_nothing_for_buckets_without_signatures(spark, monkeypatch):
+    monkeypatch.setattr(segment_screen, "_TEXT_BYTES_PER_BUCKET", 1e-6)
+    rng = random.Random(5)
+    shared = prose(rng, 80)
+    docs = frame(spark, [(1, shared), (2, f"{shared} more"), (3, prose(rng, 80)), (4, " ")]).repartitionByRange(4, "doc_id")
+    texts = docs.select("doc_id", F.unhex(F.md5("text")), F.col("text").cast("binary")).toDF("id", "digest", "text")
+    screened = segment_screen.screen(materialize(texts), Similarity()).select("id", "unsettled")
+    assert rows_of(screened) == [(1, True), (2, True), (3, False), (4, False)]
+
+
 def test_odd_rows(spark):
     rng = random.Random(2)
     long_text, seven = prose(rng, 100_000), "a b c d e f g"

@@ -3,9 +3,9 @@
 A set that can spend all its units on segments that no other set has is similar to none. That holds for
 most of a corpus, which then needs neither one-deletion neighbourhoods nor a second look at its text.
 
-Signatures travel in packed arrays, six bytes each. A batch of documents sends one packet to every bucket of
-signatures, each at most twice however often it has it, and every bucket replies which of them it has seen
-twice. A chance collision of the shortened signatures can only leave a document unsettled.
+Signatures travel in packed arrays, six bytes each. A batch of documents sends one packet to each bucket for
+which it has signatures, each at most twice however often it has it, and the bucket replies which of them it
+has seen twice. A chance collision of the shortened signatures can only leave a document unsettled.
 """
 
 import math
@@ -28,6 +28,7 @@ _BATCH_BYTES = 1 << 23
 _BATCH_ROWS = 4096
 _TEXT_BYTES_PER_BUCKET = 1 << 24
 
+_VERDICT = "id bigint, digest binary, n_shingles bigint, unsettled boolean"
 _DOCUMENT = pa.struct(
     {"id": pa.int64(), "digest": pa.binary(), "n_shingles": pa.int64(), "spare": pa.list_(pa.int64())}
 )
@@ -36,6 +37,7 @@ _PACKET = pa.schema(
     {
         "bucket": pa.int64(),
         "batch": pa.binary(),
+        "n_packets": pa.int64(),
         "signatures": pa.list_(pa.int32()),
         "owners": pa.list_(pa.int16()),
         "roster": pa.list_(_DOCUMENT),
@@ -51,17 +53,17 @@ def screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
         names = (f"{TaskContext.get().partitionId()} {number}".encode() for number in count())
         for batch in batches:
             for rows in slices(batch["text"], _BATCH_BYTES):
-                for first in range(rows.start, rows.stop, _BATCH_ROWS):
-                    yield _packets(batch[first : min(first + _BATCH_ROWS, rows.stop)], next(names), similarity, n_buckets)
+                for docs in pa.Table.from_batches([batch[rows]]).to_batches(_BATCH_ROWS):
+                    yield _packets(docs, next(names), similarity, n_buckets)
 
     def settle(replies: pa.Table) -> pa.Table:
-        if len(replies) != n_buckets:
+        if len(replies) != replies["n_packets"][0].as_py():
             raise RuntimeError("The documents changed when a task was retried; store them before the join")
         return _settle(replies)
 
     schema = from_arrow_schema(_PACKET)
     replies = texts.mapInArrow(send, schema).groupBy("bucket").applyInArrow(_reply, schema)
-    return replies.groupBy("batch").applyInArrow(settle, "id bigint, digest binary, n_shingles bigint, unsettled boolean")
+    return replies.groupBy("batch").applyInArrow(settle, _VERDICT)
 
 
 def _packets(docs: pa.RecordBatch, name: bytes, similarity: Similarity, n_buckets: int) -> pa.RecordBatch:
@@ -84,12 +86,16 @@ def _packets(docs: pa.RecordBatch, name: bytes, similarity: Similarity, n_bucket
         document["spare"] = [spare - next(charges) for spare in document["spare"]]
 
     signatures, owners = signatures[~surplus], owners[~surplus]
-    sizes = np.bincount(((signatures >> 32) * n_buckets >> 32).astype(int), minlength=n_buckets)
+    buckets, sizes = np.unique(((signatures >> 32) * n_buckets >> 32).astype(np.int64), return_counts=True)
     batch = xxh3_128_digest(name + repr([(document["id"], document["digest"]) for document in roster]).encode())
-    carries_roster = np.arange(n_buckets) == int.from_bytes(batch, "big") % n_buckets
+    lot = int.from_bytes(batch, "big")
+    if not len(buckets):
+        buckets, sizes = [lot % n_buckets], [0]
+    carries_roster = np.arange(len(buckets)) == lot % len(buckets)
     columns = [
-        np.arange(n_buckets),
-        pa.repeat(batch, n_buckets),
+        buckets,
+        pa.repeat(batch, len(buckets)),
+        pa.repeat(len(buckets), len(buckets)),
         list_array(signatures.astype(np.int32), sizes),
         list_array(owners.view(np.int16), sizes),
         list_array(pa.array(roster, _DOCUMENT), carries_roster * len(roster)),
