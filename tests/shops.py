@@ -16,6 +16,7 @@ SCHEMAS = {
         (table.shop_name, table.schema),
         (table.staged_name, table.staged_schema),
         (table.log_name, table.log_schema),
+        (table.corrections_name, table.corrections_schema),
     ]
 }
 _ARROW_TYPES = {
@@ -41,7 +42,7 @@ def frame(spark, rows, schema: str):
 
 
 def write_shop(folder, **tables) -> str:
-    """Write all twelve tables as Parquet, with the given rows or else none."""
+    """Write all sixteen tables as Parquet, with the given rows or else none."""
     assert set(tables) <= set(SCHEMAS)
     folder.mkdir(exist_ok=True)
     for name, schema in SCHEMAS.items():
@@ -262,10 +263,18 @@ def _staged_rows(rng, some) -> dict[str, list[tuple]]:
             900, lambda: (parent("orders"), parent("products"), mostly(_QUANTITY_TEXT, _BAD_QUANTITY_TEXT))
         ),
     }
-    return {
+    staged = {
         f"staged_{name}": [
             (row_id, rng.randrange(size // 2), parent(name), *new_values())
             for row_id in rng.sample(range(3 * size), size)
         ]
         for name, (size, new_values) in values.items()
     }
+    corrections = {
+        TABLES[name].corrections_name: [
+            (number, rng.randrange(3 * size), rng.choice([None, parent(name), 10**6 + number]), *new_values())
+            for number in range(size)
+        ]
+        for name, (size, new_values) in values.items()
+    }
+    return staged | corrections

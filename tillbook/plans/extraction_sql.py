@@ -3,14 +3,14 @@
 from tillbook.schemas import TABLES, Table
 
 
-def _control_totals(table: Table) -> str:
+def control_totals(table: Table, source: str) -> str:
     nulls = " + ".join(f"count(*) - count({name})" for name in table.columns)
     lengths = " + ".join(f"coalesce(sum(length({name})), 0)" for name, kind in table.types.items() if kind == "string")
     return f"""
         SELECT '{table.name}' AS table_name, count(*) AS row_count, min({table.key}) AS min_id,
                max({table.key}) AS max_id, sum({table.key})::DECIMAL(38, 0) AS id_sum,
                {nulls} AS null_values, ({lengths or 0})::BIGINT AS text_length
-        FROM {table.shop_name}
+        FROM {source}
     """
 
 
@@ -26,7 +26,7 @@ def _profile(table: str, column: str) -> str:
     """
 
 
-EXTRACT_TABLES = " UNION ALL ".join(map(_control_totals, TABLES.values()))
+EXTRACT_TABLES = " UNION ALL ".join(control_totals(table, table.shop_name) for table in TABLES.values())
 
 COLUMN_PROFILE = " UNION ALL ".join(
     _profile(table.shop_name, column) for table in TABLES.values() for column in table.columns
