@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, duck, rows_of
 from tests.shops import frame
+from tillbook.operators import cooccurrence
 from tillbook.operators.cooccurrence import frequent_pairs, frequent_sets, item_centrality
 from tillbook.operators.graphs import connected_components
 from tillbook.plans import anomalies, anomalies_sql
@@ -71,6 +72,38 @@ def test_a_basket_of_a_hundred_thousand_items_is_never_paired_up(spark):
     assert rows_of(item_centrality(members).groupBy("neighbours").count()) == [(99_999, 100_000)]
 
 
+@pytest.fixture
+def meetings(monkeypatch):
+    """The number of pairs that each pairing of tiles makes, taken before it makes them."""
+    counts, pair_up = [], cooccurrence._meetings
+
+    def count_and_pair_up(tiles):
+        counts.append(tiles.agg(F.sum(F.size("items") * F.size("partners"))).first()[0] or 0)
+        assert counts[-1] < 10**7
+        return pair_up(tiles)
+
+    monkeypatch.setattr(cooccurrence, "_meetings", count_and_pair_up)
+    return counts
+
+
+def baskets_of(spark, size, first_basket, items=500_000):
+    return spark.range(items).selectExpr(f"{first_basket} + id DIV {size} AS basket", "id AS item")
+
+
+def test_ten_huge_baskets_of_rare_products_cost_linear_work(spark, meetings):
+    members = members_of(spark, [[1, 2], [1, 2], [2, 60_000]]).union(baskets_of(spark, 50_000, 10))
+    assert rows_of(frequent_pairs(members, 3)) == [(1, 2, 3, 3, 4)]
+    assert rows_of(item_centrality(members).groupBy("neighbours").count()) == [(49_999, 499_998), (50_000, 2)]
+    assert sum(meetings) < 100
+
+
+def test_huge_baskets_of_frequent_products_are_only_looked_up(spark, meetings):
+    huge, couples, again = (baskets_of(spark, *shape, items=100_000) for shape in [(10_000, 0), (2, 10), (2, 10**6)])
+    pairs = frequent_pairs(huge.union(couples).union(again), 3)
+    assert rows_of(pairs.groupBy(F.col("b") - F.col("a"), "baskets").count()) == [(1, 3, 50_000)]
+    assert sum(meetings) == 4 * 100_000
+
+
 def test_frequent_sets_of_every_size(spark):
     baskets = [*random_baskets([1, 2, 3, 5, 8] * 12, items=7), *[list(range(20, 27))] * 5]
     subsets = Counter(subset for items in baskets for size in range(1, 9) for subset in combinations(items, size))

@@ -1,15 +1,16 @@
 """Exact counts of the items that share baskets, however large a basket is.
 
-Every function takes ``members``: stored, distinct rows of ``(basket, item)``. A basket is paired up
-in tiles of bounded size, spread over tasks, and the very largest baskets are never paired up at all.
+Every function takes ``members``: stored, distinct rows of ``(basket, item)``. Only small baskets, of up to
+``tile`` items, are paired in full, which is linear work. The pairs found there are looked up in the large ones.
+A large basket pairs only the few items that nothing else can settle, in tiles that are spread over tasks.
 """
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.checkpoints import materialize, measured, scratch_tables
+from tillbook.checkpoints import Store, materialize, materialize_columnar, measured, scratch_tables
 from tillbook.functions.measures import or_zero
 from tillbook.operators.frames import union_all
 from tillbook.operators.graphs import pagerank
@@ -17,36 +18,33 @@ from tillbook.operators.joins import having_key_in, splittable
 
 TILE_ITEMS = 256
 
-# The most baskets that are set aside unpaired: for pairs, one per bit of a mask; for centrality, few
-# enough that all their combinations can be listed.
-_MASK_BITS = 62
-_CLIQUE_BASKETS = 6
 
+def basket_sizes(members: DataFrame) -> DataFrame:
+    return members.groupBy("basket").agg(F.count("*").alias("size"))
 
-def _sizes_above(members: DataFrame, size: int) -> DataFrame:
-    return members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > size)
 
+def _item_counts(members: DataFrame, min_baskets: int = 1) -> DataFrame:
+    return members.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
 
-def _pairs_outside_giants(members: DataFrame, most_giants: int, tile: int) -> tuple[DataFrame, list]:
-    """Set aside the largest baskets that exceed a tile, and count the pairs ``a < b`` of all the others."""
-    largest = _sizes_above(members, tile).orderBy(F.desc("size"), "basket").limit(most_giants + 1).collect()
-    giants = [row.basket for row in largest[:most_giants]]
-    others = members.where(~F.col("basket").isin(giants))
-    if len(largest) > most_giants:
-        tiles = _tiles(others, tile)
-    else:
-        whole = others.groupBy("basket").agg(F.collect_list("item").alias("items"))
-        tiles = whole.select("items", F.col("items").alias("partners"))
-    pairs = tiles.select(F.explode("items").alias("a"), "partners").select("a", F.explode("partners").alias("b"))
-    return pairs.where(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.count("*").alias("baskets")), giants
+
+def _small_and_large(members: DataFrame, sizes: DataFrame, tile: int, store: Store) -> tuple[DataFrame, DataFrame]:
+    large = sizes.where(F.col("size") > tile)
+    if large.isEmpty():
+        return members, members.limit(0)
+    large = store(large)
+    return members.join(large, "basket", "left_anti"), store(members.join(large, "basket", "left_semi"))
+
+
+def _whole(small: DataFrame) -> DataFrame:
+    """Each basket as a single tile."""
+    return small.groupBy("basket").agg(F.collect_list("item").alias("items")).selectExpr("items", "items AS partners")
 
 
 def _tiles(members: DataFrame, tile: int) -> DataFrame:
     """Cut each basket into blocks of about ``tile`` items, and give one row for each two blocks of a basket."""
-    block_counts = _sizes_above(members, tile).select("basket", F.ceil(F.col("size") / tile).alias("blocks"))
-    sized = members.join(splittable(block_counts), "basket", "left").fillna({"blocks": 1})
+    block_counts = basket_sizes(members).select("basket", F.ceil(F.col("size") / tile).alias("blocks"))
     blocks = (
-        splittable(sized)
+        splittable(members.join(splittable(block_counts), "basket"))
         .groupBy("basket", "blocks", F.pmod(F.xxhash64("item"), "blocks").alias("row"))
         .agg(F.collect_list("item").alias("items"))
         .select("basket", "row", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("column"), "items")
@@ -58,60 +56,81 @@ def _tiles(members: DataFrame, tile: int) -> DataFrame:
     return blocks.repartition(tasks, *place).join(mirrored, place).select("items", "partners")
 
 
-def _giant_mask(giants: list) -> Column:
-    """Aggregates an item's rows into one bit for each of the giant baskets that holds it."""
-    bits = [F.when(F.col("basket") == basket, 1 << index) for index, basket in enumerate(giants)]
-    return F.bit_or(F.coalesce(*bits, F.lit(0)))
+def _meetings(tiles: DataFrame) -> DataFrame:
+    """A row ``(a, b)`` for each item and each partner of a tile, in both directions and with itself."""
+    return tiles.select(F.explode("items").alias("a"), "partners").select("a", F.explode("partners").alias("b"))
+
+
+def _look_up(pairs: DataFrame, large: DataFrame) -> DataFrame:
+    """The pairs that share any of the ``large`` baskets, and in how many, by going through the rarer item's own."""
+    counts = splittable(_item_counts(large))
+    ends = F.when(F.col("of_a") <= F.col("of_b"), F.array("a", "b")).otherwise(F.array("b", "a"))
+    return (
+        pairs.join(counts.toDF("a", "of_a"), "a")
+        .join(counts.toDF("b", "of_b"), "b")
+        .select("a", "b", ends[0].alias("item"), ends[1].alias("other"))
+        .join(large.select("basket", "item"), "item")
+        .join(large.select("basket", F.col("item").alias("other")), ["basket", "other"], "left_semi")
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("large_baskets"))
+    )
 
 
-def frequent_pairs(members: DataFrame, min_baskets: int, tile: int = TILE_ITEMS) -> DataFrame:
+def frequent_pairs(
+    members: DataFrame, min_baskets: int, tile: int = TILE_ITEMS, sizes: DataFrame | None = None
+) -> DataFrame:
     """The pairs ``a < b`` in at least ``min_baskets`` baskets, with ``baskets``, ``baskets_a`` and ``baskets_b``.
 
-    Such a pair lies in some basket besides the ``min_baskets - 1`` largest, so these only have to be
-    looked up for pairs that were found elsewhere.
+    Items in fewer baskets are dropped first. A pair that no small basket holds needs that many large ones, so
+    only items in that many are paired there. ``sizes`` are the ``basket_sizes``, if the caller has them.
     """
-    pairs, giants = _pairs_outside_giants(members, min(min_baskets - 1, _MASK_BITS), tile)
-    items = members.groupBy("item").agg(F.count("*").alias("baskets"), _giant_mask(giants))
-    items = splittable(items.where(F.col("baskets") >= min_baskets))
+    items = materialize_columnar(_item_counts(members, min_baskets))
+    frequent = members.select("basket", "item").join(items, "item", "left_semi")
+    sizes = basket_sizes(frequent) if sizes is None else sizes
+    small, large = _small_and_large(frequent, sizes, tile, materialize_columnar)
+    heavy = large.join(splittable(_item_counts(large, min_baskets)), "item", "left_semi")
+    in_small = _meetings(_whole(small)).withColumn("is_small", F.lit(True))
+    met = in_small.unionByName(_meetings(_tiles(heavy, tile)), allowMissingColumns=True).where(F.col("a") < F.col("b"))
+    pairs = met.groupBy("a", "b").agg(F.count("is_small").alias("baskets"))
     return (
-        pairs.where(F.col("baskets") + len(giants) >= min_baskets)
-        .join(items.toDF("a", "baskets_a", "giants_a"), "a")
-        .join(items.toDF("b", "baskets_b", "giants_b"), "b")
-        .withColumn("baskets", F.col("baskets") + F.bit_count(F.col("giants_a").bitwiseAND(F.col("giants_b"))))
+        pairs.join(_look_up(pairs, large), ["a", "b"], "left")
+        .withColumn("baskets", F.col("baskets") + or_zero("large_baskets"))
         .where(F.col("baskets") >= min_baskets)
+        .join(items.toDF("a", "baskets_a"), "a")
+        .join(items.toDF("b", "baskets_b"), "b")
         .select("a", "b", "baskets", "baskets_a", "baskets_b")
     )
 
 
 def item_centrality(members: DataFrame, tile: int = TILE_ITEMS) -> DataFrame:
     """Each linked ``item``'s ``neighbours`` and PageRank ``score``, where a link weighs the baskets that two share."""
-    pairs, giants = _pairs_outside_giants(members, _CLIQUE_BASKETS, tile)
-    in_giants = members.where(F.col("basket").isin(giants))
+    members = members.select("basket", "item")
+    scores = pagerank(members.toDF("clique", "node")).toDF("item", "score")
     with scratch_tables(members.sparkSession) as store:
-        pairs = store(pairs)
-        links = pairs.union(pairs.select("b", "a", "baskets")).toDF("node", "neighbour", "weight")
-        scores = pagerank(links, in_giants.select(F.col("basket").alias("clique"), F.col("item").alias("node")))
-        masks = splittable(in_giants.groupBy(F.col("item").alias("node")).agg(_giant_mask(giants).alias("mask")))
-        central = scores.join(_neighbour_counts(links, masks), "node")
-        return materialize(central.select(F.col("node").alias("item"), "neighbours", "score"))
-
-
-def _neighbour_counts(links: DataFrame, masks: DataFrame) -> DataFrame:
-    """Each node's distinct neighbours: those in a giant basket with it, and those that only a link reaches."""
-    # Nodes with one mask have the same company, and there are fewer than 2 ** _CLIQUE_BASKETS masks.
-    mask_sizes = dict(masks.groupBy("mask").count().collect())
-    company = [
-        F.when(F.col("mask") == mask, sum(size for other, size in mask_sizes.items() if other & mask) - 1)
-        for mask in mask_sizes
-    ]
-    in_company = masks.select("node", F.coalesce(*company, F.lit(0)).alias("neighbours"))
-    only_linked = (
-        links.join(masks, "node", "left")
-        .join(masks.toDF("neighbour", "neighbour_mask"), "neighbour", "left")
-        .where(or_zero(F.col("mask").bitwiseAND(F.col("neighbour_mask"))) == 0)
-        .select("node", F.lit(1).alias("neighbours"))
+        small, large = _small_and_large(members, basket_sizes(members), tile, store)
+        pairs = _meetings(_whole(small)).where(F.col("a") < F.col("b")).distinct()
+        only_small = pairs.join(_look_up(pairs, large), ["a", "b"], "left_anti")
+        counts = _neighbours_in(large, tile, store).union(only_small.select(F.explode(F.array("a", "b")), F.lit(1)))
+        return materialize(counts.groupBy("item").agg(F.sum("neighbours").alias("neighbours")).join(scores, "item"))
+
+
+def _neighbours_in(large: DataFrame, tile: int, store: Store) -> DataFrame:
+    """Each ``item``'s distinct ``neighbours``. Items in just the same baskets are twins, and one is paired for all."""
+    nth = F.row_number().over(Window.partitionBy("item").orderBy("basket"))
+    listed = large.withColumn("nth", nth).where(F.col("nth") <= tile)
+    lists = listed.groupBy("item").agg(F.sort_array(F.collect_list("basket")).alias("baskets"))
+    # An item with too many baskets to list is nobody's twin.
+    kind = F.struct("baskets", F.when(F.size("baskets") == tile, F.col("item")).alias("alone"))
+    kinds = store(lists.select("item", kind.alias("kind")))
+    leaders = store(kinds.groupBy("kind").agg(F.min("item").alias("item"), F.count("*").alias("twins")))
+    company = (
+        _meetings(_tiles(large.join(leaders, "item", "left_semi"), tile))
+        .distinct()
+        .join(leaders.select(F.col("item").alias("b"), "twins"), "b")
+        .groupBy(F.col("a").alias("item"))
+        .agg((F.sum("twins") - 1).alias("neighbours"))
     )
-    return in_company.unionByName(only_linked).groupBy("node").agg(F.sum("neighbours").alias("neighbours"))
+    return kinds.join(leaders.join(company, "item").drop("item"), "kind").select("item", "neighbours")
 
 
 def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
@@ -123,7 +142,7 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
     """
     is_frequent = F.col("baskets") >= min_baskets
     with scratch_tables(members.sparkSession) as store:
-        singles = store(members.groupBy("item").agg(F.count("*").alias("baskets")).where(is_frequent))
+        singles = store(_item_counts(members, min_baskets))
         found = [singles.select(F.array("item").alias("items"), "baskets")]
         growing = (
             having_key_in(members, singles, "item")

@@ -44,19 +44,21 @@ def _small_star(links: DataFrame) -> DataFrame:
     )
 
 
-def pagerank(links: DataFrame, cliques: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
+def pagerank(cliques: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
     """The weighted PageRank ``score`` of each ``node`` of an undirected graph, within a relative ``tolerance``.
 
-    ``links`` has ``(node, neighbour, weight)`` in both directions. ``cliques`` has ``(clique, node)``
-    for groups too large to list as pairs; each adds weight 1 between all its members. Both are read in every step.
+    ``cliques`` has stored rows ``(clique, node)``, and each clique adds weight 1 between all its members. Scores
+    pass through the cliques, so a step is linear in these rows and no link is ever listed.
 
     With score = strength × y, PageRank is the symmetric system (strength − damping × weights) y = jump,
     which conjugate gradients solve in far fewer steps than power iteration. The form of Chronopoulos
     and Gear (1989) needs one pass per step. The system's inverse has no negative entry, so once every
     residual is within ``tolerance`` of the jump, every score is provably within it of the solution.
     """
-    with scratch_tables(links.sparkSession) as store:
-        nodes, graph = measured(store, _strengths(links, cliques), nodes=F.count("*"), strength=F.sum("strength"))
+    with scratch_tables(cliques.sparkSession) as store:
+        strength = (F.col("total") - F.col("cliques")).alias("strength")
+        nodes = _clique_totals(cliques, cliques.withColumn("value", F.lit(1.0))).select("node", strength)
+        nodes, graph = measured(store, nodes.where("strength > 0"), nodes=F.count("*"), strength=F.sum("strength"))
         jump = (1 - damping) / max(graph["nodes"], 1)
         # Scores in proportion to strength are the solution without jumps, and so a close start.
         start = 1 / (graph["strength"] or 1)
@@ -65,10 +67,11 @@ def pagerank(links: DataFrame, cliques: DataFrame, damping: float = 0.85, tolera
         scaled = F.col("residual") / F.col("strength")
         last_energy, last_step = float("inf"), 1.0
         for _ in range(_MAX_PAGERANK_STEPS):
-            inflow = _inflow(state.select("node", scaled.alias("value")), links, cliques)
+            totals = _clique_totals(cliques, cliques.join(state.select("node", scaled.alias("value")), "node"))
+            inflow = F.col("total") - F.col("cliques") * scaled
             state, sums = measured(
                 store,
-                state.join(inflow, "node").withColumn("response", F.col("residual") - damping * F.col("inflow")),
+                state.join(totals, "node").withColumn("response", F.col("residual") - damping * inflow),
                 energy=F.sum(scaled * F.col("residual")),
                 curvature=F.sum(scaled * F.col("response")),
                 worst=F.max(F.abs("residual")),
@@ -91,20 +94,7 @@ def pagerank(links: DataFrame, cliques: DataFrame, damping: float = 0.85, tolera
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} in {_MAX_PAGERANK_STEPS} steps")
 
 
-def _strengths(links: DataFrame, cliques: DataFrame) -> DataFrame:
-    """The total weight of each node's links."""
-    one = F.lit(1.0)
-    return _sum_over_neighbours(links.withColumn("value", one), cliques.withColumn("value", one), "strength")
-
-
-def _inflow(values: DataFrame, links: DataFrame, cliques: DataFrame) -> DataFrame:
-    """The weighted sum of its neighbours' values, for each node."""
-    return _sum_over_neighbours(links.join(values, "node"), cliques.join(values, "node"), "inflow")
-
-
-def _sum_over_neighbours(links: DataFrame, members: DataFrame, name: str) -> DataFrame:
-    """Pass each ``value`` along its links and to its clique, whose members get the clique's sum less their own."""
-    by_link = links.select(F.col("neighbour").alias("node"), (F.col("weight") * F.col("value")).alias(name))
-    clique_sums = splittable(members.groupBy("clique").agg(F.sum("value").alias("whole")))
-    by_clique = members.join(clique_sums, "clique").select("node", (F.col("whole") - F.col("value")).alias(name))
-    return by_link.unionByName(by_clique).groupBy("node").agg(F.sum(name).alias(name))
+def _clique_totals(cliques: DataFrame, valued: DataFrame) -> DataFrame:
+    """Each node's number of ``cliques``, and the ``total`` of their members' values, its own among them."""
+    sums = splittable(valued.groupBy("clique").agg(F.sum("value").alias("whole")))
+    return cliques.join(sums, "clique").groupBy("node").agg(F.count("*").alias("cliques"), F.sum("whole").alias("total"))

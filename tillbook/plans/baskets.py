@@ -5,9 +5,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.checkpoints import materialize_columnar
+from tillbook.checkpoints import materialize_columnar, measured
 from tillbook.functions.measures import ratio
-from tillbook.operators.cooccurrence import frequent_pairs, frequent_sets, item_centrality
+from tillbook.operators.cooccurrence import basket_sizes, frequent_pairs, frequent_sets, item_centrality
 from tillbook.plans.lines import DEFAULT_RULES, Rules, drop_cancelled, drop_suspicious, with_order
 from tillbook.registry import job
 from tillbook.schemas import Tables
@@ -22,14 +22,11 @@ def basket_members(tables: Tables, rules: Rules = DEFAULT_RULES, *order_columns:
     return materialize_columnar(members)
 
 
-def _basket_count(members: DataFrame) -> int:
-    return members.select("basket").distinct().count()
-
-
 def associations(members: DataFrame, min_orders: int = 3) -> DataFrame:
     """The pairs of products in at least ``min_orders`` baskets, with confidence both ways and lift."""
-    expected = ratio(F.col("baskets_a").cast("double") * F.col("baskets_b"), F.lit(_basket_count(members)))
-    return frequent_pairs(members, min_orders).select(
+    sizes, total = measured(materialize_columnar, basket_sizes(members), baskets=F.count("*"))
+    expected = ratio(F.col("baskets_a").cast("double") * F.col("baskets_b"), F.lit(total["baskets"]))
+    return frequent_pairs(members, min_orders, sizes=sizes).select(
         F.col("a").alias("product_a"),
         F.col("b").alias("product_b"),
         F.col("baskets").alias("orders_both"),
@@ -43,7 +40,7 @@ def associations(members: DataFrame, min_orders: int = 3) -> DataFrame:
 
 def bundles(members: DataFrame, min_orders: int = 5, one_in: int = 1000) -> DataFrame:
     """The sets of products in at least ``min_orders`` baskets and at least ``one_in`` so many of all baskets."""
-    baskets = _basket_count(members)
+    baskets = basket_sizes(members).count()
     return frequent_sets(members, max(min_orders, math.ceil(baskets / one_in))).select(
         F.array_join(F.col("items").cast("array<string>"), ",").alias("product_ids"),
         F.size("items").alias("set_size"),
