@@ -1,13 +1,16 @@
 """Each model against held-out orders and a simple rival, and proof that it can't see those orders."""
 
 import shutil
+from datetime import date
+from decimal import Decimal
 from functools import cache
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from tests.comparison import assert_matches_sql, duck, sql_by_job
+from tests.comparison import assert_matches_sql, duck, rows_of, sql_by_job
+from tests.shops import write_shop
 from tillbook.checkpoints import materialize
 from tillbook.plans.summary_sql import CUSTOMER_LINES, PRICED_LINES, UNPRICED_LINES
 from tillbook.registry import all_jobs
@@ -133,6 +136,18 @@ def test_segments_are_tight_and_repeatable(spark, result, typical_dir, like_a_cl
     assert dict(again.select("customer_id", "segment").collect()) == dict(rows.segment)
 
 
+def test_groups_that_differ_only_in_the_rarest_of_many_categories_are_told_apart(spark, tmp_path):
+    bought = [range(600)] * 6 + [[600]] * 3 + [[601]] * 3
+    data_dir = write_shop(
+        tmp_path,
+        shop_products=[(key, "Peg", f"Category {key}", Decimal("1.00")) for key in range(602)],
+        shop_orders=[(key, key, date(2024, 1, 1), "shipped") for key in range(len(bought))],
+        shop_order_items=[(1000 * key + item, key, item, 1) for key, items in enumerate(bought) for item in items],
+    )
+    groups = JOBS["customer_segments"](spark, data_dir).toPandas().groupby("segment").customer_id.agg(sorted)
+    assert sorted(groups) == [[0, 1, 2, 3, 4, 5], [6, 7, 8], [9, 10, 11]]
+
+
 def purchases(data_dir, condition) -> dict[int, set[int]]:
     query = f"SELECT customer_id, list(product_id) FROM ({UNPRICED_LINES}) WHERE {condition} GROUP BY ALL"
     return {customer: set(products) for customer, products in duck(data_dir).sql(query).fetchall()}
@@ -152,18 +167,31 @@ def test_offers_are_new_ranked_and_as_many_as_exist(request, result, shop):
         assert own.score.is_monotonic_decreasing and np.isfinite(own.score).all()
 
 
-def test_offers_are_the_best_of_the_whole_catalogue(result, typical_dir):
-    owned = purchases(typical_dir, "order_date < '2024-10-01'")
+@pytest.mark.parametrize("companions", [20, 1000], ids=["usual", "all"])
+def test_offers_are_the_best_of_the_whole_catalogue(spark, typical_dir, companions):
     lines = duck(typical_dir).sql(f"SELECT * FROM ({UNPRICED_LINES}) WHERE order_date < '2024-10-01'").df()
-    baskets = lines.groupby(["order_id", "product_id"]).size().unstack(fill_value=0).clip(upper=1).astype(float)
-    shared = baskets.T @ baskets
-    confidence = shared.div(baskets.sum() + 10, axis=0).round(7)
-    confidence = confidence.where((shared >= 2) & (confidence >= 0.02), 0)
-    buyers = lines.groupby("product_id").customer_id.nunique()
-    for customer, offers in result("product_recommendations", typical_dir).toPandas().groupby("customer_id"):
-        votes = confidence.loc[list(owned[customer])].sum()
-        scores = votes.where(votes > 0, 0.01 * buyers / buyers.max()).drop(owned[customer])
-        assert sorted(offers.score, reverse=True) == pytest.approx(list(scores.nlargest(10)), abs=1e-5)
+    lines = lines.sort_values(["customer_id", "order_date", "order_id", "item_id"])
+    sales = lines.product_id.value_counts().sort_index()
+    steps = pd.crosstab(lines.product_id, lines.groupby("customer_id").product_id.shift(-1))
+    steps = steps.reindex(index=sales.index, columns=sales.index, fill_value=0)
+    together = (steps + steps.T) * (1 - np.eye(len(sales)))
+    closest = together.where(together.rank(axis=1, method="first", ascending=False) <= companions, 0)
+    affinity = closest.div(sales + 10, axis=0).round(7)
+    owned = purchases(typical_dir, "order_date < '2024-10-01'")
+    offers = JOBS["product_recommendations"](spark, typical_dir, companions=companions).toPandas()
+    for customer, own in offers.groupby("customer_id"):
+        scores = (affinity.loc[list(owned[customer])].sum() + sales / len(lines)).drop(owned[customer])
+        assert sorted(own.score, reverse=True) == pytest.approx(list(scores.nlargest(10)), abs=1e-5)
+
+
+def test_one_shared_purchase_is_evidence_even_within_a_huge_order(spark, tmp_path):
+    data_dir = write_shop(
+        tmp_path,
+        shop_orders=[(key, key, date(2024, 1, 1), "shipped") for key in (1, 2)],
+        shop_order_items=[*((key, 1, key, 1) for key in range(50_000)), (50_000, 2, 30_000, 1)],
+    )
+    offers = rows_of(JOBS["product_recommendations"](spark, data_dir).drop("score"))
+    assert offers == [(2, rank, product) for rank, product in enumerate([29_999, 30_001, *range(8)], 1)]
 
 
 def test_offers_get_more_hits_than_the_best_sellers(result, typical_dir):

@@ -1,90 +1,100 @@
-"""New products to offer each customer, learned from what is bought together."""
+"""New products to offer each customer, learned from what customers buy one after the other.
 
+This is the item-based model of Deshpande and Karypis, "Item-Based Top-N Recommendation Algorithms" (2004).
+Every purchase counts as evidence for the customer's previous and next one, so learning is linear in the lines,
+however large an order or a customer is. There is no least support or confidence.
+"""
+
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.checkpoints import materialize, materialize_columnar
+from tillbook.checkpoints import materialize_columnar
+from tillbook.functions.measures import or_zero
 from tillbook.models.regression import CUTOFF
-from tillbook.operators.cooccurrence import frequent_pairs
 from tillbook.operators.joins import splittable
-from tillbook.operators.ordering import with_serial_ids
-from tillbook.plans.baskets import basket_members
-from tillbook.plans.lines import DEFAULT_RULES, Rules, orders_before
+from tillbook.operators.ordering import Ordered, following, with_serial_ids
+from tillbook.plans.lines import DEFAULT_RULES, Rules, drop_cancelled, drop_suspicious, orders_before, with_order
 from tillbook.registry import job
 from tillbook.schemas import Tables
 from tillbook.sources.parquet import shop_tables
 
-OFFERS = 10
-
-# "Who buys A also buys B" is a rule if the two share this many baskets, and this share of A's baskets.
-_MIN_SHARED_BASKETS = 2
-_MIN_CONFIDENCE = 0.02
-# Confidence is damped as if each product had also been in this many baskets alone.
-_PRIOR_BASKETS = 10
-# What the best seller scores for popularity alone: less than any rule gives.
-_TOP_POPULARITY = _MIN_CONFIDENCE / 2
 _RANKS_PER_ROW = 1024
 
 
-def association_rules(members: DataFrame) -> DataFrame:
-    """Every rule from an ``item`` to a ``companion``. Its ``confidence`` is a decimal, so sums are repeatable."""
-    directions = [
-        F.struct(
-            F.col(one).alias("item"),
-            F.col(other).alias("companion"),
-            (F.col("baskets") / (F.col(f"baskets_{one}") + _PRIOR_BASKETS)).cast("decimal(8,7)").alias("confidence"),
-        )
-        for one, other in (("a", "b"), ("b", "a"))
-    ]
-    both_ways = frequent_pairs(members, _MIN_SHARED_BASKETS).select(F.inline(F.array(*directions)))
-    return both_ways.where(F.col("confidence") >= _MIN_CONFIDENCE)
+@dataclass(frozen=True)
+class Recommender:
+    """The size of the model and of its lists."""
+
+    offers: int = 10
+    companions: int = 20
+    """The model describes each product by so many of its closest companions. Scoring takes that many steps for
+    each product that a customer owns."""
+    prior_purchases: int = 10
+    """Affinity is damped as if each product had also been bought so often with nothing before or after it."""
+
 
+def _best(rows: DataFrame, count: int, group: str, merit: str, tie_break: str) -> DataFrame:
+    """Spark applies a limit on a row number before the shuffle too, so no group's rows all meet in one task."""
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(F.desc(merit), tie_break))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
-def _best_sellers_for(owned: DataFrame, offers: int) -> DataFrame:
+
+def closest_companions(purchases: Ordered, sales: DataFrame, model: Recommender) -> DataFrame:
+    """Each product's ``companion`` products, with an ``affinity`` that is a decimal, so that sums are repeatable."""
+    steps = purchases.annotate(["customer_id"], next=following("product_id")).where("product_id != next")
+    both_ways = steps.select(F.stack(F.lit(2), "product_id", "next", "next", "product_id"))
+    counts = both_ways.toDF("product_id", "companion").groupBy("product_id", "companion").count()
+    affinity = (F.col("count") / (F.col("sales") + model.prior_purchases)).cast("decimal(8,7)").alias("affinity")
+    closest = _best(counts, model.companions, "product_id", "count", "companion")
+    return closest.join(sales, "product_id").select("product_id", "companion", affinity)
+
+
+def _best_sellers_for(owned: DataFrame, sales: DataFrame, offers: int) -> DataFrame:
     """For each customer, the chart of best sellers far enough down that ``offers`` of them are new.
 
     No product further down can make their list on popularity, so leaving those out changes nothing.
     """
-    buyers = materialize(owned.groupBy("item").agg(F.count("*").alias("buyers")))
-    popularity = _TOP_POPULARITY * F.col("buyers") / buyers.agg(F.max("buyers")).scalar()
-    chart = with_serial_ids(buyers, "place", [F.desc("buyers"), "item"]).withColumn("popularity", popularity)
+    chart = with_serial_ids(sales, "place", [F.desc("sales"), "product_id"])
     depths = owned.groupBy("customer_id").agg((F.count("*") + offers).alias("depth"))
     # Counting down in two steps spreads the long list of someone who owns most of the catalogue over tasks.
     stretches = depths.withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ROW))))
     last = F.least(F.col("first") + _RANKS_PER_ROW - 1, "depth")
     places = splittable(stretches).withColumn("place", F.explode(F.sequence("first", last)))
-    return places.join(chart, "place").select("customer_id", "item", "popularity")
+    return places.join(chart, "place").select("customer_id", "product_id", "sales")
 
 
-def recommend(tables: Tables, cutoff: date = CUTOFF, offers: int = OFFERS, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The ``offers`` best-scoring products that each customer hadn't bought by ``cutoff``; fewer only if fewer exist.
+def recommend(
+    tables: Tables, cutoff: date = CUTOFF, model: Recommender = Recommender(), rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The best-scoring products that each customer hadn't bought by ``cutoff``; fewer only if fewer exist.
 
-    A product scores the summed confidence of all rules that lead to it from the customer's products,
-    or else its popularity. The work grows with what customers own, never with customers times products.
+    A product scores its summed affinity to all of the customer's products, plus its share of all sales.
     """
-    members = basket_members(orders_before(tables, cutoff), rules, "customer_id")
-    owned = materialize_columnar(members.select("customer_id", "item").distinct())
-    implied = owned.join(materialize_columnar(association_rules(members)), "item")
+    orders = drop_cancelled(orders_before(tables, cutoff)["orders"], rules)
+    in_turn = ["customer_id", "order_date", "order_id", "item_id"]
+    lines = with_order(drop_suspicious(tables["order_items"], rules), orders).select(*in_turn, "product_id")
+    purchases = Ordered.by(lines, *in_turn, store=materialize_columnar)
+    sales = materialize_columnar(purchases.rows.groupBy("product_id").agg(F.count("*").alias("sales")))
+    owned = materialize_columnar(purchases.rows.select("customer_id", "product_id").distinct())
+    companions = closest_companions(purchases, sales, model).join(sales.toDF("companion", "sales"), "companion")
     evidence = (
-        implied.select("customer_id", F.col("companion").alias("item"), "confidence")
-        .unionByName(_best_sellers_for(owned, offers), allowMissingColumns=True)
+        owned.join(materialize_columnar(companions), "product_id")
+        .select("customer_id", F.col("companion").alias("product_id"), "sales", "affinity")
+        .unionByName(_best_sellers_for(owned, sales, model.offers), allowMissingColumns=True)
         .unionByName(owned.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
     )
-    score = F.coalesce(F.sum("confidence").cast("double"), F.max("popularity"))
-    # Spark applies a limit on a row number before the shuffle too, so no customer's candidates meet in one task.
-    offer_rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
-    return (
-        evidence.groupBy("customer_id", F.col("item").alias("product_id"))
-        .agg(score.alias("score"), F.count("is_owned").alias("owned"))
-        .where(F.col("owned") == 0)
-        .select("customer_id", offer_rank.alias("offer_rank"), "product_id", "score")
-        .where(F.col("offer_rank") <= offers)
-    )
+    score = or_zero(F.sum("affinity")).cast("double") + F.max("sales") / max(purchases.rows.count(), 1)
+    scored = evidence.groupBy("customer_id", "product_id").agg(score.alias("score"), F.count("is_owned").alias("owned"))
+    offers = _best(scored.where(F.col("owned") == 0), model.offers, "customer_id", "score", "product_id")
+    return offers.select("customer_id", F.col("rank").alias("offer_rank"), "product_id", "score")
 
 
 @job
-def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, companions: int = Recommender.companions
+) -> DataFrame:
     """Learn from past purchases which ten new products to offer each customer."""
-    return recommend(shop_tables(spark, data_dir), cutoff)
+    return recommend(shop_tables(spark, data_dir), cutoff, Recommender(companions=companions))

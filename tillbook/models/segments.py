@@ -1,13 +1,15 @@
 """Customer segments, learned from how each customer's spending divides among categories."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillbook.checkpoints import materialize, measured
-from tillbook.functions.measures import or_zero, ratio, total_amount
+from tillbook.checkpoints import Store, materialize_columnar, measured, scratch_tables
+from tillbook.functions.measures import ratio, total_amount
 from tillbook.operators.joins import splittable
+from tillbook.operators.ordering import with_serial_ids
 from tillbook.plans.lines import DEFAULT_RULES, Rules, kept_lines
 from tillbook.registry import job
 from tillbook.schemas import Tables
@@ -15,72 +17,64 @@ from tillbook.sources.parquet import shop_tables
 
 SEGMENTS = 8
 
-# While learning, the categories beyond this many most bought ones share one dimension. Distances keep all apart.
-_MAX_DIMENSIONS = 512
 _CUSTOMERS_PER_TASK = 1_000_000
 _MIN_TASKS = 8
 _MAX_ITERATIONS = 50
 
 
-def spending_profiles(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The customers with revenue above 0, each with a ``profile``: a map from category to its share."""
-    spending = (
-        kept_lines(tables, rules)
-        .groupBy("customer_id", "category")
-        .agg(F.sum("line_total").alias("revenue"))
-        .groupBy("customer_id")
-        .agg(
-            total_amount("revenue").alias("total_revenue"),
-            F.map_from_entries(F.collect_list(F.struct("category", "revenue"))).alias("profile"),
-        )
+def spending_shares(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """For the customers with a ``total_revenue`` above 0, the ``share`` of it of each category that they bought."""
+    spending = kept_lines(tables, rules).groupBy("customer_id", "category").agg(F.sum("line_total").alias("revenue"))
+    totals = spending.groupBy("customer_id").agg(total_amount("revenue").alias("total_revenue"))
+    return spending.join(totals.where(F.col("total_revenue") > 0), "customer_id").select(
+        "customer_id", "total_revenue", "category", ratio("revenue", "total_revenue").alias("share")
     )
-    shares = F.transform_values("profile", lambda _, revenue: ratio(revenue, "total_revenue"))
-    return spending.where(F.col("total_revenue") > 0).withColumn("profile", shares)
-
-
-def _shares(profiles: DataFrame) -> DataFrame:
-    return profiles.select("*", F.explode("profile").alias("category", "share"))
 
 
-def _sum_of_values(shares: Column) -> Column:
-    return F.aggregate(F.map_values(shares), F.lit(0.0), lambda so_far, value: so_far + value)
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """No built-in function makes a sparse vector, but the JSON reader takes one in the form in which it is stored."""
+    stored = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
+    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
 
 
-def _with_segment(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
-    profiles, size = measured(materialize, profiles, customers=F.count("*"))
-    most_bought = _shares(profiles).groupBy("category").count().orderBy(F.desc("count"), "category")
-    categories = [row.category for row in most_bought.limit(_MAX_DIMENSIONS).collect()]
-    if not categories:
-        return profiles.withColumn("segment", F.lit(0))
-    shares = [or_zero(F.try_element_at("profile", F.lit(name))) for name in categories]
-    rest = _sum_of_values(F.map_filter("profile", lambda category, _: ~category.isin(categories)))
-    vector = array_to_vector(F.array(*shares, rest))
-    points = profiles.withColumn("features", vector)
+def _learn_segments(shares: DataFrame, segments: int, seed: int, store: Store) -> DataFrame:
+    """Each customer's ``segment``. Every category is a dimension, and a profile holds only those that it uses."""
+    dimensions = with_serial_ids(shares.select("category").distinct(), "dimension", ["category"], after=-1)
+    entries = F.sort_array(F.collect_list(F.struct("dimension", "share")))
+    profile = _sparse_vector(dimensions.count(), entries["dimension"], entries["share"]).alias("features")
+    points = shares.join(dimensions, "category").groupBy("customer_id").agg(profile)
+    points, size = measured(store, points, customers=F.count("*"))
+    if not size["customers"]:
+        return points.select("customer_id", F.lit(0).alias("segment"))
     # k-means draws its first centres partition by partition, so a fixed layout makes it repeatable.
     tasks = max(_MIN_TASKS, size["customers"] // _CUSTOMERS_PER_TASK)
     laid_out = points.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
     # The block solver, which Spark may otherwise choose, fails if there are fewer distinct profiles than segments.
     k_means = KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, solver="row", predictionCol="segment")
-    return materialize(k_means.fit(laid_out).transform(points).drop("features"))
+    return store(k_means.fit(laid_out).transform(points).drop("features"))
 
 
 def segment_customers(
     tables: Tables, segments: int = SEGMENTS, seed: int = 1, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Each customer's k-means ``segment``, and the ``distance`` from their profile to the segment's mean profile."""
-    labelled = _with_segment(spending_profiles(tables, rules), segments, seed)
-    means = (
-        _shares(labelled)
-        .groupBy("segment", "category")
-        .agg(F.sum("share").alias("shares"))
-        .join(labelled.groupBy("segment").count(), "segment")
-        .groupBy("segment")
-        .agg(F.map_from_entries(F.collect_list(F.struct("category", F.col("shares") / F.col("count")))).alias("mean"))
-    )
-    squares = F.map_zip_with("profile", "mean", lambda _, own, mean: (or_zero(own) - or_zero(mean)) ** 2)
-    distance = F.sqrt(_sum_of_values(squares))
-    with_means = labelled.join(splittable(means), "segment")
-    return with_means.select("customer_id", "total_revenue", "segment", distance.alias("distance"))
+    with scratch_tables(tables["orders"].sparkSession) as store:
+        shares = store(spending_shares(tables, rules))
+        members = _learn_segments(shares, segments, seed, store)
+        shares = shares.join(members, "customer_id")
+        sums = shares.groupBy("segment", "category").agg(F.sum("share").alias("sum"))
+        means = sums.join(members.groupBy("segment").count(), "segment").withColumn("mean", ratio("sum", "count"))
+        # As decimals, a segment's squares less those of a customer's own categories leave exactly the others.
+        means = store(means.withColumn("square", (F.col("mean") ** 2).cast("decimal(38,18)")))
+        norms = splittable(means.groupBy("segment").agg(F.sum("square").alias("squares")))
+        customers = (
+            shares.join(means, ["segment", "category"])
+            .groupBy("customer_id", "total_revenue", "segment")
+            .agg(F.sum((F.col("share") - F.col("mean")) ** 2).alias("bought"), F.sum("square").alias("own_squares"))
+            .join(norms, "segment")
+        )
+        distance = F.sqrt(F.col("bought") + (F.col("squares") - F.col("own_squares"))).alias("distance")
+        return materialize_columnar(customers.select("customer_id", "total_revenue", "segment", distance))
 
 
 @job
