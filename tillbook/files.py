@@ -62,7 +62,9 @@ class SharedPath:
 
     def rename_to(self, target: SharedPath) -> None:
         """Put this in the place of ``target``, a file or an empty folder, in one step where the file system can."""
-        if self._fs.getUri().getScheme() == "file" and self._fs.rename(self._path, target._path):
+        is_local = self._fs.getUri().getScheme() == "file"
+        # Unlike the raw file system, this one leaves no stale checksum beside the target.
+        if is_local and self._hadoop.fs.LocalFileSystem(self._fs).rename(self._path, target._path):
             return
         rename = self._hadoop.fs.Options.Rename
         context = self._hadoop.fs.FileContext.getFileContext(self._path.toUri(), self._conf)
