@@ -1,11 +1,16 @@
-"""Every job whose result SQL can state, against that SQL, on several shops."""
+"""Every job whose result SQL can state, against that SQL, on several shops.
 
+On the awkward shop, each job that stores something runs twice on one warehouse, and must be right both times.
+"""
+
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.java_gateway import ensure_callback_server_started
 
 from tests.comparison import assert_matches_sql, sql_by_job
+from tillbook import Warehouse
 from tillbook.registry import all_jobs
 
 JOBS = all_jobs()
@@ -27,6 +32,8 @@ SETTINGS = {
 # Reports must hold on any amounts and dates, whereas the jobs that publish rightly refuse the unsound shop.
 REPORT_MODULES = ("summary", "audits", "anomalies", "revenue", "customers", "history")
 REPORTS = [name for name in SQL if JOBS[name].__module__.rpartition(".")[2] in REPORT_MODULES]
+# Whole batches are loaded into an empty table only, which has a test of its own.
+STORING = {name for name in SQL if "warehouse" in inspect.signature(JOBS[name]).parameters} - {"load_batches_atomically"}
 CASES = [
     *((shop, name) for shop in ("typical", "awkward", "empty") for name in SQL),
     *(("unsound", name) for name in [*REPORTS, "restate_changed_months", "column_profile"]),
@@ -45,7 +52,9 @@ def comparisons(request, spark):
         session = spark.newSession()
         for key, value in SETTINGS[shop].items():
             session.conf.set(key, value)
-        assert_matches_sql(JOBS[name](session, folders[shop]), SQL[name], folders[shop])
+        runs = [{"warehouse": Warehouse.fresh(session)}] * 2 if shop == "awkward" and name in STORING else [{}]
+        for options in runs:
+            assert_matches_sql(JOBS[name](session, folders[shop], **options), SQL[name], folders[shop])
 
     pool = ThreadPoolExecutor(5)
     yield {(case["shop"], case["name"]): pool.submit(compare, **case) for case in selected}

@@ -8,10 +8,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, rows_of
-from tests.shops import frame, write_shop
+from tests.shops import MINI_SHOP, frame, write_shop
 from tillbook.functions.conversions import parse_date, parse_integer, parse_price
 from tillbook.operators.constraints import key_violations, orphans
-from tillbook.plans import health, health_sql, inserts, inserts_sql, loading, loading_sql
+from tillbook.plans import deliveries, health, health_sql, inserts, inserts_sql, loading, loading_sql
 from tillbook.schemas import TABLES
 
 
@@ -105,6 +105,78 @@ def test_the_number_of_appends_does_not_matter(spark, awkward_dir, appends):
     assert_matches_sql(inserts.bulk_append(spark, awkward_dir, appends=appends), inserts_sql.BULK_APPEND, awkward_dir)
 
 
+def test_appending_over_several_runs_equals_one_run_and_a_repeated_run_adds_nothing(spark, warehouse, tmp_path):
+    rope, tent = (1, 1, None, "Rope", "Camping", "3"), (2, 2, 1, "Tent", "Camping", "80")
+
+    def append(name, rows, into):
+        data_dir = write_shop(tmp_path / name, **MINI_SHOP, staged_products=rows)
+        return rows_of(inserts.bulk_append(spark, data_dir, into).select("product_id", "product_name"))[3:]
+
+    assert append("first", [rope], warehouse) == [(4, "Wrench"), (5, "Rope")]
+    whole = [(4, "Wrench"), (5, "Rope"), (6, "Tent")]
+    assert append("second", [tent], warehouse) == append("again", [tent], warehouse) == whole
+    assert append("at_once", [rope, tent], None) == whole
+
+
+def test_deliveries_yield_to_stored_rows_continue_their_ids_and_wait_for_parents(spark, warehouse, tmp_path):
+    day = "2025-01-01"
+    data_dir = write_shop(
+        tmp_path,
+        **MINI_SHOP,
+        staged_customers=[
+            (1, 1, 1, "Flo", "flo@example.com", None, day),
+            (2, 1, 20, "Gus", "ada@example.com", None, day),
+            (3, 1, None, "Hal", "hal@example.com", None, day),
+            (4, 2, None, "Hal", "hal@example.com", None, day),
+        ],
+        staged_orders=[(1, 2, 50, 21, day, "shipped")],
+        staged_order_items=[(1, 1, None, 50, 1, "2"), (2, 1, None, 51, 1, " 3")],
+    )
+    report = deliveries.load_into_filled_tables(spark, data_dir, warehouse).where("run_no > 0")
+    assert rows_of(report.select("table_name", "row_id", "id", "run_no", "outcome")) == [
+        ("customers", 1, 1, 1, "duplicate_id"),
+        ("customers", 2, 20, 1, "duplicate_email"),
+        ("customers", 3, 21, 1, "loaded"),
+        ("customers", 4, 22, 2, "duplicate_email"),
+        ("order_items", 1, 13, 2, "loaded"),
+        ("order_items", 2, 14, 2, "unknown_order"),
+        ("orders", 1, 50, 2, "loaded"),
+    ]
+    assert rows_of(warehouse.read("order_items")) == [*MINI_SHOP["shop_order_items"], (13, 50, 1, 2)]
+    assert rows_of(warehouse.read("order_items_rejects")) == [(2, 1, 14, 51, 1, " 3", "unknown_order")]
+
+
+def test_a_corrected_customer_brings_in_the_order_and_line_that_lacked_it(spark, warehouse, tmp_path):
+    data_dir = write_shop(
+        tmp_path,
+        staged_customers=[
+            (1, 1, 7, "Ada", "a@example.com", None, "2024-02-30"),
+            (2, 1, 8, None, "b@example.com", None, "2024-01-01"),
+            (3, 1, 9, "Cy", "c@example.com", None, "2024-01-01"),
+        ],
+        staged_products=[(1, 1, 1, "Peg", "Camping", "0.10")],
+        staged_orders=[(1, 1, 1, 7, "2024-03-01", "shipped")],
+        staged_order_items=[(1, 1, 1, 1, 1, "4")],
+        customer_corrections=[
+            (1, 1, 70, "Ada", "a@example.com", None, "2024-02-31"),
+            (2, 1, None, "Ada", "a@example.com", None, "2024-02-29"),
+            (3, 2, 8, "Bo", "c@example.com", None, "2024-01-01"),
+            (4, 3, 9, "Not Cy", "c@example.com", None, "2024-01-01"),
+        ],
+    )
+    report = deliveries.reload_corrected_rejects(spark, data_dir, warehouse)
+    assert rows_of(report.select("table_name", "id", "first_outcome", "corrected", "outcome", "customer_name")) == [
+        ("customers", 7, "bad_date", True, "loaded", "Ada"),
+        ("customers", 8, "missing", True, "duplicate_email", None),
+        ("customers", 9, "loaded", False, "loaded", "Cy"),
+        ("order_items", 1, "unknown_order", False, "loaded", None),
+        ("orders", 1, "unknown_customer", False, "loaded", None),
+        ("products", 1, "loaded", False, "loaded", None),
+    ]
+    assert rows_of(warehouse.read("customers_rejects").select("row_id", "customer_name")) == [(2, "Bo")]
+    assert warehouse.read("orders_rejects").isEmpty() and warehouse.read("order_items_rejects").isEmpty()
+
+
 def test_a_refused_batch_writes_no_row_and_still_claims_its_ids(spark, warehouse, tmp_path):
     items = [
         (1, 1, 5, 1, 1, "1"),

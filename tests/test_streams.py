@@ -11,15 +11,19 @@ from tests.shops import MINI_SHOP, MINI_SUMMARY, at, frame, write_shop
 from tillbook.registry import all_jobs
 from tillbook.schemas import ORDERS, ORDER_ITEMS
 from tillbook.streaming import new_orders, replay, screening, stalled_orders, status_counts
-from tillbook.streaming.batches import BatchTable
+from tillbook.streaming.batches import BATCH, BatchTable
 from tillbook.streaming.live_summary import stream_customer_analytics
 
 DAY = date(2025, 1, 1)
 
 
 @pytest.mark.parametrize("name", [name for name in all_jobs() if name.startswith("stream_")])
-def test_batches_that_run_twice_after_a_crash_count_once(spark, awkward_dir, monkeypatch, name):
+def test_batches_that_run_twice_after_a_crash_count_once_and_leave_no_scratch_files(
+    spark, awkward_dir, warehouse, monkeypatch, name
+):
     catch_up, forgotten = replay.catch_up, []
+    shared, own = Path(spark.conf.get("spark.checkpoint.dir")), Path(warehouse.folder.removeprefix("file:"))
+    before = set(shared.glob("*/*"))
 
     def crash_before_committing(writers, checkpoints):
         """Leave each checkpoint as a crash after the batch's writes would, and then resume."""
@@ -32,8 +36,9 @@ def test_batches_that_run_twice_after_a_crash_count_once(spark, awkward_dir, mon
         catch_up(writers, checkpoints)
 
     monkeypatch.setattr(replay, "catch_up", crash_before_committing)
-    assert_matches_sql(all_jobs()[name](spark, awkward_dir, deliveries=2), sql_by_job()[name], awkward_dir)
+    assert_matches_sql(all_jobs()[name](spark, awkward_dir, warehouse, deliveries=2), sql_by_job()[name], awkward_dir)
     assert len(forgotten) >= 2
+    assert {path.parent for path in set(shared.glob("*/*")) - before} == {own}
 
 
 @pytest.fixture
@@ -92,7 +97,18 @@ def test_late_changes_are_set_aside_and_a_wrong_clock_makes_no_other_change_late
         replay.catch_up(writers, warehouse.path("checkpoints"))
     counts = rows_of(status_counts.current_counts(warehouse).drop("status"))
     assert counts == [(at(0), 1, 0), (at(100), 2, 1), (at(9000), 1, 0)]
-    assert rows_of(spark.read.parquet(warehouse.path(status_counts.LATE_FOLDER))) == [too_late]
+    assert rows_of(warehouse.read(status_counts.LATE_TABLE).drop(BATCH)) == [too_late]
+
+
+def test_zero_timestamps_and_backfilled_changes_are_counted(spark, warehouse, tmp_path):
+    epoch = -at(0).timestamp() / 3600
+    log = [order_change(key, key, "shipped", hour) for key, hour in enumerate([epoch - 1, epoch, 500])]
+    backfilled = [*log, order_change(3, 3, "shipped", 2), order_change(4, 4, "shipped", 500)]
+    for name, changes in (("first", log), ("backfilled", backfilled)):
+        data_dir = write_shop(tmp_path / name, order_changes=changes)
+        counts = status_counts.stream_hourly_status_counts(spark, data_dir, warehouse, deliveries=1)
+    expected = [(at(epoch - 1), 1), (at(epoch), 1), (at(2), 1), (at(500), 2)]
+    assert rows_of(counts.select("hour_start", "changes")) == expected
 
 
 def test_each_route_has_its_own_folder_and_rejects_keep_their_text(spark, inbox, warehouse, mini):

@@ -2,14 +2,17 @@
 
 from datetime import date
 from decimal import Decimal
+from io import BytesIO
+from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, files_in, rows_of
 from tests.shops import MINI_SHOP, MINI_SUMMARY, at, frame, write_shop
-from tillbook import Warehouse
-from tillbook.plans import refresh, refresh_sql
+from tillbook import Outputs, Warehouse
+from tillbook.plans import etl, purging, refresh, refresh_sql
 from tillbook.schemas import ORDERS
 from tillbook.sources.keyed import KeyedTable, Replica
 from tillbook.sources.parquet import change_logs, shop_tables
@@ -23,8 +26,8 @@ def rewritten_folders(before: dict, after: dict) -> set[str]:
 
 @pytest.fixture
 def numbers(spark, warehouse):
-    table = KeyedTable(warehouse, "numbers", "id", rows_per_range=10)
-    table.initialize(spark.range(31).withColumn("value", F.lit(0)))
+    table = KeyedTable(warehouse, "numbers", "id", min_edits_to_compact=0)
+    table.initialize(spark.range(1000).withColumn("value", F.lit(0)))
     return table
 
 
@@ -32,26 +35,50 @@ def increment(stored):
     return stored.withColumn("value", F.col("value") + 1)
 
 
-def test_an_update_rewrites_only_the_ranges_it_touches(spark, warehouse, numbers):
+def rows_in(files: dict[str, bytes]) -> int:
+    return sum(pq.read_metadata(BytesIO(data)).num_rows for path, data in files.items() if path.endswith(".parquet"))
+
+
+def test_an_update_of_scattered_keys_writes_at_most_two_rows_for_each(spark, warehouse, numbers):
     before = files_in(warehouse.folder)
-    numbers.update(frame(spark, [(12,), (12,), (30,)], "id bigint"), lambda stored: increment(stored).where("id < 30"))
-    assert rows_of(numbers.read()) == [(key, int(key == 12)) for key in range(30)]
-    assert rewritten_folders(before, files_in(warehouse.folder)) == {"key_range=1", "key_range=3"}
+    keys = frame(spark, [(12,), (12,), (500,), (999,)], "id bigint")
+    numbers.update(keys, lambda stored: increment(stored).where("id < 999"))
+    assert rows_of(numbers.read()) == [(key, int(key in (12, 500))) for key in range(999)]
+    after = files_in(warehouse.folder)
+    assert before.items() <= after.items() and rows_in(after) - rows_in(before) <= 2 * 3
+
+
+def test_an_update_that_dies_before_its_commit_leaves_no_trace(spark, numbers, monkeypatch):
+    numbers.update(spark.range(11, 12), increment)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Warehouse, "publish_view", Mock(side_effect=ConnectionError))
+        numbers.update(spark.range(12, 13), increment)
+    assert rows_of(numbers.read().where("value > 0")) == [(11, 1)]
+    numbers.update(spark.range(13, 14), increment)
+    assert rows_of(numbers.read()) == [(key, int(key in (11, 13))) for key in range(1000)]
+
 
+def test_edits_are_folded_into_the_base_once_they_exceed_half_of_it(spark, warehouse, numbers):
+    for _ in range(2):
+        numbers.update(spark.range(300), increment)
+    assert rows_of(numbers.read()) == [(key, 2 * (key < 300)) for key in range(1000)]
+    assert rows_in(files_in(warehouse.folder)) == 1000
 
-def test_a_swap_that_dies_with_a_partition_gone_is_finished_by_the_next_update(spark, warehouse, numbers, monkeypatch):
+
+def test_a_swap_that_dies_with_a_partition_gone_can_be_finished(spark, warehouse, monkeypatch):
     def lose_partition_and_die(*_, **__):
-        spark.sql(f"ALTER TABLE {warehouse.database}.numbers DROP PARTITION (key_range = 1)")
+        spark.sql(f"ALTER TABLE {warehouse.database}.numbers DROP PARTITION (part = 1)")
         raise ConnectionError
 
+    warehouse.replace("numbers", frame(spark, [(1, 1), (2, 2)], "id bigint, part int"), partition_by="part")
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Warehouse, "_insert", lose_partition_and_die)
-        numbers.update(spark.range(12, 13), increment)
-    numbers.update(spark.range(13, 14), increment)
-    assert rows_of(numbers.read()) == [(key, int(key in (12, 13))) for key in range(31)]
+        warehouse.replace_partitions("numbers", frame(spark, [(3, 1)], "id bigint, part int"), "part", [1])
+    warehouse.finish_pending("numbers")
+    assert rows_of(warehouse.read("numbers")) == [(2, 2), (3, 1)]
 
 
-def test_ranges_cope_with_the_widest_ids(spark, warehouse):
+def test_updates_cope_with_the_widest_ids(spark, warehouse):
     ids = frame(spark, [(-(2**63), 0), (2**63 - 1, 0)], "id bigint, value int")
     table = KeyedTable(warehouse, "extremes", "id")
     table.initialize(ids)
@@ -72,7 +99,7 @@ def test_append_matches_columns_by_name(spark, warehouse):
 
 
 def test_merges_in_any_order_and_repeated_give_the_same_table(spark, awkward_dir, warehouse):
-    orders = Replica(warehouse, "orders", "order_id", rows_per_range=100)
+    orders = Replica(warehouse, "orders", "order_id")
     orders.start_from(shop_tables(spark, awkward_dir)["orders"])
     for low, high in [(200, 300), (0, 99), (100, 199), (0, 99)]:
         orders.merge(change_logs(spark, awkward_dir)["orders"].where(F.col("change_id").between(low, high)))
@@ -99,10 +126,31 @@ def test_only_affected_customers_are_recomputed(spark, tmp_path, logs, affected)
     assert rows_of(found) == [(key,) for key in affected]
 
 
-def test_repeating_a_refresh_changes_nothing(spark, awkward_dir, warehouse):
-    refresh.refresh_customer_analytics(spark, awkward_dir, warehouse)
-    again = refresh.refresh_customer_analytics(spark, awkward_dir, warehouse)
-    assert_matches_sql(again, refresh_sql.REFRESH_CUSTOMER_ANALYTICS, awkward_dir)
+def published(warehouse) -> list[list[tuple]]:
+    return [rows_of(rows) for rows in Outputs.inside(warehouse).read_back().values()]
+
+
+def test_refreshes_carry_on_from_the_etl_with_only_the_new_changes(spark, mini_dir, warehouse, tmp_path):
+    ada, bo, namesake = MINI_SUMMARY
+    etl.etl_end_to_end(spark, mini_dir, warehouse)
+    assert published(warehouse) == [MINI_SUMMARY, MINI_SUMMARY]
+
+    first_changes = {
+        "order_changes": change("update", 2, 1, JANUARY, "cancelled"),
+        "order_item_changes": change("update", 10, 7, 2, 101),
+    }
+    refresh.refresh_customer_analytics(spark, write_shop(tmp_path / "first", **MINI_SHOP, **first_changes), warehouse)
+    ada, namesake = (*ada[:3], 2, Decimal("35.30"), 17.65, "Maps"), (*namesake[:3], 1, Decimal("50.00"), 50.0, "Tools")
+    assert published(warehouse) == [[ada, bo, namesake]] * 2
+
+    renamed = change("update", 1, "Ada New", "ada@example.com", "Northtown", JANUARY)
+    logs = change_logs(spark, write_shop(tmp_path / "second", customer_changes=renamed))
+    summary = refresh.RefreshableSummary(Outputs.inside(warehouse))
+    assert [summary.refresh(logs), summary.refresh(logs)] == [1, 0]
+    assert published(warehouse) == [[(1, "Ada New", *ada[2:]), bo, namesake]] * 2
+
+    etl.etl_end_to_end(spark, mini_dir, warehouse)
+    assert published(warehouse) == [MINI_SUMMARY, MINI_SUMMARY]
 
 
 def test_a_price_that_changes_back_in_a_longer_log_is_restated_again(spark, warehouse, tmp_path):
@@ -118,8 +166,7 @@ def test_a_refresh_that_fails_its_checks_leaves_the_summary(spark, warehouse, tm
     data_dir = write_shop(tmp_path, **MINI_SHOP, product_changes=change("update", 3, "Peg", "Camping", Decimal("0.00")))
     with pytest.raises(ValueError, match="positive_total_revenue"):
         refresh.refresh_customer_analytics(spark, data_dir, warehouse)
-    [table] = warehouse.tables()
-    assert rows_of(KeyedTable(warehouse, table, "customer_id").read()) == MINI_SUMMARY
+    assert published(warehouse) == [MINI_SUMMARY, MINI_SUMMARY]
 
 
 def test_restating_rewrites_changed_months_removes_empty_ones_and_leaves_the_rest(spark, warehouse, tmp_path):
@@ -140,3 +187,25 @@ def test_restating_rewrites_changed_months_removes_empty_ones_and_leaves_the_res
     assert refresh.restate_months(warehouse, tables, logs) == []
     stored = warehouse.read(refresh.MONTHLY_TABLE).select("order_month", "units", "restated")
     assert rows_of(stored) == [(JANUARY, 1, False), (MARCH, 3, False), (APRIL, 2, True)]
+
+
+def test_a_stopped_purge_leaves_no_orphan_and_a_rerun_completes_it(spark, mini_dir, warehouse, monkeypatch):
+    def stop_before_the_orders(self, name, *rest):
+        if name == "orders" and self.exists(name):
+            raise ConnectionError
+        replace(self, name, *rest)
+
+    replace, cutoff = Warehouse.replace, date(2024, 1, 9)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Warehouse, "replace", stop_before_the_orders)
+        purging.purge_dormant_customers(spark, mini_dir, warehouse, cutoff)
+    assert [warehouse.read(name).count() for name in ("customers", "orders", "order_items")] == [6, 10, 8]
+    assert rows_of(purging.purge_dormant_customers(spark, mini_dir, warehouse, cutoff)) == [
+        ("customers", 4, 2, 3),
+        ("order_items", 4, 8, 44),
+        ("orders", 3, 7, 37),
+        ("products", 0, 4, 10),
+        ("summary_csv", 1, 2, 3),
+        ("summary_table", 1, 2, 3),
+    ]
+    assert published(warehouse) == [MINI_SUMMARY[:2]] * 2
