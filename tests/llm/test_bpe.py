@@ -1,6 +1,7 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -35,10 +36,13 @@ def merge_one_by_one(tokens, merges):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.randoms(use_true_random=False), st.lists(st.integers(0, 2), max_size=60))
-def test_the_automaton_equals_applying_any_merges_in_turn(rng, word):
+@given(st.randoms(use_true_random=False), st.lists(st.lists(st.integers(0, 2), max_size=60), max_size=4))
+def test_the_automaton_equals_applying_any_merges_in_turn(rng, words):
     merges = [(rng.randrange(merged), rng.randrange(merged), merged) for merged in range(3, rng.randint(3, 30))]
-    assert compile_merges(3 + len(merges), merges).encode(word) == merge_one_by_one(word, merges)
+    symbols, borders = np.array(sum(words, []), int), np.cumsum([0, *map(len, words)])
+    tokens, counts = compile_merges(3 + len(merges), merges).encode(symbols, borders)
+    expected = [merge_one_by_one(word, merges) for word in words]
+    assert (list(tokens), list(counts)) == (sum(expected, []), list(map(len, expected)))
 
 
 def test_documents_match_the_library(spark, typical_dir, documents, library):
@@ -61,6 +65,11 @@ def test_odd_texts_match_the_library(spark, vocabulary, library):
     assert found == [(key, ids, library.decode(ids, skip_special_tokens=False)) for key, ids in enumerate(wanted)]
 
 
+@pytest.mark.parametrize(("text", "ids"), [(None, []), (" ", []), ("<|endoftext|>", [49_407])])
+def test_a_batch_without_any_ordinary_word(spark, vocabulary, text, ids):
+    assert rows_of(frame(spark, [(1, text)]).select(bpe.encode("text", vocabulary))) == [(ids,)]
+
+
 def test_decoding_skips_null_and_unknown_ids(spark, vocabulary):
     paths = frame(spark, [(1, None), (2, []), (3, [320, None, 99_999, -1, 49_407])], "doc_id bigint, ids array<int>")
     decoded = paths.select("doc_id", bpe.decode("ids", vocabulary))

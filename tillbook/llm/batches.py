@@ -25,7 +25,9 @@ def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
         yield from (slice(start, stop) for start, stop in pairwise(borders))
 
 
-def text_function(start: Callable[[], Converter], result_type: str) -> Callable[[Column | str], Column]:
+def text_function(
+    start: Callable[[], Converter], result_type: str, slice_bytes: int = SLICE_BYTES
+) -> Callable[[Column | str], Column]:
     """A column function from a converter of lists of texts. Each task calls ``start`` once to get its own.
 
     The converter gets a null text as the empty one, and returns one value per text.
@@ -36,7 +38,7 @@ def text_function(start: Callable[[], Converter], result_type: str) -> Callable[
     def convert_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         convert = start()
         for texts in batches:
-            for rows in slices(texts):
+            for rows in slices(texts, slice_bytes):
                 values = convert([text or "" for text in texts[rows].to_pylist()])
                 yield values.cast(arrow_type) if isinstance(values, pa.Array) else pa.array(values, arrow_type)
 

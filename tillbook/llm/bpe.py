@@ -1,21 +1,20 @@
 """Byte-pair encoding and decoding of whole texts, as column functions that need no shuffle.
 
 The merges of a ``tokenizers`` file are compiled once into a ``MergeAutomaton``, whose size depends on the
-vocabulary alone. Tasks split texts into words and run each new word through its tables.
+vocabulary alone. Tasks split texts into words and run the distinct ones through its tables together.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -31,10 +30,10 @@ _PRE_TOKENIZERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
-# Up to here all Unicode versions agree on classes and case, and nothing composes.
-_LAST_LATIN = "ɏ"
-_MEMO_ENTRIES = 400_000
-_MEMO_KEY_CHARS = 48
+# Most runs are one word and some punctuation. On these letters all Unicode versions agree, and none composes.
+_PLAIN_RUN = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]*)(?P<marks>[.,;:!?]*)$"
+_IDS = pa.list_(pa.int32())
+_BYTES_AT_ONCE = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -69,7 +68,7 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
 
     A null, empty or blank text has no ids. The string of a special token inside a text becomes its id.
     """
-    return text_function(lambda: _Encoder(vocabulary).encode_texts, "array<int>")(text)
+    return text_function(lambda: _Encoder(vocabulary).encode_texts, "array<int>", _BYTES_AT_ONCE)(text)
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -94,61 +93,49 @@ def _emit_labels(paths: pa.ListArray, labels: pa.Array) -> pa.Array:
     return pc.binary_join(list_array(labels.take(arcs[known]), np.bincount(rows[known], minlength=len(paths))), " ")
 
 
-class _Memo(dict):
-    """Remembers a function's results for short keys, and starts afresh when it is full."""
-
-    def __init__(self, function: Callable[[str], bytes]):
-        self._function = function
-
-    def __missing__(self, key: str) -> bytes:
-        value = self._function(key)
-        if len(self) >= _MEMO_ENTRIES:
-            self.clear()
-        if len(key) <= _MEMO_KEY_CHARS:
-            self[key] = value
-        return value
-
-
 class _Encoder:
-    """One task's encoder. Ids are handled as packed 32-bit integers, which join faster than lists."""
+    """One task's encoder. Texts are cut into runs at ASCII white space, and runs into words."""
 
     def __init__(self, vocabulary: Vocabulary):
         ids = {label: token for token, label in enumerate(vocabulary.labels)}
-        self._walk = vocabulary.automaton.encode
-        self._inner = [ids[letter] for letter in _byte_letters()]
-        self._final = [ids[letter + vocabulary.word_end] for letter in _byte_letters()]
-        self._specials = {label: pack("i", token) for label, token in vocabulary.specials.items()}
-        longest_first = "|".join(map(regex.escape, sorted(self._specials, key=len, reverse=True)))
-        self._around_specials = regex.compile(f"({longest_first or '(?!)'})").split
-        self._latin_words = regex.compile(_WORD).findall
+        self._automaton, self._specials = vocabulary.automaton, vocabulary.specials
+        self._inner = np.array([ids[letter] for letter in _byte_letters()])
+        self._final = np.array([ids[letter + vocabulary.word_end] for letter in _byte_letters()])
+        longest_first = "|".join(map(re.escape, sorted(self._specials, key=len, reverse=True)))
+        self._around_specials = re.compile(f"({longest_first or '(?!)'})").split
         splitter = Tokenizer.from_str(vocabulary.splitter)
         self._normalize = splitter.normalizer.normalize_str
         self._split = splitter.pre_tokenizer[0].pre_tokenize_str
-        self._ids_of = _Memo(self._encode_run).__getitem__
 
-    def encode_texts(self, texts: list[str]) -> pa.Array:
-        packed = [self._encode_text(text) for text in texts]
-        return list_array(np.frombuffer(b"".join(packed), np.int32), [len(ids) // 4 for ids in packed])
+    def encode_texts(self, texts: list[str]) -> pa.ListArray:
+        return _piece_by_piece(pc.ascii_split_whitespace(pa.array(texts, pa.string())), self._encode_runs)
+
+    def _encode_runs(self, runs: pa.Array) -> pa.ListArray:
+        letters, marks = pc.extract_regex(runs, _PLAIN_RUN).flatten()
+        spaced = pc.binary_join_element_wise(pc.utf8_lower(letters), marks, " ")
+        others = pa.array([" ".join(self._words(run)) for run in runs.filter(spaced.is_null()).to_pylist()], pa.string())
+        words = pc.split_pattern(pc.replace_with_mask(spaced, spaced.is_null(), others), " ")
+        return _piece_by_piece(words, self._encode_words)
+
+    def _words(self, run: str) -> Iterator[str]:
+        for part in self._around_specials(run):
+            yield from [part] if part in self._specials else (word for word, _ in self._split(self._normalize(part)))
 
-    def _encode_text(self, text: str) -> bytes:
-        parts = self._around_specials(text) if any(label in text for label in self._specials) else [text]
-        lines = (line for part in parts for line in part.split("\n"))
-        return b"".join(self._specials.get(line) or b"".join(map(self._ids_of, line.split(" "))) for line in lines)
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        borders = np.concatenate([[0], np.cumsum(pc.binary_length(words).to_numpy())])
+        data = np.frombuffer(pc.binary_join(list_array(words, [len(words)]), "")[0].as_buffer(), np.uint8)
+        symbols, last = self._inner[data], borders[borders > 0] - 1
+        symbols[last] = self._final[data[last]]
+        paths = list_array(*self._automaton.encode(symbols, borders)).cast(_IDS)
+        special = pc.index_in(words, pa.array(list(self._specials), pa.string()))
+        return pc.coalesce(pa.array(zip(self._specials.values()), _IDS).take(special), paths)
 
-    def _encode_run(self, run: str) -> bytes:
-        """Encode what stands between two spaces."""
-        if not run.isascii() and max(run) > _LAST_LATIN:
-            return b"".join(self._encode_word(word) for word, _ in self._split(self._normalize(run)))
-        lower = run.lower()
-        words = [lower] if lower.isalpha() else self._latin_words(lower)
-        return self._encode_word(run) if words == [run] else b"".join(map(self._ids_of, words))
 
-    def _encode_word(self, word: str) -> bytes:
-        data = word.encode()
-        symbols = [self._inner[byte] for byte in data]
-        symbols[-1] = self._final[data[-1]]
-        path = self._walk(symbols)
-        return pack(f"{len(path)}i", *path)
+def _piece_by_piece(pieces: pa.ListArray, encode_pieces: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """For each list of pieces, their ids in a row. Every distinct piece is encoded once."""
+    distinct = pieces.flatten().dictionary_encode()
+    ids = encode_pieces(distinct.dictionary).take(distinct.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
 
 
 def _byte_letters() -> list[str]:
@@ -164,6 +151,7 @@ def _require_word_ends(spec: dict) -> None:
         not model.get("end_of_word_suffix")
         or any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
         or any(token[option] for token in spec["added_tokens"] for option in matching)
+        or not all(re.fullmatch(r"<\S*[A-Za-z]\S*>", token["content"]) for token in spec["added_tokens"])
         or (spec["normalizer"] or {}).get("normalizers") != _NORMALIZERS
         or (spec["pre_tokenizer"] or {}).get("pretokenizers") != _PRE_TOKENIZERS
         or spec["decoder"]

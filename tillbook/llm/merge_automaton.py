@@ -20,6 +20,9 @@ from bisect import bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
+
 Merge = tuple[int, int, int]
 """The ids of the left, the right and the merged token."""
 
@@ -28,46 +31,51 @@ _NONE = -1
 
 @dataclass(frozen=True)
 class MergeAutomaton:
-    """Transition tables, indexed by token id."""
-
-    column: list[int]
-    state_after: list[array]
-    """The state that a token's arcs lead to, as the sorted borders of the ranges of columns that it lacks."""
-    trie: dict[int, int]
-    """From ``node + symbol`` to the next node, over the spellings of all arcs. The root is 0."""
-    token_at: dict[int, int]
+    """Transition tables, indexed by token id. A state bears the id of the token whose arcs lead to it."""
+
+    column: np.ndarray
+    gaps: np.ndarray
+    """The sorted borders of the ranges of ``state * n_tokens + column`` that have no arc."""
+    trie: pd.Index
+    """The steps ``node * n_tokens + symbol`` over the spellings of all arcs. Step i leads to node i + 1."""
+    token_at: np.ndarray
     """The longest token whose spelling ends at or above a node."""
-    shorter: list[int]
+    shorter: np.ndarray
     """The longest token that is a proper prefix of a token."""
-    length: list[int]
+    length: np.ndarray
 
-    def encode(self, symbols: Sequence[int]) -> list[int]:
-        """The labels of the one path that spells ``symbols``, which are ids of base tokens.
+    def encode(self, symbols: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The labels of the paths that spell the words between ``borders``, and how many each word has.
 
-        Longer arcs are tried first. Only one path leads to each position, so no position is entered twice
-        and the time is linear in the word.
+        ``symbols`` are ids of base tokens. All words move in step, each trying its longer arcs first. Only one
+        path leads to each position, so no position is entered twice and the time is linear in the word.
         """
-        column, state_after, shorter, length = self.column, self.state_after, self.shorter, self.length
-        step, token_at = self.trie.get, self.token_at
-        path, state, position, end = [], (), 0, len(symbols)
-        while position < end:
-            node = 0
-            for ahead in range(position, end):
-                child = step(node + symbols[ahead])
-                if child is None:
-                    break
-                node = child
-            token = token_at[node]
-            while token == _NONE or bisect_right(state, column[token]) & 1:
-                if token == _NONE:
-                    token = path.pop()
-                    position -= length[token]
-                    state = state_after[path[-1]] if path else ()
-                token = shorter[token]
-            path.append(token)
-            position += length[token]
-            state = state_after[token]
-        return path
+        arc_into = np.full(len(symbols) + 1, _NONE)
+        filled = np.flatnonzero(np.diff(borders))
+        start, position, end = borders[filled], borders[filled], borders[filled + 1]
+        token = self._longest_arcs(symbols, position, end)
+        while len(position):
+            state, dead_end = np.where(position > start, arc_into[position], _NONE), token == _NONE
+            cell = state * len(self.column) + self.column[token]
+            taken = ~dead_end & (np.searchsorted(self.gaps, cell, side="right") % 2 == 0)
+            arc_into[position[dead_end]], token[dead_end] = _NONE, state[dead_end]
+            position = position + self.length[token] * (taken.astype(int) - dead_end)
+            arc_into[position[taken]] = token[taken]
+            going = np.flatnonzero(position < end)
+            start, position, end, taken = start[going], position[going], end[going], taken[going]
+            token = self.shorter[token[going]]
+            token[taken] = self._longest_arcs(symbols, position[taken], end[taken])
+        ends = np.flatnonzero(arc_into != _NONE)
+        return arc_into[ends], np.diff(np.searchsorted(ends, borders, side="right"))
+
+    def _longest_arcs(self, symbols: np.ndarray, position: np.ndarray, end: np.ndarray) -> np.ndarray:
+        node, word = np.zeros(len(position), int), np.arange(len(position))
+        while len(word):
+            child = self.trie.get_indexer(node[word] * len(self.column) + symbols[position]) + 1
+            node[word] = np.maximum(node[word], child)
+            going = np.flatnonzero((child > 0) & (position + 1 < end))
+            word, position, end = word[going], position[going] + 1, end[going]
+        return self.token_at[node]
 
 
 def compile_merges(n_tokens: int, merges: Sequence[Merge]) -> MergeAutomaton:
@@ -87,14 +95,15 @@ def compile_merges(n_tokens: int, merges: Sequence[Merge]) -> MergeAutomaton:
         state_after[left] = state[:place] + array("i", gap) + state[place:]
 
     trie, token_at = {}, {0: _NONE}
-    shorter, length = [_NONE] * n_tokens, [0] * n_tokens
+    shorter, length = np.full(n_tokens, _NONE), np.zeros(n_tokens, int)
     for token in sorted(spelling, key=lambda token: len(spelling[token])):
         node = 0
         for symbol in spelling[token]:
-            parent, node = node, trie.setdefault(node + symbol, len(token_at) * n_tokens)
+            parent, node = node, trie.setdefault(node * n_tokens + symbol, len(token_at))
             token_at.setdefault(node, token_at[parent])
         shorter[token], length[token], token_at[node] = token_at[node], len(spelling[token]), token
-    return MergeAutomaton(column, state_after, trie, token_at, shorter, length)
+    borders = np.array([state * n_tokens + border for state, row in enumerate(state_after) for border in row], int)
+    return MergeAutomaton(np.array(column), borders, pd.Index(trie), np.array([*token_at.values()]), shorter, length)
 
 
 def _require_order(known: set[int], merges: Sequence[Merge]) -> None:
