@@ -56,7 +56,10 @@ def test_documents_match_the_library(spark, typical_dir, documents, library):
 
 def test_odd_texts_match_the_library(spark, vocabulary, library):
     rng = random.Random(3)
-    signs = [*map(chr, range(0x400)), *["'s", "'LL", " ", "\n", "<|endoftext|>", "ΟΣ", "😀", "e\u0301", "漢", "\u2003"] * 40]
+    signs = [
+        *map(chr, range(0x400)),
+        *["'s", "'LL", " ", "\n", "<|endoftext|>", "ΟΣ", "😀", "e\u0301", "漢", "\u2003"] * 40,
+    ]
     texts = [None, "", " \t\n", "a" * 100_001, "!?" * 5000, prose(rng, 100_000), "<|ENDOFTEXT|>", "same", "same"]
     texts += ["".join(rng.choices(signs, k=12)) for _ in range(5000)]
     encoded = frame(spark, enumerate(texts)).select("doc_id", bpe.encode("text", vocabulary).alias("ids"))

@@ -56,9 +56,14 @@ def test_recall_at_the_most_edits_allowed_and_no_false_alarm(spark):
         f"{prose(rng, 4)} {with_typing_errors(items[item], int(share * len(items[item])), rng)} {prose(rng, 4)}"
         for item, share in quotes
     ]
-    distances = {(key, item): distance_by_full_table(items[item], plain(texts[key])) for key, (item, _) in enumerate(quotes)}
+    distances = {
+        (key, item): distance_by_full_table(items[item], plain(texts[key]))
+        for key, (item, _) in enumerate(quotes)
+    }
     true = {pair for pair, distance in distances.items() if distance <= 0.15 * len(items[pair[1]])}
-    leaks = find_leaks(frame(spark, enumerate(texts)), frame(spark, enumerate(items), ITEMS), Matching(block_chars=3000))
+    leaks = find_leaks(
+        frame(spark, enumerate(texts)), frame(spark, enumerate(items), ITEMS), Matching(block_chars=3000)
+    )
     found = {(key, item): edits for key, item, edits in leaks.collect()}
     assert found.keys() <= true and len(found) >= 0.9 * len(true) > 180
     assert all(edits == distances[pair] for pair, edits in found.items())

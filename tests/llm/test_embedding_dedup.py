@@ -45,7 +45,11 @@ def test_recall_of_pairs_near_the_threshold_with_an_index_from_a_sample(spark):
 def test_crowds_and_copies_are_counted_exactly_across_tiles(spark, like_a_cluster):
     rng = np.random.default_rng(6)
     centre = rng.normal(size=(1, 32))
-    parts = [around(rng, centre, 500, 0.03), around(rng, centre, 150, 0.3), around(rng, rng.normal(size=(200, 32)), 3, 0)]
+    parts = [
+        around(rng, centre, 500, 0.03),
+        around(rng, centre, 150, 0.3),
+        around(rng, rng.normal(size=(200, 32)), 3, 0),
+    ]
     vectors = rng.permutation(np.vstack(parts)).astype(np.float32)
     labels = rng.integers(2, size=len(vectors))
     assert grouped(spark, vectors, labels, block_rows=64, recall=1.0) == groups_from_all_pairs(vectors, labels)
@@ -66,7 +70,13 @@ def test_a_crowd_probes_nothing_and_codes_prune_most_strangers_but_no_link():
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(1, [1.0, 0.0], 1), (2, [3e38, 1e30], 1), (2, [3e38, 1e30], 1), (3, [1.0, 0.0], 2), (4, [1.0, 0.0], None)]
-    rows += [(5, [1.0, 0.0], None), (6, [1.0] * 999, 1), (7, [2.0] * 999, 1), (8, [-1.0, 0.0], 1), (None, [1.0, 0.0], 1)]
+    rows += [
+        (5, [1.0, 0.0], None),
+        (6, [1.0] * 999, 1),
+        (7, [2.0] * 999, 1),
+        (8, [-1.0, 0.0], 1),
+        (None, [1.0, 0.0], 1),
+    ]
     rows += [(key, vector, 1) for key, vector in enumerate(unusable * 2, 9)]
     linked = {1: (2, 1), 2: (2, 1), 6: (1, 6), 7: (1, 6)}
     found = rows_of(duplicate_groups(frame(spark, rows, SCHEMA)))

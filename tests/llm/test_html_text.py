@@ -14,7 +14,9 @@ STORY = "The ferry left the harbour at dawn and reached the island before the ra
 def test_pages_give_the_blocks_of_their_article(spark, typical_dir):
     def expected(page):
         blocks = re.split("<p>|</h1>", re.search("(?s)<article>(.*)</article>", page.html)[1])
-        text = "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        text = "\n".join(
+            filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks))
+        )
         return page.page_id, page.url, text, len(text)
 
     pages = read_table(spark, typical_dir, "pages").collect()
@@ -33,7 +35,8 @@ def test_furniture_goes_even_inside_the_article():
     page = f"""<body class="has-sidebar"><header><h1>Site</h1></header><div id="cookieNotice">{STORY}</div>
         <main><article><header><h1>Title</h1></header><p>One.</p><div class="ad-slot"><div>{STORY}</div></div>
         <script>if (a < b) document.write("</p><p>text")</script><style>p {{}}</style><!-- <p>old</p> -->
-        <form><p>Sign up<input></form><p hidden>Secret</p><p>Two.</p><aside>{STORY}</aside><footer>Tags</footer></article>
+        <form><p>Sign up<input></form><p hidden>Secret</p><p>Two.</p><aside>{STORY}</aside>
+        <footer>Tags</footer></article>
         <section class="comments"><article><p>{STORY}</p></article></section></main><footer>{STORY}</footer>"""
     assert extract(page) == "Title\nOne.\nTwo."
 

@@ -21,7 +21,10 @@ from tillbook.llm.segments import ListLengths, Similarity
 def groups_from_all_pairs(texts, similarity=Similarity()):
     def shingles(text):
         found = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
-        return {tuple(found[at : at + similarity.words]) for at in range(max(len(found) - similarity.words + 1, bool(found)))}
+        return {
+            tuple(found[at : at + similarity.words])
+            for at in range(max(len(found) - similarity.words + 1, bool(found)))
+        }
 
     def linked(a, b):
         common, (over, under) = len(a & b), similarity.threshold.as_integer_ratio()
@@ -46,8 +49,13 @@ def variants(rng, length, count, most_edits):
 def test_any_allocation_finds_a_partner_at_the_threshold(common, seed, threshold, one_segment):
     rng, similarity = np.random.default_rng(seed), Similarity(threshold=threshold)
     union = int(common / similarity.threshold)
-    tokens, cut = rng.integers(2**40 if one_segment else 2**64, size=union, dtype=np.uint64), rng.integers(common, union + 1)
-    pair = [list(similarity.partitions(np.sort(own))) for own in (tokens[:cut], np.append(tokens[:common], tokens[cut:]))]
+    tokens, cut = rng.integers(
+        2**40 if one_segment else 2**64, size=union, dtype=np.uint64
+    ), rng.integers(common, union + 1)
+    pair = [
+        list(similarity.partitions(np.sort(own)))
+        for own in (tokens[:cut], np.append(tokens[:common], tokens[cut:]))
+    ]
     indexed = [{key for part in parts for key in part.entries()[0].tolist()} for parts in pair]
     counts = Counter([*indexed[0], *indexed[1]])
     lists = ListLengths(np.array(list(counts)), np.array(list(counts.values())) + rng.integers(3, size=len(counts)))
@@ -86,7 +94,9 @@ def test_screening_costs_nothing_for_buckets_without_signatures(spark, monkeypat
     monkeypatch.setattr(segment_screen, "_TEXT_BYTES_PER_BUCKET", 1e-6)
     rng = random.Random(5)
     shared = prose(rng, 80)
-    docs = frame(spark, [(1, shared), (2, f"{shared} more"), (3, prose(rng, 80)), (4, " ")]).repartitionByRange(4, "doc_id")
+    docs = frame(
+        spark, [(1, shared), (2, f"{shared} more"), (3, prose(rng, 80)), (4, " ")]
+    ).repartitionByRange(4, "doc_id")
     texts = docs.select("doc_id", F.unhex(F.md5("text")), F.col("text").cast("binary")).toDF("id", "digest", "text")
     screened = segment_screen.screen(materialize(texts), Similarity()).select("id", "unsettled")
     assert rows_of(screened) == [(1, True), (2, True), (3, False), (4, False)]

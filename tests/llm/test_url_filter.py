@@ -12,7 +12,9 @@ def judge_by_trying_every_rule(url, rules):
     parts = re.search(r"://([^/?#]*)([^?#]*)", url or "")
     host, path = (parts[1].encode().lower().decode(), parts[2]) if parts else ("", "")
     fitting = [
-        (len(h + p), len(h), verdict, h + p) for h, p, verdict in rules if f".{host}".endswith(f".{h}") and path.startswith(p)
+        (
+            len(h + p), len(h), verdict, h + p
+        ) for h, p, verdict in rules if f".{host}".endswith(f".{h}") and path.startswith(p)
     ]
     *_, verdict, rule = max(fitting, default=("allow", None))
     return host, path, rule, verdict
@@ -35,7 +37,10 @@ def test_worked_cases(spark):
     ]
     keyed = [*enumerate(cases), (None, cases[0])]
     pages = frame(spark, [(key, case[0]) for key, case in keyed] * 2, PAGES)
-    rules = [(rule["host"], rule["path"], rule["verdict"]) for rule in URL_RULES] + [(None, "/", "block"), ("org", "/", None)]
+    rules = [
+        (rule["host"], rule["path"], rule["verdict"])
+        for rule in URL_RULES
+    ] + [(None, "/", "block"), ("org", "/", None)]
     assert rows_of(judge_urls(pages, frame(spark, rules, RULES))) == in_order((key, *case[1:]) for key, case in keyed)
 
 

@@ -23,7 +23,11 @@ from tillbook.llm.batches import list_array, slices, text_function
 from tillbook.llm.merge_automaton import MergeAutomaton, compile_merges
 
 # How a vocabulary with word ends prepares text: lower case, and words that never hold white space.
-_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 _WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _PRE_TOKENIZERS = [
     {"type": "Split", "pattern": {"Regex": _WORD}, "behavior": "Removed", "invert": True},
@@ -113,7 +117,9 @@ class _Encoder:
     def _encode_runs(self, runs: pa.Array) -> pa.ListArray:
         letters, marks = pc.extract_regex(runs, _PLAIN_RUN).flatten()
         spaced = pc.binary_join_element_wise(pc.utf8_lower(letters), marks, " ")
-        others = pa.array([" ".join(self._words(run)) for run in runs.filter(spaced.is_null()).to_pylist()], pa.string())
+        others = pa.array(
+            [" ".join(self._words(run)) for run in runs.filter(spaced.is_null()).to_pylist()], pa.string()
+        )
         words = pc.split_pattern(pc.replace_with_mask(spaced, spaced.is_null(), others), " ")
         return _piece_by_piece(words, self._encode_words)
 

@@ -55,10 +55,14 @@ def duplicate_groups(
     row is a vector of its own, and rows that share a key share a component. Other columns are ignored, and an
     empty table gives an empty one.
     """
-    rows = embeddings.select(F.col(key).cast("long").alias("id"), F.col(label).alias("label"), F.col(vector).alias("vector"))
+    rows = embeddings.select(
+        F.col(key).cast("long").alias("id"), F.col(label).alias("label"), F.col(vector).alias("vector")
+    )
     usable = F.col("id").isNotNull() & F.col("label").isNotNull() & _has_direction(F.col("vector"))
     with scratch_tables(rows.sparkSession) as store:
-        distinct = rows.where(usable).groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+        distinct = rows.where(usable).groupBy("label", "vector").agg(
+            F.min("id").alias("id"), F.count("*").alias("copies")
+        )
         distinct = store(distinct.withColumns({"node": F.monotonically_increasing_id(), "width": F.size("vector")}))
         found = store(_find_links(distinct, search, store))
         counts = found.groupBy("node").agg(F.sum("links").alias("links"))

@@ -124,7 +124,9 @@ def _meetings(probes: DataFrame) -> DataFrame:
     connected = (F.col("low") == F.col("high")) & (F.col("low") < 0)
     pairs = found.groupBy(*ends).agg(mutual.alias("mutual")).where(F.col("mutual") & ~connected)
     both_ways = F.array_distinct(F.array(F.array("low", "high"), F.array("high", "low")))
-    return pairs.select(F.explode(both_ways).alias("ends")).select(F.col("ends")[0], F.col("ends")[1]).toDF("family", "other")
+    return pairs.select(
+        F.explode(both_ways).alias("ends")
+    ).select(F.col("ends")[0], F.col("ends")[1]).toDF("family", "other")
 
 
 def _verify(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:

@@ -117,7 +117,9 @@ def _candidates(text: Column) -> Column:
             possible &= any_of(text.contains(needed) for needed in kind.needs_any)
         matches = F.when(possible, F.regexp_extract_all(text, F.lit(kind.pattern), 0))
         gaps = F.split(text, kind.pattern)
-        return _let(matches, lambda found: F.when(F.size(found) > 0, _let(gaps, lambda cut: _locate(number, found, cut))))
+        return _let(
+            matches, lambda found: F.when(F.size(found) > 0, _let(gaps, lambda cut: _locate(number, found, cut)))
+        )
 
     by_kind = _let(text.rlike("[0-9]"), lambda digit: F.array(*(of_kind(n, digit) for n in range(len(KINDS)))))
     return F.flatten(F.array_compact(by_kind))
@@ -166,7 +168,9 @@ def _outermost(spans: Column, also: Callable[[Column], Column]) -> Column:
             return also(span) | (span["end"] > F.coalesce(reach, F.lit(0)))
 
         reaches = _running(ordered["end"], F.greatest)
-        return _let(reaches, lambda reach: F.filter(ordered, lambda span, index: is_kept(span, F.get(reach, index - 1))))
+        return _let(
+            reaches, lambda reach: F.filter(ordered, lambda span, index: is_kept(span, F.get(reach, index - 1)))
+        )
 
     keyed = F.transform(spans, lambda span: F.struct(span["start"], -span["end"], span.alias("span")))
     return _let(F.sort_array(keyed)["span"], keep)

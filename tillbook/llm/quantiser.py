@@ -40,7 +40,9 @@ class Quantiser:
         codebooks = [_k_means(part[: 32 * _CODES], _CODES, random) for part in _subspaces(residuals)]
 
         trials = rest[random.integers(len(rest), size=_TRIALS)]
-        scores, theirs = _scores(trials, ordinary), _scores(_neighbours(trials, threshold, random), ordinary).argmax(axis=1)
+        scores, theirs = _scores(trials, ordinary), _scores(
+            _neighbours(trials, threshold, random), ordinary
+        ).argmax(axis=1)
         ranks = (scores >= scores[np.arange(_TRIALS), theirs, None]).sum(axis=1)
         n_probes = int(np.quantile(ranks, recall, method="higher"))
         return cls(threshold, np.vstack([ordinary, *crowds]), len(ordinary), n_probes, codebooks)

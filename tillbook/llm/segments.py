@@ -63,7 +63,7 @@ class Similarity:
             yield Partition(shingles, starts, units, np.uint64(xxh3_64_intdigest(bytes([band]))))
 
     def linked(self, texts: list[bytes], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The matrix of which of the texts ``left`` link with which of ``right``, from the words and not their hashes."""
+        """The matrix of which of the texts ``left`` link with which of ``right``, by words and not hashes."""
         text, shingle = self._numbered_shingles(texts)
         sizes = np.bincount(text, minlength=len(texts))
         shared = np.bincount(shingle)[shingle] > 1

@@ -45,7 +45,9 @@ def judge_urls(
     )
 
     rule = F.concat("host", "path")
-    precedence = F.struct(F.length(rule).alias("length"), F.length("host").alias("depth"), "verdict", rule.alias("rule"))
+    precedence = F.struct(
+        F.length(rule).alias("length"), F.length("host").alias("depth"), "verdict", rule.alias("rule")
+    )
     ruled_paths = rules.select(_path_key(F.col("host")).alias("prefix"), precedence.alias("value"))
     # No host holds a slash, so a URL under no ruled host falls into no interval.
     paths = under_hosts.withColumn("point", _path_key(F.coalesce("ruled", F.lit("/")))).drop("ruled")
