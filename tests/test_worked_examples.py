@@ -40,7 +40,11 @@ FAULTS = {
     "check_primary_key": [("staged_customers", 7, 3, 1, 2), ("staged_customers", None, 1, 4, 1)],
     "check_unique": [("a@example.com", 3, 1, 1, 3)],
     "check_max_length": [("staged_customers", 4, "city", 51, 50), ("staged_products", 3, "product_name", 151, 150)],
-    "check_value_rules": [("positive_price", 1, "0.004"), ("positive_quantity", 1, " -2 "), ("status_domain", 1, "Shipped")],
+    "check_value_rules": [
+        ("positive_price", 1, "0.004"),
+        ("positive_quantity", 1, " -2 "),
+        ("status_domain", 1, "Shipped"),
+    ],
 }
 
 # All orders of the mini shop are of one month, so each of these cells stands once with it and once summed over months.
@@ -117,7 +121,11 @@ HAMMER_SALES = {
     "shop_order_items": [(1, 1, 1, 1), (2, 2, 1, 2), (3, 3, 1, 4), (4, 4, 1, 1)],
     "product_changes": [
         (key, op, at(hour), at(hour), 1, "Hammer", "Tools", Decimal(price))
-        for key, op, hour, price in [(1, "update", 27 * 24, 8), (2, "update", 28 * 24 + 1, 9), (3, "delete", 999, 1)] * 2
+        for key, op, hour, price in [
+            (1, "update", 27 * 24, 8),
+            (2, "update", 28 * 24 + 1, 9),
+            (3, "delete", 999, 1),
+        ] * 2
     ],
 }
 HAMMER_REPORTS = {

@@ -97,4 +97,6 @@ def pagerank(cliques: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
 def _clique_totals(cliques: DataFrame, valued: DataFrame) -> DataFrame:
     """Each node's number of ``cliques``, and the ``total`` of their members' values, its own among them."""
     sums = splittable(valued.groupBy("clique").agg(F.sum("value").alias("whole")))
-    return cliques.join(sums, "clique").groupBy("node").agg(F.count("*").alias("cliques"), F.sum("whole").alias("total"))
+    return cliques.join(sums, "clique").groupBy("node").agg(
+        F.count("*").alias("cliques"), F.sum("whole").alias("total")
+    )

@@ -103,7 +103,9 @@ def _apply_pending(table: Table, warehouse: Warehouse) -> None:
     pending = warehouse.read(_pending_table(table))
 
     def append_loaded() -> None:
-        warehouse.append(table.name, loaded_rows(pending, table).join(warehouse.read(table.name), table.key, "left_anti"))
+        warehouse.append(
+            table.name, loaded_rows(pending, table).join(warehouse.read(table.name), table.key, "left_anti")
+        )
 
     def revise_rejects() -> None:
         others = warehouse.read(rejects_table(table)).join(pending, "row_id", "left_anti")
@@ -145,7 +147,9 @@ def load_into_filled_tables(
         offered = warehouse.read(offers_table(table)).groupBy(F.col(table.key).alias("id"), "row_id").agg(*last)
         stored = warehouse.read(table.name).select(F.col(table.key).alias("id"))
         original = stored.join(offered.where(F.col("outcome") == LOADED), "id", "left_anti")
-        return _with_stored_values(offered.union(original.select("id", *map(F.lit, [None, 0, LOADED]))), table, warehouse)
+        return _with_stored_values(
+            offered.union(original.select("id", *map(F.lit, [None, 0, LOADED]))), table, warehouse
+        )
 
     return union_labelled("table_name", {name: report(table) for name, table in TABLES.items()})
 

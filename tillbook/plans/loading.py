@@ -109,7 +109,9 @@ def screen(
     and the others are ``duplicate_id`` or ``duplicate_<value>``.
     """
     rows = store(inspect_rows(numbered, table, parents))
-    repeats = repeated_rows(rows.where(F.col("reason").isNull()), {table.key: "id", **table.unique_nouns}, stored, store)
+    repeats = repeated_rows(
+        rows.where(F.col("reason").isNull()), {table.key: "id", **table.unique_nouns}, stored, store
+    )
     outcome = F.coalesce("reason", "repeat", F.lit(LOADED))
     return rows.join(repeats, "row_id", "left").withColumn("outcome", outcome).drop("reason", "repeat")
 
