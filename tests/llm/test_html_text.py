@@ -1,6 +1,7 @@
 import html
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpora import frame, rows_of
@@ -31,6 +32,17 @@ def test_the_distribution_alone_finds_the_article_of_a_page_without_telling_mark
     assert extract(page).split("\n") == ["Ferry", STORY, "Yes.", "No.", "Why?", "So.", STORY, "The end."]
 
 
+def test_nearly_all_pages_give_the_same_text_when_every_container_is_a_bare_div(typical_dir):
+    pages = pq.read_table(f"{typical_dir}/pages.parquet")["html"].to_pylist()
+    bare = [re.sub(r"<(/?)(?:article|nav|footer|div)\b[^>]*>", r"<\1div>", page) for page in pages]
+    assert sum(extract(page) == extract(other) for page, other in zip(pages, bare)) >= 0.95 * len(pages)
+
+
+def test_short_neighbours_go_but_short_blocks_between_two_surges_stay():
+    blocks = ["Buy tickets now", STORY, "Yes.", STORY, "All rights reserved"]
+    assert extract("".join(f"<div>{block}</div>" for block in blocks)).split("\n") == blocks[1:-1]
+
+
 def test_furniture_goes_even_inside_the_article():
     page = f"""<body class="has-sidebar"><header><h1>Site</h1></header><div id="cookieNotice">{STORY}</div>
         <main><article><header><h1>Title</h1></header><p>One.</p><div class="ad-slot"><div>{STORY}</div></div>

@@ -102,19 +102,26 @@ def extract(page: str, settings: LineBlocks = LineBlocks()) -> str:
         len(text) if in_article or link_chars <= settings.link_share * len(text) else 0
         for text, link_chars, in_article in lines
     ]
-    stretches = _surge_to_dive(lengths, settings)
-    return "\n".join(line.text for stretch in stretches for line in lines[stretch] if line.text)
+    fullest = max(_window_sums(lengths, settings.window), default=0)
+    surge = min(settings.surge_chars, settings.surge_share * fullest)
+    kept = []
+    for stretch in _surge_to_dive(lengths, settings.window, surge):
+        # A narrower window also dives between the article and a short neighbour, such as an advert.
+        cores = _surge_to_dive(lengths[stretch], max(settings.window - 1, 1), surge) or [slice(None)]
+        kept += lines[stretch][cores[0].start : cores[-1].stop]
+    return "\n".join(line.text for line in kept if line.text)
+
+
+def _window_sums(lengths: list[int], width: int) -> list[int]:
+    """The text in each window of lines. Window i ends with line i."""
+    totals = list(accumulate([0] * width + lengths + [0] * (width - 1)))
+    return [high - low for low, high in zip(totals, totals[width:])]
 
 
-def _surge_to_dive(lengths: list[int], settings: LineBlocks) -> list[slice]:
+def _surge_to_dive(lengths: list[int], width: int, surge: float) -> list[slice]:
     """The lines from the foot of each surge to the following dive."""
-    width = settings.window
-    totals = list(accumulate([0] * width + lengths + [0] * (width - 1)))
-    # Window i ends with line i.
-    windows = [high - low for low, high in zip(totals, totals[width:])]
-    surge = min(settings.surge_chars, settings.surge_share * max(windows, default=0))
     stretches, start = [], 0
-    for has_text, run in groupby(windows, key=bool):
+    for has_text, run in groupby(_window_sums(lengths, width), key=bool):
         sums = list(run)
         if has_text and max(sums) >= surge:
             stretches.append(slice(start, start + len(sums) - width + 1))
