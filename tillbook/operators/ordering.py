@@ -88,17 +88,23 @@ class Ordered:
     def annotate(self, group: Sequence[str] = (), **measures: Measure) -> DataFrame:
         """Add a column for each measure, taken within ``group`` or else over all rows."""
         # A piece is the part of one group that lies in one slice.
-        piece = F.struct(F.struct(F.lit(True), *group).alias("group"), _slice().alias("slice"))
-        rows = self.rows.withColumn("_piece", piece)
-        within_piece = Window.partitionBy("_piece").orderBy(PLACE)
-        across_pieces = Window.partitionBy("_piece.group").orderBy("_piece.slice")
+        piece = {"_slice": _slice(), "_group": F.struct(F.lit(True), *group)}
+        rows = self.rows.withColumns(piece)
+        within_piece = Window.partitionBy(*piece).orderBy(PLACE)
+        across_pieces = Window.partitionBy("_group").orderBy("_slice")
         summaries, carries, results = [], [], {}
         for name, measure in measures.items():
             summaries.append(measure.slice_summary.alias(name))
             carries.append(measure.from_other_slices(F.col(name), across_pieces).alias(name))
             results[name] = measure.combine(measure.within_slice(within_piece), F.col("_carried")[name])
-        carried = rows.groupBy("_piece").agg(*summaries).select("_piece", F.struct(*carries).alias("_carried"))
-        return rows.join(carried, "_piece").withColumns(results).drop("_piece", "_carried")
+        heads = rows.groupBy(*piece).agg(*summaries).select(*piece, F.struct(*carries).alias("_carried"))
+        # Each slice gets a task of its own. Hashing would give some tasks five slices and a third of them none.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        headed = rows.unionByName(heads, allowMissingColumns=True).repartitionById(tasks, F.col("_slice"))
+        # A head has no place, so it sorts before the rows of its piece.
+        carried = F.first("_carried").over(within_piece.rowsBetween(Window.unboundedPreceding, 0))
+        rows = headed.withColumn("_carried", carried).where(F.col(PLACE).isNotNull())
+        return rows.withColumns(results).drop(*piece, "_carried")
 
 
 def _slice() -> Column:
