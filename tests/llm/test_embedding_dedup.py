@@ -4,7 +4,7 @@ import numpy as np
 
 from tests.llm.corpora import components, frame, rows_of
 from tillbook.llm.embedding_dedup import Search, duplicate_groups
-from tillbook.llm.quantiser import Quantiser, unit
+from tillbook.llm.quantiser import NO_LIST, Grid, Quantiser, unit
 from tillbook.llm.queries import deduplicate_embeddings
 from tillbook.llm.tables import read_table
 
@@ -61,12 +61,42 @@ def test_a_crowd_probes_nothing_and_codes_prune_most_strangers_but_no_link():
     vectors = unit(np.vstack([crowd, others])).astype(np.float32)
     index = Quantiser.fit(rng.permutation(vectors), n_lists=8, threshold=0.93, recall=0.99, seed=0)
     home, probes = index.route(vectors)
-    assert set(home[:1000]) == {index.n_ordinary} and not probes[:1000].any()
+    assert set(home[:1000]) == {index.n_ordinary} and (probes[:1000] == NO_LIST).all()
     members = vectors[home == 0]
     shortlist = index.shortlist(vectors, 0, *index.encode(members, home[home == 0]))
     assert shortlist[members @ vectors.T >= 0.93].all() and shortlist.mean() < 0.01
 
 
+def test_the_nearest_lists_of_a_grid_are_those_of_a_full_search():
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(400, 10))
+    grid = Grid.fit(vectors, 400, rng)
+    distances = np.linalg.norm(vectors[:, None] - grid.centroids(np.arange(400)), axis=2)
+    assert np.allclose(np.take_along_axis(distances, grid.nearest(vectors, 30), 1), np.sort(distances)[:, :30])
+
+
+def test_more_lists_than_sampled_vectors_cut_the_comparisons_and_keep_the_recall():
+    rng = np.random.default_rng(9)
+    vectors = unit(around(rng, rng.normal(size=(3000, 63)), 2, spread=0.26))
+    linked = (vectors[::2] * vectors[1::2]).sum(axis=1) >= 0.93
+    comparisons = []
+    for n_lists in (100, 10_000):
+        index = Quantiser.fit(vectors[:4000:2], n_lists, threshold=0.93, recall=0.99, seed=0)
+        home, probes = index.route(index.project(vectors))
+        met = (probes[::2] == home[1::2, None]).any(axis=1) | (probes[1::2] == home[::2, None]).any(axis=1)
+        assert index.n_ordinary == n_lists and met[linked].mean() >= 0.97
+        comparisons.append(np.bincount(home, minlength=n_lists)[probes[probes != NO_LIST]].sum())
+    assert comparisons[1] < comparisons[0] / 5
+
+
+def test_vectors_of_one_component(spark):
+    assert grouped(spark, np.array([[1.0], [-2.0], [3.0]]), np.zeros(3, int)) == [
+        (0, 1, 0, True),
+        (1, 0, 1, True),
+        (2, 1, 0, False),
+    ]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(1, [1.0, 0.0], 1), (2, [3e38, 1e30], 1), (2, [3e38, 1e30], 1), (3, [1.0, 0.0], 2), (4, [1.0, 0.0], None)]

@@ -18,12 +18,11 @@ from pyspark.sql import functions as F
 from tillbook.checkpoints import Store, materialize_columnar, scratch_tables
 from tillbook.functions.measures import or_zero
 from tillbook.llm.batches import list_array
-from tillbook.llm.quantiser import Quantiser, unit
+from tillbook.llm.quantiser import NO_LIST, Quantiser, unit
 from tillbook.llm.tiles import in_tiles, spanning_links, with_component
 from tillbook.operators.joins import splittable
 
 _ROWS_AT_ONCE = 1024
-_SAMPLE_ROWS_PER_LIST = 16
 _CELL = ["label", "width", "list"]
 
 
@@ -35,8 +34,9 @@ class Search:
     recall: float = 0.99
     """For pairs right at the threshold. Closer ones are found more surely."""
     sample_rows: int = 16_384
-    """The index is fitted on at most this many vectors, with at most one list for 16. All rows are indexed."""
+    """The index is fitted on at most this many vectors, which allow (n / 16)² lists. All rows are indexed."""
     block_rows: int = 1024
+    """The vectors on each side of a tile. A large table gets so many lists that each holds about one block."""
     seed: int = 0
 
 
@@ -55,14 +55,11 @@ def duplicate_groups(
     row is a vector of its own, and rows that share a key share a component. Other columns are ignored, and an
     empty table gives an empty one.
     """
-    rows = embeddings.select(
-        F.col(key).cast("long").alias("id"), F.col(label).alias("label"), F.col(vector).alias("vector")
-    )
+    rows = embeddings.select(F.col(key).cast("long"), label, vector).toDF("id", "label", "vector")
     usable = F.col("id").isNotNull() & F.col("label").isNotNull() & _has_direction(F.col("vector"))
     with scratch_tables(rows.sparkSession) as store:
-        distinct = rows.where(usable).groupBy("label", "vector").agg(
-            F.min("id").alias("id"), F.count("*").alias("copies")
-        )
+        equal = rows.where(usable).groupBy("label", "vector")
+        distinct = equal.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
         distinct = store(distinct.withColumns({"node": F.monotonically_increasing_id(), "width": F.size("vector")}))
         found = store(_find_links(distinct, search, store))
         counts = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -89,7 +86,7 @@ def _find_links(distinct: DataFrame, search: Search, store: Store) -> DataFrame:
         return distinct.select("node", "id", F.lit(0).alias("links"), F.col("id").alias("root"))
     sample = distinct.where(F.col("width") == largest["width"]).orderBy(F.xxhash64("id", "vector"))
     sample = _units(sample.select("vector").limit(search.sample_rows).toArrow()["vector"])
-    n_lists = max(1, min(math.isqrt(largest["count"]), len(sample) // _SAMPLE_ROWS_PER_LIST))
+    n_lists = max(math.isqrt(largest["count"]), largest["count"] // search.block_rows)
     index = Quantiser.fit(sample, n_lists, search.threshold, search.recall, search.seed)
     coded = store(_code(distinct, index))
     return _search_lists(coded, index, search.block_rows).unionByName(_link_dense_lists(coded, index))
@@ -108,7 +105,7 @@ def _code(distinct: DataFrame, index: Quantiser) -> DataFrame:
                     codes, errors = index.encode(vectors, home)
                     added = {
                         "list": home,
-                        "probes": list_array(probes.nonzero()[1], probes.sum(axis=1)),
+                        "probes": list_array(probes[probes != NO_LIST], (probes != NO_LIST).sum(axis=1)),
                         "codes": [row.tobytes() for row in codes],
                         "error": errors,
                     }

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 
+NO_LIST = -1
+
+_SAMPLE_ROWS_PER_CENTROID = 16
 _SUBSPACE_WIDTH = 4
 _CODES = 256
 _LLOYD_STEPS = 6
@@ -16,59 +20,107 @@ _DENSE_FROM = 8
 _SLACK = 1e-4
 
 
+@dataclass(frozen=True)
+class Grid:
+    """Coarse lists as an inverted multi-index (Babenko and Lempitsky, 2012), for vectors of even length.
+
+    A list is a centroid of the front halves together with one of the back halves. So k centroids make k² lists,
+    and a small sample is enough to keep the lists of a very large table short.
+    """
+
+    front: np.ndarray
+    back: np.ndarray
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, n_lists: int, random: np.random.Generator) -> Grid:
+        count = max(1, min(math.ceil(math.sqrt(n_lists)), len(sample) // _SAMPLE_ROWS_PER_CENTROID))
+        return cls(*(_k_means(half, count, random) for half in np.hsplit(sample, 2)))
+
+    def __len__(self) -> int:
+        return len(self.front) * len(self.back)
+
+    def centroids(self, lists: np.ndarray) -> np.ndarray:
+        rows, columns = np.divmod(lists, len(self.back))
+        return np.hstack([self.front[rows], self.back[columns]])
+
+    def nearest(self, vectors: np.ndarray, count: int) -> np.ndarray:
+        """Each vector's ``count`` nearest lists, its own first."""
+        front, back = self._half_scores(vectors)
+        # The i-th nearest front with the j-th nearest back is at best the (i * j)-th nearest list.
+        places = np.arange(1, min(count, len(self.front)) + 1)
+        front_places, back_places = (np.outer(places, places) <= count).nonzero()
+        rows, columns = np.argsort(-front)[:, front_places], np.argsort(-back)[:, back_places]
+        scores = np.take_along_axis(front, rows, 1) + np.take_along_axis(back, columns, 1)
+        return np.take_along_axis(rows * len(self.back) + columns, np.argsort(-scores, kind="stable")[:, :count], 1)
+
+    def probes_needed(self, vectors: np.ndarray, partners: np.ndarray) -> list[int]:
+        """How many of its nearest lists each vector has to probe to meet its partner."""
+        rows, columns = np.divmod(self.nearest(partners, 1)[:, 0], len(self.back))
+        return [
+            np.count_nonzero(np.add.outer(front, back) >= front[row] + back[column])
+            for front, back, row, column in zip(*self._half_scores(vectors), rows, columns)
+        ]
+
+    def _half_scores(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        front, back = np.hsplit(vectors, 2)
+        return _scores(front, self.front), _scores(back, self.back)
+
+
 @dataclass(frozen=True)
 class Quantiser:
-    """Coarse centroids, a codebook per subspace, and how many lists a vector has to probe.
+    """Coarse lists, a codebook per subspace, and how many lists a vector has to probe.
 
-    The lists from ``n_ordinary`` on are dense: each holds the vectors within half the threshold's angle of a
-    crowd of near copies in the sample. Any two of them link, by the triangle inequality.
+    The lists from ``n_ordinary`` on are dense: each holds the vectors within half the threshold's angle of one of
+    the ``crowds`` of near copies in the sample. Any two of them link, by the triangle inequality.
     """
 
     threshold: float
-    centroids: np.ndarray
-    n_ordinary: int
+    grid: Grid
+    crowds: np.ndarray
     n_probes: int
     codebooks: list[np.ndarray]
 
     @classmethod
     def fit(cls, sample: np.ndarray, n_lists: int, threshold: float, recall: float, seed: int) -> Quantiser:
         """Learn from unit vectors. Probes suffice for ``recall`` on made-up pairs that lie right at the threshold."""
-        random, sample = np.random.default_rng(seed), sample.astype(np.float32)
-        crowds, rest = _crowds(sample, threshold)
-        ordinary = _k_means(rest, n_lists, random)
-        residuals = rest - ordinary[_scores(rest, ordinary).argmax(axis=1)]
+        random, width = np.random.default_rng(seed), sample.shape[1] + sample.shape[1] % 2
+        crowds, rest = _crowds(_resized(sample, width), threshold)
+        grid = Grid.fit(rest, n_lists, random)
+        residuals = rest - grid.centroids(grid.nearest(rest, 1)[:, 0])
         codebooks = [_k_means(part[: 32 * _CODES], _CODES, random) for part in _subspaces(residuals)]
-
         trials = rest[random.integers(len(rest), size=_TRIALS)]
-        scores, theirs = _scores(trials, ordinary), _scores(
-            _neighbours(trials, threshold, random), ordinary
-        ).argmax(axis=1)
-        ranks = (scores >= scores[np.arange(_TRIALS), theirs, None]).sum(axis=1)
-        n_probes = int(np.quantile(ranks, recall, method="higher"))
-        return cls(threshold, np.vstack([ordinary, *crowds]), len(ordinary), n_probes, codebooks)
+        needed = grid.probes_needed(trials, _neighbours(trials, threshold, random))
+        return cls(threshold, grid, crowds, int(np.quantile(needed, recall, method="higher")), codebooks)
+
+    @property
+    def n_ordinary(self) -> int:
+        return len(self.grid)
 
     def project(self, units: np.ndarray) -> np.ndarray:
-        """Vectors cut or padded to the sample's length. That never moves two of them apart."""
-        width = self.centroids.shape[1]
-        return np.pad(units[:, :width], [(0, 0), (0, max(width - units.shape[1], 0))]).astype(np.float32)
+        """Vectors cut or padded to the index's length. That never moves two of them apart."""
+        return _resized(units, self.crowds.shape[1])
+
+    def centroids(self, lists: np.ndarray) -> np.ndarray:
+        centroids, is_dense = self.grid.centroids(lists % self.n_ordinary), lists >= self.n_ordinary
+        centroids[is_dense] = self.crowds[lists[is_dense] - self.n_ordinary]
+        return centroids
 
     def route(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each vector's own list, and a matrix of the lists that it probes.
+        """Each vector's own list, and a row of the lists that it probes, with ``NO_LIST`` in unused places.
 
         A pair is looked for from the lower of its two lists only, so it is found at most once.
         """
-        scores = _scores(vectors, self.centroids[: self.n_ordinary])
-        cosines = vectors @ self.centroids[self.n_ordinary :].T
-        angle = np.arccos(self.threshold)
-        inside = cosines >= np.cos(angle / 2) + _SLACK
-        home = np.column_stack([scores, np.where(inside, np.inf, -np.inf)]).argmax(axis=1)
-        nearest = scores >= np.partition(scores, -self.n_probes, axis=1)[:, [-self.n_probes]]
-        probes = np.column_stack([nearest, cosines >= np.cos(min(1.5 * angle, np.pi)) - _SLACK])
-        return home, probes & (np.arange(len(self.centroids)) >= (home + (home >= self.n_ordinary))[:, None])
+        nearest, dense = self.grid.nearest(vectors, self.n_probes), self.n_ordinary + np.arange(len(self.crowds))
+        cosines, angle = vectors @ self.crowds.T, np.arccos(self.threshold)
+        inside = np.where(cosines >= np.cos(angle / 2) + _SLACK, dense, NO_LIST)
+        beside = np.where(cosines >= np.cos(min(1.5 * angle, np.pi)) - _SLACK, dense, NO_LIST)
+        home, probes = np.hstack([nearest[:, :1], inside]).max(axis=1), np.hstack([nearest, beside])
+        lowest = home + (home >= self.n_ordinary)
+        return home, np.where(probes >= lowest[:, None], probes, NO_LIST)
 
     def encode(self, vectors: np.ndarray, home: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The codes of the residuals, and each vector's distance from what its codes stand for."""
-        parts = list(zip(_subspaces(vectors - self.centroids[home]), self.codebooks))
+        parts = list(zip(_subspaces(vectors - self.centroids(home)), self.codebooks))
         codes = [_scores(part, book).argmax(axis=1) for part, book in parts]
         errors = sum(((part - book[code]) ** 2).sum(axis=1) for (part, book), code in zip(parts, codes))
         return np.column_stack(codes).astype(np.uint8), np.sqrt(errors)
@@ -79,7 +131,8 @@ class Quantiser:
         A true distance is at least the asymmetric one less the member's coding error, so no link is cut.
         """
         distances = np.zeros((len(codes), len(queries)), np.float32)
-        for part, book, code in zip(_subspaces(queries - self.centroids[home]), self.codebooks, codes.T):
+        residuals = queries - self.centroids(np.array([home]))
+        for part, book, code in zip(_subspaces(residuals), self.codebooks, codes.T):
             table = (part**2).sum(axis=1) + (book**2).sum(axis=1)[:, None] - 2 * book @ part.T
             distances += table[code]
         return distances <= (np.sqrt(2 - 2 * self.threshold) + errors[:, None]) ** 2 + _SLACK
@@ -92,6 +145,10 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
 
 
+def _resized(vectors: np.ndarray, width: int) -> np.ndarray:
+    return np.pad(vectors[:, :width], [(0, 0), (0, max(width - vectors.shape[1], 0))]).astype(np.float32)
+
+
 def _scores(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     """Higher for nearer centroids."""
     scores = vectors @ centroids.T
@@ -113,7 +170,7 @@ def _k_means(points: np.ndarray, count: int, random: np.random.Generator) -> np.
     return centroids
 
 
-def _crowds(sample: np.ndarray, threshold: float) -> tuple[list[np.ndarray], np.ndarray]:
+def _crowds(sample: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """The centres of crowds of near copies, and the sample with just one vector of each."""
     centres, free = [], np.ones(len(sample), bool)
     for first in range(0, min(len(sample), _TRIALS), 128):
@@ -122,7 +179,7 @@ def _crowds(sample: np.ndarray, threshold: float) -> tuple[list[np.ndarray], np.
                 centres.append(unit(sample[near & free].mean(axis=0, keepdims=True)))
                 free &= ~near
                 free[number] = True
-    return centres, sample[free]
+    return np.vstack([sample[:0], *centres]), sample[free]
 
 
 def _neighbours(vectors: np.ndarray, cosine: float, random: np.random.Generator) -> np.ndarray:
