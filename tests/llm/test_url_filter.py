@@ -1,9 +1,11 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from tests.llm.corpora import frame, in_order, rows_of
 from tillbook.llm.queries import URL_RULES
-from tillbook.llm.url_filter import judge_urls
+from tillbook.llm.url_filter import covering, judge_urls
 
 PAGES, RULES = "page_id bigint, url string", "host string, path string, verdict string"
 
@@ -11,11 +13,8 @@ PAGES, RULES = "page_id bigint, url string", "host string, path string, verdict
 def judge_by_trying_every_rule(url, rules):
     parts = re.search(r"://([^/?#]*)([^?#]*)", url or "")
     host, path = (parts[1].encode().lower().decode(), parts[2]) if parts else ("", "")
-    fitting = [
-        (
-            len(h + p), len(h), verdict, h + p
-        ) for h, p, verdict in rules if f".{host}".endswith(f".{h}") and path.startswith(p)
-    ]
+    under_host = [(h, p, verdict) for h, p, verdict in rules if f".{host}".endswith(f".{h}")]
+    fitting = [(len(h + p), len(h), verdict, h + p) for h, p, verdict in under_host if path.startswith(p)]
     *_, verdict, rule = max(fitting, default=("allow", None))
     return host, path, rule, verdict
 
@@ -35,12 +34,10 @@ def test_worked_cases(spark):
         ("", "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ]
-    keyed = [*enumerate(cases), (None, cases[0])]
-    pages = frame(spark, [(key, case[0]) for key, case in keyed] * 2, PAGES)
-    rules = [
-        (rule["host"], rule["path"], rule["verdict"])
-        for rule in URL_RULES
-    ] + [(None, "/", "block"), ("org", "/", None)]
+    keyed = [*enumerate(cases), (None, cases[0]), (0, cases[1])] * 2
+    pages = frame(spark, [(key, case[0]) for key, case in keyed], PAGES)
+    rules = [(rule["host"], rule["path"], rule["verdict"]) for rule in URL_RULES]
+    rules += [(None, "/", "block"), ("org", "/", None)]
     assert rows_of(judge_urls(pages, frame(spark, rules, RULES))) == in_order((key, *case[1:]) for key, case in keyed)
 
 
@@ -59,6 +56,14 @@ def test_many_nested_and_tied_rules_agree_with_brute_force(spark, like_a_cluster
     assert rows_of(judged) == [(key, *judge_by_trying_every_rule(url, rules)) for key, url in enumerate(urls)]
 
 
+def test_one_very_common_point_is_swept_by_many_tasks(spark, like_a_cluster):
+    points = spark.range(32_000, numPartitions=32).select(F.lit("com.example.").alias("point"))
+    intervals = frame(spark, [("com.", "outer"), ("com.example.", "inner")], "prefix string, value string")
+    tasks = covering(points, intervals).groupBy(F.spark_partition_id(), "stack").count().collect()
+    assert all(task.stack == ["outer", "inner"] and task["count"] <= 8000 for task in tasks)
+    assert sum(task["count"] for task in tasks) == 32_000
+
+
 def test_empty_tables(spark):
     pages, rules = frame(spark, [(1, "http://a.net/")], PAGES), frame(spark, [("net", None, "block")], RULES)
     assert rows_of(judge_urls(pages, rules.limit(0), default="block")) == [(1, "a.net", "/", None, "block")]

@@ -3,7 +3,8 @@
 With its labels reversed, a host is a prefix of all its subdomains, and the strings with one prefix form
 an interval. Such intervals nest, so a sweep over the sorted borders and URLs finds the rules that fit
 as a stack. One sweep matches hosts and a second matches paths. Rules are a table of any size, and are
-sorted along with the URLs instead of being broadcast.
+sorted along with the URLs instead of being broadcast. Nothing is joined or grouped by host, so the URLs
+of one very common host are cut among tasks like any others.
 """
 
 from string import ascii_lowercase, ascii_uppercase
@@ -30,43 +31,47 @@ def judge_urls(
     over allow. Where none fits, ``rule`` is null and the verdict is ``default``.
 
     The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A-Z lower-cased, and the path on to
-    ``?`` or ``#``. Both are empty for a null URL or one without ``://``. Rows equal in key, host and path
-    give one row, and a null key is kept. A rule without host or verdict is ignored, and one without path
-    fits every path. Other columns of both tables are ignored, and either may be empty.
+    ``?`` or ``#``. Both are empty for a null URL or one without ``://``. Every row gives one row, also
+    with a null or repeated key. A rule without host or verdict is ignored, and one without path fits every
+    path. Other columns of both tables are ignored, and either may be empty.
     """
     rules = _distinct_rules(rules)
     host, path = (F.regexp_extract(text_or_empty(url), _HOST_AND_PATH, part) for part in (1, 2))
     urls = pages.select(F.col(key).alias("page"), _lower_ascii(host).alias("host"), path.alias("path"))
+    fitting = _under_ruled_paths(_under_ruled_hosts(urls, rules), rules)
+    winners = fitting.groupBy("row", *urls.columns).agg(F.max(F.array_max("stack")).alias("won"))
+    verdict = F.coalesce("won.verdict", F.lit(default))
+    return winners.select(F.col("page").alias(key), "host", "path", "won.rule", verdict.alias("verdict"))
 
-    ruled_hosts = rules.select(_host_key("host").alias("prefix"), F.col("host").alias("value")).distinct()
-    hosts = urls.select("host").distinct().withColumn("point", _host_key("host"))
-    under_hosts = urls.join(covering(hosts, ruled_hosts), "host").select(
-        "page", "host", "path", F.explode_outer("stack").alias("ruled")
-    )
 
-    rule = F.concat("host", "path")
-    precedence = F.struct(
-        F.length(rule).alias("length"), F.length("host").alias("depth"), "verdict", rule.alias("rule")
-    )
-    ruled_paths = rules.select(_path_key(F.col("host")).alias("prefix"), precedence.alias("value"))
+def _under_ruled_hosts(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Number each ``row``, and repeat it for every ``ruled`` host that it lies under, or else keep it with null."""
+    intervals = rules.select(_host_key("host").alias("prefix"), F.col("host").alias("value")).distinct()
+    covered = covering(urls.withColumn("point", _host_key("host")), intervals)
+    return covered.select(F.col(PLACE).alias("row"), *urls.columns, F.explode_outer("stack").alias("ruled"))
+
+
+def _under_ruled_paths(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the ``stack`` of the ruled host's rules that fit the path. The greatest of them takes precedence."""
+    rule = F.concat("host", "path").alias("rule")
+    precedence = F.struct(F.length(rule).alias("length"), F.length("host").alias("depth"), "verdict", rule)
+    intervals = rules.select(_path_key(F.col("host")).alias("prefix"), precedence.alias("value"))
     # No host holds a slash, so a URL under no ruled host falls into no interval.
-    paths = under_hosts.withColumn("point", _path_key(F.coalesce("ruled", F.lit("/")))).drop("ruled")
-    winners = covering(paths, ruled_paths).groupBy("page", "host", "path").agg(F.max(F.array_max("stack")).alias("won"))
-    verdict = F.coalesce("won.verdict", F.lit(default))
-    return winners.select(F.col("page").alias(key), "host", "path", "won.rule", verdict.alias("verdict"))
+    return covering(urls.withColumn("point", _path_key(F.coalesce("ruled", F.lit("/")))).drop("ruled"), intervals)
 
 
 def covering(points: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Replace each row's ``point`` by the ``stack`` of the ``value`` of every ``prefix`` that it starts with.
+    """Replace each row's ``point`` by its ``PLACE`` and the ``stack`` of the ``value`` of each ``prefix`` of it.
 
     Prefixes must be distinct. The stack runs from the shortest to the longest, and may be null if empty.
     """
     others = [name for name in points.columns if name != "point"]
-    probes = points.withColumns({"point": F.col("point").cast("binary"), "is_probe": F.lit(True)})
-    borders = _stacks_at_borders(intervals).withColumn("is_probe", F.lit(False))
-    # The other columns only break ties, so that one very common point can be cut among slices.
-    merged = Ordered.by(probes.unionByName(borders, allowMissingColumns=True), "point", "is_probe", *others)
-    return merged.annotate(stack=_latest(F.col("after"))).where("is_probe").select(*others, "stack")
+    # A border has no origin, so it sorts before the probes at its point.
+    probes = points.withColumns({"point": F.col("point").cast("binary"), "origin": F.spark_partition_id()})
+    merged = probes.unionByName(_stacks_at_borders(intervals), allowMissingColumns=True)
+    # Origin and the other columns break ties, so that one very common point can be cut among slices.
+    swept = Ordered.by(merged, "point", "origin", *others).annotate(stack=_latest(F.col("after")))
+    return swept.where(F.col("origin").isNotNull()).select(*others, PLACE, "stack")
 
 
 def _stacks_at_borders(intervals: DataFrame) -> DataFrame:
