@@ -8,7 +8,6 @@ import duckdb
 import pytest
 
 import tillbook
-from tests.shops import SCHEMAS
 from tillbook.registry import all_jobs
 
 
@@ -24,8 +23,8 @@ def sql_by_job() -> dict[str, str]:
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
     return connection
 
 

@@ -32,11 +32,9 @@ SETTINGS = {
 # Reports must hold on any amounts and dates, whereas the jobs that publish rightly refuse the unsound shop.
 REPORT_MODULES = ("summary", "audits", "anomalies", "revenue", "customers", "history")
 REPORTS = [name for name in SQL if JOBS[name].__module__.rpartition(".")[2] in REPORT_MODULES]
+STORING = {name for name in SQL if "warehouse" in inspect.signature(JOBS[name]).parameters}
 # Whole batches are loaded into an empty table only, which has a test of its own.
-STORING = {
-    name
-    for name in SQL if "warehouse" in inspect.signature(JOBS[name]).parameters
-} - {"load_batches_atomically"}
+STORING.remove("load_batches_atomically")
 CASES = [
     *((shop, name) for shop in ("typical", "awkward", "empty") for name in SQL),
     *(("unsound", name) for name in [*REPORTS, "restate_changed_months", "column_profile"]),
