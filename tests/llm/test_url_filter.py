@@ -3,8 +3,10 @@ import re
 
 from pyspark.sql import functions as F
 
+from tests.comparison import assert_matches_sql
 from tests.llm.corpora import frame, in_order, rows_of
-from tillbook.llm.queries import URL_RULES
+from tillbook.llm.queries import URL_RULES, judge_page_urls
+from tillbook.llm.queries_sql import URL_VERDICTS
 from tillbook.llm.url_filter import covering, judge_urls
 
 PAGES, RULES = "page_id bigint, url string", "host string, path string, verdict string"
@@ -19,6 +21,10 @@ def judge_by_trying_every_rule(url, rules):
     return host, path, rule, verdict
 
 
+def test_pages_match_the_sql(spark, typical_dir):
+    assert_matches_sql(judge_page_urls(spark, typical_dir), URL_VERDICTS, typical_dir)
+
+
 def test_worked_cases(spark):
     cases = [
         ("https://Blog.EXAMPLE.net/en/1?x=/de/", "blog.example.net", "/en/1", "example.net/en/", "allow"),
