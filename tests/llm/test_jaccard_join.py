@@ -10,21 +10,21 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests.comparison import assert_matches_sql
 from tests.llm.corpora import components, frame, prose, rows_of, words
 from tillbook.checkpoints import materialize
 from tillbook.llm import jaccard_join, segment_screen
 from tillbook.llm.jaccard_join import keep_one_of_each_group, similarity_groups
 from tillbook.llm.queries import group_near_duplicates
+from tillbook.llm.queries_sql import NEAR_DUPLICATE_GROUPS
 from tillbook.llm.segments import ListLengths, Similarity
 
 
 def groups_from_all_pairs(texts, similarity=Similarity()):
     def shingles(text):
         found = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
-        return {
-            tuple(found[at : at + similarity.words])
-            for at in range(max(len(found) - similarity.words + 1, bool(found)))
-        }
+        starts = range(max(len(found) - similarity.words + 1, bool(found)))
+        return {tuple(found[at : at + similarity.words]) for at in starts}
 
     def linked(a, b):
         common, (over, under) = len(a & b), similarity.threshold.as_integer_ratio()
@@ -49,13 +49,10 @@ def variants(rng, length, count, most_edits):
 def test_any_allocation_finds_a_partner_at_the_threshold(common, seed, threshold, one_segment):
     rng, similarity = np.random.default_rng(seed), Similarity(threshold=threshold)
     union = int(common / similarity.threshold)
-    tokens, cut = rng.integers(
-        2**40 if one_segment else 2**64, size=union, dtype=np.uint64
-    ), rng.integers(common, union + 1)
-    pair = [
-        list(similarity.partitions(np.sort(own)))
-        for own in (tokens[:cut], np.append(tokens[:common], tokens[cut:]))
-    ]
+    tokens = rng.integers(2**40 if one_segment else 2**64, size=union, dtype=np.uint64)
+    cut = rng.integers(common, union + 1)
+    sets = tokens[:cut], np.append(tokens[:common], tokens[cut:])
+    pair = [list(similarity.partitions(np.sort(own))) for own in sets]
     indexed = [{key for part in parts for key in part.entries()[0].tolist()} for parts in pair]
     counts = Counter([*indexed[0], *indexed[1]])
     lists = ListLengths(np.array(list(counts)), np.array(list(counts.values())) + rng.integers(3, size=len(counts)))
@@ -65,7 +62,9 @@ def test_any_allocation_finds_a_partner_at_the_threshold(common, seed, threshold
 
 def test_documents_match_all_pairs(spark, typical_dir, documents):
     texts = {row.doc_id: row.text for row in documents.collect()}
-    assert rows_of(group_near_duplicates(spark, typical_dir)) == groups_from_all_pairs(texts)
+    groups = group_near_duplicates(spark, typical_dir)
+    assert rows_of(groups) == groups_from_all_pairs(texts)
+    assert_matches_sql(groups, NEAR_DUPLICATE_GROUPS, typical_dir)
 
 
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(2, Fraction(2, 5))], ids=["default", "loose"])
@@ -94,9 +93,8 @@ def test_screening_costs_nothing_for_buckets_without_signatures(spark, monkeypat
     monkeypatch.setattr(segment_screen, "_TEXT_BYTES_PER_BUCKET", 1e-6)
     rng = random.Random(5)
     shared = prose(rng, 80)
-    docs = frame(
-        spark, [(1, shared), (2, f"{shared} more"), (3, prose(rng, 80)), (4, " ")]
-    ).repartitionByRange(4, "doc_id")
+    rows = [(1, shared), (2, f"{shared} more"), (3, prose(rng, 80)), (4, " ")]
+    docs = frame(spark, rows).repartitionByRange(4, "doc_id")
     texts = docs.select("doc_id", F.unhex(F.md5("text")), F.col("text").cast("binary")).toDF("id", "digest", "text")
     screened = segment_screen.screen(materialize(texts), Similarity()).select("id", "unsettled")
     assert rows_of(screened) == [(1, True), (2, True), (3, False), (4, False)]
@@ -109,7 +107,7 @@ def test_odd_rows(spark):
     rows += [(9, long_text), (10, f"{long_text} end"), (11, seven), (12, f"{seven} h"), (13, "two\xa0words")]
     repeats = [(None, "two words"), (None, "two words"), (5, "Two  words"), (1, None)]
     docs = frame(spark, rows + repeats)
-    assert rows_of(similarity_groups(docs)) == groups_from_all_pairs(dict(rows))
+    assert rows_of(similarity_groups(docs)) == [(None, 1, None)] * 2 + groups_from_all_pairs(dict(rows))
     kept = keep_one_of_each_group(docs)
     assert kept.columns == docs.columns
     assert [row[0] for row in rows_of(kept)] == [None, None, 1, 2, 3, 4, 5, 7, 8, 9, 11, 13]

@@ -12,7 +12,7 @@ further comparison, so a huge group of near copies costs linear work.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.checkpoints import Store, materialize_columnar, measured, scratch_tables
@@ -43,14 +43,15 @@ def similarity_groups(
     Words are runs without ASCII white space, with A-Z lower-cased. A text with fewer words than a shingle is
     one shingle. A null, empty or blank one has none and links with nothing. Texts of any length count whole,
     and a similarity equal to the threshold links. Rows that share a key are one document, which links through
-    each of its texts and has the size of the largest. Rows without a key are left out, other columns are
-    ignored, and an empty table gives an empty one. ``docs`` is read three times, so it should be stored.
+    each of its texts and has the size of the largest. A row without a key links with nothing and has a null
+    ``component_id``. Other columns are ignored, and an empty table gives an empty one. ``docs`` is read three
+    times, so it should be stored.
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), text_or_empty(text).cast("binary").alias("text"))
-    texts = texts.where(F.col("id").isNotNull())
+    has_key = F.col("id").isNotNull()
     screened = materialize_columnar(screen(texts.withColumn("digest", F.unhex(F.sha2("text", 256))), similarity))
     with scratch_tables(docs.sparkSession) as store:
-        unsettled = screened.where("unsettled")
+        unsettled = screened.where(has_key & F.col("unsettled"))
         originals = unsettled.groupBy("digest").agg(F.min("id").alias("original"), F.max("n_shingles").alias("size"))
         originals, total = measured(store, originals, shingles=F.sum("size"))
         copies = unsettled.join(originals, "digest").select(F.col("id").alias("a"), F.col("original").alias("b"))
@@ -59,8 +60,10 @@ def similarity_groups(
         sets = store(sets.withColumn("node", F.monotonically_increasing_id()))
         probes = store(probe(sets, similarity, total["shingles"] or 0))
         links = _links(sets, probes, similarity, block_shingles, store)
-        sizes = screened.groupBy("id").agg(F.max("n_shingles").alias("n_shingles"))
-        return with_component(sizes, links.union(copies)).withColumnRenamed("id", key)
+        sizes = screened.where(has_key).groupBy("id").agg(F.max("n_shingles").alias("n_shingles"))
+        groups = with_component(sizes, links.union(copies))
+    keyless = screened.where(~has_key).select("id", "n_shingles")
+    return groups.unionByName(keyless, allowMissingColumns=True).withColumnRenamed("id", key)
 
 
 def keep_one_of_each_group(
@@ -118,15 +121,16 @@ def _meetings(probes: DataFrame) -> DataFrame:
     def families(keys: str, name: str) -> DataFrame:
         return splittable(probes.select(F.explode(keys).alias("key"), F.col("family").alias(name)).distinct())
 
+    def meeting(family: str, other: str) -> Column:
+        return F.struct(F.col(family).alias("family"), F.col(other).alias("other"))
+
     found = families("probed", "prober").join(families("indexed", "holder"), "key")
     ends = F.least("prober", "holder").alias("low"), F.greatest("prober", "holder").alias("high")
     mutual = (F.min("prober") == F.min("holder")) & (F.max("prober") == F.max("holder"))
     connected = (F.col("low") == F.col("high")) & (F.col("low") < 0)
     pairs = found.groupBy(*ends).agg(mutual.alias("mutual")).where(F.col("mutual") & ~connected)
-    both_ways = F.array_distinct(F.array(F.array("low", "high"), F.array("high", "low")))
-    return pairs.select(
-        F.explode(both_ways).alias("ends")
-    ).select(F.col("ends")[0], F.col("ends")[1]).toDF("family", "other")
+    both_ways = F.array_distinct(F.array(meeting("low", "high"), meeting("high", "low")))
+    return pairs.select(F.inline(both_ways))
 
 
 def _verify(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
