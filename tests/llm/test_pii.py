@@ -62,10 +62,8 @@ def test_base_spans_of_tangled_texts_match_plain_patterns(spark, spans, tmp_path
     signs = [
         *"a.@_-+ ()\n😀é", "1", "25", "256", "007", ".", ".1", "b.c", "4111111111111111", "4111 1111 1111 1111", "+49 30"
     ]
-    texts = [
-        "".join(rng.choices(signs, k=rng.randint(0, 40)))
-        for _ in range(3000)
-    ] + ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8"]
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 40))) for _ in range(3000)]
+    texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8"]
     for key, found in stored(spark, enumerate(texts), tmp_path).select("doc_id", spans).collect():
         assert [tuple(span) for span in found if span.kind in BASE_KINDS] == base_spans(texts[key])
 
@@ -108,9 +106,8 @@ def test_an_empty_table_leaves_all_labelers_equally_trusted(spark):
 def test_reliabilities_are_recovered_without_labels_and_beat_a_majority_vote():
     rng, truth = np.random.default_rng(0), np.array([0.97, 0.8, 0.65, 0.6, 0.6])
     labels = np.where(rng.random(40_000) < 0.35, 1, -1)
-    votes = labels[:, None] * np.where(
-        rng.random((len(labels), 5)) < truth, 1, -1
-    ) * (rng.random((len(labels), 5)) < 0.7)
+    is_right, has_voted = rng.random((len(labels), 5)) < truth, rng.random((len(labels), 5)) < 0.7
+    votes = labels[:, None] * np.where(is_right, 1, -1) * has_voted
     shape = ((labels > 0) == (rng.random(len(labels)) < 0.9))[:, None]
     seen, counts = np.unique(np.column_stack([votes, shape])[:30_000], axis=0, return_counts=True)
 
@@ -122,6 +119,5 @@ def test_reliabilities_are_recovered_without_labels_and_beat_a_majority_vote():
 
     assert reliabilities == pytest.approx(truth, abs=0.03)
     by_model = held_out_accuracy(label_model.posteriors(votes, reliabilities, 0.35) - 0.5)
-    assert held_out_accuracy(
-        intercept + votes @ by_vote + shape @ by_shape
-    ) > by_model > held_out_accuracy(votes.sum(axis=1))
+    by_classifier = held_out_accuracy(intercept + votes @ by_vote + shape @ by_shape)
+    assert by_classifier > by_model > held_out_accuracy(votes.sum(axis=1))

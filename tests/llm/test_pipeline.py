@@ -41,10 +41,8 @@ def corpus_dir(spark, tmp_path_factory, texts):
 def test_every_stage_takes_effect_and_clean_documents_pass_untouched(spark, corpus_dir, texts):
     library = Tokenizer.from_file(tokenizer_file(WORD_VOCABULARY))
     gone = {*range(0, 200, 4), 200, 201, 202}
-    kept = {None: "no id"} | {
-        key: text or ""
-        for key, text in texts.items() if key not in gone
-    } | {203: "Mail [EMAIL] today"}
+    untouched = {key: text or "" for key, text in texts.items() if key not in gone}
+    kept = {None: "no id"} | untouched | {203: "Mail [EMAIL] today"}
     encoded = {key: library.encode(text, add_special_tokens=False).ids for key, text in kept.items()}
     assert rows_of(corpus_pipeline.run(spark, corpus_dir)) == [(key, ids, len(ids)) for key, ids in encoded.items()]
 

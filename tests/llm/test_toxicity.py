@@ -67,9 +67,8 @@ def test_without_examples_nothing_is_toxic(spark):
 
 def test_held_out_accuracy(spark, data_root):
     data_dir = str(data_root / "sf0.1")
-    rows = score_toxicity(spark, data_dir).where("held_out").join(
-        read_table(spark, data_dir, "labels"), "doc_id"
-    ).collect()
+    held_out = score_toxicity(spark, data_dir).where("held_out")
+    rows = held_out.join(read_table(spark, data_dir, "labels"), "doc_id").collect()
     caught = sum(row.predicted and row.toxic for row in rows)
     assert caught >= 0.9 * sum(row.toxic for row in rows)
     assert caught >= 0.95 * sum(row.predicted for row in rows)
@@ -77,8 +76,7 @@ def test_held_out_accuracy(spark, data_root):
 
 def test_held_out_labels_have_no_effect(spark, typical_dir, documents, tmp_path):
     flipped = F.when(is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
-    read_table(spark, typical_dir, "labels").withColumn("toxic", flipped).write.parquet(
-        str(tmp_path / "labels.parquet")
-    )
+    labels = read_table(spark, typical_dir, "labels").withColumn("toxic", flipped)
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
     documents.select("doc_id", "text").repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
     assert rows_of(score_toxicity(spark, str(tmp_path))) == rows_of(score_toxicity(spark, typical_dir))

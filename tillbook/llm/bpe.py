@@ -117,9 +117,8 @@ class _Encoder:
     def _encode_runs(self, runs: pa.Array) -> pa.ListArray:
         letters, marks = pc.extract_regex(runs, _PLAIN_RUN).flatten()
         spaced = pc.binary_join_element_wise(pc.utf8_lower(letters), marks, " ")
-        others = pa.array(
-            [" ".join(self._words(run)) for run in runs.filter(spaced.is_null()).to_pylist()], pa.string()
-        )
+        unusual = runs.filter(spaced.is_null()).to_pylist()
+        others = pa.array([" ".join(self._words(run)) for run in unusual], pa.string())
         words = pc.split_pattern(pc.replace_with_mask(spaced, spaced.is_null(), others), " ")
         return _piece_by_piece(words, self._encode_words)
 

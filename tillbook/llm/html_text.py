@@ -140,7 +140,7 @@ class _Stripper:
         self._link_chars = 0
 
     def strip(self, page: str) -> list[_Line]:
-        position = int(page.startswith("﻿"))
+        position = int(page.startswith("\N{BYTE ORDER MARK}"))
         for markup in _MARKUP.finditer(page):
             if markup.start() > position:
                 self._add_text(page[position : markup.start()])

@@ -63,7 +63,6 @@ def train_classifier(
     # The largest possible curvature gives steps that always descend (Böhning and Lindsay, 1988).
     step = np.linalg.inv(inputs.T @ (inputs * mass[:, None]) / 4 + _RIDGE * np.eye(len(start)))
     for _ in range(500):
-        weights = weights - step @ (
-            inputs.T @ (mass * (sigmoid(inputs @ weights) - labels)) + _RIDGE * (weights - start)
-        )
+        gradient = inputs.T @ (mass * (sigmoid(inputs @ weights) - labels)) + _RIDGE * (weights - start)
+        weights = weights - step @ gradient
     return float(weights[0]), weights[1 : 1 + len(labelers)], weights[1 + len(labelers) :]

@@ -107,9 +107,8 @@ def _encoded(text: str, model: bytes, overlap: int) -> Column:
 
         def encode(chunk: str) -> tuple:
             ids = processor.encode(chunk)
-            return (
-                len(ids), *_edges(np.array(ids, int), widths, len(chunk), overlap)
-            ) if overlap else (len(ids), [], [])
+            head, tail = _edges(np.array(ids, int), widths, len(chunk), overlap) if overlap else ([], [])
+            return len(ids), head, tail
 
         return lambda chunks: [encode(chunk) for chunk in chunks]
 

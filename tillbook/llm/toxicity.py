@@ -122,9 +122,8 @@ def _telling_features(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.n
     lift = (toxic / (n_toxic + 1)) / ((clean + 1) / (n_documents - n_toxic + 1))
     excess = (toxic - F.col("documents") * n_toxic / max(n_documents, 1)) / F.sqrt("documents")
     telling = counts.where((toxic > 1) & (lift > 1.5)).orderBy(excess.desc(), "feature").limit(limit)
-    found = telling.select(
-        "feature", (toxic / (F.col("documents") + 2)).alias("precision")
-    ).toArrow().sort_by("feature")
+    precision = (toxic / (F.col("documents") + 2)).alias("precision")
+    found = telling.select("feature", precision).toArrow().sort_by("feature")
     return found["feature"].to_numpy(), 2 * found["precision"].to_numpy() ** 2
 
 
