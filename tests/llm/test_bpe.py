@@ -35,13 +35,14 @@ def merge_one_by_one(tokens, merges):
     return tokens
 
 
+@pytest.mark.parametrize("copies", [1, 40, 100], ids=["one_by_one", "handed_over", "in_step"])
 @settings(max_examples=300, deadline=None)
 @given(st.randoms(use_true_random=False), st.lists(st.lists(st.integers(0, 2), max_size=60), max_size=4))
-def test_the_automaton_equals_applying_any_merges_in_turn(rng, words):
+def test_the_automaton_equals_applying_any_merges_in_turn(copies, rng, words):
     merges = [(rng.randrange(merged), rng.randrange(merged), merged) for merged in range(3, rng.randint(3, 30))]
-    symbols, borders = np.array(sum(words, []), int), np.cumsum([0, *map(len, words)])
+    symbols, borders = np.array(sum(words, []) * copies, int), np.cumsum([0, *map(len, words * copies)])
     tokens, counts = compile_merges(3 + len(merges), merges).encode(symbols, borders)
-    expected = [merge_one_by_one(word, merges) for word in words]
+    expected = [merge_one_by_one(word, merges) for word in words] * copies
     assert (list(tokens), list(counts)) == (sum(expected, []), list(map(len, expected)))
 
 
@@ -60,7 +61,8 @@ def test_odd_texts_match_the_library(spark, vocabulary, library):
         *map(chr, range(0x400)),
         *["'s", "'LL", " ", "\n", "<|endoftext|>", "ΟΣ", "😀", "e\u0301", "漢", "\u2003"] * 40,
     ]
-    texts = [None, "", " \t\n", "a" * 100_001, "!?" * 5000, prose(rng, 100_000), "<|ENDOFTEXT|>", "same", "same"]
+    texts = [None, "", " \t\n", "a" * 1_000_001, "!?" * 5000, prose(rng, 100_000), "<|ENDOFTEXT|>", "same", "same"]
+    texts += [prose(rng, 20_000).replace(" ", ""), "".join(map(chr, range(0x4E00, 0x9000)))]
     texts += ["".join(rng.choices(signs, k=12)) for _ in range(5000)]
     encoded = frame(spark, enumerate(texts)).select("doc_id", bpe.encode("text", vocabulary).alias("ids"))
     found = rows_of(encoded.withColumn("decoded", bpe.decode("ids", vocabulary)))

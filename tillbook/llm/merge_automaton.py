@@ -19,6 +19,7 @@ from array import array
 from bisect import bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,8 @@ Merge = tuple[int, int, int]
 """The ids of the left, the right and the merged token."""
 
 _NONE = -1
+# A step on arrays costs as much as about this many steps of single words.
+_FEW_WORDS = 64
 
 
 @dataclass(frozen=True)
@@ -48,13 +51,14 @@ class MergeAutomaton:
         """The labels of the paths that spell the words between ``borders``, and how many each word has.
 
         ``symbols`` are ids of base tokens. All words move in step, each trying its longer arcs first. Only one
-        path leads to each position, so no position is entered twice and the time is linear in the word.
+        path leads to each position, so no position is entered twice and the time is linear in the word. The last
+        few words, which may be very long, finish one by one.
         """
         arc_into = np.full(len(symbols) + 1, _NONE)
         filled = np.flatnonzero(np.diff(borders))
         start, position, end = borders[filled], borders[filled], borders[filled + 1]
         token = self._longest_arcs(symbols, position, end)
-        while len(position):
+        while len(position) > _FEW_WORDS:
             state, dead_end = np.where(position > start, arc_into[position], _NONE), token == _NONE
             cell = state * len(self.column) + self.column[token]
             taken = ~dead_end & (np.searchsorted(self.gaps, cell, side="right") % 2 == 0)
@@ -65,6 +69,8 @@ class MergeAutomaton:
             start, position, end, taken = start[going], position[going], end[going], taken[going]
             token = self.shorter[token[going]]
             token[taken] = self._longest_arcs(symbols, position[taken], end[taken])
+        for word in np.column_stack([start, position, end, token]).tolist():
+            self._finish(memoryview(symbols), memoryview(arc_into), *word)
         ends = np.flatnonzero(arc_into != _NONE)
         return arc_into[ends], np.diff(np.searchsorted(ends, borders, side="right"))
 
@@ -77,6 +83,33 @@ class MergeAutomaton:
             word, position, end = word[going], position[going] + 1, end[going]
         return self.token_at[node]
 
+    def _finish(self, symbols: memoryview, arcs: memoryview, start: int, position: int, end: int, token: int) -> None:
+        """Walk one word on from ``position``, where ``token`` is the next arc to try, and note its ``arcs``."""
+        column, gaps, shorter, length = map(memoryview, (self.column, self.gaps, self.shorter, self.length))
+        while position < end:
+            state = arcs[position] if position > start else _NONE
+            if token == _NONE:
+                arcs[position] = _NONE
+                position, token = position - length[state], shorter[state]
+            elif bisect_right(gaps, state * len(column) + column[token]) % 2:
+                token = shorter[token]
+            else:
+                position += length[token]
+                arcs[position] = token
+                token = self._longest_arc(symbols[position:end])
+
+    def _longest_arc(self, symbols: memoryview) -> int:
+        node, children, n_tokens = 0, self._children, len(self.column)
+        for symbol in symbols:
+            if (step := node * n_tokens + symbol) not in children:
+                break
+            node = children[step]
+        return self.token_at.item(node)
+
+    @cached_property
+    def _children(self) -> dict[int, int]:
+        return {step: node for node, step in enumerate(self.trie.tolist(), 1)}
+
 
 def compile_merges(n_tokens: int, merges: Sequence[Merge]) -> MergeAutomaton:
     """Apply the gadget of each merge in turn. Tokens that no merge makes are the base symbols."""
