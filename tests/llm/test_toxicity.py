@@ -80,3 +80,11 @@ def test_held_out_labels_have_no_effect(spark, typical_dir, documents, tmp_path)
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     documents.select("doc_id", "text").repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
     assert rows_of(score_toxicity(spark, str(tmp_path))) == rows_of(score_toxicity(spark, typical_dir))
+
+
+def test_labels_of_absent_documents_take_no_place_in_the_sample(spark):
+    rng = random.Random(3)
+    docs = frame(spark, [(key, prose(rng, 20) + ". You grobblewit!" * (key % 4 == 0)) for key in range(100)])
+    labels = frame(spark, [(key, int(key % 4 == 0)) for key in range(50_000)], LABELS)
+    kept = toxicity.drop_toxic(docs, toxicity.train(docs, labels, toxicity.Training(max_examples=100)))
+    assert rows_of(kept.select("doc_id")) == [(key,) for key in range(100) if key % 4]

@@ -54,9 +54,12 @@ def train(
     Null labels and keys, and labels without a document, are ignored, as are other columns. Equal texts are
     one example, toxic if at least half of their labels say so. Without toxic examples no text is toxic.
     """
-    chosen = labels.select(F.col(key).alias("key"), F.col("toxic").cast("int")).dropna()
-    chosen = chosen.orderBy(F.xxhash64("key"), "toxic").limit(training.max_examples)
-    labelled = docs.select(F.col(key).alias("key"), text_or_empty(text).alias("text")).join(F.broadcast(chosen), "key")
+    texts = docs.select(F.col(key).alias("key"), text_or_empty(text).alias("text"))
+    # The keys grow with the corpus, so they are shuffled. Only the bounded sample is broadcast.
+    present = texts.select("key").distinct().hint("merge")
+    known = labels.select(F.col(key).alias("key"), F.col("toxic").cast("int")).dropna()
+    chosen = known.join(present, "key", "left_semi").orderBy(F.xxhash64("key"), "toxic").limit(training.max_examples)
+    labelled = texts.join(F.broadcast(chosen), "key")
     with scratch_tables(docs.sparkSession) as store:
         examples = labelled.groupBy("text").agg((F.avg("toxic") >= 0.5).alias("toxic"))
         examples, size = measured(store, examples, chars=F.sum(F.char_length("text")))
