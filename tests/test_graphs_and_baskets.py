@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, duck, rows_of
 from tests.shops import frame
-from tillbook.operators import cooccurrence
+from tillbook.checkpoints import materialize_columnar, measured
+from tillbook.operators import cooccurrence, graphs
 from tillbook.operators.cooccurrence import frequent_pairs, frequent_sets, item_centrality
 from tillbook.operators.graphs import connected_components
 from tillbook.plans import anomalies, anomalies_sql
@@ -129,3 +130,18 @@ def test_repeated_orders_are_exact_even_if_all_fingerprints_collide(spark, awkwa
     assert_matches_sql(
         anomalies.double_submitted_orders(spark, awkward_dir), anomalies_sql.DOUBLE_SUBMITTED_ORDERS, awkward_dir
     )
+
+
+def test_pagerank_steps_span_blocks_and_never_read_the_memberships(spark, configure, monkeypatch):
+    baskets = random_baskets([2, 3, 5] * 30)
+    members = materialize_columnar(members_of(spark, baskets).coalesce(1))
+    configure({"spark.sql.files.maxPartitionBytes": "4k"})
+    files_read = []
+
+    def noting_files(store, step, **aggregates):
+        files_read.extend(step.inputFiles())
+        return measured(store, step, **aggregates)
+
+    monkeypatch.setattr(graphs, "measured", noting_files)
+    assert_is_pagerank(item_centrality(members), baskets)
+    assert files_read and set(files_read).isdisjoint(members.inputFiles())

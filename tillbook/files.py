@@ -3,14 +3,30 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Collection, Iterator
 from contextlib import closing, contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 _COPY_BUFFER_BYTES = 1 << 20
 
 
+def total_bytes(spark: SparkSession, uris: Collection[str]) -> int:
+    """The size of the files that ``DataFrame.inputFiles`` names, from one listing of each of their folders."""
+    as_path, as_uri = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
+    folders = defaultdict(set)
+    for folder, _, name in (uri.rpartition("/") for uri in uris):
+        folders[folder].add(unquote(name))
+    size = 0
+    for folder, names in folders.items():
+        path = as_path(as_uri(f"{folder}/"))
+        listed = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+        size += sum(status.getLen() for status in listed if status.getPath().getName() in names)
+    return size
+
+
 class SharedPath:
     """A file or folder, reached through the session's Hadoop configuration."""
 

@@ -15,6 +15,7 @@ from tillbook.functions.measures import or_zero
 from tillbook.operators.frames import union_all
 from tillbook.operators.graphs import pagerank
 from tillbook.operators.joins import having_key_in, splittable
+from tillbook.operators.partitioning import spread
 
 TILE_ITEMS = 256
 
@@ -108,7 +109,8 @@ def item_centrality(members: DataFrame, tile: int = TILE_ITEMS) -> DataFrame:
     scores = pagerank(members.toDF("clique", "node")).toDF("item", "score")
     with scratch_tables(members.sparkSession) as store:
         small, large = _small_and_large(members, basket_sizes(members), tile, store)
-        pairs = _meetings(_whole(small)).where(F.col("a") < F.col("b")).distinct()
+        met = _meetings(_whole(spread(small, "basket", growth=16))).where(F.col("a") < F.col("b"))
+        pairs = spread(met, "a", "b", growth=64).distinct()
         only_small = pairs.join(_look_up(pairs, large), ["a", "b"], "left_anti")
         counts = _neighbours_in(large, tile, store).union(only_small.select(F.explode(F.array("a", "b")), F.lit(1)))
         return materialize(counts.groupBy("item").agg(F.sum("neighbours").alias("neighbours")).join(scores, "item"))

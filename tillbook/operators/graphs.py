@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.checkpoints import materialize, measured, scratch_tables
+from tillbook.operators.cliques import clique_graph
 from tillbook.operators.joins import splittable
 
 _MAX_PAGERANK_STEPS = 200
@@ -48,16 +49,15 @@ def pagerank(cliques: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
     """The weighted PageRank ``score`` of each ``node`` of an undirected graph, within a relative ``tolerance``.
 
     ``cliques`` has stored rows ``(clique, node)``, and each clique adds weight 1 between all its members. Scores
-    pass through the cliques, so a step is linear in these rows and no link is ever listed.
+    pass through the cliques, so a step is linear in these rows, shuffles none of them, and lists no link.
 
     With score = strength × y, PageRank is the symmetric system (strength − damping × weights) y = jump,
     which conjugate gradients solve in far fewer steps than power iteration. The form of Chronopoulos
     and Gear (1989) needs one pass per step. The system's inverse has no negative entry, so once every
     residual is within ``tolerance`` of the jump, every score is provably within it of the solution.
     """
-    with scratch_tables(cliques.sparkSession) as store:
-        strength = (F.col("total") - F.col("cliques")).alias("strength")
-        nodes = _clique_totals(cliques, cliques.withColumn("value", F.lit(1.0))).select("node", strength)
+    with scratch_tables(cliques.sparkSession) as store, clique_graph(cliques, store) as packed:
+        nodes = packed.inflow(store(packed.nodes()).withColumn("value", F.lit(1.0))).toDF("node", "strength")
         nodes, graph = measured(store, nodes.where("strength > 0"), nodes=F.count("*"), strength=F.sum("strength"))
         jump = (1 - damping) / max(graph["nodes"], 1)
         # Scores in proportion to strength are the solution without jumps, and so a close start.
@@ -67,11 +67,10 @@ def pagerank(cliques: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
         scaled = F.col("residual") / F.col("strength")
         last_energy, last_step = float("inf"), 1.0
         for _ in range(_MAX_PAGERANK_STEPS):
-            totals = _clique_totals(cliques, cliques.join(state.select("node", scaled.alias("value")), "node"))
-            inflow = F.col("total") - F.col("cliques") * scaled
+            inflows = packed.inflow(state.where(F.col("node").isNotNull()).withColumn("value", scaled))
             state, sums = measured(
                 store,
-                state.join(totals, "node").withColumn("response", F.col("residual") - damping * inflow),
+                state.join(inflows, "node").withColumn("response", F.col("residual") - damping * F.col("inflow")),
                 energy=F.sum(scaled * F.col("residual")),
                 curvature=F.sum(scaled * F.col("response")),
                 worst=F.max(F.abs("residual")),
@@ -92,11 +91,3 @@ def pagerank(cliques: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
             )
             last_energy, last_step = sums["energy"], step
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} in {_MAX_PAGERANK_STEPS} steps")
-
-
-def _clique_totals(cliques: DataFrame, valued: DataFrame) -> DataFrame:
-    """Each node's number of ``cliques``, and the ``total`` of their members' values, its own among them."""
-    sums = splittable(valued.groupBy("clique").agg(F.sum("value").alias("whole")))
-    return cliques.join(sums, "clique").groupBy("node").agg(
-        F.count("*").alias("cliques"), F.sum("whole").alias("total")
-    )
