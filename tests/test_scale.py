@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from tests.comparison import duck
+from tests.comparison import duck, rows_of
 from tests.shops import SCHEMAS
 from tillbook.checkpoints import materialize, materialize_columnar, scratch_tables, shared_folder
 from tillbook.files import SharedPath
+from tillbook.models import recommendations
 from tillbook.registry import all_jobs
 
 # One value of each of these columns gets a third of its table's rows.
@@ -90,3 +91,16 @@ def test_scratch_tables_go_even_if_their_iteration_fails(spark):
         [path] = store(spark.range(3).coalesce(1)).inputFiles()
         raise ZeroDivisionError
     assert not SharedPath(spark, path).exists()
+
+
+def plan_of(frame, capsys) -> str:
+    frame.explain()
+    return capsys.readouterr().out
+
+
+def test_offers_are_scored_where_their_evidence_is_made_and_alike_across_tasks(spark, awkward_dir, capsys, monkeypatch):
+    offers = recommendations.product_recommendations(spark, awkward_dir)
+    scoring, evidence, _ = plan_of(offers, capsys).partition("Generate inline")
+    assert evidence and "Exchange" not in scoring
+    monkeypatch.setattr(recommendations, "_EVIDENCE_IN_ONE_TASK", 60)
+    assert rows_of(recommendations.product_recommendations(spark, awkward_dir)) == rows_of(offers) != []

@@ -8,7 +8,7 @@ however large an order or a customer is. There is no least support or confidence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.checkpoints import materialize_columnar
@@ -16,12 +16,16 @@ from tillbook.functions.measures import or_zero
 from tillbook.models.regression import CUTOFF
 from tillbook.operators.joins import splittable
 from tillbook.operators.ordering import Ordered, following, with_serial_ids
+from tillbook.operators.partitioning import spread, task_count, task_of
 from tillbook.plans.lines import DEFAULT_RULES, Rules, drop_cancelled, drop_suspicious, orders_before, with_order
 from tillbook.registry import job
 from tillbook.schemas import Tables
 from tillbook.sources.parquet import shop_tables
 
+_AFFINITY = "decimal(8,7)"
 _RANKS_PER_ROW = 1024
+# A customer with more pieces of evidence than this is scored across tasks, and any other within one.
+_EVIDENCE_IN_ONE_TASK = 200_000
 
 
 @dataclass(frozen=True)
@@ -36,29 +40,29 @@ class Recommender:
     """Affinity is damped as if each product had also been bought so often with nothing before or after it."""
 
 
-def _best(rows: DataFrame, count: int, group: str, merit: str, tie_break: str) -> DataFrame:
+def _best(rows: DataFrame, count: int, group: list[str], merit: str, tie_break: str) -> DataFrame:
     """Spark applies a limit on a row number before the shuffle too, so no group's rows all meet in one task."""
-    rank = F.row_number().over(Window.partitionBy(group).orderBy(F.desc(merit), tie_break))
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc(merit), tie_break))
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
 def closest_companions(purchases: Ordered, sales: DataFrame, model: Recommender) -> DataFrame:
     """Each product's ``companion`` products, with an ``affinity`` that is a decimal, so that sums are repeatable."""
     steps = purchases.annotate(["customer_id"], next=following("product_id")).where("product_id != next")
-    both_ways = steps.select(F.stack(F.lit(2), "product_id", "next", "next", "product_id"))
-    counts = both_ways.toDF("product_id", "companion").groupBy("product_id", "companion").count()
-    affinity = (F.col("count") / (F.col("sales") + model.prior_purchases)).cast("decimal(8,7)").alias("affinity")
-    closest = _best(counts, model.companions, "product_id", "count", "companion")
+    ends = steps.select(F.least("product_id", "next").alias("a"), F.greatest("product_id", "next").alias("b"))
+    pairs = spread(ends, "a", "b", growth=8).groupBy("a", "b").count()
+    counts = pairs.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("product_id", "companion"), "count")
+    affinity = (F.col("count") / (F.col("sales") + model.prior_purchases)).cast(_AFFINITY).alias("affinity")
+    closest = _best(counts, model.companions, ["product_id"], "count", "companion")
     return closest.join(sales, "product_id").select("product_id", "companion", affinity)
 
 
-def _best_sellers_for(owned: DataFrame, sales: DataFrame, offers: int) -> DataFrame:
+def _best_sellers_for(customers: DataFrame, chart: DataFrame, offers: int) -> DataFrame:
     """For each customer, the chart of best sellers far enough down that ``offers`` of them are new.
 
     No product further down can make their list on popularity, so leaving those out changes nothing.
     """
-    chart = with_serial_ids(sales, "place", [F.desc("sales"), "product_id"])
-    depths = owned.groupBy("customer_id").agg((F.count("*") + offers).alias("depth"))
+    depths = customers.select("customer_id", (F.col("products") + offers).alias("depth"))
     # Counting down in two steps spreads the long list of someone who owns most of the catalogue over tasks.
     stretches = depths.withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ROW))))
     last = F.least(F.col("first") + _RANKS_PER_ROW - 1, "depth")
@@ -66,6 +70,39 @@ def _best_sellers_for(owned: DataFrame, sales: DataFrame, offers: int) -> DataFr
     return places.join(chart, "place").select("customer_id", "product_id", "sales")
 
 
+def _clue(product: str, sales: Column | None = None, affinity: Column | None = None) -> Column:
+    """A piece of evidence on a product. One without ``sales`` says that the customer has the product already."""
+    figures = [F.lit(sales).cast("bigint").alias("sales"), F.lit(affinity).cast(_AFFINITY).alias("affinity")]
+    return F.struct(F.col(product).alias("product_id"), *figures)
+
+
+def _clues_by_product(companions: DataFrame, sales: DataFrame) -> DataFrame:
+    """The ``clues`` that come from having ``bought`` a product: one on each of its companions."""
+    rows = companions.join(sales.toDF("companion", "sales"), "companion")
+    clues = F.collect_list(_clue("companion", F.col("sales"), F.col("affinity")))
+    return rows.groupBy(F.col("product_id").alias("bought")).agg(clues.alias("clues"))
+
+
+def _evidence(owned: DataFrame, best_sellers: DataFrame, clues: DataFrame, tasks: int, *dealt_by: str) -> DataFrame:
+    """One row per customer and clue. A product's clues go to a ``task`` once, and are copied for its owners there."""
+    task = task_of(tasks, *dealt_by).alias("task")
+    owners = owned.groupBy(task, "product_id").agg(F.collect_list("customer_id").alias("customers"))
+    learned = spread(owners, "product_id", growth=64).join(clues, F.col("product_id") == F.col("bought"), "left")
+    popular = best_sellers.select(task, F.array("customer_id"), F.array(_clue("product_id", F.col("sales"))))
+    known = F.array_append(F.coalesce("clues", F.array()), _clue("product_id"))
+    dealt = learned.select("task", "customers", known.alias("clues")).union(popular).repartitionById(tasks, "task")
+    each = dealt.select("task", F.explode("customers").alias("customer_id"), "clues")
+    return each.select("task", "customer_id", F.inline("clues"))
+
+
+def _best_offers(evidence: DataFrame, customer: list[str], all_sales: int, offers: int) -> DataFrame:
+    score = or_zero(F.sum("affinity")).cast("double") + F.max("sales") / all_sales
+    is_new = F.bool_and(F.col("sales").isNotNull())
+    scored = evidence.groupBy(*customer, "product_id").agg(score.alias("score"), is_new.alias("is_new"))
+    best = _best(scored.where("is_new"), offers, customer, "score", "product_id")
+    return best.select("customer_id", F.col("rank").alias("offer_rank"), "product_id", "score")
+
+
 def recommend(
     tables: Tables, cutoff: date = CUTOFF, model: Recommender = Recommender(), rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -79,17 +116,21 @@ def recommend(
     purchases = Ordered.by(lines, *in_turn, store=materialize_columnar)
     sales = materialize_columnar(purchases.rows.groupBy("product_id").agg(F.count("*").alias("sales")))
     owned = materialize_columnar(purchases.rows.select("customer_id", "product_id").distinct())
-    companions = closest_companions(purchases, sales, model).join(sales.toDF("companion", "sales"), "companion")
-    evidence = (
-        owned.join(materialize_columnar(companions), "product_id")
-        .select("customer_id", F.col("companion").alias("product_id"), "sales", "affinity")
-        .unionByName(_best_sellers_for(owned, sales, model.offers), allowMissingColumns=True)
-        .unionByName(owned.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
-    )
-    score = or_zero(F.sum("affinity")).cast("double") + F.max("sales") / max(purchases.rows.count(), 1)
-    scored = evidence.groupBy("customer_id", "product_id").agg(score.alias("score"), F.count("is_owned").alias("owned"))
-    offers = _best(scored.where(F.col("owned") == 0), model.offers, "customer_id", "score", "product_id")
-    return offers.select("customer_id", F.col("rank").alias("offer_rank"), "product_id", "score")
+    clues = materialize_columnar(_clues_by_product(closest_companions(purchases, sales, model), sales))
+    chart = with_serial_ids(sales, "place", [F.desc("sales"), "product_id"])
+    customers = materialize_columnar(owned.groupBy("customer_id").agg(F.count("*").alias("products")))
+    large = materialize_columnar(customers.where(F.col("products") * model.companions > _EVIDENCE_IN_ONE_TASK))
+    tasks, all_sales = task_count(owned, growth=12 * (model.companions + 1)), max(purchases.rows.count(), 1)
+
+    def evidence(how: str, *dealt_by: str) -> DataFrame:
+        best_sellers = _best_sellers_for(customers.join(large, "customer_id", how), chart, model.offers)
+        return _evidence(owned.join(large, "customer_id", how), best_sellers, clues, tasks, *dealt_by)
+
+    offers = _best_offers(evidence("left_anti", "customer_id"), ["task", "customer_id"], all_sales, model.offers)
+    if large.isEmpty():
+        return offers
+    scattered = evidence("left_semi", "customer_id", "product_id")
+    return offers.union(_best_offers(scattered, ["customer_id"], all_sales, model.offers))
 
 
 @job
