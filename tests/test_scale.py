@@ -1,6 +1,7 @@
 """Properties of the plans that matter on a cluster and that small results can't show."""
 
 import re
+from collections import Counter
 
 import pytest
 
@@ -9,7 +10,10 @@ from tests.shops import SCHEMAS
 from tillbook.checkpoints import materialize, materialize_columnar, scratch_tables, shared_folder
 from tillbook.files import SharedPath
 from tillbook.models import recommendations
+from tillbook.operators.joins import sieve
+from tillbook.plans.refresh import affected_customers
 from tillbook.registry import all_jobs
+from tillbook.sources.parquet import change_logs, shop_tables
 
 # One value of each of these columns gets a third of its table's rows.
 HOT_COLUMNS = {
@@ -104,3 +108,16 @@ def test_offers_are_scored_where_their_evidence_is_made_and_alike_across_tasks(s
     assert evidence and "Exchange" not in scoring
     monkeypatch.setattr(recommendations, "_EVIDENCE_IN_ONE_TASK", 60)
     assert rows_of(recommendations.product_recommendations(spark, awkward_dir)) == rows_of(offers) != []
+
+
+def test_a_sieve_keeps_every_row_once_and_sets_aside_no_wanted_key(spark):
+    rows = spark.range(4000).selectExpr("nullif(id DIV 2, 5) AS key")
+    wanted = spark.range(0, 2000, 100).selectExpr("CAST(id AS int) AS key")
+    touched, untouched = ([row.key for row in part.collect()] for part in sieve(rows, wanted, "key"))
+    assert Counter(touched + untouched) == Counter(row.key for row in rows.collect())
+    assert set(untouched).isdisjoint(range(0, 2000, 100)) and len(touched) < 50
+
+
+def test_changed_lines_are_sieved_out_before_they_are_shuffled(spark, like_a_cluster, awkward_dir, capsys):
+    plan = plan_of(affected_customers(shop_tables(spark, awkward_dir), change_logs(spark, awkward_dir)), capsys)
+    assert re.search(r"BroadcastHashJoin \[pmod\(xxhash64\(item_id", plan)

@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-No side is broadcast by force. Spark broadcasts one that it finds small, and otherwise adaptive
+No table is broadcast by force. Spark broadcasts one that it finds small, and otherwise adaptive
 execution splits the partition of a hot key among tasks. It can do so only under three conditions,
 which the plans in this library keep to:
 
@@ -9,9 +9,12 @@ which the plans in this library keep to:
 - the hot rows weigh something: a bare key compresses to nothing, so it is aggregated rather than joined.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The 64-bit words of a sieve. It is sent to every executor, and is never larger, however many keys it holds.
+_SIEVE_WORDS = 1 << 20
+
 
 def splittable(lookup: DataFrame) -> DataFrame:
     """Prepare a frame that was just aggregated or joined by a key for another join on that key.
@@ -36,6 +39,25 @@ def lacking_key_in(frame: DataFrame, other: DataFrame, key: str) -> DataFrame:
     return frame.join(keys_of(other, key), key, "left_anti").select(frame.columns)
 
 
+def sieve(frame: DataFrame, other: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split ``frame``, without shuffling it, into rows whose key may stand in ``other`` and rows whose key doesn't.
+
+    This is a Bloom filter, for a large stored table and far fewer keys. Only the first part needs an exact join.
+    """
+
+    def word_and_bits(value: Column) -> tuple[Column, Column]:
+        hashed, one = F.xxhash64(value), F.lit(1).cast("bigint")
+        places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (32, 40))
+        first, second = (F.call_function("shiftleft", one, place) for place in places)
+        return F.pmod(hashed, F.lit(_SIEVE_WORDS)), first.bitwiseOR(second)
+
+    word, bits = word_and_bits(F.col(key).try_cast(frame.schema[key].dataType))
+    words = F.broadcast(other.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    word, bits = word_and_bits(F.col(key))
+    fits = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return frame.join(words, fits, "left_semi"), frame.join(words, fits, "left_anti")
+
+
 def with_presence(frame: DataFrame, other: DataFrame, key: str, flag: str) -> DataFrame:
     """Add the boolean ``flag``: whether the row's key stands in ``other``. No row is lost or repeated."""
     marked = frame.join(keys_of(other, key).withColumn(flag, F.lit(True)), key, "left")

@@ -8,12 +8,12 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.checkpoints import measured, scratch_tables
+from tillbook.checkpoints import Store, materialize_columnar, measured, scratch_tables
 from tillbook.functions.measures import total_amount
 from tillbook.functions.periods import is_among
 from tillbook.operators.changes import apply_changes, is_delete
 from tillbook.operators.frames import concurrently, union_all
-from tillbook.operators.joins import having_key_in
+from tillbook.operators.joins import having_key_in, sieve
 from tillbook.plans.etl import Outputs, publish
 from tillbook.plans.lines import DEFAULT_RULES, Rules, kept_orders, order_month
 from tillbook.plans.summary import transform
@@ -41,13 +41,24 @@ def _part_after_changes(tables: Tables, logs: Tables, choose: Callable[[DataFram
     return after_changes(ChainMap(part, tables), {name: logs[name] for name in logs if name != "orders"})
 
 
+def _sources_of(customers: DataFrame, tables: Tables, logs: Tables, store: Store) -> Tables:
+    """``after_changes`` with only the orders of ``customers``. Rows that no change can touch skip its joins."""
+    parts = {name: sieve(tables[name], log, TABLES[name].key) for name, log in logs.items()}
+    edited = after_changes({name: touched for name, (touched, _) in parts.items()}, logs)
+    changed = {name: edited[name].unionByName(untouched) for name, (_, untouched) in parts.items()}
+    # Once these are stored, the planner sees whether they are small enough to spare the lines a shuffle.
+    orders, products = store(changed["orders"].join(customers, "customer_id")), store(changed["products"])
+    return {**changed, "orders": orders, "products": products}
+
+
 def _ids(key: str, *frames: DataFrame) -> DataFrame:
     return union_all(frame.select(key) for frame in frames)
 
 
 def _edited_order_ids(tables: Tables, logs: Tables) -> DataFrame:
     """The orders that changed, and those that a changed line belongs or belonged to."""
-    former_lines = having_key_in(tables["order_items"], logs["order_items"], "item_id")
+    touched, _ = sieve(tables["order_items"], logs["order_items"], "item_id")
+    former_lines = having_key_in(touched, logs["order_items"], "item_id")
     return _ids("order_id", logs["orders"], logs["order_items"], former_lines)
 
 
@@ -56,15 +67,15 @@ def _order_versions(order_ids: DataFrame, tables: Tables, logs: Tables) -> DataF
     return having_key_in(tables["orders"], order_ids, "order_id").unionByName(logs["orders"].select(ORDERS.columns))
 
 
-def affected_customers(tables: Tables, logs: Tables) -> DataFrame:
+def affected_customers(tables: Tables, logs: Tables, store: Store = materialize_columnar) -> DataFrame:
     """The ids of all customers whose summary row the logs can change.
 
     A change to a product counts only if it alters the price or category, or adds or removes the
     product, since every one of its buyers is then recomputed.
     """
     altered = logs["products"].join(tables["products"], ["product_id", "category", "unit_price"], "left_anti")
-    repriced = _ids("product_id", altered, logs["products"].where(is_delete()))
-    repriced_lines = having_key_in(tables["order_items"], repriced, "product_id")
+    repriced = store(_ids("product_id", altered, logs["products"].where(is_delete())).distinct())
+    repriced_lines = tables["order_items"].join(repriced, "product_id", "left_semi")
     order_ids = _ids("order_id", _edited_order_ids(tables, logs), repriced_lines)
     return _ids("customer_id", logs["customers"], _order_versions(order_ids, tables, logs)).distinct()
 
@@ -99,14 +110,13 @@ class RefreshableSummary:
         tables = {name: replicas[name].current_rows().select(table.columns) for name, table in TABLES.items()}
         with scratch_tables(spark) as store:
             news = concurrently(spark, lambda name: store(replicas[name].news(logs[name])), TABLES)
-            customers, affected = measured(store, affected_customers(tables, news), count=F.count("*"))
+            customers, affected = measured(store, affected_customers(tables, news, store), count=F.count("*"))
             if affected["count"]:
-                changed = _part_after_changes(tables, news, lambda orders: store(orders.join(customers, "customer_id")))
-                recomputed = store(transform(changed, self.rules))
+                recomputed = store(transform(_sources_of(customers, tables, news, store), self.rules))
                 validate(recomputed)
                 stored.update(customers, lambda _: recomputed)
                 self.outputs.write_csv(stored.read())
-            concurrently(spark, lambda name: replicas[name].merge(news[name]), TABLES)
+            concurrently(spark, lambda name: replicas[name].accept(news[name]), TABLES)
         return affected["count"]
 
     def _stored(self) -> KeyedTable:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.checkpoints import measured, scratch_tables
 from tillbook.operators.changes import VERSION, as_first_version, is_delete, latest_changes
+from tillbook.operators.joins import sieve
 from tillbook.sources.warehouse import Warehouse
 
 _STATE = "tillbook.state"
@@ -122,10 +123,15 @@ class Replica(KeyedTable):
 
     def news(self, changes: DataFrame) -> DataFrame:
         """The changes, at most one per key, that a merge would apply."""
-        applied = self.read().select(self.key, F.struct(*VERSION).alias("applied"))
+        touched, _ = sieve(self.read(), changes, self.key)
+        applied = touched.select(self.key, F.struct(*VERSION).alias("applied"))
         offered = latest_changes(changes, self.key).join(applied, self.key, "left")
         return offered.where(F.col("applied").isNull() | (F.struct(*VERSION) > F.col("applied"))).drop("applied")
 
+    def accept(self, news: DataFrame) -> None:
+        """Apply the stored result of ``news``. These changes have won already, so the table isn't searched again."""
+        self.update(news, lambda _: news)
+
     def merge(self, changes: DataFrame) -> None:
         """Apply any part of the change log."""
 
