@@ -121,3 +121,17 @@ def test_a_sieve_keeps_every_row_once_and_sets_aside_no_wanted_key(spark):
 def test_changed_lines_are_sieved_out_before_they_are_shuffled(spark, like_a_cluster, awkward_dir, capsys):
     plan = plan_of(affected_customers(shop_tables(spark, awkward_dir), change_logs(spark, awkward_dir)), capsys)
     assert re.search(r"BroadcastHashJoin \[pmod\(xxhash64\(item_id", plan)
+
+
+REPORTS_THAT_DOUBLE_LINES = [
+    "summary_run_diff",
+]
+
+
+@pytest.mark.parametrize("name", REPORTS_THAT_DOUBLE_LINES)
+def test_doubled_lines_are_not_aggregated_in_the_tasks_of_a_join(spark, like_a_cluster, mini_dir, capsys, name):
+    plan = plan_of(all_jobs()[name](spark, mini_dir), capsys)
+    *_, doubling = re.finditer(r"Generate explode|Expand", plan)
+    assert re.findall("Exchange|Join", plan[doubling.end() :])[0] == "Exchange"
+    # Only a partial aggregate, with a shuffle after it, lets Spark split the lines of a hot customer.
+    assert re.findall("Exchange|Aggregate", plan[: doubling.start()])[-2:] == ["Exchange", "Aggregate"]

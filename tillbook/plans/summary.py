@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import ratio, top_by
+from tillbook.operators.partitioning import gathered
 from tillbook.plans.lines import DEFAULT_RULES, Rules, kept_lines, with_customer
 from tillbook.registry import job
 from tillbook.schemas import AMOUNT, SUMMARY_TYPES, Tables
@@ -15,7 +16,8 @@ def contributions(lines: DataFrame, *keys: str) -> DataFrame:
 
     There is one row per category, with its ``revenue``, and one per ``order_id``, with a null category
     and ``orders`` 1. Both kinds come from one pass and are spread by category or order, so the orders
-    of even the largest customer are never gathered in one task.
+    of even the largest customer never meet in one task. They are reduced in tasks of their own, which
+    hold few groups and none of the joins that made the lines.
     """
     is_order = F.col("is_order")
     parts = [
@@ -23,7 +25,8 @@ def contributions(lines: DataFrame, *keys: str) -> DataFrame:
         F.when(is_order, F.col("order_id")).alias("order_id"),
     ]
     return (
-        lines.withColumn("is_order", F.explode(F.lit([False, True])))
+        gathered(lines, *keys)
+        .withColumn("is_order", F.explode(F.lit([False, True])))
         .groupBy(*keys, *parts)
         .agg(F.expr("sum(line_total) FILTER (WHERE NOT is_order)").alias("revenue"))
         .withColumn("orders", F.col("order_id").isNotNull().cast("bigint"))
@@ -42,7 +45,8 @@ def customer_measures() -> list[Column]:
 
 def customer_totals(lines: DataFrame) -> DataFrame:
     """One row of measures for each customer id on ``lines``."""
-    return contributions(lines, "customer_id").groupBy("customer_id").agg(*customer_measures())
+    parts = contributions(lines, "customer_id").drop("order_id")
+    return gathered(parts, "customer_id").groupBy("customer_id").agg(*customer_measures())
 
 
 def summary_columns() -> list[Column]:
