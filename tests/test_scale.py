@@ -11,6 +11,7 @@ from tillbook.checkpoints import materialize, materialize_columnar, scratch_tabl
 from tillbook.files import SharedPath
 from tillbook.models import recommendations
 from tillbook.operators.joins import sieve
+from tillbook.plans.customers import month_end_summaries
 from tillbook.plans.refresh import affected_customers
 from tillbook.registry import all_jobs
 from tillbook.sources.parquet import change_logs, shop_tables
@@ -135,3 +136,12 @@ def test_doubled_lines_are_not_aggregated_in_the_tasks_of_a_join(spark, like_a_c
     assert re.findall("Exchange|Join", plan[doubling.end() :])[0] == "Exchange"
     # Only a partial aggregate, with a shuffle after it, lets Spark split the lines of a hot customer.
     assert re.findall("Exchange|Aggregate", plan[: doubling.start()])[-2:] == ["Exchange", "Aggregate"]
+
+
+def test_month_end_summaries_get_more_tasks_as_the_input_outgrows_one(spark, configure, awkward_dir, capsys):
+    def tasks(bytes_per_task: str) -> int:
+        configure({"spark.sql.files.maxPartitionBytes": bytes_per_task})
+        plan = plan_of(month_end_summaries(shop_tables(spark, awkward_dir)), capsys)
+        return int(re.search(r"hashpartitioning\(customer_id#\w+, (\d+)\), REPARTITION", plan)[1])
+
+    assert tasks("8k") > tasks("128m")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.checkpoints import materialize
 from tillbook.functions.measures import ratio, top_by, total_amount
 from tillbook.functions.periods import month_number, month_start, quarter_start
+from tillbook.operators.partitioning import lane, spread
 from tillbook.operators.ranking import quantile_scores, top_rows_with_total
 from tillbook.plans.lines import (
     DEFAULT_RULES,
@@ -65,12 +66,14 @@ def month_end_summaries(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFra
     A customer is summarized from running totals for the months in which they bought, and that row
     is repeated for the months in which they didn't.
     """
-    monthly = (
-        contributions(kept_lines(tables, rules).select("*", order_month()), "customer_id", "order_month")
-        .groupBy("customer_id", "category", "order_month")
+    parts = contributions(kept_lines(tables, rules).select("*", order_month()), "customer_id", "order_month")
+    reduced = (
+        spread(parts.withColumn("lane", lane("order_id")), "customer_id", "lane", growth=16)
+        .groupBy("customer_id", "category", "order_month", "lane")
         .agg(F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"))
-        .repartition("customer_id")
     )
+    monthly = spread(reduced.drop("lane"), "customer_id", growth=32)
+    # All lanes of a month get the same running totals, and only the last of them is repeated.
     so_far = Window.partitionBy("customer_id", "category").orderBy("order_month")
     running = monthly.withColumns({name: F.sum(name).over(so_far) for name in ("revenue", "orders")})
     active_months = F.collect_set("order_month").over(Window.partitionBy("customer_id"))
