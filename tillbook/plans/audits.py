@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import first_that_applies, or_zero, top_by, total, total_amount
 from tillbook.operators.joins import splittable, with_presence
+from tillbook.operators.partitioning import gathered
 from tillbook.plans.lines import DEFAULT_RULES, Rules, drop_suspicious, kept_lines, order_month, priced, with_order
 from tillbook.registry import job
 from tillbook.schemas import AMOUNT, ORDERS, Tables
@@ -123,9 +124,14 @@ def _figures_per_limit(tables: Tables, limits: Sequence[int], rules: Rules) -> D
     """Each customer's ``lines_<i>``, ``orders_<i>``, ``revenue_<i>`` and ``top_<i>`` under the i-th limit.
 
     The lines are read once, and reduced by the lowest limit that admits them before any limit is tried.
+    The figures for all limits are then taken from one customer's sorted rows at a time.
     """
-    tier = F.coalesce(*(F.when(F.col("quantity") <= limit, limit) for limit in sorted(limits)))
-    lines = kept_lines(tables, replace(rules, quantity_limit=max(limits))).withColumn("tier", tier)
+
+    def tier(quantity: str) -> Column:
+        return F.coalesce(*(F.when(F.col(quantity) <= limit, limit) for limit in sorted(limits))).alias("tier")
+
+    lines = kept_lines(tables, replace(rules, quantity_limit=max(limits)))
+    lines = gathered(lines, "customer_id").select("*", tier("quantity"))
     is_order = F.grouping("category") == 1
     groups = [["customer_id", "category", "tier"], ["customer_id", "order_id"]]
     reduced = lines.groupingSets(groups, "customer_id", "category", "tier", "order_id").agg(
@@ -134,18 +140,21 @@ def _figures_per_limit(tables: Tables, limits: Sequence[int], rules: Rules) -> D
         is_order.cast("bigint").alias("orders"),
         F.when(~is_order, F.sum("line_total")).alias("revenue"),
     )
-    admitted = {
-        f"{figure}_{index}": F.expr(f"sum({figure}) FILTER (WHERE least_quantity <= {limit:d})")
-        for index, limit in enumerate(limits)
-        for figure in ("lines", "orders", "revenue")
-    }
-    tops = [top_by("category", f"revenue_{index}").alias(f"top_{index}") for index in range(len(limits))]
-    return (
-        reduced.groupBy("customer_id", "category")
-        .agg(*(value.alias(name) for name, value in admitted.items()))
-        .groupBy("customer_id")
-        .agg(*(F.sum(name).alias(name) for name in admitted), *tops)
+    figures = ("lines", "orders", "revenue")
+    tiers = reduced.groupBy("customer_id", "category", tier("least_quantity")).agg(
+        *(F.sum(figure).alias(figure) for figure in figures)
+    )
+    rising = Window.partitionBy("customer_id", "category").orderBy("tier")
+    running = tiers.repartition("customer_id").withColumns(
+        {"so_far": F.sum("revenue").over(rising), "next_tier": F.lead("tier").over(rising)}
     )
+    measures = []
+    for index, limit in enumerate(limits):
+        is_admitted = F.col("tier") <= limit
+        is_highest = is_admitted & (F.col("next_tier").isNull() | (F.col("next_tier") > limit))
+        measures += [F.sum(F.when(is_admitted, F.col(figure))).alias(f"{figure}_{index}") for figure in figures]
+        measures.append(top_by("category", F.when(is_highest, F.col("so_far"))).alias(f"top_{index}"))
+    return running.groupBy("customer_id").agg(*measures)
 
 
 def compare_limits(tables: Tables, limits: Sequence[int] = TRIAL_LIMITS, rules: Rules = DEFAULT_RULES) -> DataFrame:
