@@ -127,6 +127,7 @@ def test_changed_lines_are_sieved_out_before_they_are_shuffled(spark, like_a_clu
 REPORTS_THAT_DOUBLE_LINES = [
     "summary_run_diff",
     "quantity_limit_sensitivity",
+    "avg_order_value",
 ]
 
 
