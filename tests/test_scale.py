@@ -129,6 +129,7 @@ REPORTS_THAT_DOUBLE_LINES = [
     "quantity_limit_sensitivity",
     "avg_order_value",
     "customer_analytics",
+    "project_summary",
 ]
 
 
