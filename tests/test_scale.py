@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 
@@ -11,6 +12,7 @@ from tillbook.checkpoints import materialize, materialize_columnar, scratch_tabl
 from tillbook.files import SharedPath
 from tillbook.models import recommendations
 from tillbook.operators.joins import sieve
+from tillbook.plans import loading
 from tillbook.plans.customers import month_end_summaries
 from tillbook.plans.refresh import affected_customers
 from tillbook.registry import all_jobs
@@ -149,3 +151,11 @@ def test_month_end_summaries_get_more_tasks_as_the_input_outgrows_one(spark, con
         return int(re.search(r"hashpartitioning\(customer_id#\w+, (\d+)\), REPARTITION", plan)[1])
 
     assert tasks("8k") > tasks("128m")
+
+
+def test_a_delivery_is_compared_only_with_the_stored_rows_that_it_may_repeat(spark, monkeypatch):
+    monkeypatch.setattr(loading, "later_holders", Mock(wraps=loading.later_holders))
+    offered = spark.sql("SELECT * FROM VALUES (1L, 7L), (2L, 9000L), (3L, 9000L) AS offered(row_id, id)")
+    repeats = loading.repeated_rows(offered, {"id": "id"}, spark.range(5000), materialize_columnar)
+    assert rows_of(repeats) == [(1, "duplicate_id"), (3, "duplicate_id")]
+    assert loading.later_holders.call_args.args[0].count() < 10

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.checkpoints import materialize_columnar, scratch_tables
 from tillbook.operators.frames import concurrently, union_all, union_labelled
-from tillbook.operators.joins import lacking_key_in
+from tillbook.operators.joins import lacking_key_in, sieve
 from tillbook.operators.ordering import fill_missing_ids, highest_id
 from tillbook.plans.extraction import copy_missing_tables
 from tillbook.plans.loading import LOADED, load_shop, loaded_rows, rejected_rows, rejects_table, screen
@@ -88,7 +88,7 @@ def _prepare(table: Table, warehouse: Warehouse) -> None:
     warehouse.create(rejects_table(table), f"{table.staged_schema}, outcome string")
     warehouse.create(offers_table(table), f"row_id bigint, {table.key} bigint, run_no int, outcome string")
     if warehouse.exists(_pending_table(table)):
-        _apply_pending(table, warehouse)
+        _apply_pending(table, warehouse, resumed=True)
 
 
 def _judge(offered: DataFrame, table: Table, warehouse: Warehouse, run_no: int | None = None) -> None:
@@ -98,14 +98,13 @@ def _judge(offered: DataFrame, table: Table, warehouse: Warehouse, run_no: int |
         warehouse.replace(_pending_table(table), screened.withColumn("run_no", F.lit(run_no).cast("int")))
 
 
-def _apply_pending(table: Table, warehouse: Warehouse) -> None:
-    """Carry out the stored verdicts. Each write skips what it has already done."""
+def _apply_pending(table: Table, warehouse: Warehouse, resumed: bool = False) -> None:
+    """Carry out the stored verdicts. When ``resumed`` after a stop, each write skips what it has already done."""
     pending = warehouse.read(_pending_table(table))
 
     def append_loaded() -> None:
-        warehouse.append(
-            table.name, loaded_rows(pending, table).join(warehouse.read(table.name), table.key, "left_anti")
-        )
+        rows = loaded_rows(pending, table)
+        warehouse.append(table.name, rows.join(warehouse.read(table.name), table.key, "left_anti") if resumed else rows)
 
     def revise_rejects() -> None:
         others = warehouse.read(rejects_table(table)).join(pending, "row_id", "left_anti")
@@ -119,10 +118,10 @@ def _apply_pending(table: Table, warehouse: Warehouse) -> None:
     warehouse.drop(_pending_table(table))
 
 
-def _with_stored_values(outcomes: DataFrame, table: Table, warehouse: Warehouse) -> DataFrame:
+def _with_stored_values(outcomes: DataFrame, table: Table, stored: DataFrame) -> DataFrame:
     """Add the columns of all four tables: as stored for a loaded row of ``table``, and otherwise null."""
     is_loaded = F.col("outcome") == LOADED
-    loaded = outcomes.where(is_loaded).join(warehouse.read(table.name), F.col("id") == F.col(table.key))
+    loaded = outcomes.where(is_loaded).join(stored, F.col("id") == F.col(table.key))
     rows = loaded.unionByName(outcomes.where(~is_loaded), allowMissingColumns=True)
     blank = {column: F.lit(None).cast(kind) for column, kind in _ALL_TYPES.items() if column not in table.types}
     return rows.withColumns(blank).select(*outcomes.columns, *_ALL_TYPES)
@@ -144,12 +143,12 @@ def load_into_filled_tables(
 
     def report(table: Table) -> DataFrame:
         last = F.max("run_no").alias("run_no"), F.max_by("outcome", "run_no").alias("outcome")
-        offered = warehouse.read(offers_table(table)).groupBy(F.col(table.key).alias("id"), "row_id").agg(*last)
-        stored = warehouse.read(table.name).select(F.col(table.key).alias("id"))
-        original = stored.join(offered.where(F.col("outcome") == LOADED), "id", "left_anti")
-        return _with_stored_values(
-            offered.union(original.select("id", *map(F.lit, [None, 0, LOADED]))), table, warehouse
-        )
+        offers, is_loaded = warehouse.read(offers_table(table)), F.col("outcome") == LOADED
+        offered = offers.groupBy(F.col(table.key).alias("id"), "row_id").agg(*last)
+        touched, untouched = sieve(warehouse.read(table.name), offers, table.key)
+        original = touched.join(offered.where(is_loaded), F.col("id") == F.col(table.key), "left_anti").union(untouched)
+        labelled = original.withColumns({"id": F.col(table.key), "run_no": F.lit(0), "outcome": F.lit(LOADED)})
+        return _with_stored_values(offered, table, touched).unionByName(labelled, allowMissingColumns=True)
 
     return union_labelled("table_name", {name: report(table) for name, table in TABLES.items()})
 
@@ -170,6 +169,6 @@ def reload_corrected_rejects(spark: SparkSession, data_dir: str, warehouse: Ware
             F.coalesce("corrected", F.lit(False)).alias("corrected"),
             F.coalesce("outcome", "first_outcome").alias("outcome"),
         )
-        return _with_stored_values(outcomes, table, warehouse)
+        return _with_stored_values(outcomes, table, warehouse.read(table.name))
 
     return union_labelled("table_name", {name: report(table) for name, table in TABLES.items()})

@@ -15,7 +15,7 @@ from tillbook.functions.conversions import convert
 from tillbook.functions.measures import any_of, first_that_applies
 from tillbook.operators.constraints import later_holders
 from tillbook.operators.frames import concurrently, union_all, union_labelled
-from tillbook.operators.joins import keys_of
+from tillbook.operators.joins import keys_of, sieve
 from tillbook.operators.ordering import fill_missing_ids
 from tillbook.plans.etl import Outputs, run_etl
 from tillbook.plans.extraction import copy_tables
@@ -89,7 +89,8 @@ def repeated_rows(sound: DataFrame, unique: Mapping[str, str], stored: DataFrame
     for column, noun in unique.items():
         claims = sound.select("row_id", column)
         if stored is not None:
-            claims = claims.union(stored.select(F.lit(_BEFORE_ANY_ROW), column))
+            contested, _ = sieve(stored, sound, column)
+            claims = claims.union(contested.select(F.lit(_BEFORE_ANY_ROW), column))
         repeats = later_holders(claims, [column], "row_id", "_first")
         found.append(store(repeats.select("row_id", F.lit(f"duplicate_{noun}").alias("repeat"))))
         sound = sound.join(found[-1], "row_id", "left_anti")
