@@ -132,6 +132,7 @@ REPORTS_THAT_DOUBLE_LINES = [
     "avg_order_value",
     "customer_analytics",
     "project_summary",
+    "total_orders",
 ]
 
 
