@@ -133,6 +133,7 @@ REPORTS_THAT_DOUBLE_LINES = [
     "customer_analytics",
     "project_summary",
     "total_orders",
+    "revenue_cube",
 ]
 
 

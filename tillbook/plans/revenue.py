@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.checkpoints import materialize_columnar
 from tillbook.functions.measures import first_that_applies, or_zero, ratio, total_amount
 from tillbook.operators.ordering import Ordered, running_sum
+from tillbook.operators.partitioning import gathered
 from tillbook.plans.lines import DEFAULT_RULES, Rules, kept_lines, order_month, unpriced_kept_lines, with_customer
 from tillbook.registry import job
 from tillbook.schemas import AMOUNT, STATUSES, Tables
@@ -55,6 +56,7 @@ def cube_of_revenue(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     A plain cube with two distinct counts would repeat each line 24 times. But an order has one
     month and a customer one city, so the dimensions can be subtotalled one at a time while the rows
     shrink from orders to customers to cities, and each distinct count becomes a plain count.
+    Each subtotal doubles its rows, so it is taken in tasks of its own, where a customer's rows are together.
     """
     lines = kept_lines(tables, rules).withColumns(
         {"order_month": order_month(), "revenue": F.col("line_total"), "rollup_level": F.lit(0)}
@@ -63,7 +65,9 @@ def cube_of_revenue(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     per_customer = [revenue, F.count("*").alias("orders")]
     per_cell = [revenue, F.sum("orders").alias("orders"), F.count("*").alias("customers")]
 
+    lines = gathered(lines, "customer_id")
     orders = _with_subtotals(lines, "category", ["customer_id", "order_month", "order_id"], [revenue])
+    orders = gathered(orders, "customer_id")
     customers = _with_subtotals(orders, "order_month", ["customer_id", "category"], per_customer)
     located = with_customer(customers, tables["customers"])
     cells = _with_subtotals(located, "city", ["category", "order_month"], per_cell)
