@@ -152,7 +152,7 @@ def test_month_end_summaries_get_more_tasks_as_the_input_outgrows_one(spark, con
         plan = plan_of(month_end_summaries(shop_tables(spark, awkward_dir)), capsys)
         return int(re.search(r"hashpartitioning\(customer_id#\w+, (\d+)\), REPARTITION", plan)[1])
 
-    assert tasks("8k") > tasks("128m")
+    assert tasks("2k") > tasks("16k") > 1
 
 
 def test_a_delivery_is_compared_only_with_the_stored_rows_that_it_may_repeat(spark, monkeypatch):
