@@ -12,8 +12,39 @@ which the plans in this library keep to:
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.files import total_bytes
+from tillbook.operators.partitioning import size_setting, task_memory
+
 # The 64-bit words of a sieve. It is sent to every executor, and is never larger, however many keys it holds.
 _SIEVE_WORDS = 1 << 20
+# Spark counts only the columns in use, so it may broadcast a table whose files are this many times its threshold.
+_BROADCAST_MARGIN = 4
+# A hash table takes about this many times the room that its rows take in compressed files.
+_HASH_GROWTH = 16
+
+
+def _file_bytes(frame: DataFrame) -> int:
+    return 0 if frame.isStreaming else total_bytes(frame.sparkSession, frame.inputFiles())
+
+
+def _worth_hashing(frame: DataFrame, lookup: DataFrame) -> bool:
+    """Whether ``lookup`` is too large to broadcast, smaller than ``frame``, and fits its tasks. No row is read."""
+    spark, size = lookup.sparkSession, _file_bytes(lookup)
+    if size <= _BROADCAST_MARGIN * size_setting(spark, "spark.sql.autoBroadcastJoinThreshold"):
+        return False
+    share = size / (size + _file_bytes(frame))
+    one_partition = size / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    merged_partitions = min(size, share * size_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes"))
+    return share < 0.5 and max(one_partition, merged_partitions) * _HASH_GROWTH <= task_memory(spark)
+
+
+def look_up(frame: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``frame`` to a table with about one row per ``key``, without holding the rows of ``frame`` in memory.
+
+    Spark would sort both sides in each task. Here a task hashes its part of ``lookup`` and ``frame`` streams past.
+    A hash table can't spill, so where it might not fit, or where no files tell its size, the choice stays Spark's.
+    """
+    return frame.join(lookup.hint("shuffle_hash") if _worth_hashing(frame, lookup) else lookup, key, how)
 
 
 def splittable(lookup: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ before such a step, and give the step tasks of its own.
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.checkpoints import is_local
 from tillbook.files import total_bytes
 
 # To keep every core busy, a small input may be cut into this many times more tasks than its size calls for.
@@ -17,6 +18,24 @@ _FINEST_CUT = 16
 _LANES = 64
 
 
+def size_setting(spark: SparkSession, name: str, *default: str) -> int:
+    """A setting such as ``64m`` in bytes, or 0 if a negative value switches it off."""
+    value = spark.conf.get(name, *default)
+    return 0 if value.startswith("-") else spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(value)
+
+
+def task_memory(spark: SparkSession) -> float:
+    """About how many bytes a task may hold while every core of its executor is busy."""
+    context = spark.sparkContext
+    if is_local(spark):
+        heap, cores = size_setting(spark, "spark.driver.memory", "1g"), context.defaultParallelism
+    else:
+        executors = max(1, len(context._jsc.sc().statusTracker().getExecutorInfos()) - 1)
+        heap = size_setting(spark, "spark.executor.memory", "1g")
+        cores = int(spark.conf.get("spark.executor.cores", "0")) or context.defaultParallelism / executors
+    return heap * float(spark.conf.get("spark.memory.fraction", "0.6")) / cores
+
+
 def task_count(frame: DataFrame, growth: int) -> int:
     """The tasks for a step that needs ``growth`` times the room of a plain scan of the files behind ``frame``.
 
@@ -26,8 +45,7 @@ def task_count(frame: DataFrame, growth: int) -> int:
     spark, files = frame.sparkSession, frame.inputFiles()
     if not files:
         return int(spark.conf.get("spark.sql.shuffle.partitions"))
-    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
-    needed = total_bytes(spark, files) * growth / as_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    needed = total_bytes(spark, files) * growth / size_setting(spark, "spark.sql.files.maxPartitionBytes")
     return math.ceil(max(1, needed, min(needed * _FINEST_CUT, spark.sparkContext.defaultParallelism)))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.periods import month_start
+from tillbook.operators.joins import look_up
 from tillbook.schemas import LINE_AMOUNT, Tables
 
 
@@ -43,12 +44,12 @@ def drop_suspicious(items: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
 
 def with_order(items: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
     """Add the customer id, date and status of each line's order."""
-    return items.join(orders, "order_id", how)
+    return look_up(items, orders, "order_id", how)
 
 
 def with_product(items: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
     """Add each line's ``category`` and ``unit_price``."""
-    return items.join(products.select("product_id", "category", "unit_price"), "product_id", how)
+    return look_up(items, products.select("product_id", "category", "unit_price"), "product_id", how)
 
 
 def with_customer(frame: DataFrame, customers: DataFrame) -> DataFrame:
