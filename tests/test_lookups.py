@@ -15,6 +15,7 @@ from tillbook.registry import all_jobs
 from tillbook.sources.parquet import shop_tables
 
 SUMMARY_JOBS = [
+    "avg_order_value",
     "customer_analytics",
 ]
 
