@@ -1,6 +1,7 @@
 """Order lines stream past the tables that they are joined to, so no task has to hold them."""
 
 import re
+from datetime import date
 from unittest.mock import Mock
 
 import pytest
@@ -17,6 +18,7 @@ from tillbook.sources.parquet import shop_tables
 SUMMARY_JOBS = [
     "avg_order_value",
     "customer_analytics",
+    "purge_dormant_customers",
 ]
 
 
@@ -81,3 +83,15 @@ def test_the_cores_of_an_executor_share_its_memory(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda _, name, default: settings[name])
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     assert task_memory(spark) == 2**30
+
+
+def test_purged_lines_are_not_sorted(spark, like_a_cluster, busy_dir, warehouse, joins_of, monkeypatch):
+    replace, last_joins = type(warehouse).replace, {}
+
+    def noting_joins(self, name, rows):
+        last_joins[name] = joins_of(rows)[:1]
+        replace(self, name, rows)
+
+    monkeypatch.setattr(type(warehouse), "replace", noting_joins)
+    all_jobs()["purge_dormant_customers"](spark, busy_dir, warehouse, cutoff=date(2100, 1, 1))
+    assert last_joins["order_items"] == ["ShuffledHash"]

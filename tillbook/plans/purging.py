@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.checkpoints import scratch_tables
 from tillbook.operators.frames import union_labelled
-from tillbook.operators.joins import lacking_key_in
+from tillbook.operators.joins import lacking_key_in, look_up
 from tillbook.plans.etl import Outputs, run_etl
 from tillbook.plans.extraction import copy_missing_tables
 from tillbook.registry import job
@@ -33,7 +33,7 @@ def purge(warehouse: Warehouse, outputs: Outputs, cutoff: date = DORMANT_BEFORE)
     """
 
     def remove(name: str, keys: DataFrame) -> None:
-        warehouse.replace(name, warehouse.read(name).join(keys, keys.columns, "left_anti"))
+        warehouse.replace(name, look_up(warehouse.read(name), keys, keys.columns[0], "left_anti"))
 
     with scratch_tables(warehouse.spark) as store:
         dormant = store(dormant_customers(warehouse.read("customers"), warehouse.read("orders"), cutoff))
