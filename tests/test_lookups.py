@@ -19,6 +19,7 @@ SUMMARY_JOBS = [
     "avg_order_value",
     "customer_analytics",
     "purge_dormant_customers",
+    "validation_gate",
 ]
 
 
