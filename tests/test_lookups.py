@@ -20,6 +20,7 @@ SUMMARY_JOBS = [
     "customer_analytics",
     "purge_dormant_customers",
     "validation_gate",
+    "total_orders",
 ]
 
 
