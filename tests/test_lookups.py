@@ -18,6 +18,7 @@ from tillbook.sources.parquet import shop_tables
 SUMMARY_JOBS = [
     "avg_order_value",
     "customer_analytics",
+    "etl_end_to_end",
     "purge_dormant_customers",
     "validation_gate",
     "total_orders",
