@@ -19,6 +19,7 @@ SUMMARY_JOBS = [
     "avg_order_value",
     "customer_analytics",
     "etl_end_to_end",
+    "etl_restart",
     "purge_dormant_customers",
     "validation_gate",
     "total_orders",
