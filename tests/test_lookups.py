@@ -20,6 +20,7 @@ SUMMARY_JOBS = [
     "customer_analytics",
     "etl_end_to_end",
     "etl_restart",
+    "load_outputs",
     "summary_csv_file",
     "purge_dormant_customers",
     "validation_gate",
