@@ -22,6 +22,7 @@ SUMMARY_JOBS = [
     "etl_restart",
     "load_outputs",
     "summary_csv_file",
+    "project_summary",
     "purge_dormant_customers",
     "validation_gate",
     "total_orders",
