@@ -24,6 +24,7 @@ SUMMARY_JOBS = [
     "summary_csv_file",
     "project_summary",
     "purge_dormant_customers",
+    "sink_csv",
     "validation_gate",
     "total_orders",
 ]
