@@ -25,6 +25,7 @@ SUMMARY_JOBS = [
     "project_summary",
     "purge_dormant_customers",
     "sink_csv",
+    "sink_table",
     "validation_gate",
     "total_orders",
 ]
