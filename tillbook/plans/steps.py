@@ -55,7 +55,9 @@ def line_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _measure(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return customer_totals(lines.kept_lines(shop_tables(spark, data_dir))).select("customer_id", name)
+    """A measure in which categories play no part. Without them, tasks hold one sum for each customer."""
+    kept = lines.kept_lines(shop_tables(spark, data_dir))
+    return customer_totals(kept.withColumn("category", F.lit(None).cast("string"))).select("customer_id", name)
 
 
 @job
