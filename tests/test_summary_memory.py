@@ -4,12 +4,18 @@ import re
 
 import pytest
 
+from tests.comparison import rows_of
+from tillbook.plans import summary
 from tillbook.registry import all_jobs
 
 MEASURES_WITHOUT_CATEGORIES = [
     "avg_order_value",
 ]
 
+JOBS_WITH_TOP_CATEGORIES = [
+    "etl_end_to_end",
+]
+
 
 @pytest.fixture
 def first_plan(spark, like_a_cluster, mini_dir, monkeypatch, capsys):
@@ -32,3 +38,24 @@ def first_plan(spark, like_a_cluster, mini_dir, monkeypatch, capsys):
 def test_a_measure_without_categories_neither_reads_nor_sums_them(first_plan, name):
     columns_read = " ".join(re.findall(r"FileScan parquet \[(.*?)\]", first_plan(all_jobs()[name])))
     assert columns_read.count("product_id") == 2 and "category" not in columns_read
+
+
+@pytest.mark.parametrize("name", JOBS_WITH_TOP_CATEGORIES)
+def test_orders_are_counted_before_categories_are_sorted(first_plan, name):
+    steps = re.findall(r"[+:]- (\w+)", first_plan(all_jobs()[name]).rpartition("SortAggregate")[2])
+    assert steps[:4] == ["Sort", "HashAggregate", "HashAggregate", "Exchange"]
+
+
+def test_a_larger_input_is_counted_in_more_tasks_and_lanes_with_equal_rows(spark, configure, awkward_dir, capsys):
+    expected = rows_of(summary.customer_analytics(spark, awkward_dir))
+
+    def tasks_and_lanes(bytes_per_task: str) -> tuple[int, int]:
+        configure({"spark.sql.files.maxPartitionBytes": bytes_per_task})
+        summary.customer_analytics(spark, awkward_dir).explain()
+        plan = capsys.readouterr().out
+        tasks = re.search(r"lane#\d+, (\d+)\), REPARTITION", plan)
+        lanes = re.search(r"pmod\(xxhash64\(order_id[^)]*\), (\d+)", plan)
+        return int(tasks[1]), int(lanes[1])
+
+    assert all(few < many for few, many in zip(tasks_and_lanes("64k"), tasks_and_lanes("2k")))
+    assert rows_of(summary.customer_analytics(spark, awkward_dir)) == expected != []

@@ -1,15 +1,22 @@
 """The customer summary: order count, revenue, average order value and top category."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import ratio, top_by
-from tillbook.operators.partitioning import gathered
+from tillbook.operators.partitioning import gathered, spread, task_count, task_of
 from tillbook.plans.lines import DEFAULT_RULES, Rules, kept_lines, with_customer
 from tillbook.registry import job
 from tillbook.schemas import AMOUNT, SUMMARY_TYPES, Tables
 from tillbook.sources.parquet import shop_tables
 
+# Summed and sorted, contributions need this many times more tasks than a scan of their files.
+_PART_GROWTH = 8
+# One customer's orders are counted in one of every so many tasks.
+_TASKS_PER_LANE = 32
+
 
 def contributions(lines: DataFrame, *keys: str) -> DataFrame:
     """Reduce lines to rows that simply add up, for each combination of ``keys``.
@@ -44,9 +51,19 @@ def customer_measures() -> list[Column]:
 
 
 def customer_totals(lines: DataFrame) -> DataFrame:
-    """One row of measures for each customer id on ``lines``."""
-    parts = contributions(lines, "customer_id").drop("order_id")
-    return gathered(parts, "customer_id").groupBy("customer_id").agg(*customer_measures())
+    """One row of measures for each customer id on ``lines``.
+
+    Spark sorts rows to find a top category. The orders are counted before that, as they stream past: a large
+    customer's are all alike and compress to nothing, so Spark would see no reason to split them among tasks.
+    """
+    lanes = math.ceil(task_count(lines, _PART_GROWTH) / _TASKS_PER_LANE)
+    parts = contributions(lines, "customer_id").withColumn("lane", task_of(lanes, "order_id"))
+    counted = (
+        spread(parts, "customer_id", "lane", growth=_PART_GROWTH)
+        .groupBy("customer_id", "lane", "category")
+        .agg(F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"))
+    )
+    return counted.groupBy("customer_id").agg(*customer_measures())
 
 
 def summary_columns() -> list[Column]:
