@@ -15,6 +15,7 @@ MEASURES_WITHOUT_CATEGORIES = [
 JOBS_WITH_TOP_CATEGORIES = [
     "etl_end_to_end",
     "etl_restart",
+    "load_outputs",
 ]
 
 
