@@ -16,6 +16,7 @@ JOBS_WITH_TOP_CATEGORIES = [
     "etl_end_to_end",
     "etl_restart",
     "load_outputs",
+    "summary_csv_file",
 ]
 
 
