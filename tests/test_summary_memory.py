@@ -17,6 +17,7 @@ JOBS_WITH_TOP_CATEGORIES = [
     "etl_restart",
     "load_outputs",
     "summary_csv_file",
+    "project_summary",
 ]
 
 
