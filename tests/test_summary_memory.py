@@ -18,6 +18,7 @@ JOBS_WITH_TOP_CATEGORIES = [
     "load_outputs",
     "summary_csv_file",
     "project_summary",
+    "sink_csv",
 ]
 
 
