@@ -19,6 +19,7 @@ JOBS_WITH_TOP_CATEGORIES = [
     "summary_csv_file",
     "project_summary",
     "sink_csv",
+    "sink_table",
 ]
 
 
