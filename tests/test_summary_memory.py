@@ -6,7 +6,9 @@ import pytest
 
 from tests.comparison import rows_of
 from tillbook.plans import summary
+from tillbook.plans.validation import unscreened_summary
 from tillbook.registry import all_jobs
+from tillbook.sources.parquet import staged_tables
 
 MEASURES_WITHOUT_CATEGORIES = [
     "avg_order_value",
@@ -20,6 +22,7 @@ JOBS_WITH_TOP_CATEGORIES = [
     "project_summary",
     "sink_csv",
     "sink_table",
+    "validation_gate",
 ]
 
 
@@ -65,3 +68,8 @@ def test_a_larger_input_is_counted_in_more_tasks_and_lanes_with_equal_rows(spark
 
     assert all(few < many for few, many in zip(tasks_and_lanes("64k"), tasks_and_lanes("2k")))
     assert rows_of(summary.customer_analytics(spark, awkward_dir)) == expected != []
+
+
+def test_staged_lines_are_not_summed_in_the_tasks_that_join_their_prices(first_plan):
+    plan = first_plan(lambda spark, data_dir: unscreened_summary(staged_tables(spark, data_dir)))
+    assert re.findall("Exchange|Aggregate", plan[: plan.index("Join [product_id")])[-1] == "Exchange"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.conversions import parse_integer, parse_price
 from tillbook.functions.measures import or_zero
 from tillbook.operators.joins import splittable
+from tillbook.operators.partitioning import gathered
 from tillbook.plans.lines import DEFAULT_RULES, Rules, drop_cancelled, drop_suspicious
 from tillbook.plans.summary import customer_totals, summary_columns
 from tillbook.registry import job
@@ -71,16 +72,18 @@ def unscreened_summary(staged: Tables, rules: Rules = DEFAULT_RULES) -> DataFram
 
     Repeated ids multiply revenue, as they would in a plain join. The copies are folded into summed
     prices and counts beforehand, so an id that repeats in two tables never yields all its pairings.
+    Lines are summed in tasks of their own, which don't also hold them sorted for the join to their prices.
     """
     prices = F.sum(parse_price(F.col("unit_price"))).alias("prices")
     products = staged["products"].groupBy("product_id", "category").agg(prices)
     copies = F.count("*").alias("copies")
     orders = drop_cancelled(staged["orders"], rules).groupBy("order_id", "customer_id").agg(copies)
     items = drop_suspicious(staged["order_items"].withColumn("quantity", parse_integer(F.col("quantity"))), rules)
+    amounts = items.join(products, "product_id").withColumn("amount", F.col("quantity") * F.col("prices"))
     lines = (
-        items.join(products, "product_id")
+        gathered(amounts, "order_id")
         .groupBy("order_id", "category")
-        .agg(F.sum(F.col("quantity") * F.col("prices")).alias("amount"))
+        .agg(F.sum("amount").alias("amount"))
         .join(orders, "order_id")
         .withColumn("line_total", F.col("amount") * F.col("copies"))
     )
