@@ -12,6 +12,7 @@ from tillbook.sources.parquet import staged_tables
 
 MEASURES_WITHOUT_CATEGORIES = [
     "avg_order_value",
+    "total_orders",
 ]
 
 JOBS_WITH_TOP_CATEGORIES = [
