@@ -61,10 +61,10 @@ def test_a_larger_input_is_counted_in_more_tasks_and_lanes_with_equal_rows(spark
 
     def tasks_and_lanes(bytes_per_task: str) -> tuple[int, int]:
         configure({"spark.sql.files.maxPartitionBytes": bytes_per_task})
-        summary.customer_analytics(spark, awkward_dir).explain()
+        summary.customer_analytics(spark, awkward_dir).explain("formatted")
         plan = capsys.readouterr().out
         tasks = re.search(r"lane#\d+, (\d+)\), REPARTITION", plan)
-        lanes = re.search(r"pmod\(xxhash64\(order_id[^)]*\), (\d+)", plan)
+        lanes = re.search(r"pmod\(xxhash64\([^)]*\), (\d+)", plan)
         return int(tasks[1]), int(lanes[1])
 
     assert all(few < many for few, many in zip(tasks_and_lanes("64k"), tasks_and_lanes("2k")))
