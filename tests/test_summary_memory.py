@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.comparison import rows_of
+from tests.shops import MINI_SUMMARY
 from tillbook.plans import summary
 from tillbook.plans.validation import unscreened_summary
 from tillbook.registry import all_jobs
@@ -26,6 +27,10 @@ JOBS_WITH_TOP_CATEGORIES = [
     "validation_gate",
 ]
 
+JOBS_ON_LARGE_INPUTS = [
+    "etl_restart",
+]
+
 
 @pytest.fixture
 def first_plan(spark, like_a_cluster, mini_dir, monkeypatch, capsys):
@@ -74,3 +79,19 @@ def test_a_larger_input_is_counted_in_more_tasks_and_lanes_with_equal_rows(spark
 def test_staged_lines_are_not_summed_in_the_tasks_that_join_their_prices(first_plan):
     plan = first_plan(lambda spark, data_dir: unscreened_summary(staged_tables(spark, data_dir)))
     assert re.findall("Exchange|Aggregate", plan[: plan.index("Join [product_id")])[-1] == "Exchange"
+
+
+@pytest.mark.parametrize("name", JOBS_ON_LARGE_INPUTS)
+def test_every_sum_gets_more_tasks_as_the_input_outgrows_the_shuffle_partitions(first_plan, configure, name):
+    def fewest_tasks(bytes_per_task: str) -> int:
+        configure({"spark.sql.files.maxPartitionBytes": bytes_per_task})
+        return min(map(int, re.findall(r"hashpartitioning\(customer_id.*?, (\d+)\), ", first_plan(all_jobs()[name]))))
+
+    assert fewest_tasks("512") > fewest_tasks("2k") > 8
+
+
+def test_lines_dealt_to_many_tasks_give_the_same_summary(spark, configure, mini_dir, unsound_dir):
+    expected = rows_of(summary.customer_analytics(spark, unsound_dir))
+    configure({"spark.sql.files.maxPartitionBytes": "2k"})
+    assert rows_of(summary.customer_analytics(spark, mini_dir)) == MINI_SUMMARY
+    assert rows_of(summary.customer_analytics(spark, unsound_dir)) == expected != []

@@ -24,6 +24,11 @@ def size_setting(spark: SparkSession, name: str, *default: str) -> int:
     return 0 if value.startswith("-") else spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(value)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The tasks that Spark gives a join or an aggregate, however large its input."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_memory(spark: SparkSession) -> float:
     """About how many bytes a task may hold while every core of its executor is busy."""
     context = spark.sparkContext
@@ -44,7 +49,7 @@ def task_count(frame: DataFrame, growth: int) -> int:
     """
     spark, files = frame.sparkSession, frame.inputFiles()
     if not files:
-        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return shuffle_partitions(spark)
     needed = total_bytes(spark, files) * growth / size_setting(spark, "spark.sql.files.maxPartitionBytes")
     return math.ceil(max(1, needed, min(needed * _FINEST_CUT, spark.sparkContext.defaultParallelism)))
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import ratio, top_by
-from tillbook.operators.partitioning import gathered, spread, task_count, task_of
+from tillbook.operators.partitioning import gathered, shuffle_partitions, spread, task_count, task_of
 from tillbook.plans.lines import DEFAULT_RULES, Rules, kept_lines, with_customer
 from tillbook.registry import job
 from tillbook.schemas import AMOUNT, SUMMARY_TYPES, Tables
@@ -14,6 +14,8 @@ from tillbook.sources.parquet import shop_tables
 
 # Summed and sorted, contributions need this many times more tasks than a scan of their files.
 _PART_GROWTH = 8
+# Lines need this many where one task makes their contributions and also adds them up.
+_LINE_GROWTH = 32
 # One customer's orders are counted in one of every so many tasks.
 _TASKS_PER_LANE = 32
 
@@ -26,14 +28,17 @@ def contributions(lines: DataFrame, *keys: str) -> DataFrame:
     of even the largest customer never meet in one task. They are reduced in tasks of their own, which
     hold few groups and none of the joins that made the lines.
     """
+    return _by_category_and_order(gathered(lines, *keys), *keys)
+
+
+def _by_category_and_order(lines: DataFrame, *keys: str) -> DataFrame:
     is_order = F.col("is_order")
     parts = [
         F.when(~is_order, F.col("category")).alias("category"),
         F.when(is_order, F.col("order_id")).alias("order_id"),
     ]
     return (
-        gathered(lines, *keys)
-        .withColumn("is_order", F.explode(F.lit([False, True])))
+        lines.withColumn("is_order", F.explode(F.lit([False, True])))
         .groupBy(*keys, *parts)
         .agg(F.expr("sum(line_total) FILTER (WHERE NOT is_order)").alias("revenue"))
         .withColumn("orders", F.col("order_id").isNotNull().cast("bigint"))
@@ -55,17 +60,30 @@ def customer_totals(lines: DataFrame) -> DataFrame:
 
     Spark sorts rows to find a top category. The orders are counted before that, as they stream past: a large
     customer's are all alike and compress to nothing, so Spark would see no reason to split them among tasks.
+
+    ``contributions`` ends in the session's shuffle partitions. Where those are too few, the lines themselves are
+    dealt to tasks whose number follows the input. One order's lines then pass through one task, which holds
+    only their sums.
     """
-    lanes = math.ceil(task_count(lines, _PART_GROWTH) / _TASKS_PER_LANE)
-    parts = contributions(lines, "customer_id").withColumn("lane", task_of(lanes, "order_id"))
-    counted = (
-        spread(parts, "customer_id", "lane", growth=_PART_GROWTH)
-        .groupBy("customer_id", "lane", "category")
-        .agg(F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"))
-    )
+    keys = ("customer_id", "lane")
+    if task_count(lines, _PART_GROWTH) <= shuffle_partitions(lines.sparkSession):
+        counted = _added_up(_in_lanes(contributions(lines, "customer_id"), _PART_GROWTH), *keys)
+    else:
+        by_lane = _added_up(_by_category_and_order(_in_lanes(lines, _LINE_GROWTH), *keys), *keys)
+        counted = _added_up(spread(by_lane, "customer_id", growth=_PART_GROWTH), "customer_id")
     return counted.groupBy("customer_id").agg(*customer_measures())
 
 
+def _in_lanes(rows: DataFrame, growth: int) -> DataFrame:
+    """Deal rows to tasks by customer and ``lane``, which splits a customer between orders."""
+    lanes = math.ceil(task_count(rows, growth) / _TASKS_PER_LANE)
+    return spread(rows.withColumn("lane", task_of(lanes, "order_id")), "customer_id", "lane", growth=growth)
+
+
+def _added_up(parts: DataFrame, *keys: str) -> DataFrame:
+    return parts.groupBy(*keys, "category").agg(F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"))
+
+
 def summary_columns() -> list[Column]:
     """The seven published columns, in order and in their declared types."""
     return [F.col(name).cast(kind) for name, kind in SUMMARY_TYPES.items()]
