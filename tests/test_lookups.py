@@ -8,6 +8,7 @@ import pytest
 
 from tests.comparison import rows_of
 from tests.shops import MINI_SHOP, write_shop
+from tillbook.files import total_bytes
 from tillbook.operators import joins
 from tillbook.operators.partitioning import task_memory
 from tillbook.plans import summary
@@ -104,3 +105,11 @@ def test_purged_lines_are_not_sorted(spark, like_a_cluster, busy_dir, warehouse,
     monkeypatch.setattr(type(warehouse), "replace", noting_joins)
     all_jobs()["purge_dormant_customers"](spark, busy_dir, warehouse, cutoff=date(2100, 1, 1))
     assert last_joins["order_items"] == ["ShuffledHash"]
+
+
+def test_many_lines_are_not_sorted_for_a_table_just_too_large_to_broadcast(spark, busy, configure, joins_of):
+    items, orders = busy["order_items"], busy["orders"]
+    threshold = total_bytes(spark, orders.inputFiles()) - 1
+    configure({"spark.sql.autoBroadcastJoinThreshold": str(threshold), "spark.sql.files.maxPartitionBytes": "4k"})
+    assert joins_of(with_order(items, orders)) == ["ShuffledHash"]
+    assert joins_of(with_order(items, orders.select("order_id"))) == ["BroadcastHash"]

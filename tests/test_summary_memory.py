@@ -29,6 +29,7 @@ JOBS_WITH_TOP_CATEGORIES = [
 
 JOBS_ON_LARGE_INPUTS = [
     "etl_restart",
+    "load_outputs",
 ]
 
 

@@ -27,10 +27,21 @@ def _file_bytes(frame: DataFrame) -> int:
     return 0 if frame.isStreaming else total_bytes(frame.sparkSession, frame.inputFiles())
 
 
+def _may_be_broadcast(frame: DataFrame, lookup: DataFrame) -> bool:
+    """Whether to let Spark try a broadcast. It sorts if it makes none, so for a large ``frame`` that must be sure."""
+    spark, size = lookup.sparkSession, _file_bytes(lookup)
+    threshold = size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+    if size > _BROADCAST_MARGIN * threshold:
+        return False
+    if size <= threshold or _file_bytes(frame) <= size_setting(spark, "spark.sql.files.maxPartitionBytes"):
+        return True
+    return lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def _worth_hashing(frame: DataFrame, lookup: DataFrame) -> bool:
     """Whether ``lookup`` is too large to broadcast, smaller than ``frame``, and fits its tasks. No row is read."""
     spark, size = lookup.sparkSession, _file_bytes(lookup)
-    if size <= _BROADCAST_MARGIN * size_setting(spark, "spark.sql.autoBroadcastJoinThreshold"):
+    if _may_be_broadcast(frame, lookup):
         return False
     share = size / (size + _file_bytes(frame))
     one_partition = size / int(spark.conf.get("spark.sql.shuffle.partitions"))
