@@ -113,3 +113,27 @@ def test_many_lines_are_not_sorted_for_a_table_just_too_large_to_broadcast(spark
     configure({"spark.sql.autoBroadcastJoinThreshold": str(threshold), "spark.sql.files.maxPartitionBytes": "4k"})
     assert joins_of(with_order(items, orders)) == ["ShuffledHash"]
     assert joins_of(with_order(items, orders.select("order_id"))) == ["BroadcastHash"]
+
+
+@pytest.fixture
+def crowded(spark, like_a_cluster, configure, monkeypatch, tmp_path):
+    """Lines too many for the shuffle partitions. Half are of one order, and some of none or an unknown one."""
+    order = "if(id % 2 = 0, 1, nullif(id % 7 * 2, 0)) AS order_id"
+    spark.range(0, 12000, numPartitions=12).selectExpr("xxhash64(id) AS item_id", order).write.parquet(f"{tmp_path}/a")
+    configure({"spark.sql.files.maxPartitionBytes": "16k"})
+    monkeypatch.setattr(joins, "task_memory", lambda _: 100_000)
+    return spark.read.parquet(f"{tmp_path}/a")
+
+
+def test_crowded_lines_are_joined_in_more_tasks_which_share_a_hot_key(crowded, mini):
+    joined = with_order(crowded, mini["orders"])
+    largest = max(row["count"] for row in joined.selectExpr("spark_partition_id() t").groupBy("t").count().collect())
+    assert joined.rdd.getNumPartitions() > 8 and largest < 6000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti", "full"])
+def test_copies_of_a_table_neither_add_nor_lose_rows(crowded, mini, joins_of, how):
+    orders = mini["orders"].union(mini["orders"].replace(2, None, "order_id"))
+    joined = with_order(crowded, orders, how)
+    assert joins_of(joined) == ["ShuffledHash"] and joined.rdd.getNumPartitions() > 8
+    assert rows_of(joined) == rows_of(crowded.join(orders, "order_id", how)) != []

@@ -30,6 +30,7 @@ JOBS_WITH_TOP_CATEGORIES = [
 JOBS_ON_LARGE_INPUTS = [
     "etl_restart",
     "load_outputs",
+    "summary_csv_file",
 ]
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.files import total_bytes
-from tillbook.operators.partitioning import size_setting, task_memory
+from tillbook.operators.partitioning import shuffle_partitions, size_setting, task_count, task_memory
 
 # The 64-bit words of a sieve. It is sent to every executor, and is never larger, however many keys it holds.
 _SIEVE_WORDS = 1 << 20
@@ -21,6 +21,10 @@ _SIEVE_WORDS = 1 << 20
 _BROADCAST_MARGIN = 4
 # A hash table takes about this many times the room that its rows take in compressed files.
 _HASH_GROWTH = 16
+# Joined rows may wait in memory for the next shuffle, so a join gets this many times more tasks than a scan.
+_JOIN_GROWTH = 4
+# Rows outweigh all copies of the table in which they are looked up this many times.
+_COPY_RATIO = 8
 
 
 def _file_bytes(frame: DataFrame) -> int:
@@ -38,13 +42,21 @@ def _may_be_broadcast(frame: DataFrame, lookup: DataFrame) -> bool:
     return lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def _worth_hashing(frame: DataFrame, lookup: DataFrame) -> bool:
-    """Whether ``lookup`` is too large to broadcast, smaller than ``frame``, and fits its tasks. No row is read."""
+def _tasks_and_copies(frame: DataFrame, lookup: DataFrame) -> tuple[int, int]:
+    """The session's partitions and one copy of ``lookup``, or more if a partition of ``frame`` outgrows a task."""
+    spark, size = frame.sparkSession, _file_bytes(frame)
+    partitions = shuffle_partitions(spark)
+    tasks = task_count(frame, _JOIN_GROWTH) if size / partitions * _HASH_GROWTH > task_memory(spark) else partitions
+    if tasks <= partitions:
+        return partitions, 1
+    return tasks, min(tasks, max(1, size // (_file_bytes(lookup) * _COPY_RATIO)))
+
+
+def _worth_hashing(frame: DataFrame, lookup: DataFrame, parts: float) -> bool:
+    """Whether ``lookup`` is smaller than ``frame``, and fits its tasks when cut into ``parts``. No row is read."""
     spark, size = lookup.sparkSession, _file_bytes(lookup)
-    if _may_be_broadcast(frame, lookup):
-        return False
     share = size / (size + _file_bytes(frame))
-    one_partition = size / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    one_partition = size / parts
     merged_partitions = min(size, share * size_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes"))
     return share < 0.5 and max(one_partition, merged_partitions) * _HASH_GROWTH <= task_memory(spark)
 
@@ -54,8 +66,24 @@ def look_up(frame: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -
 
     Spark would sort both sides in each task. Here a task hashes its part of ``lookup`` and ``frame`` streams past.
     A hash table can't spill, so where it might not fit, or where no files tell its size, the choice stays Spark's.
+
+    Where the session has too few shuffle partitions, the number of tasks follows the input instead. Spark doesn't
+    split such tasks, so the rows of a hot key are shared among copies of ``lookup``, as far as its size allows.
     """
-    return frame.join(lookup.hint("shuffle_hash") if _worth_hashing(frame, lookup) else lookup, key, how)
+    if _may_be_broadcast(frame, lookup):
+        return frame.join(lookup, key, how)
+    tasks, copies = _tasks_and_copies(frame, lookup)
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        # Every copy that met no row would stand in the result.
+        copies = 1
+    if not _worth_hashing(frame, lookup, tasks / copies):
+        return frame.join(lookup, key, how)
+    if tasks == shuffle_partitions(frame.sparkSession):
+        return frame.join(lookup.hint("shuffle_hash"), key, how)
+    keys = [key, "_copy"]
+    rows = frame.withColumn("_copy", F.spark_partition_id() % copies).repartition(tasks, *keys)
+    copied = lookup.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))).repartition(tasks, *keys)
+    return rows.join(copied.hint("shuffle_hash"), keys, how).drop("_copy")
 
 
 def splittable(lookup: DataFrame) -> DataFrame:
