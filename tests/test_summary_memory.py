@@ -31,6 +31,7 @@ JOBS_ON_LARGE_INPUTS = [
     "etl_restart",
     "load_outputs",
     "summary_csv_file",
+    "project_summary",
 ]
 
 
