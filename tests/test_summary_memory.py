@@ -32,6 +32,7 @@ JOBS_ON_LARGE_INPUTS = [
     "load_outputs",
     "summary_csv_file",
     "project_summary",
+    "sink_csv",
 ]
 
 
