@@ -33,6 +33,7 @@ JOBS_ON_LARGE_INPUTS = [
     "summary_csv_file",
     "project_summary",
     "sink_csv",
+    "sink_table",
 ]
 
 
