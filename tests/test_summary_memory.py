@@ -34,6 +34,7 @@ JOBS_ON_LARGE_INPUTS = [
     "project_summary",
     "sink_csv",
     "sink_table",
+    "total_orders",
 ]
 
 
